@@ -1,0 +1,48 @@
+"""Small files and listings on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+from contextlib import closing
+from uuid import uuid4
+
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import SparkSession
+
+
+def java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that serves ``path``, and the path as Hadoop takes it."""
+    hadoop_path = java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders that match a glob pattern, in order."""
+    file_system, glob = locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(glob) or ()]
+
+
+def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
+    """The last of ``matching_names``, without fetching the others."""
+    file_system, glob = locate(spark, pattern)
+    matches = file_system.globStatus(glob)
+    return matches[len(matches) - 1].getPath().getName() if matches else None
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, file = locate(spark, path)
+    with closing(file_system.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a file appear whole or not at all, and never replace an existing one."""
+    file_system, file = locate(spark, path)
+    draft = file.suffix(f".{uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(file) or not file_system.rename(draft, file):
+        raise FileExistsError(f"Another writer has already published {path}")
