@@ -28,7 +28,7 @@ def json_verdict(left: Column, right: Column) -> Column:
         raise ValueError(f"{text} is not JSON")
 
     def verdict(decoder: json.JSONDecoder, *texts: str | None) -> str:
-        if None in texts:
+        if any(map(pd.isna, texts)):
             return "one_null"
         try:
             first, second = map(decoder.decode, texts)

@@ -23,8 +23,8 @@ def column(name: str) -> Column:
 
 
 def free_name(wanted: str, taken: Iterable[str]) -> str:
-    """``wanted``, with as many leading underscores as it takes to differ from ``taken``."""
+    """``wanted``, with as many trailing underscores as it takes to differ from ``taken``."""
     used = {name.lower() for name in taken}
     while wanted.lower() in used:
-        wanted = "_" + wanted
+        wanted += "_"
     return wanted

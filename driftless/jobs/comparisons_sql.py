@@ -66,12 +66,20 @@ SELECT {BOOKING} FROM timecard_replica EXCEPT SELECT {BOOKING} FROM timecard_sou
 
 ALL_GRANTS = "FROM access_source UNION FROM access_replica"
 
+
+def _as_text(value: str) -> str:
+    """A value as Spark prints it, which differs only for special floating-point numbers."""
+    text = f"{value}::VARCHAR"
+    special = f"replace(replace({text}, 'inf', 'Infinity'), 'nan', 'NaN')"
+    return f"if(typeof({value}) = 'DOUBLE', {special}, {text})"
+
+
 CHANGED_STAFF_CELLS = f"WITH {STAFF_OPS}" + " UNION ALL ".join(
     f"""
 SELECT staff_id, '{c}' AS column_name,
        CASE WHEN dst.{c} IS NULL THEN 'filled' WHEN src.{c} IS NULL THEN 'cleared'
             ELSE 'changed' END AS kind,
-       dst.{c}::VARCHAR AS old_value, src.{c}::VARCHAR AS new_value
+       {_as_text("dst." + c)} AS old_value, {_as_text("src." + c)} AS new_value
 FROM src JOIN dst USING (staff_id) WHERE src.{c} IS DISTINCT FROM dst.{c}"""
     for c in STAFF_PAYLOAD_COLUMNS
 )

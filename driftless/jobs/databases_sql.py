@@ -1,6 +1,6 @@
 """The expected contents of the synced database tables."""
 
-from driftless.jobs.tables_sql import LATEST_EXTRACT, NAME, same
+from driftless.jobs.tables_sql import same
 
 _PAYROLL = "staff_id, first_name, last_name, department, salary, hired_on"
 _BOOKING = "staff_id, work_date, clock_in, hours_worked, project_code"
@@ -30,10 +30,4 @@ SELECT (SELECT coalesce(max(row_id), 0) FROM survivors)
 FROM s ANTI JOIN timecard_replica r ON {same(_BOOKING, "r", "s")}
 """
 
-ROSTER_WITH_CHANGES_APPLIED = f"""
-WITH {LATEST_EXTRACT},
-versions AS (SELECT DISTINCT * FROM latest WHERE first_name IS NOT NULL AND last_name IS NOT NULL),
-held AS (SELECT {NAME} FROM versions GROUP BY ALL HAVING count(*) > 1)
-FROM versions ANTI JOIN held USING ({NAME})
-UNION ALL FROM roster_replica SEMI JOIN held USING ({NAME})
-"""
+PAYROLL_WITH_CHANGES_APPLIED = f"SELECT {_PAYROLL} FROM staff_source"

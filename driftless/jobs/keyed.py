@@ -5,12 +5,11 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from driftless.jobs.tables import ACCESS_KEY, STAFF_KEY, Tables
 from driftless.operators import apply
-from driftless.operators.changeset import stage_changeset
+from driftless.operators.changeset import filter_changes, stage_changeset
 from driftless.operators.diff import BrokenKeys, classify_changes
 from driftless.operators.sets import same_rows
 from driftless.outcome import DELETE, INSERT, KEEP, UPDATE, Status, SyncError
@@ -41,7 +40,7 @@ def sync_key_only(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["access_source"], replica.read(), ACCESS_KEY, broken_keys=BrokenKeys.SET_ASIDE
     )
     result.publish(replica).raise_on_failure()
-    granted = result.changeset.written().withColumn("op", F.lit(INSERT))
+    granted = filter_changes(result.changes, INSERT)
     return replica.read().join(granted, ACCESS_KEY, "left").fillna({"op": KEEP})
 
 
@@ -65,6 +64,11 @@ def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _synced(Tables(spark, data_dir), "staff", mode="incremental", modified_col="modified_at")
 
 
+def sync_screened(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff replica after a full sync that skips the hire years whose digests agree."""
+    return _synced(Tables(spark, data_dir), "staff", mode="screened", screen_by=HIRE_YEAR)
+
+
 def _synced(tables: Tables, subject: str, **options) -> DataFrame:
     replica = tables.copy(f"{subject}_replica")
     Sync(tables[f"{subject}_source"], replica, **options).run().raise_on_failure()

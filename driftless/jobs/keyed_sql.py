@@ -70,9 +70,13 @@ SELECT 'delete' AS undo_op, staff_id FROM ops WHERE op = 'insert'
 
 ACCESS_BATCH_LOG = f"""
 WITH {ACCESS_CHANGES},
-changes AS (SELECT -1 AS delta, * FROM revoked UNION ALL SELECT 1, * FROM granted),
+changes AS (
+    SELECT -count(*) AS delta, staff_id, group_code
+    FROM access_replica JOIN revoked USING (staff_id, group_code) GROUP BY ALL
+    UNION ALL SELECT 1, * FROM granted
+),
 numbered AS (
-    SELECT *, row_number() OVER (ORDER BY delta, staff_id, group_code) AS place,
+    SELECT *, row_number() OVER (ORDER BY delta > 0, staff_id, group_code) AS place,
            (count(*) OVER () + 4) // 5 AS batch_size
     FROM changes
 ),

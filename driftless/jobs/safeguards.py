@@ -14,7 +14,7 @@ from driftless.operators.sets import count_copies, union_all
 from driftless.outcome import KEEP, OUTCOME_SCHEMA, Outcome
 from driftless.plans.calls import Sync, sync_many
 from driftless.plans.keyed import sync_keyed
-from driftless.plans.result import attempt_write
+from driftless.plans.result import SyncResult, attempt_write
 from driftless.session import concurrently
 from driftless.sources.catalog import CatalogTable
 from driftless.sources.folders import FolderTable
@@ -26,10 +26,13 @@ DESTINATION_CHECKS = {"wide": [], "narrow": ["char_length(department) <= 100"]}
 # The share of its rows that the staff replica may lose in one sync.
 MAX_STAFF_DELETE_SHARE = Fraction(1, 50)
 
+# The access source has no constraint, so its null and repeated grants are expected.
+KEYED_OPTIONS = {"access": {"broken_keys": BrokenKeys.SET_ASIDE}, "staff": {}}
+
 # The nightly batch: source, replica, mode and options.
 NIGHTLY_SYNCS = [
-    ("staff_source", "staff_replica", "keyed", {}),
-    ("access_source", "access_replica", "keyed", {"broken_keys": BrokenKeys.SET_ASIDE}),
+    ("staff_source", "staff_replica", "keyed", KEYED_OPTIONS["staff"]),
+    ("access_source", "access_replica", "keyed", KEYED_OPTIONS["access"]),
     ("timecard_source", "timecard_replica", "keyless", {"ordered_ids": False}),
 ]
 
@@ -86,48 +89,53 @@ def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_outer_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A drill of two syncs in one unit of work that is committed, aborted or partly fails."""
+    """A drill of two syncs in one unit of work that is committed, aborted or partly fails.
+
+    Every scenario has fresh copies. They are alike, so each table is compared only once.
+    """
     tables = Tables(spark, data_dir)
 
+    def plan(subject: str) -> SyncResult:
+        replica = tables.copy(f"{subject}_replica")
+        source = tables[f"{subject}_source"]
+        return sync_keyed(source, replica.read(), replica.keys, **KEYED_OPTIONS[subject])
+
     def drill(scenario: str) -> DataFrame:
-        store = tables.new_store()
-        access, staff = (tables.copy(name, store=store) for name in ("access_replica", "staff_replica"))
-        sync_staff = _sync_with_write_failure if scenario == "inner_failure" else _sync
+        store, synced = tables.new_store(), []
+        replicas = {subject: tables.copy(f"{subject}_replica", store=store) for subject in plans}
         with store.transaction() as unit:
-            access_outcome = _sync(
-                tables["access_source"], access.within(unit), broken_keys=BrokenKeys.SET_ASIDE
-            )
-            staff_outcome = sync_staff(tables["staff_source"], staff.within(unit))
+            for subject, replica in replicas.items():
+                fails = scenario == "inner_failure" and subject == "staff"
+                publish = _publish_and_fail if fails else SyncResult.publish
+                synced.append((replica, publish(plans[subject], replica.within(unit))))
             if scenario == "abort":
                 unit.rollback()
-        effects = [
+        return union_all(
             _key_turnover(tables[replica.name], replica).select(
                 F.lit(scenario).alias("scenario"),
                 F.lit(replica.name).alias("table_name"),
                 F.lit(outcome.rc).alias("rc"),
                 "*",
             )
-            for replica, outcome in ((access, access_outcome), (staff, staff_outcome))
-        ]
-        return union_all(effects)
-
-    return union_all(concurrently(spark, drill, ["commit", "abort", "inner_failure"]))
-
+            for replica, outcome in synced
+        )
 
-def _sync(source: DataFrame, replica: FolderTable, **options) -> Outcome:
-    return Sync(source, replica, **options).run()
+    plans = dict(zip(KEYED_OPTIONS, concurrently(spark, plan, KEYED_OPTIONS), strict=True))
+    with plans["access"], plans["staff"]:
+        return union_all(concurrently(spark, drill, ["commit", "abort", "inner_failure"]))
 
 
-def _sync_with_write_failure(source: DataFrame, replica: FolderTable) -> Outcome:
-    """A sync whose write breaks off after all its rows are written."""
+def _publish_and_fail(result: SyncResult, replica: FolderTable) -> Outcome:
+    """Publish with a write that breaks off after all its rows are written."""
 
     def write() -> None:
         with replica.transaction() as savepoint:
             savepoint.apply(result.changeset)
             raise OSError("the drill cuts this write off")
 
-    with sync_keyed(source, replica.read(), replica.keys) as result:
-        return attempt_write(replica.name, write, result.outcome) if result.outcome.ok else result.outcome
+    if not result.outcome.ok:
+        return result.publish(replica)
+    return attempt_write(replica.name, write, result.outcome)
 
 
 def _key_turnover(original: DataFrame, replica: FolderTable) -> DataFrame:

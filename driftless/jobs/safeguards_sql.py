@@ -53,11 +53,13 @@ FROM judged
 UNIT_OF_WORK_OUTCOMES = f"""
 WITH {STAFF_OPS}, {ACCESS_CHANGES},
 planned AS (
-    SELECT 'staff_replica' AS table_name, source_rows > 0 AS ok, replica_rows, inserts, deletes
+    SELECT 'staff_replica' AS table_name, source_rows > 0 AS ok, replica_rows, source_rows,
+           inserts, deletes
     FROM staff_counts
     UNION ALL
     SELECT 'access_replica', EXISTS (FROM access_source), (SELECT count(*) FROM access_replica),
-           (SELECT count(*) FROM granted), (SELECT count(*) FROM revoked)
+           (SELECT count(*) FROM grants), (SELECT count(*) FROM granted),
+           (SELECT count(*) FROM revoked)
 ),
 judged AS (
     SELECT *, CASE WHEN NOT ok THEN -4
@@ -66,7 +68,7 @@ judged AS (
            rc = 0 AND scenario <> 'abort' AS shown
     FROM (SELECT *, unnest(['commit', 'abort', 'inner_failure']) AS scenario FROM planned)
 )
-SELECT scenario, table_name, rc, replica_rows + if(shown, inserts - deletes, 0) AS rows_after,
+SELECT scenario, table_name, rc, if(shown, source_rows, replica_rows) AS rows_after,
        if(shown, inserts, 0) AS keys_added, if(shown, deletes, 0) AS keys_removed
 FROM judged
 """

@@ -32,7 +32,10 @@ ROLLBACK_CODE = -3
 def risk_features(log: DataFrame, work: Workspace) -> DataFrame:
     """Per run, ``failed`` and the ``features`` that were known strictly before it started."""
     known_at = F.when(F.isnotnull("finished_at"), F.greatest("started_at", "finished_at"))
-    runs = distinct_runs(log, *DESTINATION, "started_at", "rc", known_at.alias("known_at"))
+    # Numbers sort far faster than names, and a rare collision would only blur a feature.
+    places = F.xxhash64(*DESTINATION).alias("destination"), F.xxhash64("to_db").alias("database")
+    runs = distinct_runs(log, *places, "started_at", "rc", known_at.alias("known_at"))
+    runs = work.store(runs, "runs")
     described = _track_record(runs, work).join(_contention(runs, work), "run_id")
 
     def log_share(name: str) -> Column:
@@ -62,23 +65,23 @@ def _track_record(runs: DataFrame, work: Workspace) -> DataFrame:
     last = F.when(is_outcome, F.struct("at", "run_id", "rc"))
     events = runs.select("*", start_and_end("started_at", "known_at")).where("at IS NOT NULL")
     counts = {name: flag.cast("int") for name, flag in sums.items()}
-    return _totals_at_start(events, DESTINATION, work, counts, {"last": last})
+    return _totals_at_start(events, "destination", work, counts, {"last": last})
 
 
 def _contention(runs: DataFrame, work: Workspace) -> DataFrame:
     """Each run with the number of runs ``under_way`` in its database when it starts."""
     released_at = F.least("known_at", F.col("started_at") + F.lit(PRESUMED_DEAD_AFTER))
     periods = runs.withColumn("released_at", released_at)
-    events = periods.select("run_id", "to_db", start_and_end("started_at", "released_at"))
+    events = periods.select("run_id", "database", start_and_end("started_at", "released_at"))
     running = {"running": F.when(F.col("is_start"), 1).otherwise(-1)}
-    counted = _totals_at_start(events, ["to_db"], work, running)
+    counted = _totals_at_start(events, "database", work, running)
     return counted.select("run_id", (F.col("running") - 1).alias("under_way"))
 
 
-def _totals_at_start(events: DataFrame, group_by: list[str], work: Workspace, *totals) -> DataFrame:
+def _totals_at_start(events: DataFrame, timeline: str, work: Workspace, *totals) -> DataFrame:
     """Running totals at each start. Ends at the very same time come after it and do not count."""
     events = events.withColumn("is_end", ~F.col("is_start"))
-    return running_totals(events, group_by, ["at", "is_end", "run_id"], work, *totals).where("is_start")
+    return running_totals(events, [timeline], ["at", "is_end", "run_id"], work, *totals).where("is_start")
 
 
 def predict_failure_risk(log: DataFrame, cutoff: date) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftless.monitoring.run_log import DESTINATION, distinct_runs, rows_written, succeeded
-from driftless.workspace import Workspace
+from driftless.operators.lookup import lookup
+from driftless.workspace import Counted, Workspace
 
 # A run is unusual if it writes more than UNUSUAL_SLACK + UNUSUAL_FACTOR times what was expected.
 UNUSUAL_SLACK = 10
@@ -31,7 +32,7 @@ def run_volumes(log: DataFrame) -> DataFrame:
 class VolumeModel:
     """A stored table of destination levels, seven weekday effects and a level for newcomers."""
 
-    levels: DataFrame
+    levels: Counted
     weekday_effects: list[float]
     usual_level: float
 
@@ -39,20 +40,21 @@ class VolumeModel:
     def fit(cls, runs: DataFrame) -> VolumeModel:
         work, size = Workspace(runs.sparkSession), F.log1p("volume")
 
-        def levels_of(value: Column) -> DataFrame:
-            return work.store(runs.groupBy(DESTINATION).agg(_median(value).alias("level")), "levels")
+        def levels_of(value: Column) -> Counted:
+            levels = runs.groupBy(DESTINATION).agg(_median(value).alias("level"))
+            return work.store_counted(levels, "levels")
 
-        by_weekday = runs.join(levels_of(size), DESTINATION).groupBy(F.weekday("run_date"))
+        by_weekday = lookup(runs, levels_of(size), DESTINATION).groupBy(F.weekday("run_date"))
         observed = dict(by_weekday.agg(_median(size - F.col("level"))).collect())
         effects = [observed.get(weekday, 0.0) for weekday in range(7)]
         levels = levels_of(size - _effect_of_day(effects))
-        return cls(levels, effects, levels.agg(_median(F.col("level"))).first()[0] or 0.0)
+        return cls(levels, effects, levels.rows.agg(_median(F.col("level"))).first()[0] or 0.0)
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``expected_volume``, judged from the destination and the weekday alone."""
         size = F.coalesce("level", F.lit(self.usual_level)) + _effect_of_day(self.weekday_effects)
         expected = F.greatest(F.expm1(size), F.lit(0.0)).alias("expected_volume")
-        return runs.join(self.levels, DESTINATION, "left").select(*runs.columns, expected)
+        return lookup(runs, self.levels, DESTINATION, "left").select(*runs.columns, expected)
 
 
 def _median(value: Column) -> Column:
@@ -66,7 +68,7 @@ def _effect_of_day(effects: list[float]) -> Column:
 
 def flag_unusual_volumes(log: DataFrame, cutoff: date) -> DataFrame:
     """Learn from the runs before ``cutoff``, and flag later ones that wrote far more."""
-    runs = run_volumes(log)
+    runs = Workspace(log.sparkSession).store(run_volumes(log), "runs")
     model = VolumeModel.fit(runs.where(F.col("run_date") < cutoff))
     unusual = F.col("volume") > UNUSUAL_SLACK + UNUSUAL_FACTOR * F.col("expected_volume")
     scored = model.predict(runs.where(F.col("run_date") >= cutoff))

@@ -12,6 +12,7 @@ from driftless.monitoring.run_log import (
     start_and_end,
     succeeded,
 )
+from driftless.operators.lookup import lookup
 from driftless.operators.ordering import running_totals
 from driftless.workspace import Workspace
 
@@ -99,8 +100,7 @@ def suggest_delete_caps(log: DataFrame, min_runs: int = 20, headroom: int = 2) -
     )
     caps = caps.where(F.col("runs") >= min_runs)
     caps = caps.withColumn("suggested_cap", F.col("p95_deletes") * headroom)
-    # A busy destination joins with one row per distinct number of deletes, not one per run.
-    histogram = runs.groupBy(*DESTINATION, "deletes").count()
-    refused = F.when(F.col("deletes") > F.col("suggested_cap"), F.col("count")).otherwise(0)
-    judged = histogram.join(caps, DESTINATION)
-    return judged.groupBy(caps.columns).agg(F.sum(refused).alias("would_refuse"))
+    stored = Workspace(log.sparkSession).store_counted(caps, "caps")
+    over_cap = F.when(F.col("deletes") > F.col("suggested_cap"), F.col("run_id"))
+    judged = lookup(usable, stored, DESTINATION).groupBy(caps.columns)
+    return judged.agg(F.count_distinct(over_cap).alias("would_refuse"))

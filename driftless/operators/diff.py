@@ -20,7 +20,9 @@ from driftless.functions.equality import (
 )
 from driftless.functions.names import column, free_name, quoted
 from driftless.operators.columns import default_value, destination_keys, match_columns
+from driftless.operators.lookup import lookup
 from driftless.outcome import CHANGE_OPS, COLLAPSE, DELETE, HOLD, INSERT, KEEP, UPDATE
+from driftless.workspace import Counted
 
 
 class BrokenKeys(StrEnum):
@@ -91,7 +93,7 @@ class KeyedComparison:
             self.old.alias("before"), F.when(self.new.isNotNull(), after).alias("after"), "op"
         )
 
-    def rows_set_aside(self, held: DataFrame) -> DataFrame:
+    def rows_set_aside(self, held: Counted) -> DataFrame:
         """The source rows that are faulty, have a null key or share a key with ``held``.
 
         Each comes whole, as the struct ``row``, with its ``reason``.
@@ -104,7 +106,8 @@ class KeyedComparison:
         rows = self._keyed(self.source, _packed(names, "row"), reason.alias("reason"))
         unusable = rows.where("reason IS NOT NULL").select("reason", "row")
         sound = rows.where("reason IS NULL")
-        conflicting = sound.join(self._keyed(held), self._match_names, "left_semi")
+        held_keys = Counted(self._keyed(held.rows), held.size)
+        conflicting = lookup(sound, held_keys, self._match_names, "left_semi")
         return unusable.union(conflicting.select(F.lit("conflict"), "row"))
 
     def key_columns(self) -> list[Column]:
@@ -132,7 +135,7 @@ class KeyedComparison:
         new = _packed(self.columns.names, "new")
         if not self.sets_aside:
             return self._keyed(self.source, new)
-        columns, held = [new], _varies(self.new, self.columns.payload, self.collation)
+        columns, held = [new], self._varies(self.new, self.columns.fields, self.collation)
         if self.fault_col:
             columns.append(column(self.fault_col).alias("fault"))
             held |= F.count("fault") > 0
@@ -147,7 +150,7 @@ class KeyedComparison:
         rows = self._keyed(self._with_whole_keys(self.destination), old)
         return rows.groupBy(self._match_names).agg(
             self._least_row(self.old, fields).alias("old"),
-            _varies(self.old, [] if self._is_all_key(fields) else fields).alias("old_held"),
+            self._varies(self.old, fields, None).alias("old_held"),
             (F.count("*") > 1).alias("old_repeated"),
         )
 
@@ -167,6 +170,14 @@ class KeyedComparison:
             return F.min(row)
         return F.min_by(row, F.struct(*[comparable_field(row[f.name], f) for f in fields]))
 
+    def _varies(self, row: Column, fields: Sequence[StructField], collation: Collation) -> Column:
+        """An aggregate that tells whether a key's rows differ."""
+        if self._is_all_key(fields):
+            return F.lit(False)
+        if not all_compare_as_is(fields, collation):
+            row = F.struct(*[comparable_field(row[f.name], f, collation) for f in fields])
+        return F.min(row) != F.max(row)
+
     def _classified(self, joined: DataFrame) -> DataFrame:
         held = repeated = F.lit(False)
         if self.sets_aside:
@@ -193,14 +204,6 @@ def _packed(names: Sequence[str], alias: str) -> Column:
     return F.struct(*quoted(names)).alias(alias)
 
 
-def _varies(row: Column, fields: Sequence[StructField], collation: Collation = None) -> Column:
-    """An aggregate that tells whether a group's rows differ in any of ``fields``."""
-    if not fields:
-        return F.lit(False)
-    values = F.struct(*[comparable_field(row[f.name], f, collation) for f in fields])
-    return F.min(values) != F.max(values)
-
-
 def classify_changes(
     source: DataFrame,
     destination: DataFrame,

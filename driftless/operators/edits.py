@@ -15,6 +15,7 @@ from pyspark.sql.types import StructField
 from driftless.functions.equality import all_of
 from driftless.functions.names import column, quote, quoted
 from driftless.operators.keyless import KeylessComparison
+from driftless.operators.lookup import lookup
 from driftless.outcome import DELETE
 from driftless.workspace import Workspace
 
@@ -73,10 +74,10 @@ def pair_keyless_edits(
     groups = outlined.groupBy("outline").agg(
         F.count_if(is_old).alias("olds"), F.count_if(~is_old).alias("news"), F.max("id").alias("old_id")
     )
-    groups = work.store(groups.where("olds > 0 AND news > 0"), "groups")
+    groups = work.store_counted(groups.where("olds > 0 AND news > 0"), "groups")
 
     # A row whose groups have two members in all has one candidate, and one group.
-    per_row = outlined.join(groups, "outline").groupBy("payload", "is_old").agg(
+    per_row = lookup(outlined, groups, ["outline"]).groupBy("payload", "is_old").agg(
         F.sum(F.col("olds") + F.col("news")).alias("members"),
         F.max("old_id").alias("old_id"),
         F.max("outline.changed_column").alias("changed_column"),

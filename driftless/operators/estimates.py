@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from driftless.functions.digests import row_digest
-from driftless.functions.names import column
+from driftless.functions.names import column, free_name
 from driftless.operators.columns import match_columns, project_shared_columns
 from driftless.operators.diff import KeyedComparison
 from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE, union_all
 from driftless.outcome import CHANGE_OPS, KEEP
+from driftless.sources.scan import local_table
 
 # A table's theta summary is 64 sketches of 2**12 hashes: 2 to 4 MB, with a 0.2% standard error.
 # Sharding by hash lets 64 tasks merge the partial sketches instead of one.
@@ -60,26 +61,46 @@ def estimate_change_counts(source: DataFrame, destination: DataFrame) -> DataFra
     )
 
 
-def estimate_distinct(digest: Column) -> Column:
-    """An aggregate that estimates the number of distinct non-null digests."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(digest, HLL_LG_REGISTERS))
-
+def estimate_distinct(
+    table: DataFrame, digests: Sequence[Column], lg_registers: int = HLL_LG_REGISTERS
+) -> DataFrame:
+    """Per ``position`` in ``digests``: exact ``rows`` and ``nulls``, and ``distinct`` values.
 
-def profile_columns(table: DataFrame) -> DataFrame:
-    """Per column the exact rows and nulls and the estimated distinct values, from one scan."""
-
-    def figures(field: StructField) -> Column:
-        value = column(field.name)
-        digest = F.when(value.isNotNull(), row_digest([field]))
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            estimate_distinct(digest).alias("distinct_values"),
+    One scan fills all the sketches. They are merged in two steps, so that no task has to take
+    in those of every other. An empty table gives no rows.
+    """
+    figures = [
+        F.struct(
+            F.count_if(digest.isNull()).alias("nulls"),
+            F.hll_sketch_agg(digest, lg_registers).alias("sketch"),
+        )
+        for digest in digests
+    ]
+    shard = F.spark_partition_id() % table.sparkSession.sparkContext.defaultParallelism
+    shard_col = free_name("shard", table.columns)
+    per_shard = table.withColumn(shard_col, shard).groupBy(shard_col)
+    sketches = per_shard.agg(F.count("*").alias("rows"), F.array(*figures).alias("figures"))
+    return (
+        sketches.select("rows", F.posexplode("figures").alias("position", "figure"))
+        .groupBy("position")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("figure.nulls").alias("nulls"),
+            F.hll_sketch_estimate(F.hll_union_agg("figure.sketch")).alias("distinct"),
         )
+    )
+
 
-    profile = table.agg(F.array(*map(figures, table.schema)).alias("columns"))
-    return profile.select(F.inline("columns"))
+def profile_columns(table: DataFrame) -> DataFrame:
+    """Per column the exact rows and nulls and the estimated distinct values."""
+    digests = [F.when(column(f.name).isNotNull(), row_digest([f])) for f in table.schema]
+    names = local_table(
+        table.sparkSession,
+        ({"position": position, "column_name": name} for position, name in enumerate(table.columns)),
+        "position int, column_name string",
+    )
+    profile = names.join(estimate_distinct(table, digests), "position", "left").drop("position")
+    return profile.fillna(0).toDF("column_name", "row_count", "null_count", "distinct_values")
 
 
 def approx_column_drift(source: DataFrame, destination: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftless.functions.names import column
+from driftless.operators.lookup import lookup
 from driftless.operators.sets import union_all
-from driftless.workspace import Workspace
+from driftless.workspace import Counted, Workspace
 
 
 def orphans_after_sync(
@@ -59,13 +60,18 @@ def cascade_delete_impact(
 ) -> DataFrame:
     """The rows that a cascade would remove, with the nearest deleted row above and its distance."""
     work = Workspace(source.sparkSession)
-    staying = source.select(column(key).alias("node"), F.lit(True).alias("stays")).distinct()
+    staying = source.select(column(key).alias("node"), F.lit(True).alias("stays"))
     rows = destination.select(column(key).alias("node"), column(parent_col).alias("target"))
-    rows = work.store(rows.join(staying, "node", "left"), "links")
-    deleted = rows.where("stays IS NULL").select(F.col("node").alias("target"))
-    walks = follow_links(rows.where("stays"), work).where("ended")
-    return walks.join(deleted, "target", "left_semi").select(
-        F.col("node").alias(key), F.col("target").alias(f"deleted_{key}"), F.col("distance").cast("int")
+    is_deleted = F.isnull("stays")
+    rows, found = work.store_measured(
+        rows.join(staying, "node", "left"), "links", deleted=F.count_if(is_deleted)
+    )
+    deleted = Counted(rows.where(is_deleted).select(F.col("node").alias("target")), found["deleted"])
+    walks = follow_links(rows.where(~is_deleted), work).where("ended")
+    return lookup(walks, deleted, ["target"], "left_semi").select(
+        F.col("node").alias(key),
+        F.col("target").alias(f"deleted_{key}"),
+        F.col("distance").cast("int"),
     )
 
 
@@ -75,31 +81,31 @@ def follow_links(links: DataFrame, work: Workspace) -> DataFrame:
     Returns the rows with that last ``target``, the ``distance`` in links, and ``ended``, which is
     false if the walk runs into a cycle. Each pass doubles the distance covered, so a chain of any
     length takes logarithmically many. Only nodes that are pointed to take part in the passes.
-    Every pass is stored, which cuts the lineage and lets Spark split the join on a hot target.
+    Every pass is stored, which cuts the lineage.
     """
     start = links.withColumns({"distance": F.lit(1).cast("bigint"), "ended": F.isnull("target")})
     pointed_to = links.select(F.col("target").alias("node")).distinct()
     inner = start.select("node", "target", "distance", "ended").join(pointed_to, "node", "left_semi")
     still_open = F.count_if(~F.col("ended"))
-    latest, progress = work.store_measured(inner, "walks", open=still_open)
-    settled, open_before = [], None
+    latest, progress = work.store_measured(inner, "walks", open=still_open, nodes=F.count("*"))
+    known, settled, open_before = Counted(latest, progress["nodes"]), [], None
     # If a pass ends no walk, none that is left can ever end.
     while progress["open"] not in (0, open_before):
-        advanced = _advance(latest.where("NOT ended"), union_all([*settled, latest]))
+        advanced = _advance(latest.where("NOT ended"), known)
         settled.append(latest.where("ended"))
         open_before = progress["open"]
         latest, progress = work.store_measured(advanced, "walks", open=still_open)
-    finished = _advance(start.where("NOT ended"), union_all([*settled, latest]))
-    return start.where("ended").unionByName(finished)
+        known = Counted(union_all([*settled, latest]), known.size)
+    return start.where("ended").unionByName(_advance(start.where("NOT ended"), known))
 
 
-def _advance(walks: DataFrame, known: DataFrame) -> DataFrame:
+def _advance(walks: DataFrame, known: Counted) -> DataFrame:
     """Extend each walk by the known walk of its target, or end it if the target has none."""
-    onward = known.select(
+    onward = known.rows.select(
         F.col("node").alias("target"), F.struct("target", "distance", "ended").alias("onward")
     )
     leaves = F.isnull("onward")
-    extended = walks.join(onward, "target", "left").withColumns(
+    extended = lookup(walks, Counted(onward, known.size), ["target"], "left").withColumns(
         {
             "target": F.when(leaves, F.col("target")).otherwise(F.col("onward.target")),
             "distance": F.col("distance") + F.coalesce("onward.distance", F.lit(0)),

@@ -10,13 +10,15 @@ from pyspark.sql.types import StringType, StructField
 
 from driftless.functions.collation import Collation
 from driftless.functions.equality import any_of, comparable_field
-from driftless.functions.names import column, free_name, quoted
+from driftless.functions.names import column, quoted
 from driftless.operators.columns import destination_keys, same_type, spellings
 from driftless.operators.keyless import KeylessComparison
+from driftless.operators.lookup import lookup
 from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE, union_all
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.outcome import RETURN_CODES, ChangeCounts, Status, SyncError
 from driftless.sources.scan import local_table
+from driftless.workspace import Workspace
 
 EMPTY_SOURCE_MESSAGE = "The source has no rows; refusing to empty the destination"
 
@@ -68,18 +70,16 @@ def check_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``problem`` is ``null_key``, ``conflict`` (differing versions) or ``duplicate`` (mere copies).
     """
     keys = destination_keys(table, keys)
-    copies = free_name("copies", table.columns)
-    values = [comparable_field(column(f.name), f) for f in table.schema if f.name not in keys]
-    versions = table.groupBy(*quoted(keys), *values).agg(F.count("*").alias(copies))
-    per_key = versions.groupBy(quoted(keys)).agg(
-        F.sum(copies).alias("row_count"), F.count("*").alias("versions")
-    )
-    problem = (
-        F.when(any_of(column(key).isNull() for key in keys), "null_key")
-        .when(F.col("versions") > 1, "conflict")
-        .when(F.col("row_count") > 1, "duplicate")
-    )
-    return per_key.withColumn("problem", problem).where(F.col("problem").isNotNull())
+    null_key = any_of(column(key).isNull() for key in keys)
+    sizes = table.groupBy(quoted(keys)).agg(F.count("*").alias("row_count"))
+    broken = sizes.where(null_key | (F.col("row_count") > 1))
+    broken = Workspace(table.sparkSession).store_counted(broken, "keys")
+
+    # Values are shuffled only for the broken keys, which are usually few.
+    version = F.struct(*[comparable_field(column(field.name), field) for field in table.schema])
+    per_key = lookup(table, broken, keys).groupBy(*quoted(keys), "row_count")
+    problem = F.when(null_key, "null_key").when(F.col("versions") > 1, "conflict").otherwise("duplicate")
+    return per_key.agg(F.count_distinct(version).alias("versions")).withColumn("problem", problem)
 
 
 def check_keyless_contract(source: DataFrame, destination: DataFrame, id_col: str) -> DataFrame:

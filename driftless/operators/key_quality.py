@@ -24,10 +24,11 @@ NEAR_KEY_SCHEMA = (
     "key_columns string, column_count int, combinations bigint, is_unique boolean, null_rows bigint"
 )
 
-# A column set is counted exactly unless its estimate misses the mark by over 10%, which is
-# twelve standard errors of the sketch.
-SKETCH_MARGIN = 0.9
-SKETCHES_PER_SCAN = 128
+# A column set is counted exactly unless its estimate misses the mark by over 2%, which is seven
+# standard errors of a sketch with 2**17 registers.
+SKETCH_MARGIN = 0.98
+SKETCH_LG_REGISTERS = 17
+SKETCHES_PER_SCAN = 64
 
 ColumnSet = tuple[str, ...]
 
@@ -41,23 +42,24 @@ def discover_natural_keys(
     first, so that a set which contains a key already found is never counted.
     """
     spark, work = table.sparkSession, Workspace(table.sparkSession)
-    rows, size = work.store_measured(table.distinct(), "rows", rows=F.count("*"))
-    needed = size["rows"] * min_share
+    rows, size = work.store_counted(table.distinct(), "rows")
+    needed = size * min_share
     names = sorted(table.columns)
-    widths = range(1, (max_columns or len(names)) + 1) if size["rows"] else ()
+    widths = range(1, (max_columns or len(names)) + 1) if size else ()
     candidates = [subset for width in widths for subset in combinations(names, width)]
     estimates = _estimate_combinations(rows, candidates)
     hopeful = [subset for subset in candidates if estimates[subset] >= needed * SKETCH_MARGIN]
 
     def count_exactly(subset: ColumnSet) -> dict[str, object]:
-        has_null = any_of(F.col("values")[name].isNull() for name in subset)
-        groups = rows.groupBy(F.struct(*quoted(subset)).alias("values")).count()
-        distinct, null_rows = groups.agg(F.count("*"), F.sum(F.when(has_null, F.col("count")))).first()
+        values = rows.select(quoted(subset)).toDF(*[f"value_{i}" for i in range(len(subset))])
+        with_null = F.when(any_of(map(F.isnull, values.columns)), F.col("count"))
+        groups = values.groupBy(values.columns).count()
+        distinct, null_rows = groups.agg(F.count("*"), F.sum(with_null)).first()
         return {
             "key_columns": ",".join(subset),
             "column_count": len(subset),
             "combinations": distinct,
-            "is_unique": distinct == size["rows"],
+            "is_unique": distinct == size,
             "null_rows": null_rows or 0,
         }
 
@@ -75,8 +77,9 @@ def _estimate_combinations(rows: DataFrame, subsets: list[ColumnSet]) -> dict[Co
     estimates = {}
     for start in range(0, len(subsets), SKETCHES_PER_SCAN):
         batch = subsets[start : start + SKETCHES_PER_SCAN]
-        sizes = digests.agg(*[estimate_distinct(F.xxhash64(*quoted(s))) for s in batch]).first()
-        estimates.update(zip(batch, sizes, strict=True))
+        combined = [F.xxhash64(*quoted(subset)) for subset in batch]
+        for size in estimate_distinct(digests, combined, SKETCH_LG_REGISTERS).collect():
+            estimates[batch[size.position]] = size.distinct
     return estimates
 
 

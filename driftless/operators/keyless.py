@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from driftless.functions.collation import Collation
-from driftless.functions.equality import all_compare_as_is, comparable_field, join_on_values
+from driftless.functions.equality import all_compare_as_is, comparable_field
 from driftless.functions.names import column, free_name, quoted
 from driftless.operators.columns import destination_keys, match_columns
+from driftless.operators.lookup import lookup
 from driftless.operators.ordering import running_totals
 from driftless.outcome import DELETE, INSERT, Status, SyncError
-from driftless.workspace import Workspace
+from driftless.workspace import Counted, Workspace
 
 # The most copies of one payload that a single row is expanded into.
 COPIES_PER_CHUNK = 100_000
@@ -144,16 +145,17 @@ class KeylessComparison:
         copies = wanted.select("payload", F.explode(F.sequence(F.lit(1), "copies")))
         deletes = uneven.where((missing < 0) & ~contested).select("id", "payload")
         if found["contested"]:
-            deletes = deletes.union(self._surplus_copies(uneven.where(contested), work))
+            crowded = Counted(uneven.where(contested), found["contested"])
+            deletes = deletes.union(self._surplus_copies(crowded, work))
         inserts = copies.select(F.lit(None), "payload", F.lit(INSERT))
         return deletes.withColumn("op", F.lit(DELETE)).union(inserts)
 
-    def _surplus_copies(self, contested: DataFrame, work: Workspace) -> DataFrame:
+    def _surplus_copies(self, contested: Counted, work: Workspace) -> DataFrame:
         """The destination rows beyond the source's number of copies, lowest ids first."""
-        quotas = self._with_forms(contested).select(
+        quotas = self._with_forms(contested.rows).select(
             *self._forms, F.col("id").alias("group"), "source_copies"
         )
-        copies = join_on_values(self._side(self.destination), quotas, self._forms)
+        copies = lookup(self._side(self.destination), Counted(quotas, contested.size), self._forms)
         copies = copies.select("group", "id", "payload", "source_copies")
         ranked = running_totals(copies, ["group"], ["id"], work, {"rank": F.lit(1)})
         return ranked.where(F.col("rank") > F.col("source_copies")).select("id", "payload")

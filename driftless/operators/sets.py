@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftless.functions.equality import all_compare_as_is, comparable_field, join_on_values
+from driftless.functions.equality import all_compare_as_is, comparable_field
 from driftless.functions.names import column, free_name, quoted
 from driftless.operators.columns import project_shared_columns
+from driftless.operators.lookup import lookup
 from driftless.workspace import Workspace
 
 # How reports name the two sides.
@@ -72,14 +73,9 @@ def symmetric_diff(source: DataFrame, destination: DataFrame, side_col: str = "s
 
 
 def with_rows_per_key(rows: DataFrame, keys: Sequence[str], name: str = "key_rows") -> DataFrame:
-    """Add the number of rows that share each row's key, nulls alike.
-
-    A window would put a hot key into one task. Here the counts are aggregated and stored, which
-    leaves a plain join that Spark can broadcast or split by size.
-    """
+    """Add the number of rows that share each row's key, nulls alike."""
     work = Workspace(rows.sparkSession)
     rows = work.store(rows, "rows")
     counts = rows.groupBy(quoted(keys)).agg(F.count("*").alias(name))
-    shared_keys = work.store(counts.where(column(name) > 1), "counts")
-    counted = join_on_values(rows, shared_keys, keys, "left")
-    return counted.withColumn(name, F.coalesce(column(name), F.lit(1)))
+    shared_keys = work.store_counted(counts.where(column(name) > 1), "counts")
+    return lookup(rows, shared_keys, keys, "left").fillna({name: 1})

@@ -17,6 +17,7 @@ from driftless.functions.names import column, quoted
 from driftless.outcome import DELETE, INSERT, UPDATE
 
 SNAPSHOT_DATE = "snapshot_date"
+WORD_BITS = 64
 
 
 def snapshot_dates(snapshots: DataFrame) -> list[date]:
@@ -54,14 +55,28 @@ class _Nights:
         return F.get(self._dates, number)
 
 
+def _word_of(night: Column) -> Column:
+    return (night / WORD_BITS).cast("int")
+
+
 def _stays(snapshots: DataFrame, nights: _Nights) -> DataFrame:
     """Each distinct ``row`` with the nights it ``arrives`` and the nights it ``leaves``, in order.
 
     It leaves on the first night that lacks it, which may be the one after the last.
     """
     names = quoted(name for name in snapshots.columns if name != SNAPSHOT_DATE)
-    held = F.sort_array(F.collect_set(nights.number_of(F.col(SNAPSHOT_DATE))))
-    versions = snapshots.groupBy(F.struct(*names).alias("row")).agg(held.alias("held"))
+    night = nights.number_of(F.col(SNAPSHOT_DATE))
+    # One bit per night keeps this a hash aggregate; collecting sets would fall back to sorting.
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), night % WORD_BITS)
+    words = [
+        F.bit_or(F.when(_word_of(night) == word, bit)) for word in range(nights.count // WORD_BITS + 1)
+    ]
+    marked = snapshots.groupBy(names).agg(F.struct(*names).alias("_row"), F.array(*words).alias("_words"))
+    held = F.filter(
+        F.sequence(F.lit(0), F.lit(nights.count)),
+        lambda n: F.getbit(F.get("_words", _word_of(n)), n % WORD_BITS) == 1,
+    )
+    versions = marked.select(F.col("_row").alias("row"), held.alias("held"))
     firsts = F.filter("held", lambda night, i: ~F.get("held", i - 1).eqNullSafe(night - 1))
     lasts = F.filter("held", lambda night, i: ~F.get("held", i + 1).eqNullSafe(night + 1))
     leaves = F.transform(lasts, lambda night: night + 1)

@@ -7,10 +7,13 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from driftless.functions.digests import combined_digests, wide_row_digest
-from driftless.functions.names import column, quote, quoted
+from driftless.functions.equality import any_of
+from driftless.functions.names import column, free_name, quote, quoted
 from driftless.operators.columns import project_shared_columns
+from driftless.operators.lookup import lookup
 from driftless.operators.sets import union_all
 from driftless.session import concurrently
 from driftless.workspace import Workspace
@@ -84,6 +87,31 @@ def partition_fingerprints(
     )
 
 
+def drifted_rows(
+    source: DataFrame,
+    destination: DataFrame,
+    fields: Sequence[StructField],
+    group_by: str,
+    work: Workspace,
+) -> tuple[DataFrame, DataFrame]:
+    """Both tables without the groups in which they hold the same rows, going by ``fields``.
+
+    ``group_by`` is an SQL expression of those fields. A group is judged by the sum of its rows'
+    128-bit digests, which needs one scan and shuffles no row.
+    """
+    group = free_name("group", [*source.columns, *destination.columns])
+    source, destination = (side.withColumn(group, F.expr(group_by)) for side in (source, destination))
+    digests = union_all(
+        side.select(group, F.lit(sign).cast("decimal(1)").alias("sign"), *wide_row_digest(fields))
+        for side, sign in ((source, 1), (destination, -1))
+    )
+    unbalanced = any_of(F.sum(F.col("sign") * term) != 0 for term in (1, F.col("high"), F.col("low")))
+    drifted = digests.groupBy(group).agg(unbalanced.alias("drifted")).where("drifted")
+    drifted = work.store_counted(drifted, "groups")
+    source, destination = (lookup(side, drifted, [group], "left_semi") for side in (source, destination))
+    return source.drop(group), destination.drop(group)
+
+
 def locate_drift_ranges(
     source: DataFrame, destination: DataFrame, key: str, widths: Sequence[int]
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from driftless.functions.names import quote
 from driftless.outcome import ACTION_ERRORS, OUTCOME_SCHEMA, Outcome
-from driftless.plans.keyed import sync_incremental, sync_keyed, sync_soft_delete
+from driftless.plans.keyed import sync_incremental, sync_keyed, sync_screened, sync_soft_delete
 from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import not_comparable, report
 from driftless.session import concurrently
@@ -21,6 +21,7 @@ from driftless.workspace import Workspace
 MODES = {
     "keyed": sync_keyed,
     "keyless": sync_keyless,
+    "screened": sync_screened,
     "incremental": sync_incremental,
     "soft_delete": sync_soft_delete,
 }
@@ -57,11 +58,12 @@ class Sync:
         self.work = Workspace(destination.spark)
         self._plan, self._keys, self._options = MODES[mode], keys, options
 
-    def run(self) -> Outcome:
+    def run(self, dry_run: bool = False) -> Outcome:
         """Make an attempt. It is safe to call again wherever an earlier attempt stopped.
 
         Whatever that attempt left behind is discarded and the tables are compared afresh, so
-        stale changes are never published and published ones are never applied twice.
+        stale changes are never published and published ones are never applied twice. A dry run
+        returns the outcome to expect and writes nothing.
         """
         self.work.clear()
         source, destination = self.source, self.destination
@@ -72,7 +74,7 @@ class Sync:
         except ACTION_ERRORS as error:
             return report(destination.name, not_comparable(error))
         with self._plan(rows, current, keys, work=self.work, **self._options) as result:
-            return result.publish(destination)
+            return result.outcome if dry_run else result.publish(destination)
 
 
 def sync_by_name(

@@ -13,6 +13,7 @@ from driftless.functions.names import column, quote, quoted
 from driftless.operators.changeset import Changeset, stage_changeset
 from driftless.operators.diff import BrokenKeys, KeyedComparison
 from driftless.operators.guards import guard_keys
+from driftless.operators.summaries import drifted_rows
 from driftless.outcome import CHANGE_OPS, DELETE, UPDATE, ChangeCounts
 from driftless.plans.result import SyncResult, plan_sync
 from driftless.workspace import Workspace
@@ -43,6 +44,30 @@ def sync_keyed(
     return plan_sync(source, destination, compare, max_deletes, work)
 
 
+def sync_screened(
+    source: DataFrame,
+    destination: DataFrame,
+    keys: Sequence[str],
+    screen_by: str,
+    max_deletes: int | None = None,
+    *,
+    work: Workspace | None = None,
+) -> SyncResult:
+    """A full keyed sync that joins only the groups of rows whose digests differ.
+
+    ``screen_by`` is an SQL expression of shared columns: a date's year where changes cluster, or
+    a hash bucket of the key where they are few. The screening costs one more scan, and spares
+    the shuffle of every group that is already equal.
+    """
+
+    def compare(work: Workspace) -> Changeset:
+        whole = KeyedComparison(source, destination, keys)
+        suspects = drifted_rows(whole.source, destination, whole.columns.fields, screen_by, work)
+        return stage_keyed_changes(whole, KeyedComparison(*suspects, keys).changes(), work)
+
+    return plan_sync(source, destination, compare, max_deletes, work)
+
+
 def sync_incremental(
     source: DataFrame,
     destination: DataFrame,

@@ -19,7 +19,7 @@ from driftless.plans.result import plan_sync
 from driftless.sources.delimited import LineField, parse_lines, read_lines
 from driftless.sources.destination import Destination
 from driftless.sources.folders import FolderTable
-from driftless.workspace import Workspace
+from driftless.workspace import Counted, Workspace
 
 
 def sync_with_quarantine(
@@ -42,7 +42,8 @@ def sync_with_quarantine(
             source, current, destination.keys, collation, BrokenKeys.SET_ASIDE, fault_col
         )
         changeset = stage_keyed_changes(comparison, comparison.changes((*CHANGE_OPS, HOLD)), work)
-        unused = comparison.rows_set_aside(changeset.held())
+        held = changeset.held()
+        unused = comparison.rows_set_aside(Counted(held, held.count()))
         quarantine.ensure(unused.schema).replace(unused)
         return changeset
 

@@ -84,13 +84,14 @@ class CatalogTable:
             rows = rows.repartition(details["num_buckets"], *quoted(details["bucket_columns"]))
         database = quote(details["schema_name"])
         root = self._versions_root or self.spark.catalog.getDatabase(database).locationUri
-        twin = f"{database}.next_{uuid4().hex}"
+        original, twin = f"{database}.{quote(details['table_name'])}", f"{database}.t_{uuid4().hex}"
         with Workspace(self.spark, root).cleared_on_failure() as version:
             location = sql_text(version.new_path(details["table_name"]))
-            self.spark.sql(f"CREATE TABLE {twin} LIKE {self.name} LOCATION {location}")
+            self.spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION {location}")
             try:
                 rows.select(quoted(c["name"] for c in details["columns"])).write.insertInto(twin)
             finally:
+                # The twin is external, so this drops its catalog entry and keeps its files.
                 self.spark.sql(f"DROP TABLE {twin}")
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
 

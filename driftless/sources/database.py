@@ -107,7 +107,8 @@ class DatabaseTable:
     """A table, named exactly as the database stores the names.
 
     With ``within``, changes join the caller's transaction: they are never committed here, and a
-    failure undoes only this table's changes.
+    failure undoes only this table's changes. A table with a text key should be synced under its
+    own collation, or the database may reject as duplicates keys that Spark tells apart.
     """
 
     def __init__(

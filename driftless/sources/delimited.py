@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftless.functions.names import quoted
+from driftless.operators.lookup import lookup
 from driftless.workspace import Workspace
 
 LINE_SCHEMA = "raw_line string"
@@ -75,16 +76,11 @@ def faulty_lines(
 ) -> DataFrame:
     """The lines that cannot be loaded. Sound lines that disagree on a key are a ``conflict``."""
     parsed = parse_lines(lines, fields, separator)
-    values = F.struct(*quoted(field.name for field in fields))
-    conflicts = (
-        parsed.groupBy(quoted(keys))
-        .agg(*[f(F.when(F.isnull("reason"), values)).alias(f.__name__) for f in (F.min, F.max)])
-        .where("min != max")
-        .select(*quoted(keys), F.lit("conflict").alias("conflict"))
-    )
-    # Once stored, the conflicts have a known size, by which Spark broadcasts or splits the join.
-    conflicts = Workspace(lines.sparkSession).store(conflicts, "conflicts")
-    judged = parsed.join(conflicts, list(keys), "left").select(
+    values = F.when(F.isnull("reason"), F.struct(*quoted(field.name for field in fields)))
+    conflict = F.when(F.min(values) != F.max(values), "conflict").alias("conflict")
+    conflicts = parsed.groupBy(quoted(keys)).agg(conflict).where("conflict IS NOT NULL")
+    conflicts = Workspace(lines.sparkSession).store_counted(conflicts, "conflicts")
+    judged = lookup(parsed, conflicts, keys, "left").select(
         *quoted(lines.columns), F.coalesce("reason", "conflict").alias("reason")
     )
     return judged.where("reason IS NOT NULL")

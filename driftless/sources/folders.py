@@ -16,12 +16,16 @@ from driftless.operators.columns import BACKFILL_METADATA, DEFAULT_METADATA
 from driftless.sources.filesystem import matching_names
 from driftless.sources.releases import Releases, TableVersion
 from driftless.sources.scan import parse_schema
-from driftless.workspace import Workspace
+from driftless.workspace import FOLDER_PREFIX, Workspace
 
 # Partition labels: that of an unpartitioned table's only partition, and that of a null value.
 WHOLE_TABLE = "all"
 NO_VALUE = "none"
 
+# Each partition is salted over this many writers. Rebalancing merges the shares of small
+# partitions again and splits those of a hot one further, by size.
+WRITERS_PER_PARTITION = 8
+
 
 class FolderTable:
     """A table made of immutable Parquet folders, published through ``releases``."""
@@ -138,6 +142,17 @@ class FolderTable:
         labels = rows.select(partition_label(partition_by)).distinct()
         return [label for (label,) in labels.collect()]
 
+    def superseded_folders(self) -> list[str]:
+        """The table's folders that its current version does not use, for a retention job.
+
+        They may be removed once no reader that began earlier and no writer is still running.
+        """
+        home = f"{self.releases.root}/{self.name}"
+        paths = [path for paths in self.version.folders.values() for path in paths]
+        in_use = {part for path in paths for part in path.split("/")}
+        names = matching_names(self.spark, f"{home}/{FOLDER_PREFIX}*")
+        return [f"{home}/{name}" for name in names if name not in in_use]
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         for check in self.version.checks:
             rejection = F.raise_error(F.lit(f"{self.name} rejects a row that fails {check}"))
@@ -148,7 +163,7 @@ class FolderTable:
         version = self.version
         rows = rows.select(quoted(parse_schema(version.schema).names))
         with Workspace(self.spark, f"{self.releases.root}/{self.name}").cleared_on_failure() as new:
-            written = _write_partitions(rows, new.new_path("rows"), version.partition_by)
+            written = _write_partitions(rows, new.new_path("rows"), version)
         replaced = set(replacing)
         folders = {k: paths for k, paths in version.folders.items() if k not in replaced}
         for label, path in written.items():
@@ -162,14 +177,14 @@ def partition_label(partition_by: str) -> Column:
     return F.coalesce(F.nullif(encoded, F.lit("")), F.lit(NO_VALUE))
 
 
-def _write_partitions(rows: DataFrame, path: str, partition_by: str | None) -> dict[str, str]:
+def _write_partitions(rows: DataFrame, path: str, version: TableVersion) -> dict[str, str]:
     """Write ``rows`` below ``path`` and return the folder of each partition that has any."""
-    if partition_by is None:
+    if version.partition_by is None:
         rows.write.parquet(path)
         return {WHOLE_TABLE: path}
-    label = free_name("part", rows.columns)
-    # Rebalancing gathers a small partition into one file and spreads a hot one over many tasks.
-    labelled = rows.withColumn(label, partition_label(partition_by)).hint("rebalance", label)
-    labelled.write.partitionBy(label).parquet(path)
+    label, salt = free_name("part", rows.columns), free_name("salt", rows.columns)
+    spread = F.pmod(F.hash(F.lit(0), *quoted(version.keys)), F.lit(WRITERS_PER_PARTITION))
+    labelled = rows.withColumns({label: partition_label(version.partition_by), salt: spread})
+    labelled.hint("rebalance", label, salt).drop(salt).write.partitionBy(label).parquet(path)
     names = matching_names(rows.sparkSession, f"{path}/{label}=*")
     return {name.partition("=")[2]: f"{path}/{name}" for name in names}

@@ -90,6 +90,9 @@ class Transaction(Releases):
 
     def commit(self) -> None:
         if self._pending:
+            now = self._parent.current()
+            if raced := [name for name in self._pending if now.get(name) != self._start.get(name)]:
+                raise FileExistsError(f"Another writer has published {raced} in the meantime")
             self._parent.publish(self._pending)
         self._start, self._pending = self.current(), {}
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from driftless.functions.names import quoted
 from driftless.monitoring.run_log import DESTINATION, succeeded
 from driftless.operators.feed import SEQUENCE
+from driftless.operators.lookup import lookup
 from driftless.outcome import DELETE, INSERT
 from driftless.sources.folders import FolderTable
 from driftless.streaming.sink import upsert, write_into
@@ -93,16 +94,17 @@ def track_freshness(runs: DataFrame, table: FolderTable, alert_from: int = 2) ->
         successes = batch.select(*DESTINATION, F.when(succeeded(), F.col("started_at")))
         latest = unit.read().select(*DESTINATION, "last_success_at").union(successes)
         latest = latest.groupBy(DESTINATION).agg(F.max("last_success_at").alias("last_success_at"))
-        latest = work.store(latest, "successes")
+        latest = work.store_counted(latest, "successes")
 
         open_failures = unit.companion("open_failures")
         failures = open_failures.read().union(batch.where(~succeeded()).select(failure_columns))
         is_open = F.isnull("last_success_at") | (F.col("started_at") > F.col("last_success_at"))
-        still_open = failures.join(latest, DESTINATION).where(is_open)
+        still_open = lookup(failures, latest, DESTINATION).where(is_open)
         open_failures.replace(still_open.dropDuplicates(["run_id"]))
 
         since = F.coalesce("count", F.lit(0))
-        status = latest.join(open_failures.read().groupBy(DESTINATION).count(), DESTINATION, "left")
+        counts = open_failures.read().groupBy(DESTINATION).count()
+        status = latest.rows.join(counts, DESTINATION, "left")
         unit.replace(status.withColumns({"failures_since": since, "alert": since >= alert_from}))
 
     return write_into(runs.select(*failure_columns, "rc"), table, merge)

@@ -57,10 +57,10 @@ def append_new_payloads(arrivals: DataFrame, table: FolderTable) -> DataStreamWr
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
         unseen = source_minus_dest(batch, unit.read(unit.partitions_of(batch)))
-        unseen, size = work.store_measured(unseen, "unseen", rows=F.count("*"))
-        if size["rows"]:
+        unseen, size = work.store_counted(unseen, "unseen")
+        if size:
             highest = max_surrogate(unit.read(), id_field.name).first().max_id
-            new_ids = next_ids(id_field, highest, size["rows"])
+            new_ids = next_ids(id_field, highest, size)
             numbered = number_stored_rows(unseen, id_field.name, new_ids.start - 1)
             unit.append(conform(numbered, current.schema))
 
@@ -81,8 +81,10 @@ def mirror_latest_snapshot(pieces: DataFrame, table: FolderTable) -> DataStreamW
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
         batch, seen = work.store_measured(batch, "sightings", newest=F.max(SNAPSHOT_DATE))
-        so_far = date.fromisoformat(unit.version.notes.get("newest", date.min.isoformat()))
-        newest = max(so_far, seen["newest"] or so_far)
+        if seen["newest"] is None:
+            return
+        so_far = unit.version.notes.get("newest")
+        newest = max(seen["newest"], date.fromisoformat(so_far) if so_far else date.min)
         is_current = F.col(SNAPSHOT_DATE) == newest
         unit.replace(upsert(unit.read().where(is_current), batch.where(is_current), payload))
         unit.note(newest=newest.isoformat())

@@ -6,13 +6,16 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from driftless.sources.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FOLDER_PREFIX = "run-"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class Counted(NamedTuple):
+    """Rows whose number is known."""
+
+    rows: DataFrame
+    size: int
+
+
 class Workspace:
     """A uniquely named folder for the data of one run.
 
@@ -39,7 +49,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self._root = f"{parent or shared_folder(spark)}/run-{uuid4().hex}"
+        self._root = f"{parent or shared_folder(spark)}/{FOLDER_PREFIX}{uuid4().hex}"
         self._serial = count(1)
 
     def new_path(self, label: str) -> str:
@@ -60,6 +70,10 @@ class Workspace:
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.store(rows.observe(observation, *named), label), observation.get
 
+    def store_counted(self, rows: DataFrame, label: str) -> Counted:
+        stored, measured = self.store_measured(rows, label, size=F.count("*"))
+        return Counted(stored, measured["size"])
+
     def is_empty(self) -> bool:
         file_system, root = locate(self.spark, self._root)
         return not file_system.exists(root)
