@@ -11,7 +11,8 @@ from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import SyncResult, publish_changeset
 from driftless.session import build_session
 from driftless.sources.catalog import CatalogTable
-from driftless.sources.database import Database, DatabaseTable
+from driftless.sources.connection import Database
+from driftless.sources.database import DatabaseTable
 from driftless.sources.folders import FolderTable
 from driftless.sources.releases import Releases
 

@@ -17,7 +17,8 @@ from driftless.functions.collation import database_collation
 from driftless.plans.calls import Sync
 from driftless.session import build_session
 from driftless.sources.catalog import CatalogTable
-from driftless.sources.database import Database, DatabaseTable
+from driftless.sources.connection import Database
+from driftless.sources.database import DatabaseTable
 from driftless.sources.destination import Destination
 from driftless.sources.folders import FolderTable
 from driftless.sources.releases import Releases
@@ -45,7 +46,7 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("source", help="catalog name or Parquet path")
     sync.add_argument("destination", help="catalog name, or <root>/<name> of a folder table")
     sync.add_argument("--source-url", help="JDBC URL; the source is then <schema>.<table>")
-    sync.add_argument("--destination-url", help="JDBC URL; the destination is then <schema>.<table>")
+    sync.add_argument("--destination-url", help="the same for the destination")
     sync.add_argument("--mode", choices=["keyed", "keyless"], default="keyed")
     sync.add_argument("--key", nargs="+", help="by default the destination's primary key")
     sync.add_argument("--max-deletes", type=int, help="refuse to delete more rows than this")

@@ -14,7 +14,8 @@ DECLARED_TEXT_METADATA = "__CHAR_VARCHAR_TYPE_STRING"
 
 def declared_length(field: StructField) -> int | None:
     """The length limit of a catalog or database text column, if it has one."""
-    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(DECLARED_TEXT_METADATA, ""))
+    declared_type = field.metadata.get(DECLARED_TEXT_METADATA, "")
+    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", declared_type)
     return int(declared[1]) if declared else None
 
 
@@ -29,7 +30,8 @@ def convert(value: Column, target: StructField, max_length: int | None = None) -
     if isinstance(target.dataType, FloatType):
         # Spark turns an overflowing number into infinity instead of failing.
         infinity = F.lit(float("inf"))
-        overflows = (F.abs(converted) == infinity) & (F.abs(value.try_cast(DoubleType())) != infinity)
+        was_finite = F.abs(value.try_cast(DoubleType())) != infinity
+        overflows = was_finite & (F.abs(converted) == infinity)
         return F.when(~overflows, converted)
     limit = max_length or declared_length(target)
     if limit is None:

@@ -21,6 +21,11 @@ def row_digest(fields: Iterable[StructField], seed: int = 0) -> Column:
     return F.xxhash64(F.lit(seed), *parts)
 
 
+def value_digest(field: StructField) -> Column:
+    """The digest of a single column, null where it is null."""
+    return F.when(column(field.name).isNotNull(), row_digest([field]))
+
+
 def wide_row_digest(fields: Sequence[StructField]) -> list[Column]:
     """A 128-bit digest as the two columns ``high`` and ``low``."""
     return [row_digest(fields, seed=1).alias("high"), row_digest(fields, seed=2).alias("low")]

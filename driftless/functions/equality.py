@@ -7,7 +7,7 @@ never through a hash or a concatenation, so a reported match is always a true on
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import timedelta
 from decimal import Decimal
 from functools import reduce
@@ -36,7 +36,7 @@ def how_many(conditions: Iterable[Column]) -> Column:
     return _balanced(operator.add, [c.cast("int") for c in conditions] or [F.lit(0)])
 
 
-def _balanced(combine, terms: list[Column]) -> Column:
+def _balanced(combine: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
     """Combine terms as a shallow tree, since a chain overflows the stack for wide tables."""
     if len(terms) <= 2:
         return reduce(combine, terms)
@@ -82,6 +82,16 @@ def all_compare_as_is(fields: Iterable[StructField], collation: Collation = None
     return all(compares_as_is(f.dataType, text_rule(collation, f.name)) for f in fields)
 
 
+def comparable_row(
+    row: Column, fields: Sequence[StructField], collation: Collation = None
+) -> Column:
+    """``comparable`` for a row struct that has exactly ``fields``; null if the row is."""
+    if all_compare_as_is(fields, collation):
+        return row
+    forms = [comparable_field(row[f.name], f, collation).alias(f.name) for f in fields]
+    return F.when(row.isNotNull(), F.struct(*forms))
+
+
 def values_differ(
     left: Column, right: Column, field: StructField, collation: Collation = None
 ) -> Column:

@@ -15,8 +15,8 @@ def json_verdict(left: Column, right: Column) -> Column:
 
     Each text must be exactly one strictly valid object. Member order and white space do not
     count, the last of a repeated name does, and numbers compare by their exact value. Spark's
-    own parser accepts trailing text, rejects repeated names and rounds long numbers, so the
-    texts are parsed in Arrow batches instead.
+    own parser accepts trailing text, rejects repeated names and shortens long numbers, so
+    the texts are parsed in Arrow batches instead.
     """
 
     # The helpers are nested so that they are shipped with the task.

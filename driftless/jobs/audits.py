@@ -97,7 +97,11 @@ def learn_key_change_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphans_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff ids that managers, grants and bookings would point to in vain after the sync."""
     tables = Tables(spark, data_dir)
-    pointers = {"staff_source": "manager_id", "access_source": "staff_id", "timecard_source": "staff_id"}
+    pointers = {
+        "staff_source": "manager_id",
+        "access_source": "staff_id",
+        "timecard_source": "staff_id",
+    }
     children = {name: tables[name].select(pointer) for name, pointer in pointers.items()}
     return foreign_keys.orphans_after_sync(*tables.pair("staff"), "staff_id", children)
 

@@ -89,7 +89,8 @@ waves AS (
     SELECT f.staff_id, wave + 1 FROM fresh f JOIN waves w ON f.manager_id = w.staff_id
     WHERE f.staff_id <> f.manager_id
 )
-SELECT staff_id, manager_id, wave, wave IS NULL AS blocked FROM fresh LEFT JOIN waves USING (staff_id)
+SELECT staff_id, manager_id, wave, wave IS NULL AS blocked
+FROM fresh LEFT JOIN waves USING (staff_id)
 """
 
 CASCADING_DELETES = """

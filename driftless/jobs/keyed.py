@@ -46,7 +46,8 @@ def sync_key_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access replica after revoking the grants that have left the source, and nothing else."""
-    return _synced(Tables(spark, data_dir), "access", ops=[DELETE], broken_keys=BrokenKeys.SET_ASIDE)
+    tables = Tables(spark, data_dir)
+    return _synced(tables, "access", ops=[DELETE], broken_keys=BrokenKeys.SET_ASIDE)
 
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +125,8 @@ def sync_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["access_source"], replica, ACCESS_BATCHES, broken_keys=BrokenKeys.SET_ASIDE
     ).raise_on_failure()
     log = replica.companion("batches").read()
-    return log.select("batch_no", "deletes", "inserts", "last_staff_id", "last_group_code", "rows_after")
+    last_key = [f"last_{name}" for name in ACCESS_KEY]
+    return log.select("batch_no", "deletes", "inserts", *last_key, "rows_after")
 
 
 def sync_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,8 @@ def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_keyless_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timecard replica without the bookings that have left the source."""
     tables = Tables(spark, data_dir)
-    return apply.apply_keyless_deletes(tables["timecard_replica"], _staged_changes(tables), TIMECARD_ID)
+    changes = _staged_changes(tables)
+    return apply.apply_keyless_deletes(tables["timecard_replica"], changes, TIMECARD_ID)
 
 
 def apply_keyless_inserts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,8 @@ def sync_nightly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of syncing the backlog of deliveries; stale, empty and cut ones are refused."""
     tables = Tables(spark, data_dir)
     replica = tables.copy("roster_replica")
-    log = nightly.replay_deliveries(tables["roster_deliveries"], tables["roster_snapshots"], replica)
+    deliveries, extracts = tables["roster_deliveries"], tables["roster_snapshots"]
+    log = nightly.replay_deliveries(deliveries, extracts, replica)
     return log.drop("msg")
 
 
@@ -87,7 +88,7 @@ def sync_keyless_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's state and outcome after merging the extracts' changes into the edited replica."""
+    """Each person's state and outcome after merging upstream changes into the edited replica."""
     tables = Tables(spark, data_dir)
     base, upstream = snapshots.first_and_latest_snapshot(tables["roster_snapshots"])
     decisions = merge.merge_into(base, upstream, tables.copy("roster_replica"))
@@ -99,7 +100,8 @@ def symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that only the newest extract or only the replica has, and how many share a name."""
     tables = Tables(spark, data_dir)
     extract = snapshots.latest_snapshot(tables["roster_snapshots"])
-    return sets.with_rows_per_key(sets.symmetric_diff(extract, tables["roster_replica"]), ROSTER_KEY)
+    one_sided = sets.symmetric_diff(extract, tables["roster_replica"])
+    return sets.with_rows_per_key(one_sided, ROSTER_KEY)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from driftless.learning.failures import predict_failure_risk
 from driftless.learning.volume import flag_unusual_volumes
 from driftless.monitoring import reports
 
-# The models learn from the runs before this day and judge the rest.
+# The models learn from the runs before this day and score the rest.
 TRAINING_CUTOFF = date(2025, 3, 1)
 
 

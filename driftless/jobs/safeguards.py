@@ -66,7 +66,8 @@ def sync_delete_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
         rows = concurrently(spark, attempt, caps)
     limits_schema = "cap_name string, max_deletes bigint, pending_deletes bigint"
-    return local_table(spark, rows, f"{limits_schema}, {OUTCOME_SCHEMA}, rows_after bigint").drop("msg")
+    schema = f"{limits_schema}, {OUTCOME_SCHEMA}, rows_after bigint"
+    return local_table(spark, rows, schema).drop("msg")
 
 
 def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.jobs.tables import ACCESS_KEY, FEED_VALUES, STAFF_KEY, TIMECARD_ID, TIMECARD_PAYLOAD, Tables
+from driftless.jobs.tables import (
+    ACCESS_KEY,
+    FEED_VALUES,
+    STAFF_KEY,
+    TIMECARD_ID,
+    TIMECARD_PAYLOAD,
+    Tables,
+)
 from driftless.monitoring.run_log import RUN_LOG_SCHEMA
 from driftless.operators.ids import max_surrogate
 from driftless.streaming import monitors, replicas

@@ -94,7 +94,10 @@ class Tables:
     ) -> FolderTable:
         """A writable copy of a replica; ``definition`` is as for ``FolderTable.create``."""
         return FolderTable(store or self.new_store(), name).create(
-            self.schema(name, columns), PRIMARY_KEYS[name], initial_data=self.path(name), **definition
+            self.schema(name, columns),
+            PRIMARY_KEYS[name],
+            initial_data=self.path(name),
+            **definition,
         )
 
     def register(self, name: str, keys: Sequence[str] | None = None) -> TableName:

@@ -50,7 +50,11 @@ def risk_features(log: DataFrame, work: Workspace) -> DataFrame:
         F.least("under_way", F.lit(3)).cast("double"),
     )
     return described.select(
-        "run_id", "started_at", "known_at", (~succeeded()).alias("failed"), features.alias("features")
+        "run_id",
+        "started_at",
+        "known_at",
+        (~succeeded()).alias("failed"),
+        features.alias("features"),
     )
 
 
@@ -81,7 +85,8 @@ def _contention(runs: DataFrame, work: Workspace) -> DataFrame:
 def _totals_at_start(events: DataFrame, timeline: str, work: Workspace, *totals) -> DataFrame:
     """Running totals at each start. Ends at the very same time come after it and do not count."""
     events = events.withColumn("is_end", ~F.col("is_start"))
-    return running_totals(events, [timeline], ["at", "is_end", "run_id"], work, *totals).where("is_start")
+    order = ["at", "is_end", "run_id"]
+    return running_totals(events, [timeline], order, work, *totals).where("is_start")
 
 
 def predict_failure_risk(log: DataFrame, cutoff: date) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftless.functions.digests import row_digest
+from driftless.functions.digests import value_digest
 from driftless.functions.equality import all_of
 from driftless.functions.names import column
 from driftless.workspace import Workspace
@@ -85,7 +85,7 @@ def match_changed_keys(
     work, evidence_cols = Workspace(source.sparkSession), [*identity, *details]
 
     def digests(table: DataFrame, side: str) -> DataFrame:
-        values = [F.when(column(c).isNotNull(), row_digest([table.schema[c]])) for c in evidence_cols]
+        values = [value_digest(table.schema[name]) for name in evidence_cols]
         return table.select(column(key).alias("key"), F.array(*values).alias(side))
 
     paired = digests(destination, "old").join(digests(source, "new"), "key", "full")
@@ -97,7 +97,9 @@ def match_changed_keys(
     prior = -math.log(2 * counts["inserted"] + 1)
     log_odds = prior + model.evidence(F.col("old.digests"), F.col("new.digests"))
     scored = _candidates(paired.where(~on_both_sides), len(identity)).select(
-        F.col("old.key").alias("old_key"), F.col("new.key").alias("new_key"), log_odds.alias("log_odds")
+        F.col("old.key").alias("old_key"),
+        F.col("new.key").alias("new_key"),
+        log_odds.alias("log_odds"),
     )
     likely = scored.where(F.col("log_odds") >= math.log(MIN_SCORE / (1 - MIN_SCORE)))
     matches = _best_per(_best_per(likely, "old_key", "new_key"), "new_key", "old_key")

@@ -52,7 +52,8 @@ def run_outages(log: DataFrame) -> DataFrame:
     runs = distinct_runs(log, *DESTINATION, "started_at", "rc")
     success = succeeded().cast("int")
     work = Workspace(log.sparkSession)
-    counted = running_totals(runs, DESTINATION, ["started_at", "run_id"], work, {"successes": success})
+    order = ["started_at", "run_id"]
+    counted = running_totals(runs, DESTINATION, order, work, {"successes": success})
     # A streak and the success that ends it have the same number of successes before them.
     streaks = counted.groupBy(*DESTINATION, F.col("successes") - success).agg(
         F.min(F.struct("started_at", "run_id", "rc")).alias("first"),
@@ -78,14 +79,15 @@ def run_overlaps(log: DataFrame) -> DataFrame:
     timed = log.where(F.col("finished_at") > F.col("started_at"))
     rolled_back = F.col("rc").eqNullSafe(-3).alias("rolled_back")
     runs = distinct_runs(timed, "to_db", "started_at", "finished_at", rolled_back)
-    events = runs.select("run_id", "to_db", "rolled_back", start_and_end("started_at", "finished_at"))
+    run = ["run_id", "to_db", "rolled_back"]
+    events = runs.select(*run, start_and_end("started_at", "finished_at"))
     is_start = F.col("is_start")
     counts = {"starts": is_start.cast("int"), "finishes": (~is_start).cast("int")}
     # At equal times finishes come first, so runs that merely touch do not overlap.
     order = ["at", "is_start", "run_id"]
     timeline = running_totals(events, ["to_db"], order, Workspace(log.sparkSession), counts)
     overlapping = F.sum(F.when(is_start, -F.col("finishes")).otherwise(F.col("starts"))) - 1
-    per_run = timeline.groupBy("run_id", "to_db", "rolled_back").agg(overlapping.alias("overlapping"))
+    per_run = timeline.groupBy(run).agg(overlapping.alias("overlapping"))
     return per_run.select("run_id", "to_db", "overlapping", "rolled_back")
 
 
@@ -102,5 +104,5 @@ def suggest_delete_caps(log: DataFrame, min_runs: int = 20, headroom: int = 2) -
     caps = caps.withColumn("suggested_cap", F.col("p95_deletes") * headroom)
     stored = Workspace(log.sparkSession).store_counted(caps, "caps")
     over_cap = F.when(F.col("deletes") > F.col("suggested_cap"), F.col("run_id"))
-    judged = lookup(usable, stored, DESTINATION).groupBy(caps.columns)
+    judged = lookup(usable, stored, DESTINATION, rows_per_key="runs").groupBy(caps.columns)
     return judged.agg(F.count_distinct(over_cap).alias("would_refuse"))

@@ -27,7 +27,7 @@ def succeeded() -> Column:
 
 def rows_written() -> Column:
     inserts, updates, deletes = (
-        F.coalesce(F.col(name).cast("bigint"), F.lit(0)) for name in ("inserts", "updates", "deletes")
+        F.zeroifnull(name).cast("bigint") for name in ("inserts", "updates", "deletes")
     )
     return inserts + updates + deletes
 

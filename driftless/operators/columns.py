@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from driftless.functions.names import column, quoted
 from driftless.outcome import Status, SyncError
@@ -40,13 +40,20 @@ class SharedColumns:
         """The shared fields outside the key."""
         return [field for field in self.fields if field.name not in self.keys]
 
-    def respelled(self, source: DataFrame) -> DataFrame:
-        """The source with these columns spelled as the destination spells them."""
-        renames = {own: name for name, own in self.source_names.items() if own != name}
-        return source.withColumnsRenamed(renames) if renames else source
+    def aligned(self, source: DataFrame) -> DataFrame:
+        """The source with these columns spelled and collated as in the destination."""
+        if renames := {own: name for name, own in self.source_names.items() if own != name}:
+            source = source.withColumnsRenamed(renames)
+        recollated = {
+            field.name: column(field.name).cast(field.dataType)
+            for field in self.fields
+            if isinstance(field.dataType, StringType)
+            and field.dataType != source.schema[field.name].dataType
+        }
+        return source.withColumns(recollated) if recollated else source
 
     def of_source(self, source: DataFrame) -> DataFrame:
-        return self.respelled(source).select(quoted(self.names))
+        return self.aligned(source).select(quoted(self.names))
 
     def of_destination(self, destination: DataFrame) -> DataFrame:
         return destination.select(quoted(self.names))
@@ -61,8 +68,9 @@ def spellings(table: DataFrame, names: Sequence[str]) -> dict[str, str]:
 
 
 def same_type(left: DataType, right: DataType) -> bool:
-    """Type equality that ignores nullability at every depth."""
-    return left.simpleString() == right.simpleString()
+    """Type equality that ignores nullability at every depth, and a text column's collation."""
+    both_text = isinstance(left, StringType) and isinstance(right, StringType)
+    return both_text or left.simpleString() == right.simpleString()
 
 
 def destination_keys(destination: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -1,4 +1,4 @@
-"""Keyed comparison: one join that pairs each source row with its destination row."""
+"""Keyed comparison: each source row paired with the destination row of the same key."""
 
 from __future__ import annotations
 
@@ -12,39 +12,25 @@ from pyspark.sql.types import StructField
 from driftless.functions.collation import Collation
 from driftless.functions.equality import (
     all_compare_as_is,
-    all_of,
     any_of,
     comparable_field,
+    comparable_row,
     rows_differ,
     values_differ,
 )
-from driftless.functions.names import column, free_name, quoted
-from driftless.operators.columns import default_value, destination_keys, match_columns
+from driftless.functions.names import column, quoted
+from driftless.operators.columns import default_value, destination_keys, match_columns, spellings
 from driftless.operators.lookup import lookup
 from driftless.outcome import CHANGE_OPS, COLLAPSE, DELETE, HOLD, INSERT, KEEP, UPDATE
 from driftless.workspace import Counted
 
 
-class BrokenKeys(StrEnum):
-    """What to do about null and repeated keys, which no Spark table rules out."""
-
-    REFUSE = "refuse"
-    """Keys must be unique and never null; a sync checks this first and refuses otherwise."""
-
-    SET_ASIDE = "set_aside"
-    """Skip rows with a null key and count equal copies once. A key with differing rows on
-    either side is held: it stays as the destination has it."""
-
-
 class KeyedComparison:
-    """The rows of two tables paired by key.
+    """Two tables with unique, never-null keys, paired by one join.
 
     ``pairs()`` has one row per key with the structs ``new`` (the source's shared columns) and
     ``old`` (the whole destination row), null where a side lacks the key, and ``op``. Packing the
     rows keeps the tables' own column names apart from these three.
-
-    When broken keys are set aside, ``fault_col`` may name a source column that is null for sound
-    rows and otherwise says what is wrong with them. A faulty row holds its key.
     """
 
     def __init__(
@@ -53,63 +39,43 @@ class KeyedComparison:
         destination: DataFrame,
         keys: Sequence[str],
         collation: Collation = None,
-        broken_keys: BrokenKeys = BrokenKeys.REFUSE,
-        fault_col: str | None = None,
     ) -> None:
         self.columns = match_columns(source, destination, destination_keys(destination, keys))
-        self.source = self.columns.respelled(source)
+        self.source = self.columns.aligned(source)
         self.destination = destination
         self.collation = collation
-        self.sets_aside = BrokenKeys(broken_keys) is BrokenKeys.SET_ASIDE
-        self.fault_col = fault_col
         self.new, self.old = F.col("new"), F.col("old")
+        self._match_names = [f"key_{position}" for position in range(len(self.columns.keys))]
 
     @classmethod
     def of_shared_columns(
-        cls, source: DataFrame, destination: DataFrame, keys: Sequence[str], **options
+        cls,
+        source: DataFrame,
+        destination: DataFrame,
+        keys: Sequence[str],
+        collation: Collation = None,
     ) -> KeyedComparison:
         """A comparison that never reads the columns that only the destination has."""
-        shared = match_columns(source, destination, keys)
-        return cls(source, shared.of_destination(destination), keys, **options)
+        needed = {*spellings(source, destination.columns), *destination_keys(destination, keys)}
+        own = [name for name in destination.columns if name not in needed]
+        return cls(source, destination.drop(*own), keys, collation)
 
     def pairs(self, how: str = "full") -> DataFrame:
-        """One row per key; ``op`` is a kind of change, ``keep``, ``hold`` or ``collapse``."""
-        return self._classified(self._new_side().join(self._old_side(), self._match_names, how))
+        """One row per key, with ``op`` ``keep`` if nothing differs. The source is the left side."""
+        joined = self._new_rows().join(self._old_rows(), self._match_names, how)
+        if how == "left_anti":
+            joined = joined.withColumn("old", F.lit(None).cast(self.destination.schema))
+        return joined.select("new", "old", self._op().otherwise(KEEP).alias("op"))
 
     def changes(self, ops: Collection[str] = CHANGE_OPS) -> DataFrame:
         """The pending changes as ``op`` and the whole destination row ``before`` and ``after``."""
-        if set(ops) == {INSERT}:
-            # New keys can be told from the destination's keys alone.
-            new, old = self._new_side(), self._old_side()
-            absent = new.join(old, self._match_names, "left_anti")
-            pairs = self._classified(absent.join(old.limit(0), self._match_names, "left"))
-        elif DELETE in ops:
-            pairs = self.pairs("full" if INSERT in ops else "right")
-            ops = (*ops, COLLAPSE)
-        else:
-            pairs = self.pairs("left" if INSERT in ops else "inner")
+        wanted = (*ops, COLLAPSE) if DELETE in ops else ops
+        pairs = self.pairs(_cheapest_join(ops)).where(F.col("op").isin(*wanted))
         after = F.struct(*[self._value_after(f).alias(f.name) for f in self.destination.schema])
-        return pairs.where(F.col("op").isin(*ops)).select(
+        return pairs.select(
             self.old.alias("before"), F.when(self.new.isNotNull(), after).alias("after"), "op"
         )
 
-    def rows_set_aside(self, held: Counted) -> DataFrame:
-        """The source rows that are faulty, have a null key or share a key with ``held``.
-
-        Each comes whole, as the struct ``row``, with its ``reason``.
-        """
-        names = [name for name in self.source.columns if name != self.fault_col]
-        null_key = any_of(column(key).isNull() for key in self.columns.keys)
-        reason = F.when(null_key, "null_key")
-        if self.fault_col:
-            reason = F.coalesce(column(self.fault_col), reason)
-        rows = self._keyed(self.source, _packed(names, "row"), reason.alias("reason"))
-        unusable = rows.where("reason IS NOT NULL").select("reason", "row")
-        sound = rows.where("reason IS NULL")
-        held_keys = Counted(self._keyed(held.rows), held.size)
-        conflicting = lookup(sound, held_keys, self._match_names, "left_semi")
-        return unusable.union(conflicting.select(F.lit("conflict"), "row"))
-
     def key_columns(self) -> list[Column]:
         """The key of a pair, spelled as the destination has it."""
         return [F.coalesce(self.old[k], self.new[k]).alias(k) for k in self.columns.keys]
@@ -118,79 +84,26 @@ class KeyedComparison:
         """Whether the two rows of a pair differ in one column."""
         return values_differ(self.new, self.old, field, self.collation)
 
-    @property
-    def _match_names(self) -> list[str]:
-        return [f"key_{position}" for position in range(len(self.columns.keys))]
+    def _new_rows(self, *more: Column) -> DataFrame:
+        return self._keyed(self.source, F.struct(*quoted(self.columns.names)).alias("new"), *more)
+
+    def _old_rows(self) -> DataFrame:
+        return self._keyed(self.destination, F.struct("*").alias("old"))
 
     def _keyed(self, table: DataFrame, *columns: Column) -> DataFrame:
         """``columns`` of a table, after the comparable form of each key column."""
-        forms = [self._form(column(field.name), field) for field in self.columns.key_fields]
-        named = [form.alias(name) for form, name in zip(forms, self._match_names, strict=True)]
-        return table.select(*named, *columns)
-
-    def _form(self, value: Column, field: StructField) -> Column:
-        return comparable_field(value, field, self.collation)
-
-    def _new_side(self) -> DataFrame:
-        new = _packed(self.columns.names, "new")
-        if not self.sets_aside:
-            return self._keyed(self.source, new)
-        columns, held = [new], self._varies(self.new, self.columns.fields, self.collation)
-        if self.fault_col:
-            columns.append(column(self.fault_col).alias("fault"))
-            held |= F.count("fault") > 0
-        least = self._least_row(self.new, self.columns.fields)
-        rows = self._keyed(self._with_whole_keys(self.source), *columns)
-        return rows.groupBy(self._match_names).agg(least.alias("new"), held.alias("new_held"))
-
-    def _old_side(self) -> DataFrame:
-        old, fields = _packed(self.destination.columns, "old"), self.destination.schema.fields
-        if not self.sets_aside:
-            return self._keyed(self.destination, old)
-        rows = self._keyed(self._with_whole_keys(self.destination), old)
-        return rows.groupBy(self._match_names).agg(
-            self._least_row(self.old, fields).alias("old"),
-            self._varies(self.old, fields, None).alias("old_held"),
-            (F.count("*") > 1).alias("old_repeated"),
-        )
-
-    def _with_whole_keys(self, table: DataFrame) -> DataFrame:
-        return table.where(all_of(column(key).isNotNull() for key in self.columns.keys))
-
-    def _is_all_key(self, fields: Sequence[StructField]) -> bool:
-        """Whether the matched values are the whole row, which spares a sort-based aggregate."""
-        return len(fields) == len(self.columns.keys) and all_compare_as_is(fields, self.collation)
-
-    def _least_row(self, row: Column, fields: Sequence[StructField]) -> Column:
-        """An aggregate for a key's least row. Copies collapse before the shuffle, however many."""
-        if self._is_all_key(fields):
-            match_name = dict(zip(self.columns.keys, self._match_names, strict=True))
-            return F.struct(*[F.col(match_name[f.name]).alias(f.name) for f in fields])
-        if all_compare_as_is(fields):
-            return F.min(row)
-        return F.min_by(row, F.struct(*[comparable_field(row[f.name], f) for f in fields]))
-
-    def _varies(self, row: Column, fields: Sequence[StructField], collation: Collation) -> Column:
-        """An aggregate that tells whether a key's rows differ."""
-        if self._is_all_key(fields):
-            return F.lit(False)
-        if not all_compare_as_is(fields, collation):
-            row = F.struct(*[comparable_field(row[f.name], f, collation) for f in fields])
-        return F.min(row) != F.max(row)
-
-    def _classified(self, joined: DataFrame) -> DataFrame:
-        held = repeated = F.lit(False)
-        if self.sets_aside:
-            held, repeated = F.col("new_held") | F.col("old_held"), F.col("old_repeated")
-        op = (
-            F.when(held, HOLD)
-            .when(self.old.isNull(), INSERT)
+        forms = [
+            comparable_field(column(field.name), field, self.collation).alias(name)
+            for field, name in zip(self.columns.key_fields, self._match_names, strict=True)
+        ]
+        return table.select(*forms, *columns)
+
+    def _op(self) -> Column:
+        return (
+            F.when(self.old.isNull(), INSERT)
             .when(self.new.isNull(), DELETE)
             .when(rows_differ(self.new, self.old, self.columns.payload, self.collation), UPDATE)
-            .when(repeated, COLLAPSE)
-            .otherwise(KEEP)
         )
-        return joined.select("new", "old", op.alias("op"))
 
     def _value_after(self, field: StructField) -> Column:
         if field.name in self.columns.keys:
@@ -200,8 +113,95 @@ class KeyedComparison:
         return F.when(self.old.isNull(), default_value(field)).otherwise(self.old[field.name])
 
 
-def _packed(names: Sequence[str], alias: str) -> Column:
-    return F.struct(*quoted(names)).alias(alias)
+class TolerantComparison(KeyedComparison):
+    """Two tables whose keys may be null or repeated, paired by one aggregation.
+
+    A key's rows collapse before the shuffle, however many there are. ``op`` can also be ``hold``
+    or ``collapse``. ``fault_col`` may name a source column that is null for sound rows and
+    otherwise says what is wrong with them; a faulty row holds its key.
+    """
+
+    def __init__(
+        self,
+        source: DataFrame,
+        destination: DataFrame,
+        keys: Sequence[str],
+        collation: Collation = None,
+        fault_col: str | None = None,
+    ) -> None:
+        super().__init__(source, destination, keys, collation)
+        self._fault_col = fault_col
+        self._fault = column(fault_col) if fault_col else F.lit(None).cast("string")
+        self._null_key = any_of(map(F.isnull, self._match_names))
+
+    def pairs(self, how: str = "full") -> DataFrame:
+        """Every key of either side, since one aggregation costs the same whatever ``how`` is."""
+        new_rows = self._new_rows(self._fault.alias("fault"))
+        both = new_rows.unionByName(self._old_rows(), allowMissingColumns=True)
+        new, new_varies = self._reduced(self.new, self.columns.fields, self.collation)
+        old, old_varies = self._reduced(self.old, self.destination.schema.fields, None)
+        per_key = (
+            both.where(~self._null_key)
+            .groupBy(self._match_names)
+            .agg(
+                new.alias("new"),
+                old.alias("old"),
+                (new_varies | old_varies | (F.count("fault") > 0)).alias("held"),
+                (F.count("old") > 1).alias("repeated"),
+            )
+        )
+        unless_held = self._op().when(F.col("repeated"), COLLAPSE).otherwise(KEEP)
+        op = F.when(F.col("held"), HOLD).otherwise(unless_held)
+        return per_key.select("new", "old", op.alias("op"))
+
+    def rows_set_aside(self, held: Counted) -> DataFrame:
+        """The source rows that are faulty, have a null key or share a key with ``held``.
+
+        Each comes whole, as the struct ``row``, after its ``reason``.
+        """
+        row = F.struct(*quoted(name for name in self.source.columns if name != self._fault_col))
+        rows = self._keyed(self.source, row.alias("row"), self._fault.alias("fault"))
+        conflicts = Counted(self._keyed(held.rows, F.lit("conflict").alias("conflict")), held.size)
+        reason = F.coalesce("fault", F.when(self._null_key, "null_key"), "conflict")
+        judged = lookup(rows, conflicts, self._match_names, "left")
+        return judged.select(reason.alias("reason"), "row").where("reason IS NOT NULL")
+
+    def _reduced(
+        self, row: Column, fields: Sequence[StructField], collation: Collation
+    ) -> tuple[Column, Column]:
+        """Aggregates for a key's least row on one side, and for whether its rows there differ."""
+        keys = self.columns.keys
+        if len(fields) == len(keys) and all_compare_as_is(fields, self.collation):
+            # The grouping columns are the whole row, which spares a sort-based aggregate.
+            match_name = dict(zip(keys, self._match_names, strict=True))
+            rebuilt = F.struct(*[F.col(match_name[f.name]).alias(f.name) for f in fields])
+            return F.when(F.count(row) > 0, rebuilt), F.lit(False)
+        exact, loose = comparable_row(row, fields), comparable_row(row, fields, collation)
+        least = F.min(row) if all_compare_as_is(fields) else F.min_by(row, exact)
+        return least, F.min(loose) != F.max(loose)
+
+
+class BrokenKeys(StrEnum):
+    """What to do about null and repeated keys, which no Spark table rules out."""
+
+    REFUSE = "refuse"
+    """Keys must be unique and never null; a sync checks this first and refuses otherwise."""
+
+    SET_ASIDE = "set_aside"
+    """Skip rows with a null key and count equal copies once. A key with differing rows on
+    either side is held: it stays as the destination has it."""
+
+
+COMPARISONS = {BrokenKeys.REFUSE: KeyedComparison, BrokenKeys.SET_ASIDE: TolerantComparison}
+
+
+def _cheapest_join(ops: Collection[str]) -> str:
+    """The join that finds these ops. Inserts alone need only the destination's keys."""
+    if DELETE in ops:
+        return "full" if INSERT in ops else "right"
+    if UPDATE in ops:
+        return "left" if INSERT in ops else "inner"
+    return "left_anti"
 
 
 def classify_changes(
@@ -209,15 +209,18 @@ def classify_changes(
     destination: DataFrame,
     keys: Sequence[str],
     with_payload: bool = False,
+    *,
+    collation: Collation = None,
+    broken_keys: BrokenKeys = BrokenKeys.REFUSE,
     op_col: str = "op",
-    **options,
 ) -> DataFrame:
-    """The keys that a sync would insert, update or delete.
+    """The keys that a sync would insert, update or delete. No guard applies.
 
     With ``with_payload`` each row has all shared columns: the source's values, or for a delete
-    the destination's. ``options`` are those of ``KeyedComparison``.
+    the destination's.
     """
-    comparison = KeyedComparison.of_shared_columns(source, destination, keys, **options)
-    changes = comparison.changes().select(F.coalesce("after", "before").alias("row"), "op")
+    comparison = COMPARISONS[broken_keys].of_shared_columns(source, destination, keys, collation)
+    changes = comparison.changes().where(F.col("op") != COLLAPSE)
+    rows = changes.select(F.coalesce("after", "before").alias("row"), "op")
     names = comparison.columns.names if with_payload else comparison.columns.keys
-    return changes.select(*[f"row.{name}" for name in quoted(names)], F.col("op").alias(op_col))
+    return rows.select(*[f"row.{name}" for name in quoted(names)], F.col("op").alias(op_col))

@@ -70,20 +70,25 @@ def pair_keyless_edits(
     editable = [field for field in comparison.columns.fields if field.name not in anchors]
     outlines = F.explode(F.array(*map(blanked, editable)))
     outlined = work.store(changes, "changes").withColumn("outline", outlines)
-    is_old = F.col("is_old")
     groups = outlined.groupBy("outline").agg(
-        F.count_if(is_old).alias("olds"), F.count_if(~is_old).alias("news"), F.max("id").alias("old_id")
+        F.count("*").alias("members"), F.max("id").alias("old_id"), F.min("is_old").alias("all_old")
     )
-    groups = work.store_counted(groups.where("olds > 0 AND news > 0"), "groups")
+    mixed = work.store_counted(groups.where("old_id IS NOT NULL AND NOT all_old"), "groups")
 
-    # A row whose groups have two members in all has one candidate, and one group.
-    per_row = lookup(outlined, groups, ["outline"]).groupBy("payload", "is_old").agg(
-        F.sum(F.col("olds") + F.col("news")).alias("members"),
-        F.max("old_id").alias("old_id"),
-        F.max("outline.changed_column").alias("changed_column"),
+    # A row whose groups have two members in all has one group, and in it one candidate.
+    with_one_candidate = (
+        lookup(outlined, mixed, ["outline"], rows_per_key="members")
+        .groupBy("payload", "is_old")
+        .agg(
+            F.sum("members").alias("members"),
+            F.max("old_id").alias("old_id"),
+            F.max("outline.changed_column").alias("changed_column"),
+        )
+        .where("members = 2")
     )
-    pairs = per_row.where("members = 2").groupBy("old_id", "changed_column").agg(
-        F.count("*").alias("agreeing"), F.min_by("payload", "is_old").alias("payload")
+    mutual = (
+        with_one_candidate.groupBy("old_id", "changed_column")
+        .agg(F.count("*").alias("agreeing"), F.min_by("payload", "is_old").alias("payload"))
+        .where("agreeing = 2")
     )
-    mutual = pairs.where("agreeing = 2")
     return mutual.select(F.col("old_id").alias(comparison.id_col), "changed_column", "payload.*")

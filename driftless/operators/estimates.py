@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from driftless.functions.digests import row_digest
-from driftless.functions.names import column, free_name
+from driftless.functions.digests import row_digest, value_digest
+from driftless.functions.names import free_name
 from driftless.operators.columns import match_columns, project_shared_columns
 from driftless.operators.diff import KeyedComparison
 from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE, union_all
@@ -42,7 +42,8 @@ def sketch_rows(table: DataFrame) -> DataFrame:
 
 def estimate_change_counts(source: DataFrame, destination: DataFrame) -> DataFrame:
     """One row that estimates each side's distinct rows, and those that only one side has."""
-    source_sketches, replica_sketches = map(sketch_rows, project_shared_columns(source, destination))
+    tables = project_shared_columns(source, destination)
+    source_sketches, replica_sketches = map(sketch_rows, tables)
     shards = source_sketches.toDF("shard", "source").join(
         replica_sketches.toDF("shard", "replica"), "shard", "full"
     )
@@ -93,10 +94,10 @@ def estimate_distinct(
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column the exact rows and nulls and the estimated distinct values."""
-    digests = [F.when(column(f.name).isNotNull(), row_digest([f])) for f in table.schema]
+    digests = [value_digest(field) for field in table.schema]
     names = local_table(
         table.sparkSession,
-        ({"position": position, "column_name": name} for position, name in enumerate(table.columns)),
+        ({"position": i, "column_name": name} for i, name in enumerate(table.columns)),
         "position int, column_name string",
     )
     profile = names.join(estimate_distinct(table, digests), "position", "left").drop("position")
@@ -133,7 +134,8 @@ class BloomSummary:
 
     def flag_new(self, rows: DataFrame) -> DataFrame:
         """Add ``surely_new``, which is never true for a row of the summarised table."""
-        placed = rows.select(F.struct("*").alias("row"), *_word_and_bits(self.fields, self.word_count))
+        place = _word_and_bits(self.fields, self.word_count)
+        placed = rows.select(F.struct("*").alias("row"), *place)
         maybe_known = F.col("word").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
         probed = placed.join(self.words, "word_no", "left")
         return probed.select("row.*", (~maybe_known).alias("surely_new"))
@@ -165,4 +167,5 @@ def sample_audit(
         for op in (*CHANGE_OPS, KEEP)
     ]
     tally = KeyedComparison(*samples, keys).pairs().agg(F.array(*counts).alias("ops"))
-    return tally.select(F.inline("ops")).withColumn("estimated_keys", F.col("sampled_keys") * one_in)
+    per_op = tally.select(F.inline("ops"))
+    return per_op.withColumn("estimated_keys", F.col("sampled_keys") * one_in)

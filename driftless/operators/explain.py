@@ -55,7 +55,8 @@ def differing_columns(
         F.when(F.col("op") == UPDATE, comparison.differs(field)).alias(field.name + suffix)
         for field in comparison.columns.payload
     ]
-    return comparison.pairs().where(F.col("op") != KEEP).select(*comparison.key_columns(), "op", *flags)
+    changes = comparison.pairs().where(F.col("op") != KEEP)
+    return changes.select(*comparison.key_columns(), "op", *flags)
 
 
 def column_change_profile(
@@ -128,7 +129,8 @@ def compare_with_tolerance(
     comparison = KeyedComparison.of_shared_columns(source, destination, keys)
     payload = comparison.columns.payload
     noise = how_many(
-        comparison.differs(f) & within(comparison.new[f.name], comparison.old[f.name], tolerances[f.name])
+        comparison.differs(f)
+        & within(comparison.new[f.name], comparison.old[f.name], tolerances[f.name])
         for f in payload
         if f.name in tolerances
     )

@@ -33,7 +33,7 @@ def compact_feed(feed: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 
 
 def replay_feed(state: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge messages into ``state``, a table with the extra columns ``last_seq`` and ``is_deleted``.
+    """Merge messages into ``state``, a table that also has ``last_seq`` and ``is_deleted``.
 
     Deleted keys stay as tombstones, so that an older message cannot bring them back. Replaying a
     message again, or messages in another order, gives the same state.
@@ -48,15 +48,17 @@ def replay_feed(state: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataF
 def audit_feed_gaps(
     feed: DataFrame, source: DataFrame, destination: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """The keys that replaying ``feed`` on ``destination`` leaves ``missing``, ``extra`` or ``stale``."""
+    """The keys that a replay on ``destination`` leaves ``missing``, ``extra`` or ``stale``."""
     untouched = {"last_seq": F.lit(None).cast("bigint"), "is_deleted": F.lit(False)}
     replayed = replay_feed(destination.withColumns(untouched), feed, keys)
     comparison = KeyedComparison(source, replayed, keys)
-    in_source, in_replay = comparison.new.isNotNull(), comparison.old["is_deleted"].eqNullSafe(False)
+    in_source = comparison.new.isNotNull()
+    in_replay = comparison.old["is_deleted"].eqNullSafe(False)
     problem = (
         F.when(in_source & ~in_replay, "missing")
         .when(in_replay & ~in_source, "extra")
         .when(F.col("op") == UPDATE, "stale")
     )
-    audited = comparison.pairs().select(*comparison.key_columns(), problem.alias("problem"), "old.last_seq")
+    pairs = comparison.pairs()
+    audited = pairs.select(*comparison.key_columns(), problem.alias("problem"), "old.last_seq")
     return audited.where("problem IS NOT NULL")

@@ -28,7 +28,7 @@ def orphans_after_sync(
     # Counting first leaves one row per table for a parent, however many children it has.
     counted = pointers.where("parent IS NOT NULL").groupBy("child_table", "parent").count()
     dangling = counted.join(source.select(column(key).alias("parent")), "parent", "left_anti")
-    doomed = destination.select(column(key).alias("parent"), F.lit("deleted_by_sync").alias("cause"))
+    doomed = destination.select(column(key), F.lit("deleted_by_sync")).toDF("parent", "cause")
     return dangling.join(doomed, "parent", "left").select(
         "child_table",
         F.col("parent").alias(f"missing_{key}"),
@@ -66,7 +66,7 @@ def cascade_delete_impact(
     rows, found = work.store_measured(
         rows.join(staying, "node", "left"), "links", deleted=F.count_if(is_deleted)
     )
-    deleted = Counted(rows.where(is_deleted).select(F.col("node").alias("target")), found["deleted"])
+    deleted = Counted(rows.where(is_deleted).select("node").toDF("target"), found["deleted"])
     walks = follow_links(rows.where(~is_deleted), work).where("ended")
     return lookup(walks, deleted, ["target"], "left_semi").select(
         F.col("node").alias(key),
@@ -85,7 +85,7 @@ def follow_links(links: DataFrame, work: Workspace) -> DataFrame:
     """
     start = links.withColumns({"distance": F.lit(1).cast("bigint"), "ended": F.isnull("target")})
     pointed_to = links.select(F.col("target").alias("node")).distinct()
-    inner = start.select("node", "target", "distance", "ended").join(pointed_to, "node", "left_semi")
+    inner = start.join(pointed_to, "node").select("node", "target", "distance", "ended")
     still_open = F.count_if(~F.col("ended"))
     latest, progress = work.store_measured(inner, "walks", open=still_open, nodes=F.count("*"))
     known, settled, open_before = Counted(latest, progress["nodes"]), [], None

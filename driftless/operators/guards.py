@@ -77,8 +77,11 @@ def check_keys(table: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     # Values are shuffled only for the broken keys, which are usually few.
     version = F.struct(*[comparable_field(column(field.name), field) for field in table.schema])
-    per_key = lookup(table, broken, keys).groupBy(*quoted(keys), "row_count")
-    problem = F.when(null_key, "null_key").when(F.col("versions") > 1, "conflict").otherwise("duplicate")
+    suspects = lookup(table, broken, keys, rows_per_key="row_count")
+    per_key = suspects.groupBy(*quoted(keys), "row_count")
+    problem = (
+        F.when(null_key, "null_key").when(F.col("versions") > 1, "conflict").otherwise("duplicate")
+    )
     return per_key.agg(F.count_distinct(version).alias("versions")).withColumn("problem", problem)
 
 
@@ -131,7 +134,9 @@ def check_shared_columns(
     return (
         roles.join(_nulls_and_lengths(source, "source"), "column_name", "left")
         .join(_nulls_and_lengths(destination, "replica"), "column_name", "left")
-        .select(*roles.columns, "source_nulls", "replica_nulls", "source_longest", "replica_longest")
+        .select(
+            *roles.columns, "source_nulls", "replica_nulls", "source_longest", "replica_longest"
+        )
     )
 
 

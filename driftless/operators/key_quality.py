@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from driftless.functions.digests import row_digest
 from driftless.functions.equality import all_of, any_of
-from driftless.functions.names import column, quoted
+from driftless.functions.names import quoted
 from driftless.operators.columns import match_columns
 from driftless.operators.estimates import estimate_distinct
 from driftless.operators.snapshots import SNAPSHOT_DATE
@@ -65,7 +65,11 @@ def discover_natural_keys(
 
     found: dict[ColumnSet, dict[str, object]] = {}
     for width in widths:
-        minimal = [s for s in hopeful if len(s) == width and not any(set(k) <= set(s) for k in found)]
+        minimal = [
+            subset
+            for subset in hopeful
+            if len(subset) == width and not any(set(key) <= set(subset) for key in found)
+        ]
         counted = zip(minimal, concurrently(spark, count_exactly, minimal), strict=True)
         found |= {subset: row for subset, row in counted if row["combinations"] >= needed}
     work.clear()
@@ -97,7 +101,7 @@ def preflight_raw_extracts(
     row = F.struct(*quoted(shared.names)).alias("row")
     key = F.struct(*[f"row.{name}" for name in quoted(shared.keys)]).alias("key")
     known = destination.select(row, F.lit(1).alias("known"))
-    versions = shared.respelled(snapshots).groupBy(SNAPSHOT_DATE, row).count()
+    versions = shared.aligned(snapshots).groupBy(SNAPSHOT_DATE, row).count()
     per_key = (
         versions.join(known, "row", "left")
         .groupBy(SNAPSHOT_DATE, key)

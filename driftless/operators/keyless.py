@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from driftless.functions.collation import Collation
-from driftless.functions.equality import all_compare_as_is, comparable_field
+from driftless.functions.equality import all_compare_as_is, comparable_field, comparable_row
 from driftless.functions.names import column, free_name, quoted
 from driftless.operators.columns import destination_keys, match_columns
 from driftless.operators.lookup import lookup
@@ -76,15 +76,15 @@ class KeylessComparison:
             named = zip(self._forms, self.columns.names, strict=True)
             payload = F.struct(*[F.col(form).alias(name) for form, name in named])
         else:
-            spelling = F.struct(*[comparable_field(F.col("payload")[f.name], f) for f in fields])
-            payload = F.min_by("payload", spelling)
+            payload = F.min_by("payload", comparable_row(F.col("payload"), fields))
         both = self._side(self.source, in_source=True).union(self._side(self.destination))
-        return both.groupBy(self._forms).agg(
+        counted = both.groupBy(self._forms).agg(
             payload.alias("payload"),
             F.count_if("in_source").alias("source_copies"),
             F.count_if(~F.col("in_source")).alias("destination_copies"),
             F.max("id").alias("id"),
-        ).drop(*self._forms)
+        )
+        return counted.drop(*self._forms)
 
     @staticmethod
     def op(repeats: Repeats = Repeats.DISTINCT) -> Column:
@@ -152,11 +152,13 @@ class KeylessComparison:
 
     def _surplus_copies(self, contested: Counted, work: Workspace) -> DataFrame:
         """The destination rows beyond the source's number of copies, lowest ids first."""
-        quotas = self._with_forms(contested.rows).select(
-            *self._forms, F.col("id").alias("group"), "source_copies"
-        )
-        copies = lookup(self._side(self.destination), Counted(quotas, contested.size), self._forms)
-        copies = copies.select("group", "id", "payload", "source_copies")
+        quotas = self._with_forms(contested.rows).drop("payload").withColumnRenamed("id", "group")
+        copies = lookup(
+            self._side(self.destination),
+            Counted(quotas, contested.size),
+            self._forms,
+            rows_per_key="destination_copies",
+        ).select("group", "id", "payload", "source_copies")
         ranked = running_totals(copies, ["group"], ["id"], work, {"rank": F.lit(1)})
         return ranked.where(F.col("rank") > F.col("source_copies")).select("id", "payload")
 
@@ -164,7 +166,8 @@ class KeylessComparison:
 def _spread_copies(wanted: DataFrame) -> DataFrame:
     """Split large numbers of copies into chunks that different tasks expand."""
     last = F.col("copies") - 1
-    chunks = wanted.withColumn("done", F.explode(F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))))
+    chunk_starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_CHUNK))
+    chunks = wanted.withColumn("done", F.explode(chunk_starts))
     tasks = wanted.sparkSession.sparkContext.defaultParallelism
     chunks = chunks.repartition(tasks, F.to_json("payload"), "done")
     size = F.least(F.col("copies") - F.col("done"), F.lit(COPIES_PER_CHUNK))

@@ -18,15 +18,26 @@ MAX_BROADCAST_KEYS = 10_000
 MIN_HOT_ROWS = 5_000
 
 
-def lookup(rows: DataFrame, facts: Counted, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    facts: Counted,
+    keys: Sequence[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
+) -> DataFrame:
     """``join_on_values`` with ``facts`` that have one row per key, whatever the skew of ``rows``.
 
     Few facts are broadcast. Of many, only those of the most frequent keys are, so that these
-    keys' rows stay where they are and the rest shuffle evenly.
+    keys' rows stay where they are and the rest shuffle evenly. The frequencies are counted here,
+    unless the facts already have them in the column ``rows_per_key``.
     """
     if facts.size <= MAX_BROADCAST_KEYS:
         return join_on_values(rows, F.broadcast(facts.rows), keys, how)
-    hot_keys = _hot_keys(rows, keys)
+    if rows_per_key:
+        hot_keys = _hot_keys(facts.rows, keys, rows_per_key)
+    else:
+        size = free_name("size", keys)
+        hot_keys = _hot_keys(rows.groupBy(quoted(keys)).agg(F.count("*").alias(size)), keys, size)
     if hot_keys is None:
         return join_on_values(rows, facts.rows, keys, how)
     hot_facts = join_on_values(facts.rows, hot_keys, keys, "left_semi")
@@ -36,12 +47,11 @@ def lookup(rows: DataFrame, facts: Counted, keys: Sequence[str], how: str = "inn
     return joined.union(join_on_values(other_rows, facts.rows, keys, how))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    size = free_name("size", keys)
-    sizes = rows.groupBy(quoted(keys)).agg(F.count("*").alias(size))
-    largest = sizes.where(F.col(size) >= MIN_HOT_ROWS).orderBy(F.desc(size)).limit(MAX_BROADCAST_KEYS)
-    found = largest.drop(size).toArrow()
-    return F.broadcast(rows.sparkSession.createDataFrame(found)) if found.num_rows else None
+def _hot_keys(sizes: DataFrame, keys: Sequence[str], size_col: str) -> DataFrame | None:
+    """The most frequent keys, fixed once so that every use of them sees the same."""
+    hot = sizes.where(F.col(size_col) >= MIN_HOT_ROWS).orderBy(F.desc(size_col))
+    found = hot.limit(MAX_BROADCAST_KEYS).select(quoted(keys)).toArrow()
+    return F.broadcast(sizes.sparkSession.createDataFrame(found)) if found.num_rows else None
 
 
 def join_on_values(

@@ -34,7 +34,8 @@ def three_way_merge(
 
     clashes, merged_values = [], []
     for field in local.schema:
-        we_changed, they_changed = values_differ(ours, was, field), values_differ(theirs, was, field)
+        we_changed = values_differ(ours, was, field)
+        they_changed = values_differ(theirs, was, field)
         clashes.append(we_changed & they_changed & values_differ(ours, theirs, field))
         value = F.when(they_changed, theirs[field.name]).otherwise(ours[field.name])
         merged_values.append(value.alias(field.name))

@@ -78,4 +78,4 @@ def with_rows_per_key(rows: DataFrame, keys: Sequence[str], name: str = "key_row
     rows = work.store(rows, "rows")
     counts = rows.groupBy(quoted(keys)).agg(F.count("*").alias(name))
     shared_keys = work.store_counted(counts.where(column(name) > 1), "counts")
-    return lookup(rows, shared_keys, keys, "left").fillna({name: 1})
+    return lookup(rows, shared_keys, keys, "left", rows_per_key=name).fillna({name: 1})

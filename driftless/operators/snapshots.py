@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftless.functions.equality import all_of
-from driftless.functions.names import column, quoted
+from driftless.functions.names import column, free_name, quoted
 from driftless.outcome import DELETE, INSERT, UPDATE
 
 SNAPSHOT_DATE = "snapshot_date"
@@ -69,14 +69,16 @@ def _stays(snapshots: DataFrame, nights: _Nights) -> DataFrame:
     # One bit per night keeps this a hash aggregate; collecting sets would fall back to sorting.
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), night % WORD_BITS)
     words = [
-        F.bit_or(F.when(_word_of(night) == word, bit)) for word in range(nights.count // WORD_BITS + 1)
+        F.bit_or(F.when(_word_of(night) == word, bit))
+        for word in range(nights.count // WORD_BITS + 1)
     ]
-    marked = snapshots.groupBy(names).agg(F.struct(*names).alias("_row"), F.array(*words).alias("_words"))
+    mask = free_name("mask", snapshots.columns)
+    marked = snapshots.groupBy(names).agg(F.array(*words).alias(mask))
     held = F.filter(
         F.sequence(F.lit(0), F.lit(nights.count)),
-        lambda n: F.getbit(F.get("_words", _word_of(n)), n % WORD_BITS) == 1,
+        lambda n: F.getbit(F.get(mask, _word_of(n)), n % WORD_BITS) == 1,
     )
-    versions = marked.select(F.col("_row").alias("row"), held.alias("held"))
+    versions = marked.select(F.struct(*names).alias("row"), held.alias("held"))
     firsts = F.filter("held", lambda night, i: ~F.get("held", i - 1).eqNullSafe(night - 1))
     lasts = F.filter("held", lambda night, i: ~F.get("held", i + 1).eqNullSafe(night + 1))
     leaves = F.transform(lasts, lambda night: night + 1)
@@ -84,7 +86,7 @@ def _stays(snapshots: DataFrame, nights: _Nights) -> DataFrame:
 
 
 def snapshot_history(snapshots: DataFrame) -> DataFrame:
-    """One row per distinct row and unbroken run of nights: ``valid_from``, ``valid_to``, ``nights``.
+    """Each distinct row's unbroken runs of ``nights``, from ``valid_from`` to ``valid_to``.
 
     ``valid_to`` is the first night without the row, or null if the latest one has it.
     """

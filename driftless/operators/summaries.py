@@ -50,7 +50,7 @@ def control_totals(
     totals = both.groupBy(*group, quote(entity_col)).agg(*per_entity)
     totals = totals.groupBy(group).agg(*rows, *amounts, *entities)
     figures = [
-        F.struct(*[column(f"{side}_{name}").alias(name) for name in ("rows", amount_col, entity_col)])
+        F.struct(*[column(f"{side}_{n}").alias(n) for n in ("rows", amount_col, entity_col)])
         for side in SIDES
     ]
     return totals.withColumn("balanced", figures[0] == figures[1])
@@ -78,7 +78,8 @@ def partition_fingerprints(
         fingerprint_partitions(table, partition_col).alias(side)
         for side, table in zip(SIDES, project_shared_columns(source, destination), strict=True)
     )
-    paired = source_prints.join(replica_prints, F.expr("source.partition <=> replica.partition"), "full")
+    same_partition = F.expr("source.partition <=> replica.partition")
+    paired = source_prints.join(replica_prints, same_partition, "full")
     return paired.select(
         F.coalesce("source.partition", "replica.partition").alias(partition_col),
         *[F.coalesce(f"{side}.payloads", F.lit(0)).alias(f"{side}_payloads") for side in SIDES],
@@ -100,15 +101,16 @@ def drifted_rows(
     128-bit digests, which needs one scan and shuffles no row.
     """
     group = free_name("group", [*source.columns, *destination.columns])
-    source, destination = (side.withColumn(group, F.expr(group_by)) for side in (source, destination))
+    sides = [side.withColumn(group, F.expr(group_by)) for side in (source, destination)]
     digests = union_all(
         side.select(group, F.lit(sign).cast("decimal(1)").alias("sign"), *wide_row_digest(fields))
-        for side, sign in ((source, 1), (destination, -1))
+        for side, sign in zip(sides, (1, -1), strict=True)
     )
-    unbalanced = any_of(F.sum(F.col("sign") * term) != 0 for term in (1, F.col("high"), F.col("low")))
-    drifted = digests.groupBy(group).agg(unbalanced.alias("drifted")).where("drifted")
-    drifted = work.store_counted(drifted, "groups")
-    source, destination = (lookup(side, drifted, [group], "left_semi") for side in (source, destination))
+    terms = (F.lit(1), F.col("high"), F.col("low"))
+    unbalanced = any_of(F.sum(F.col("sign") * term) != 0 for term in terms)
+    groups = digests.groupBy(group).agg(unbalanced.alias("drifted"), F.count("*").alias("rows"))
+    drifted = work.store_counted(groups.where("drifted"), "groups")
+    source, destination = (lookup(side, drifted, [group], "left_semi", "rows") for side in sides)
     return source.drop(group), destination.drop(group)
 
 
@@ -126,11 +128,14 @@ def locate_drift_ranges(
 
     def summarise(table: DataFrame) -> DataFrame:
         digests = table.select(
-            column(key).alias("position"), F.lit(1).alias("rows"), *wide_row_digest(table.schema.fields)
+            column(key).alias("position"),
+            F.lit(1).alias("rows"),
+            *wide_row_digest(table.schema.fields),
         )
         return work.store(_merge_ranges(digests, widths[-1]), "summary")
 
-    summaries = concurrently(work.spark, summarise, project_shared_columns(source, destination, [key]))
+    tables = project_shared_columns(source, destination, [key])
+    summaries = concurrently(work.spark, summarise, tables)
     found: dict[int, DataFrame] = {}
     for wider, width in pairwise([None, *widths]):
         offered = summaries

@@ -70,7 +70,8 @@ def sync_archiving_deletes(source: DataFrame, table: FolderTable, **options) ->
 def sync_with_undo(source: DataFrame, table: FolderTable, **options) -> Outcome:
     """A keyed sync that keeps its reverse changeset in ``<table>_undo``."""
     current = table.read()
-    table.companion("undo").ensure(StructType([StructField("undo_op", StringType()), *current.schema]))
+    undo_schema = StructType([StructField("undo_op", StringType()), *current.schema])
+    table.companion("undo").ensure(undo_schema)
 
     def write(changeset: Changeset) -> None:
         op, before, after = F.col("op"), F.col("before"), F.col("after")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from driftless.functions.collation import Collation
 from driftless.functions.names import column, quote, quoted
 from driftless.operators.changeset import Changeset, stage_changeset
-from driftless.operators.diff import BrokenKeys, KeyedComparison
+from driftless.operators.diff import COMPARISONS, BrokenKeys, KeyedComparison, TolerantComparison
 from driftless.operators.guards import guard_keys
 from driftless.operators.summaries import drifted_rows
 from driftless.outcome import CHANGE_OPS, DELETE, UPDATE, ChangeCounts
@@ -38,7 +38,7 @@ def sync_keyed(
     """
 
     def compare(work: Workspace) -> Changeset:
-        comparison = KeyedComparison(source, destination, keys, collation, broken_keys)
+        comparison = COMPARISONS[broken_keys](source, destination, keys, collation)
         return stage_keyed_changes(comparison, comparison.changes(ops), work)
 
     return plan_sync(source, destination, compare, max_deletes, work)
@@ -141,7 +141,7 @@ def stage_keyed_changes(
     Validating first keeps a heavily repeated key out of the join.
     """
     columns = comparison.columns
-    if not comparison.sets_aside:
+    if not isinstance(comparison, TolerantComparison):
         sides = {"source": comparison.source, "destination": comparison.destination}
         guard_keys(columns.key_fields, comparison.collation, **sides)
     rows, counts = stage_changeset(changes, work.new_path("changes"))

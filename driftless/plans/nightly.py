@@ -47,7 +47,8 @@ def replay_deliveries(
                 outcome = report(table.name, Outcome(Status.STALE, "A later extract was applied"))
             else:
                 extract, cap = snapshot_of(snapshots, night), int(rows * max_delete_share)
-                outcome = Sync(extract, unit, max_deletes=cap, broken_keys=BrokenKeys.SET_ASIDE).run()
+                sync = Sync(extract, unit, max_deletes=cap, broken_keys=BrokenKeys.SET_ASIDE)
+                outcome = sync.run()
             if outcome.counts.total:
                 rows = unit.read().count()
             entry = {SNAPSHOT_DATE: night, "outcome": outcome.status, "rows_after": rows}

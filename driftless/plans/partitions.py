@@ -23,7 +23,7 @@ def sync_changed_partitions(
         raise ValueError(f"{table.name} is not partitioned")
     outcome = Sync(source, table, mode, **options).run()
     new_folders = table.version.folders
-    written = [label for label in new_folders if new_folders[label] != old_version.folders.get(label)]
+    written = [k for k, paths in new_folders.items() if paths != old_version.folders.get(k)]
 
     partition = F.expr(old_version.partition_by).alias("partition")
     both = old_rows.select(partition, F.lit(False).alias("is_new"))

@@ -12,7 +12,7 @@ from driftless.functions.conversion import convert
 from driftless.functions.names import column, free_name
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import spellings
-from driftless.operators.diff import BrokenKeys, KeyedComparison
+from driftless.operators.diff import TolerantComparison
 from driftless.outcome import CHANGE_OPS, HOLD, Outcome
 from driftless.plans.keyed import stage_keyed_changes
 from driftless.plans.result import plan_sync
@@ -38,9 +38,7 @@ def sync_with_quarantine(
     current = destination.read()
 
     def compare(work: Workspace) -> Changeset:
-        comparison = KeyedComparison(
-            source, current, destination.keys, collation, BrokenKeys.SET_ASIDE, fault_col
-        )
+        comparison = TolerantComparison(source, current, destination.keys, collation, fault_col)
         changeset = stage_keyed_changes(comparison, comparison.changes((*CHANGE_OPS, HOLD)), work)
         held = changeset.held()
         unused = comparison.rows_set_aside(Counted(held, held.count()))

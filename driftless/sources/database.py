@@ -1,4 +1,4 @@
-"""Relational tables over JDBC.
+"""Relational tables as sources and destinations.
 
 Spark compares, and writes the changes to work tables in parallel. The database then applies them
 with at most three set-based statements in one transaction, so no row passes through Python.
@@ -6,21 +6,17 @@ with at most three set-based statements in one transaction, so no row passes thr
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import ExitStack
 from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from driftless.functions.names import quoted
 from driftless.operators.changeset import Changeset, filter_changes
 from driftless.outcome import DELETE, INSERT, UPDATE, Status, SyncError
-from driftless.sources.filesystem import java_class
-
-TRANSFER_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
+from driftless.sources.connection import Database, DatabaseTransaction
 
 # A task that is lost just after its commit is run again and leaves its rows twice in a work
 # table. That shows in the row count, and the work table is then filled anew.
@@ -30,85 +26,15 @@ STAGING_ATTEMPTS = 3
 WIDEST_VARCHAR = "VARCHAR(32672)"
 
 
-@dataclass(frozen=True)
-class DatabaseTransaction:
-    """An open transaction. Its work tables are dropped through ``cleanup`` after it has ended."""
-
-    connection: JavaObject
-    cleanup: ExitStack
-
-    def execute(self, sql: str) -> int:
-        """Run one statement and return the number of rows it changed."""
-        with closing(self.connection.createStatement()) as statement:
-            return statement.executeUpdate(sql)
-
-    def rollback(self) -> None:
-        self.connection.rollback()
-
-    @contextmanager
-    def savepoint(self) -> Iterator[DatabaseTransaction]:
-        """Undo the block's statements, and no earlier ones, if it raises."""
-        mark = self.connection.setSavepoint()
-        try:
-            yield self
-        except Exception:
-            self.connection.rollback(mark)
-            raise
-
-
-class Database:
-    """A database that this process and all executors can reach under ``url``."""
-
-    def __init__(
-        self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None
-    ) -> None:
-        self.spark = spark
-        self.url = url
-        self._properties = dict(properties or {})
-        self._dialect = java_class(spark, "org.apache.spark.sql.jdbc.JdbcDialects").get(url)
-
-    @property
-    def options(self) -> dict[str, str]:
-        """Options for Spark's JDBC reader and writer."""
-        return {**TRANSFER_OPTIONS, **self._properties}
-
-    def identifier(self, *parts: str) -> str:
-        """A name, possibly qualified, in this database's own quoting."""
-        return ".".join(self._dialect.quoteIdentifier(part) for part in parts)
-
-    @contextmanager
-    def transaction(self) -> Iterator[DatabaseTransaction]:
-        """A transaction that commits if the block finishes and rolls back if it raises."""
-        properties = java_class(self.spark, "java.util.Properties")()
-        properties.update(self._properties)
-        connect = java_class(self.spark, "java.sql.DriverManager").getConnection
-        with ExitStack() as cleanup, closing(connect(self.url, properties)) as connection:
-            connection.setAutoCommit(False)
-            try:
-                yield DatabaseTransaction(connection, cleanup)
-                connection.commit()
-            except BaseException:
-                connection.rollback()
-                raise
-
-    def execute(self, sql: str) -> int:
-        with self.transaction() as transaction:
-            return transaction.execute(sql)
-
-    def integers(self, sql: str) -> list[int]:
-        """The single row of a query for counts or bounds; null reads as 0."""
-        with self.transaction() as unit, closing(unit.connection.createStatement()) as statement:
-            row = statement.executeQuery(sql)
-            row.next()
-            return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
-
-
 class DatabaseTable:
     """A table, named exactly as the database stores the names.
 
     With ``within``, changes join the caller's transaction: they are never committed here, and a
-    failure undoes only this table's changes. A table with a text key should be synced under its
-    own collation, or the database may reject as duplicates keys that Spark tells apart.
+    failure undoes only this table's changes. Spark reads through connections of its own, so that
+    transaction must not have changed the table before.
+
+    A table with a text key should be synced under its own collation, or the database may reject
+    as duplicates keys that Spark tells apart.
     """
 
     def __init__(
@@ -120,28 +46,27 @@ class DatabaseTable:
     ) -> None:
         self.spark = database.spark
         self.name = database.identifier(schema, table)
-        self._database, self._schema, self._table, self._within = database, schema, table, within
+        self._database = database
+        self._schema = schema
+        self._table = table
+        self._within = within
 
     @property
     def keys(self) -> list[str]:
-        """The columns of the table's primary key constraint."""
-        found = self._describe("getPrimaryKeys", ["KEY_SEQ", "COLUMN_NAME"])
-        return [name for _, name in sorted(found, key=lambda row: int(row[0]))]
+        return self._database.primary_key(self._schema, self._table)
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """Read in parallel ranges of ``split_by``, by default the first integer key column."""
-        database = self._database
-        whole = self.spark.read.jdbc(database.url, self.name, properties=database.options)
+        """Read in parallel ranges of ``split_by``: by default an integer column, keys first."""
+        url, options = self._database.url, self._database.options
+        whole = self.spark.read.jdbc(url, self.name, properties=options)
         integers = {f.name for f in whole.schema if isinstance(f.dataType, IntegralType)}
         split_by = split_by or next((c for c in self.keys + whole.columns if c in integers), None)
         if split_by is None:
             return whole
-        split = database.identifier(split_by)
-        low, high = database.integers(f"SELECT MIN({split}), MAX({split}) FROM {self.name}")
-        ranges = int(database.options.get("numPartitions", self.spark.sparkContext.defaultParallelism))
-        return self.spark.read.jdbc(
-            database.url, self.name, split_by, low, high, ranges, properties=database.options
-        )
+        split = self._database.identifier(split_by)
+        bounds = self._database.integers(f"SELECT MIN({split}), MAX({split}) FROM {self.name}")
+        ranges = int(options["numPartitions"])
+        return self.spark.read.jdbc(url, self.name, split_by, *bounds, ranges, properties=options)
 
     def append(self, rows: DataFrame) -> None:
         """Bulk-load rows, creating the table if need be. Each task commits on its own."""
@@ -149,24 +74,20 @@ class DatabaseTable:
 
     def apply(self, changeset: Changeset) -> None:
         """Delete, insert and update in that order; unchanged rows are never written."""
-        keys, supplied, counts = changeset.keys, changeset.supplied, changeset.counts
-        steps = [
-            (self._delete_sql, DELETE, "before", keys, counts.deletes),
-            (self._insert_sql, INSERT, "after", supplied, counts.inserts),
-            (self._update_sql, UPDATE, "after", supplied, counts.updates),
-        ]
+        keys, counts = changeset.keys, changeset.counts
+        pending = {DELETE: counts.deletes, INSERT: counts.inserts, UPDATE: counts.updates}
         scope = self._within.savepoint() if self._within else self._database.transaction()
         with scope as unit:
-            statements = []
-            for build_sql, op, image, names, expected in steps:
-                if expected:
-                    rows = filter_changes(changeset.rows, op).select(f"{image}.*")
-                    work = self._stage(rows.select(quoted(names)), expected, unit.cleanup)
-                    values = self._values_from(work, names)
-                    statements.append((build_sql(work.name, values, keys), op, expected))
-            for sql, op, expected in statements:
-                if (changed := unit.execute(sql)) != expected:
-                    message = f"{expected} rows to {op} but {changed} found; is there another writer?"
+            # Everything is staged before the first statement takes any lock.
+            statements = {}
+            for op in filter(pending.get, pending):
+                image, names = ("before", keys) if op == DELETE else ("after", changeset.supplied)
+                rows = filter_changes(changeset.rows, op).select(f"{image}.*").select(quoted(names))
+                work = self._stage(rows, pending[op], unit.cleanup)
+                statements[op] = self._statement(op, work, keys)
+            for op, sql in statements.items():
+                if (changed := unit.execute(sql)) != pending[op]:
+                    message = f"Another writer left {changed} of {pending[op]} rows to {op}"
                     raise SyncError(Status.WRITE_FAILED, message)
 
     def _stage(self, rows: DataFrame, expected: int, cleanup: ExitStack) -> DatabaseTable:
@@ -179,45 +100,34 @@ class DatabaseTable:
                 return work
         raise SyncError(Status.WRITE_FAILED, f"Could not stage exactly {expected} rows")
 
-    def _drop_if_created(self) -> None:
-        if self._column_types():
-            self._database.execute(f"DROP TABLE {self.name}")
-
-    def _values_from(self, work: DatabaseTable, names: Sequence[str]) -> dict[str, str]:
-        """For each column, the SQL that reads it from the work table, aliased ``w``."""
-        staged_types, own_types = work._column_types(), self._column_types()
-        values = {name: f"w.{self._database.identifier(name)}" for name in names}
-        for name in names:
-            if staged_types[name] == "CLOB" != own_types[name]:
-                values[name] = f"CAST({values[name]} AS {WIDEST_VARCHAR})"
+    def _statement(self, op: str, work: DatabaseTable, keys: Sequence[str]) -> str:
+        """Standard SQL that applies a work table, finding rows through the primary key's index."""
+        values = self._values_from(work)
+        if op == INSERT:
+            selection = f"SELECT {', '.join(values.values())} FROM {work.name} w"
+            return f"INSERT INTO {self.name} ({', '.join(values)}) {selection}"
+        keys = [self._database.identifier(key) for key in keys]
+        match = " AND ".join(f"t.{key} = {values[key]}" for key in keys)
+        settings = ", ".join(f"{name} = {sql}" for name, sql in values.items() if name not in keys)
+        action = "DELETE" if op == DELETE else f"UPDATE SET {settings}"
+        # One database insists on a semicolon after MERGE, and others reject it.
+        end = ";" if self._database.url.startswith("jdbc:sqlserver") else ""
+        merge = f"MERGE INTO {self.name} t USING {work.name} w ON {match}"
+        return f"{merge} WHEN MATCHED THEN {action}{end}"
+
+    def _values_from(self, work: DatabaseTable) -> dict[str, str]:
+        """Each quoted column name with the SQL that reads it from the work table, aliased ``w``."""
+        own_types, values = self._column_types(), {}
+        for name, staged_type in work._column_types().items():
+            column = self._database.identifier(name)
+            values[column] = f"w.{column}"
+            if staged_type == "CLOB" and own_types[name] != "CLOB":
+                values[column] = f"CAST(w.{column} AS {WIDEST_VARCHAR})"
         return values
 
-    def _delete_sql(self, work: str, values: Mapping[str, str], keys: Sequence[str]) -> str:
-        return self._merge_sql(work, values, keys, "DELETE")
-
-    def _insert_sql(self, work: str, values: Mapping[str, str], keys: Sequence[str]) -> str:
-        names = ", ".join(map(self._database.identifier, values))
-        return f"INSERT INTO {self.name} ({names}) SELECT {', '.join(values.values())} FROM {work} w"
-
-    def _update_sql(self, work: str, values: Mapping[str, str], keys: Sequence[str]) -> str:
-        identifier = self._database.identifier
-        settings = [f"{identifier(name)} = {sql}" for name, sql in values.items() if name not in keys]
-        return self._merge_sql(work, values, keys, f"UPDATE SET {', '.join(settings)}")
-
-    def _merge_sql(
-        self, work: str, values: Mapping[str, str], keys: Sequence[str], action: str
-    ) -> str:
-        """A standard MERGE, which reaches each changed row through the primary key's index."""
-        match = " AND ".join(f"t.{self._database.identifier(key)} = {values[key]}" for key in keys)
-        terminator = ";" if self._database.url.startswith("jdbc:sqlserver") else ""
-        return f"MERGE INTO {self.name} t USING {work} w ON {match} WHEN MATCHED THEN {action}{terminator}"
-
     def _column_types(self) -> dict[str, str]:
-        return dict(self._describe("getColumns", ["COLUMN_NAME", "TYPE_NAME"], "%"))
-
-    def _describe(self, lookup: str, fields: Sequence[str], *more: str) -> list[list[str]]:
-        """The rows that a ``DatabaseMetaData`` lookup gives for this table."""
-        with self._database.transaction() as unit:
-            method = getattr(unit.connection.getMetaData(), lookup)
-            with closing(method(None, self._schema, self._table, *more)) as rows:
-                return [[rows.getString(f) for f in fields] for _ in iter(rows.next, False)]
+        return self._database.column_types(self._schema, self._table)
+
+    def _drop_if_created(self) -> None:
+        if self._column_types():
+            self._database.execute(f"DROP TABLE {self.name}")

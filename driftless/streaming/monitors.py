@@ -34,7 +34,7 @@ def reconcile_streams(
     """
 
     def tagged(stream: DataFrame, is_source: bool) -> DataFrame:
-        return stream.select(F.struct(*quoted(columns)).alias("row"), F.lit(is_source).alias("is_source"))
+        return stream.select(F.struct(*quoted(columns)), F.lit(is_source)).toDF("row", "is_source")
 
     counts = (
         tagged(source, True)
@@ -62,7 +62,8 @@ def track_change_rates(
     A repeat may come at any distance, so every ``change_seq`` stays in streaming state.
     """
     op, delay = F.col("op"), F.col("published_at") - F.col("changed_at")
-    changes = feed.select(SEQUENCE, "op", "changed_at", (delay > F.lit(late_after)).alias("is_late"))
+    is_late = (delay > F.lit(late_after)).alias("is_late")
+    changes = feed.select(SEQUENCE, "op", "changed_at", is_late)
     # Built from its parts because date_trunc would pass through the session's time zone.
     parts = [part("changed_at") for part in (F.year, F.month, F.day, F.hour)]
     hour_start = F.make_timestamp_ntz(*parts, F.lit(0), F.lit(0))

@@ -63,7 +63,7 @@ STAFF = {
     "manager_id": [None, 9999, *range(-20, 70)],
     "salary": [None, Decimal("10.00"), Decimal("10.01"), Decimal("10.02")],
     "fte": [None, 0.0, -0.0, float("nan"), float("inf"), 0.5, 0.5000005],
-    "modified_at": [None, MOMENT, MOMENT + timedelta(seconds=1), MOMENT - timedelta(microseconds=1)],
+    "modified_at": [None, *(MOMENT + timedelta(seconds=shift) for shift in (0, 1, -0.000001))],
     "profile": PROFILES,
 }
 BOOKING = {
@@ -131,7 +131,8 @@ class _Draws(random.Random):
     def access(self):
         pairs = [(i, code) for i in (None, -1, 1, 2, 3, 777) for code in (None, *"aAｚ🙂", "a ")]
         whole = [pair for pair in pairs if None not in pair]
-        drawn = {"access_source": self.choices(pairs, k=40), "access_replica": self.sample(whole, 14)}
+        source, replica = self.choices(pairs, k=40), self.sample(whole, 14)
+        drawn = {"access_source": source, "access_replica": replica}
         return {
             name: [{"staff_id": staff_id, "group_code": code} for staff_id, code in rows]
             for name, rows in drawn.items()
@@ -164,7 +165,8 @@ class _Draws(random.Random):
             people = [self.edited(row, ROSTER_VALUES, 0.06) for row in people]
             present = self.sample(people, 15 if night == NIGHTS[2] else 33)
             strays = [self.edited(row, ROSTER_VALUES | nameless, 0.25) for row in present[:9] * 2]
-            snapshots += [{"snapshot_date": night} | row for row in present + self.sample(strays, 8)]
+            extract = present + self.sample(strays, 8)
+            snapshots += [{"snapshot_date": night} | row for row in extract]
         arrivals = [*NIGHTS[:3], date(2025, 3, 3), NIGHTS[4], NIGHTS[3], NIGHTS[5]]
         lines = ["|".join(map(self.choice, LINE_FIELDS)) for _ in range(50)]
         lines += ["", "Ann", "C|Elm", "first_name|last_name|department|grade|started_on"]

@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
     """Table folders by name: the given ones, and small ones built to be as awkward as allowed."""
-    given = {name: f"{os.environ['TEST_DATA_DIR']}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
+    root = os.environ["TEST_DATA_DIR"]
+    given = {name: f"{root}/{name}" for name in ("sf0.001", "sf0.01", "sf0.1")}
     emptied = {
         "awkward": (),
         "empty_sources": awkward_tables.SOURCES,

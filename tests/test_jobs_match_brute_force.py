@@ -118,7 +118,8 @@ def test_json_verdicts(spark, folder):
 
     pairs = sql_rows(
         folder,
-        "SELECT staff_id, s.profile, r.profile FROM staff_source s JOIN staff_replica r USING (staff_id)",
+        """SELECT staff_id, s.profile, r.profile
+        FROM staff_source s JOIN staff_replica r USING (staff_id)""",
     )
     expected = [(key, verdict(new, old)) for key, new, old in pairs if new != old]
     assert bag(comparisons.compare_json_payload(spark, folder)) == bag(expected)
@@ -242,7 +243,7 @@ def test_volume_model_beats_destination_medians(spark, folder):
         assert row.unusual == (row.volume > 10 + 5 * row.expected_volume)
 
     def error(pairs):
-        return statistics.mean(abs(math.log1p(guess) - math.log1p(actual)) for guess, actual in pairs)
+        return statistics.mean(abs(math.log1p(guess) - math.log1p(real)) for guess, real in pairs)
 
     if len(later) >= 500:
         medians = {destination: statistics.median(seen) for destination, seen in earlier.items()}
@@ -266,5 +267,5 @@ def test_risk_model_beats_destination_failure_shares(spark, folder):
     assert all(0 <= row.risk <= 1 for row in result)
     if len(later) >= 500:
         shares = {destination: statistics.mean(seen) for destination, seen in earlier.items()}
-        baseline = area_under_roc((shares[destination], failed) for destination, failed in later.values())
+        baseline = area_under_roc((shares[place], failed) for place, failed in later.values())
         assert area_under_roc((row.risk, row.failed) for row in result) > baseline + 0.05

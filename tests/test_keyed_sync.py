@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from driftless import BrokenKeys, classify_changes, ignore_case_and_padding, sync_keyed
+from driftless import BrokenKeys, Sync, classify_changes, ignore_case_and_padding, sync_keyed
 from driftless.operators import apply, sets
 from driftless.operators.columns import with_defaults
 from driftless.operators.explain import differing_columns
@@ -178,6 +178,15 @@ def test_collated_sync_keeps_the_destinations_spelling(collation):
     assert synced.dtypes == destination.dtypes
 
 
+@pytest.mark.parametrize("broken_keys", BrokenKeys)
+def test_a_columns_declared_collation_governs(stored, broken_keys):
+    rows = table("k string, v string", ("Ann", "a"), ("Bo", "b"))
+    replica = stored(rows.selectExpr("k COLLATE UTF8_LCASE AS k", "v"), ["k"])
+    source = table("k string, v string", ("ANN", "a"), ("bo", "B"))
+    assert counts(Sync(source, replica, broken_keys=broken_keys).run()) == (0, 0, 1, 0)
+    assert bag(replica.read()) == bag([("Ann", "a"), ("Bo", "B")])
+
+
 def test_soft_delete_marks_once_and_unmarks_returning_keys():
     source = table(PAIRS, (1, "a"), (2, "back"))
     marked = [(2, "back", True), (3, "leaves", False), (4, "left", True)]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from driftless.learning.failures import predict_failure_risk
 from driftless.learning.matches import match_changed_keys
 from driftless.learning.volume import flag_unusual_volumes
+from driftless.monitoring.run_log import DESTINATION
 
 CUTOFF = date(2025, 3, 1)
 
@@ -36,8 +37,9 @@ def test_an_unseen_destination_gets_an_expected_volume(log):
 def test_risks_ignore_outcomes_that_lay_ahead(log):
     turning_point = "TIMESTAMP_NTZ '2025-03-08 00:00:00'"
     doomed = log.withColumn("rc", F.expr(f"IF(started_at < {turning_point}, rc, -4)"))
-    calm, stormy = (predictions(predict_failure_risk(runs, CUTOFF), "risk") for runs in (log, doomed))
-    afterwards = log.where(f"started_at >= {turning_point}").groupBy("to_db", "to_schema", "to_table")
+    calm = predictions(predict_failure_risk(log, CUTOFF), "risk")
+    stormy = predictions(predict_failure_risk(doomed, CUTOFF), "risk")
+    afterwards = log.where(f"started_at >= {turning_point}").groupBy(DESTINATION)
     ends = afterwards.agg(F.min_by("run_id", "started_at"), F.max_by("run_id", "started_at"))
     for *_, first_run, last_run in ends.collect():
         assert stormy[first_run] == pytest.approx(calm[first_run])
@@ -53,7 +55,8 @@ def test_a_common_name_matches_nobody_but_hides_nobody_either(spark):
         "'phone ' || id AS phone",
         "'born ' || id % 400 AS born",
     )
-    returning = people.where("id < 30").withColumns({"id": F.col("id") + 5000, "town": F.lit("moved")})
+    new_details = {"id": F.col("id") + 5000, "town": F.lit("moved")}
+    returning = people.where("id < 30").withColumns(new_details)
     source = people.where("id >= 90").union(returning)
     matches = match_changed_keys(source, people.where("id < 800"), "id", people.columns[1:])
     expected = {old: old + 5000 if old < 30 else None for old in range(90)}

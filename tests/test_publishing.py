@@ -53,7 +53,7 @@ def test_inserts_are_appended(stored):
 
 
 def test_only_changed_partitions_are_rewritten(stored):
-    before = [(1, "stays", "x"), (2, "a/b=*", "moves"), (3, None, "y"), (4, "", "z"), (5, "gone", "w")]
+    before = [(1, "stays", "x"), (2, "a/b=*", "moves"), (3, None, "y"), (4, "", "z"), (5, "g", "w")]
     replica = stored(table("k int, part string, own string", *before), ["k"], partition_by="part")
     folders = replica.version.folders
     source = table("k int, part string", (1, "stays"), (2, "Ünï"), (3, None))
@@ -118,11 +118,13 @@ def test_the_changes_that_were_counted_are_the_ones_applied(spark, stored, tmp_p
 
 
 def test_one_failure_does_not_stop_concurrent_syncs(spark, stored):
-    sources = {"a": table(PAIRS, *NEW), "b": "no_such_table", "c": table(PAIRS), "d": table(PAIRS, *NEW)}
+    sound = table(PAIRS, *NEW)
+    sources = {"a": sound, "b": "no_such_table", "c": table(PAIRS), "d": sound}
     replicas = {name: stored(table(PAIRS, *OLD), ["k"], name) for name in sources}
     outcomes = sync_many(spark, [Sync(sources[name], replicas[name]) for name in sources])
     assert dict(outcomes.select("table_name", "rc").collect()) == {"a": 0, "b": -2, "c": -4, "d": 0}
-    assert [bag(replica.read()) for replica in replicas.values()] == list(map(bag, [NEW, OLD, OLD, NEW]))
+    contents = [bag(replica.read()) for replica in replicas.values()]
+    assert contents == [bag(NEW), bag(OLD), bag(OLD), bag(NEW)]
 
 
 def test_a_half_written_changeset_is_never_offered(spark, work):
@@ -152,7 +154,8 @@ def in_catalog(spark, tmp_path):
             f"CREATE TABLE {name.qualified(spark)} {definition} "
             "TBLPROPERTIES ('driftless.primary_key' = 'k')"
         )
-        spark.sql(f"INSERT INTO {name.qualified(spark)} (k, v) TABLE {{rows}}", rows=table(PAIRS, *rows))
+        insert = f"INSERT INTO {name.qualified(spark)} (k, v) TABLE {{rows}}"
+        spark.sql(insert, rows=table(PAIRS, *rows))
         return name
 
     return create

@@ -52,7 +52,8 @@ def test_deletes_are_archived_once(stored):
     replica, source = stored(rows, ["k"]), table("v string", ("a",), ("d",))
     for expected in [(0, 1, 0, 2), (0, 0, 0, 0)]:
         assert counts(history.sync_archiving_deletes(source, replica)) == expected
-    assert bag(replica.companion("archive").read()) == bag([(2, "b", "y", True), (3, "c", "z", False)])
+    archive = replica.companion("archive").read()
+    assert bag(archive) == bag([(2, "b", "y", True), (3, "c", "z", False)])
 
 
 def test_undo_restores_once(stored):

@@ -39,7 +39,8 @@ def deliver(spark, folder, tables, tmp_path):
                 rows = pq.read_table(f"{folder}/{name}.parquet")
                 order = random.Random(1).sample(range(len(rows)), len(rows))
                 (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(rows.take(order[piece::PIECES]), tmp_path / name / f"{piece}.parquet")
+                file = tmp_path / name / f"{piece}.parquet"
+                pq.write_table(rows.take(order[piece::PIECES]), file)
             streams = [
                 spark.readStream.schema(tables[name].schema).parquet(str(tmp_path / name))
                 for name in names
@@ -71,7 +72,8 @@ def test_payloads_are_appended_once_without_gaps(deliver, tables, folder, partit
     after = bag(replica.read())
     appended, first_id = list((after - before).elements()), max(row[0] for row in before) + 1
     assert before < after
-    assert bag(row[1:-1] for row in appended) == bag(sql_rows(folder, streams_sql.APPENDED_BOOKINGS))
+    expected = sql_rows(folder, streams_sql.APPENDED_BOOKINGS)
+    assert bag(row[1:-1] for row in appended) == bag(expected)
     assert sorted(row[0] for row in appended) == list(range(first_id, first_id + len(appended)))
 
 

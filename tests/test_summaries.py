@@ -15,7 +15,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 def test_any_of_many_nights_can_be_restored_from_the_history():
     draws = random.Random(3)
     nights = [date(2024, 1, 1) + timedelta(days=2 * i) for i in range(140)]
-    rows = [(night, v) for night in nights for v in (None, "a", "b") if v == "a" or draws.random() < 0.7]
+    rows = [(night, "a") for night in nights]
+    rows += [(night, v) for night in nights for v in (None, "b") if draws.random() < 0.7]
     history = snapshots.snapshot_history(table("snapshot_date date, v string", *rows, *rows[:9]))
     assert bag(history.where("v = 'a'")) == bag([("a", nights[0], None, 140)])
     assert sum(row.nights for row in history.collect()) == len(rows)
