@@ -10,7 +10,7 @@ from driftless.plans.keyed import sync_keyed
 from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import SyncResult, publish_changeset
 from driftless.session import build_session
-from driftless.sources.catalog import CatalogTable
+from driftless.sources.catalog import CatalogTable, PartitionedCatalogTable
 from driftless.sources.connection import Database
 from driftless.sources.database import DatabaseTable
 from driftless.sources.folders import FolderTable
@@ -24,6 +24,7 @@ __all__ = [
     "DatabaseTable",
     "FolderTable",
     "Outcome",
+    "PartitionedCatalogTable",
     "Releases",
     "Repeats",
     "Status",

@@ -16,7 +16,7 @@ from driftless import jobs
 from driftless.functions.collation import database_collation
 from driftless.plans.calls import Sync
 from driftless.session import build_session
-from driftless.sources.catalog import CatalogTable
+from driftless.sources.catalog import CatalogTable, PartitionedCatalogTable
 from driftless.sources.connection import Database
 from driftless.sources.database import DatabaseTable
 from driftless.sources.destination import Destination
@@ -51,6 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     sync.add_argument("--key", nargs="+", help="by default the destination's primary key")
     sync.add_argument("--max-deletes", type=int, help="refuse to delete more rows than this")
     sync.add_argument("--collation", type=database_collation, help="such as Latin1_General_CI_AS")
+    sync.add_argument(
+        "--by-partition",
+        action="store_true",
+        help="repoint a partitioned catalog table partition by partition, which is not atomic",
+    )
     sync.add_argument("--dry-run", action="store_true", help="compare and report, but do not write")
 
     job = commands.add_parser("job", help="run a job on a folder of Parquet tables")
@@ -73,9 +78,13 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     source = options.source
     if options.source_url:
         source = _open(spark, source, options.source_url).read()
+    if options.by_partition:
+        destination = PartitionedCatalogTable(spark, options.destination)
+    else:
+        destination = _open(spark, options.destination, options.destination_url)
     sync = Sync(
         source,
-        _open(spark, options.destination, options.destination_url),
+        destination,
         options.mode,
         options.key,
         max_deletes=options.max_deletes,

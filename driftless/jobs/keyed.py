@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from driftless.jobs.tables import ACCESS_KEY, STAFF_KEY, Tables
@@ -15,6 +16,7 @@ from driftless.operators.sets import same_rows
 from driftless.outcome import DELETE, INSERT, KEEP, UPDATE, Status, SyncError
 from driftless.plans import batches, history, keyed, partitions
 from driftless.plans.calls import Sync, sync_by_name
+from driftless.sources.catalog import PartitionedCatalogTable
 
 # The day on which the staff replica was last synced, and that of the source's snapshot.
 REPLICA_AS_OF = date(2025, 3, 1)
@@ -139,8 +141,15 @@ def sync_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of that partitioned staff replica after the sync, old and new files together."""
+    """The staff replica, as a catalog table partitioned by hire year, after a sync."""
     tables = Tables(spark, data_dir)
-    replica = tables.copy("staff_replica", partition_by=HIRE_YEAR)
-    Sync(tables["staff_source"], replica).run().raise_on_failure()
-    return replica.read()
+    hire_year = F.expr(HIRE_YEAR)
+    source, rows = (side.withColumn("hire_year", hire_year) for side in tables.pair("staff"))
+    name = tables.new_catalog_name("staff_replica").qualified(spark)
+    schema = tables.schema("staff_replica").add(rows.schema["hire_year"])
+    replica = PartitionedCatalogTable(spark, name).create(
+        schema, tables.work.new_path("staff"), STAFF_KEY, partition_by=["hire_year"]
+    )
+    rows.hint("rebalance", "hire_year").write.insertInto(name)
+    Sync(source, replica).run().raise_on_failure()
+    return replica.read().drop("hire_year")

@@ -1,6 +1,6 @@
 """The expected results of the keyless syncs and dry runs."""
 
-from driftless.jobs.tables_sql import BOOKING, BOOKING_CHANGES, BOOKING_ORDER, same
+from driftless.jobs.tables_sql import BOOKING, BOOKING_CHANGES, BOOKING_ORDER
 
 _EDITABLE = ["clock_in", "hours_worked", "project_code", "remark"]
 _ALPHABETICAL = sorted(BOOKING.split(", "))
@@ -34,16 +34,17 @@ SYNCED_TIMECARDS = _synced_within("true")
 TIMECARDS_WITH_OPEN_PERIOD_SYNCED = _synced_within("work_date >= DATE '2025-02-01'")
 
 MIRRORED_TIMECARDS = f"""
-WITH s AS (SELECT *, row_number() OVER (PARTITION BY {BOOKING}) AS nth FROM timecard_source),
-r AS (
-    SELECT *, row_number() OVER (PARTITION BY {BOOKING} ORDER BY row_id) AS nth
+WITH {BOOKING_CHANGES},
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY {BOOKING} ORDER BY row_id) AS nth,
+           max(row_id) OVER (PARTITION BY {BOOKING}) AS top_id
     FROM timecard_replica
 ),
 survivors AS (
-    FROM r SEMI JOIN s ON r.nth = s.nth AND {same(BOOKING, "r", "s")}
-    UNION ALL FROM r WHERE NOT EXISTS (FROM s)
+    SELECT r.* FROM ranked r JOIN copies c ON r.top_id = c.row_id WHERE nth <= in_source
+    UNION ALL FROM ranked WHERE NOT EXISTS (FROM timecard_source)
 ),
-arrivals AS (FROM s ANTI JOIN r ON r.nth = s.nth AND {same(BOOKING, "r", "s")})
+arrivals AS (SELECT {BOOKING}, unnest(range(in_source - in_replica)) FROM copies)
 {_RENUMBERED}"""
 
 ARCHIVED_BOOKINGS = f"""

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager, suppress
+from typing import Self
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from driftless.functions.names import quote, quoted
+from driftless.functions.names import column, quote, quoted
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import DEFAULT_METADATA
-from driftless.outcome import Status, SyncError
+from driftless.outcome import ACTION_ERRORS, Status, SyncError
 from driftless.workspace import Workspace
 
 # File tables have no constraints, so the primary key is declared in this table property.
@@ -49,14 +53,21 @@ class CatalogTable:
         self._versions_root = versions_root
 
     def create(
-        self, schema: StructType, location: str, keys: Sequence[str] = (), buckets: int = 0
-    ) -> CatalogTable:
-        """Register the Parquet data at ``location``, optionally bucketed by its key."""
+        self,
+        schema: StructType,
+        location: str,
+        keys: Sequence[str] = (),
+        buckets: int = 0,
+        partition_by: Sequence[str] = (),
+    ) -> Self:
+        """Register a Parquet table at ``location``, optionally bucketed by its key."""
         key_list = ", ".join(quoted(keys))
-        layout = f"CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets} BUCKETS"
+        layout = f"PARTITIONED BY ({', '.join(quoted(partition_by))})" if partition_by else ""
+        if buckets:
+            layout += f" CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {self.name} ({', '.join(map(_column_definition, schema))}) "
-            f"USING parquet {layout if buckets else ''} LOCATION {sql_text(location)} "
+            f"USING parquet {layout} LOCATION {sql_text(location)} "
             f"TBLPROPERTIES ('{KEY_PROPERTY}' = {sql_text(','.join(keys))})"
         )
         return self
@@ -75,25 +86,83 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the table's contents; a failure leaves the old ones in place."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name} AS JSON").first()
-        details = json.loads(described[0])
+        details = self._describe(self.name)
         if details.get("partition_columns"):
-            message = f"{self.name} is partitioned and cannot be repointed in one step"
+            message = "A partitioned table cannot be repointed at once; see PartitionedCatalogTable"
             raise SyncError(Status.WRITE_FAILED, message)
+        with self._written_aside(rows, details) as (_, location):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
+
+    def _describe(self, target: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").first()[0])
+
+    @contextmanager
+    def _written_aside(self, rows: DataFrame, details: dict) -> Iterator[tuple[str, str]]:
+        """Write ``rows`` to a new folder, through a twin of this table; yield both names."""
         if "num_buckets" in details:
             rows = rows.repartition(details["num_buckets"], *quoted(details["bucket_columns"]))
         database = quote(details["schema_name"])
         root = self._versions_root or self.spark.catalog.getDatabase(database).locationUri
         original, twin = f"{database}.{quote(details['table_name'])}", f"{database}.t_{uuid4().hex}"
-        with Workspace(self.spark, root).cleared_on_failure() as version:
-            location = sql_text(version.new_path(details["table_name"]))
-            self.spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION {location}")
-            try:
+        version = Workspace(self.spark, root)
+        location = version.new_path(details["table_name"])
+        self.spark.sql(f"CREATE TABLE {twin} LIKE {original} LOCATION {sql_text(location)}")
+        try:
+            with version.cleared_on_failure():
                 rows.select(quoted(c["name"] for c in details["columns"])).write.insertInto(twin)
-            finally:
-                # The twin is external, so this drops its catalog entry and keeps its files.
+            yield twin, location
+        finally:
+            # The twin is external, so this keeps its files. Failing to tidy up undoes nothing.
+            with suppress(*ACTION_ERRORS):
                 self.spark.sql(f"DROP TABLE {twin}")
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+
+
+class PartitionedCatalogTable(CatalogTable):
+    """A partitioned file table in the catalog, of which only changed partitions are rewritten.
+
+    A catalog repoints one partition at a time, so unlike other destinations this one is not
+    atomic: readers may see a mix during the switch, and a process killed then leaves one. All
+    data is written before the first switch, and a switch that fails is reverted.
+    """
+
+    def apply(self, changeset: Changeset) -> None:
+        details, current = self._describe(self.name), self.read()
+        values = [column(name).cast("string").alias(name) for name in details["partition_columns"]]
+        partition = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
+        losing = current.join(changeset.displaced_keys(), changeset.keys, "left_semi")
+        found = losing.select(partition).union(changeset.written().select(partition))
+        touched = [label for (label,) in found.distinct().collect()]
+
+        rows = changeset.apply_to(current.where(partition.isin(touched)))
+        rows = rows.hint("rebalance", *map(column, details["partition_columns"]))
+        with self._written_aside(rows, details) as (twin, location), ExitStack() as undo:
+            nowhere = f"{location}/_dropped"
+            for spec in sorted({_partition_spec(json.loads(label)) for label in touched}):
+                undo.callback(self._point, spec, self._location(self.name, spec), nowhere)
+                self._point(spec, self._location(twin, spec), nowhere)
+            undo.pop_all()
+
+    def _location(self, table: str, spec: str) -> str | None:
+        try:
+            return self._describe(f"{table} {spec}")["location"]
+        except AnalysisException as error:
+            if error.getCondition() != "PARTITIONS_NOT_FOUND":
+                raise
+            return None
+
+    def _point(self, spec: str, location: str | None, nowhere: str) -> None:
+        """Create or move a partition, or for no ``location`` drop it and keep its files."""
+        alter, target = f"ALTER TABLE {self.name}", sql_text(location or nowhere)
+        self.spark.sql(f"{alter} ADD IF NOT EXISTS {spec} LOCATION {target}")
+        self.spark.sql(f"{alter} {spec} SET LOCATION {target}")
+        if location is None:
+            self.spark.sql(f"{alter} DROP {spec}")
+
+
+def _partition_spec(values: Mapping[str, str | None]) -> str:
+    """A partition clause. The catalog files empty text under null."""
+    parts = [f"{quote(name)} = {sql_text(v) if v else 'NULL'}" for name, v in values.items()]
+    return f"PARTITION ({', '.join(parts)})"
 
 
 def _column_definition(field: StructField) -> str:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, LongType
 
-from driftless.functions.names import quoted
+from driftless.functions.digests import row_digest
+from driftless.functions.names import free_name, quoted
 from driftless.operators.columns import conform, match_columns
 from driftless.operators.feed import replay_feed
 from driftless.operators.ids import max_surrogate, next_ids
@@ -21,6 +22,9 @@ from driftless.sources.folders import FolderTable
 from driftless.streaming.sink import upsert, write_into
 from driftless.workspace import Workspace
 
+# The digests of a batch with at most this many rows, 8 bytes each, are broadcast.
+MAX_BROADCAST_DIGESTS = 2_000_000
+
 
 def apply_feed(feed: DataFrame, table: FolderTable) -> DataStreamWriter:
     """Merge a change feed into a keyed table, to be read through ``live_rows``.
@@ -56,7 +60,7 @@ def append_new_payloads(arrivals: DataFrame, table: FolderTable) -> DataStreamWr
     payloads = match_columns(arrivals, current.drop(id_field.name)).of_source(arrivals)
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
-        unseen = source_minus_dest(batch, unit.read(unit.partitions_of(batch)))
+        unseen = source_minus_dest(batch, _rows_like(batch, unit))
         unseen, size = work.store_counted(unseen, "unseen")
         if size:
             highest = max_surrogate(unit.read(), id_field.name).first().max_id
@@ -67,6 +71,16 @@ def append_new_payloads(arrivals: DataFrame, table: FolderTable) -> DataStreamWr
     return write_into(payloads, table, merge)
 
 
+def _rows_like(batch: DataFrame, table: FolderTable) -> DataFrame:
+    """The table's rows that might equal one of the batch's, so that few have to be shuffled."""
+    rows = table.read(table.partitions_of(batch))
+    if batch.count() > MAX_BROADCAST_DIGESTS:
+        return rows
+    name, digest = free_name("digest", rows.columns), row_digest(batch.schema)
+    wanted = F.broadcast(batch.select(digest.alias(name)))
+    return rows.withColumn(name, digest).join(wanted, name, "left_semi")
+
+
 def mirror_latest_snapshot(pieces: DataFrame, table: FolderTable) -> DataStreamWriter:
     """Keep the distinct rows of the newest snapshot, each with the date it was ``first_seen``.
 

@@ -6,7 +6,15 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
-from driftless import CatalogTable, Sync, TableName, sync_by_name, sync_keyed, sync_many
+from driftless import (
+    CatalogTable,
+    PartitionedCatalogTable,
+    Sync,
+    TableName,
+    sync_by_name,
+    sync_keyed,
+    sync_many,
+)
 from driftless.operators.changeset import read_changeset, stage_changeset
 from driftless.outcome import ACTION_ERRORS
 from driftless.sources.filesystem import write_new_text
@@ -181,7 +189,37 @@ def test_a_catalog_length_limit_rolls_the_sync_back(spark, in_catalog):
     assert bag(spark.table(replica.qualified(spark))) == bag(OLD)
 
 
-def test_partitioned_catalog_tables_are_refused(spark, in_catalog):
+def test_a_partitioned_table_cannot_be_published_in_one_step(spark, in_catalog):
     replica = in_catalog("(k int, v string) USING parquet PARTITIONED BY (v)", OLD)
     assert Sync(table(PAIRS, *NEW), CatalogTable(spark, replica.qualified(spark))).run().rc == -3
     assert bag(spark.table(replica.qualified(spark))) == bag(OLD)
+
+
+PARTITIONED = "(k int, v string) USING parquet PARTITIONED BY (v)"
+BEFORE = [(1, "stays"), (2, "moves"), (3, None), (4, None), (5, "it's 5%/a b")]
+AFTER = [(1, "stays"), (2, "new 10%20"), (3, None), (5, "it's 5%/a b"), (6, "it's 5%/a b")]
+
+
+def test_only_changed_catalog_partitions_are_repointed(spark, in_catalog, tmp_path):
+    replica = PartitionedCatalogTable(spark, in_catalog(PARTITIONED, BEFORE).qualified(spark))
+    files, in_use = files_under(tmp_path), set(replica.read().inputFiles())
+    assert counts(Sync(table(PAIRS, *AFTER), replica).run()) == (0, 1, 1, 1)
+    assert bag(replica.read()) == bag(AFTER)
+    [untouched] = in_use & set(replica.read().inputFiles())
+    assert "v=stays" in untouched
+    assert spark.sql(f"SHOW PARTITIONS {replica.name}").count() == 4
+    assert files < files_under(tmp_path)
+
+
+def test_a_failed_partition_switch_is_reverted(spark, in_catalog, monkeypatch):
+    replica = PartitionedCatalogTable(spark, in_catalog(PARTITIONED, BEFORE).qualified(spark))
+    point, failures = replica._point, iter([False, False, False, True])
+
+    def point_until_the_catalog_fails(*arguments):
+        if next(failures, False):
+            raise OSError("the catalog is down")
+        point(*arguments)
+
+    monkeypatch.setattr(replica, "_point", point_until_the_catalog_fails)
+    assert Sync(table(PAIRS, *AFTER), replica).run().rc == -3
+    assert bag(replica.read()) == bag(BEFORE)
