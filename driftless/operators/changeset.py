@@ -55,7 +55,10 @@ class Changeset:
         op_col: str = "op",
         counts: ChangeCounts | None = None,
     ) -> Changeset:
-        """The reverse of ``flat``. An update's old values are unknown, apart from its key."""
+        """The reverse of ``flat``. An update's old values are unknown, apart from its key.
+
+        A database takes changes to some of its columns; file tables need whole rows.
+        """
         names = [name for name in changes.columns if name != op_col]
         counts = counts or ChangeCounts(*changes.agg(*change_counts(op_col)).first())
         rows = changes.select(_envelope(F.struct(*quoted(names)), column(op_col)))

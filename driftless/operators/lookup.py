@@ -50,8 +50,10 @@ def lookup(
 def _hot_keys(sizes: DataFrame, keys: Sequence[str], size_col: str) -> DataFrame | None:
     """The most frequent keys, fixed once so that every use of them sees the same."""
     hot = sizes.where(F.col(size_col) >= MIN_HOT_ROWS).orderBy(F.desc(size_col))
-    found = hot.limit(MAX_BROADCAST_KEYS).select(quoted(keys)).toArrow()
-    return F.broadcast(sizes.sparkSession.createDataFrame(found)) if found.num_rows else None
+    hottest = hot.limit(MAX_BROADCAST_KEYS).select(quoted(keys))
+    if not (found := hottest.toArrow()).num_rows:
+        return None
+    return F.broadcast(sizes.sparkSession.createDataFrame(found, hottest.schema))
 
 
 def join_on_values(

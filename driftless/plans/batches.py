@@ -21,15 +21,20 @@ def sync_in_batches(source: DataFrame, table: FolderTable, batches: int, **optio
     """A keyed sync in at most ``batches`` equal commits: deletes first, then in key order.
 
     The tables are compared once and the changes kept in ``<table>_pending``. Each commit also
-    adds a row to ``<table>_batches``. If an earlier call stopped, this one does not compare again
-    but resumes at the first unpublished batch. The outcome counts all batches of the sync.
+    adds a row to ``<table>_batches``. If an earlier call stopped and nothing else has written the
+    table since, this one does not compare again but resumes at the first unpublished batch. The
+    outcome counts all batches of the sync.
     """
-    if not table.version.notes.get("batches_left"):
+    notes = table.version.notes
+    if not notes.get("batches_left") or notes["batches_follow"] != table.version.revision:
         with sync_keyed(source, table.read(), table.keys, **options) as result:
             _queue(result.changeset, table, batches, result.work)
         if not result.outcome.ok:
             return report(table.name, result.outcome)
+    return _publish_queue(table)
 
+
+def _publish_queue(table: FolderTable) -> Outcome:
     pending, op_col = table.companion("pending"), free_name("op", table.read().columns)
     summaries = _summaries(pending.read(), table.keys, op_col).toArrow().sort_by("batch_no")
     counts = [ChangeCounts(s["inserts"], s["updates"], s["deletes"]) for s in summaries.to_pylist()]
@@ -42,7 +47,7 @@ def sync_in_batches(source: DataFrame, table: FolderTable, batches: int, **optio
             entry = table.spark.createDataFrame(summaries.slice(index, 1))
             entry = entry.withColumn("rows_after", F.lit(unit.read().count()).cast("bigint"))
             unit.companion("batches").append(entry)
-            unit.note(batches_left=len(counts) - index - 1)
+            unit.note(batches_left=len(counts) - index - 1, batches_follow=unit.version.revision)
     return Outcome.success(sum(counts, ChangeCounts()))
 
 
@@ -59,7 +64,7 @@ def _queue(changeset: Changeset, table: FolderTable, batches: int, work: Workspa
     with table.transaction() as unit:
         unit.companion("pending").ensure(queued.schema, partition_by="batch_no").replace(queued)
         unit.companion("batches").ensure(log_schema)
-        unit.note(batches_left=math.ceil(total / size))
+        unit.note(batches_left=math.ceil(total / size), batches_follow=unit.version.revision)
 
 
 def _summaries(queued: DataFrame, keys: list[str], op_col: str) -> DataFrame:

@@ -85,7 +85,7 @@ def sync_with_undo(source: DataFrame, table: FolderTable, **options) -> Outcome:
             changes = filter_changes(changeset.rows, *CHANGE_OPS)
             undo.replace(changes.select(undo_op.alias("undo_op"), *former_values))
             unit.apply(changeset)
-            undo.note(reverses=unit.version.folders)
+            undo.note(reverses=unit.version.revision)
 
     with sync_keyed(source, current, table.keys, **options) as result:
         return result.publish(table, write)
@@ -94,7 +94,7 @@ def sync_with_undo(source: DataFrame, table: FolderTable, **options) -> Outcome:
 def undo_sync(table: FolderTable) -> Outcome:
     """Restore the table from its undo changeset alone, unless it has been written since."""
     undo = table.companion("undo")
-    if not undo.exists() or undo.version.notes.get("reverses") != table.version.folders:
+    if not undo.exists() or undo.version.notes.get("reverses") != table.version.revision:
         message = "No undo changeset belongs to the table's current contents"
         return report(table.name, Outcome(Status.BROKEN_INPUT, message))
     return publish_changeset(Changeset.from_flat(undo.read(), table.keys, "undo_op"), table)

@@ -5,8 +5,9 @@ from __future__ import annotations
 import dataclasses
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from driftless.functions.collation import Collation
 from driftless.functions.names import column, quote, quoted
@@ -86,13 +87,8 @@ def sync_incremental(
 
     def compare(work: Workspace) -> Changeset:
         whole = KeyedComparison(source, destination, keys)
-        key_names, modified = whole.columns.keys, column(modified_col)
-        # Carried as text, which no time zone of this process can shift.
-        mark = destination.agg(F.max(modified).cast("string")).first()[0]
-        fresh = whole.source
-        if mark is not None:
-            mark_type = destination.select(modified).schema[0].dataType
-            fresh = fresh.where(modified > F.lit(mark).cast(mark_type))
+        key_names = whole.columns.keys
+        fresh = whole.source.where(_beyond_mark(destination, modified_col))
         gone = destination.select(quoted(key_names)).join(whole.source, key_names, "left_anti")
         in_play = work.store(gone.union(fresh.select(quoted(key_names))), "keys")
         affected = destination.join(in_play, key_names, "left_semi")
@@ -102,6 +98,16 @@ def sync_incremental(
     return plan_sync(source, destination, compare, max_deletes, work)
 
 
+def _beyond_mark(destination: DataFrame, modified_col: str) -> Column:
+    """A condition with the mark as a literal, so that a scan can skip older files."""
+    modified = column(modified_col)
+    mark_type = destination.select(modified).schema[0].dataType
+    # As text, a time passes through Python without meeting this process's time zone.
+    carrier = mark_type if isinstance(mark_type, BinaryType) else StringType()
+    mark = destination.agg(F.max(modified).cast(carrier)).first()[0]
+    return F.lit(True) if mark is None else modified > F.lit(mark).cast(mark_type)
+
+
 def sync_soft_delete(
     source: DataFrame,
     destination: DataFrame,

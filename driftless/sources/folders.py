@@ -104,9 +104,7 @@ class FolderTable:
         """Rewrite the partitions that lose a row; elsewhere new rows are merely appended."""
         rows, losing = self._checked(changeset.written()), []
         if not changeset.counts.only_inserts:
-            losing = self.partitions_of(
-                self.read().join(changeset.displaced_keys(), changeset.keys, "left_semi")
-            )
+            losing = self._partitions_holding(changeset.displaced_keys())
             rows = changeset.untouched(self.read(losing)).unionByName(rows)
         self._write(rows, replacing=losing)
 
@@ -153,6 +151,16 @@ class FolderTable:
         names = matching_names(self.spark, f"{home}/{FOLDER_PREFIX}*")
         return [f"{home}/{name}" for name in names if name not in in_use]
 
+    def _partitions_holding(self, keys: DataFrame) -> list[str]:
+        """Where these keys are stored, going by their files rather than by recomputed labels."""
+        if self.version.partition_by is None:
+            return [WHOLE_TABLE]
+        rows, name = self.read(), free_name("part", keys.columns)
+        below_label = F.substring_index(rows.metadataColumn("_metadata")["file_path"], "=", -1)
+        stored = rows.withColumn(name, F.substring_index(below_label, "/", 1))
+        labels = stored.join(keys, keys.columns, "left_semi").select(name).distinct()
+        return [label for (label,) in labels.collect()]
+
     def _checked(self, rows: DataFrame) -> DataFrame:
         for check in self.version.checks:
             rejection = F.raise_error(F.lit(f"{self.name} rejects a row that fails {check}"))
@@ -168,7 +176,8 @@ class FolderTable:
         folders = {k: paths for k, paths in version.folders.items() if k not in replaced}
         for label, path in written.items():
             folders[label] = [*folders.get(label, ()), path]
-        self.releases.publish({self.name: dataclasses.replace(version, folders=folders)})
+        revised = dataclasses.replace(version, folders=folders, revision=version.revision + 1)
+        self.releases.publish({self.name: revised})
 
 
 def partition_label(partition_by: str) -> Column:

@@ -21,13 +21,14 @@ from driftless.sources.filesystem import last_matching_name, read_text, write_ne
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One table's entry in a release."""
+    """One table's entry in a release. ``revision`` counts the writes of its rows."""
 
     schema: str
     keys: list[str]
     partition_by: str | None
     checks: list[str]
     folders: dict[str, list[str]] = field(default_factory=dict)
+    revision: int = 0
     notes: dict[str, object] = field(default_factory=dict)
 
 

@@ -26,7 +26,10 @@ def write_into(
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.version.notes.get("batch_id", -1):
+        published = table.version.notes.get("batch_id", -1)
+        if batch_id < published:
+            raise RuntimeError(f"The checkpoint of {table.name} is older than the table")
+        if batch_id == published:
             # Stateful operators only save their state for a batch that is evaluated.
             batch.write.format("noop").mode("append").save()
             return

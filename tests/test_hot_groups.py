@@ -59,6 +59,17 @@ def test_lookup_leaves_hot_keys_where_they_are(skewed, work, monkeypatch, how):
     assert largest_task_share(split) < 0.4
 
 
+def test_hot_keys_keep_their_collation(spark, work, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(lookup, "MIN_HOT_ROWS", 2)
+    rows, known = (
+        table("k string", *zip(letters)).selectExpr("k COLLATE UNICODE_CI AS k")
+        for letters in ("aAaBc", "Ab")
+    )
+    found = lookup.lookup(rows, work.store_counted(known, "facts"), ["k"])
+    assert bag(found) == bag(zip("aAaB"))
+
+
 def test_long_chains_and_cycles():
     chain = [(i, i - 1) for i in range(1, 201)]
     ring = [(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1002)]

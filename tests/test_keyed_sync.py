@@ -204,3 +204,10 @@ def test_incremental_sync_deletes_even_when_nothing_is_fresh():
     result = sync_incremental(source, destination, ["k"], "version")
     assert counts(result.outcome) == (0, 0, 0, 1)
     assert bag(result.table) == bag([(1, "a", 5)])
+
+
+def test_a_binary_row_version_can_be_the_mark():
+    schema = f"{PAIRS}, version binary"
+    source = table(schema, (1, "stale", b"\x00\xfe"), (2, "fresh", b"\x00\xff"))
+    result = sync_incremental(source, table(schema, (1, "a", b"\x00\xfe")), ["k"], "version")
+    assert bag(result.table.drop("version")) == bag([(1, "a"), (2, "fresh")])

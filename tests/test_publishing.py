@@ -71,6 +71,14 @@ def test_only_changed_partitions_are_rewritten(stored):
     assert len(replica.version.folders) == 3
 
 
+def test_partitions_survive_a_change_of_time_zone(stored, settings):
+    rows = table(PAIRS, *OLD)
+    replica = stored(rows, ["k"], partition_by="date(timestamp_seconds(k))")
+    settings({"spark.sql.session.timeZone": "UTC"})
+    assert Sync(table(PAIRS, *NEW), replica).run().ok
+    assert bag(replica.read()) == bag(NEW)
+
+
 def test_a_unit_of_work_shows_its_surviving_syncs_together(stored, store):
     first, second = (stored(table(PAIRS, *OLD), ["k"], name) for name in ("first", "second"))
     failing = stored(table(PAIRS, *OLD), ["k"], "failing", checks=["false"])

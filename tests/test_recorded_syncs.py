@@ -132,6 +132,15 @@ def test_batches_resume_from_the_stored_changes(stored):
     assert bag(log) == bag([(1, 3, 2), (2, 2, 2), (3, 4, 3)])
 
 
+def test_stored_batches_are_dropped_if_the_table_was_written_since(stored):
+    replica = stored(table(PAIRS, *OLD), ["k"])
+    with pytest.raises(Stopped):
+        sync_in_batches(table(PAIRS, *NEW), stopping(replica, at_publish=2), batches=2)
+    Sync(table(PAIRS, *NEW), replica).run()
+    assert counts(sync_in_batches(table(PAIRS, *NEW), replica, batches=2)) == (0, 0, 0, 0)
+    assert bag(replica.read()) == bag(NEW)
+
+
 @pytest.fixture
 def snapshots():
     nights = {MONDAY: OLD, TUESDAY: [*OLD, (4, "d")], WEDNESDAY: [*OLD, (4, "d"), (5, "e")]}
