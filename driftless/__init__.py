@@ -5,7 +5,7 @@ from driftless.operators.changeset import Changeset
 from driftless.operators.diff import BrokenKeys, classify_changes
 from driftless.operators.keyless import Repeats, keyless_changes
 from driftless.outcome import Outcome, Status, SyncError
-from driftless.plans.calls import Sync, TableName, sync_by_name, sync_many
+from driftless.plans.calls import Sync, sync_by_name, sync_many
 from driftless.plans.keyed import sync_keyed
 from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import SyncResult, publish_changeset
@@ -14,6 +14,7 @@ from driftless.sources.catalog import CatalogTable, PartitionedCatalogTable
 from driftless.sources.connection import Database
 from driftless.sources.database import DatabaseTable
 from driftless.sources.folders import FolderTable
+from driftless.sources.names import TableName
 from driftless.sources.releases import Releases
 
 __all__ = [

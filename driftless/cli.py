@@ -37,6 +37,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The ``sync`` and ``job`` commands."""
     parser = argparse.ArgumentParser(prog="driftless", description="Compare and sync tables.")
     parser.add_argument("--master", help="Spark master; by default the configured one")
     commands = parser.add_subparsers(required=True)
@@ -77,7 +78,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     source = options.source
     if options.source_url:
-        source = _open(spark, source, options.source_url).read()
+        source = _open(spark, source, options.source_url)
     if options.by_partition:
         destination = PartitionedCatalogTable(spark, options.destination)
     else:

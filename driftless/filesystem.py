@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
+    """A class of Spark's JVM by its full name."""
     return getattr(spark._jvm, name)
 
 
@@ -33,6 +34,7 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, file = locate(spark, path)
     with closing(file_system.open(file)) as stream:
         return bytes(stream.readAllBytes()).decode()

@@ -54,7 +54,7 @@ def _characters(first: int, last: int) -> str:
 
 
 # Each pair lists the same letters in two shapes: the variant first, then the usual one.
-_WIDTH_VARIANTS = (_characters(0xFF01, 0xFF5E) + "　", _characters(0x21, 0x7E) + " ")
+_WIDTH_VARIANTS = (chr(0x3000) + _characters(0xFF01, 0xFF5E), _characters(0x20, 0x7E))
 _KANA_VARIANTS = (_characters(0x30A1, 0x30F6), _characters(0x3041, 0x3096))
 
 

@@ -79,6 +79,7 @@ def comparable_field(value: Column, field: StructField, collation: Collation = N
 
 
 def all_compare_as_is(fields: Iterable[StructField], collation: Collation = None) -> bool:
+    """``compares_as_is`` for every one of ``fields``."""
     return all(compares_as_is(f.dataType, text_rule(collation, f.name)) for f in fields)
 
 

@@ -14,6 +14,7 @@ def quote(name: str) -> str:
 
 
 def quoted(names: Iterable[str]) -> list[str]:
+    """``quote`` for several names."""
     return [quote(name) for name in names]
 
 

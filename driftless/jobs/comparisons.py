@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftless.frames import union_all
 from driftless.functions import equality
 from driftless.functions.collation import ignore_case_and_padding
 from driftless.jobs.tables import STAFF_KEY, TIMECARD_ID, Tables
@@ -33,7 +34,7 @@ def project_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both staff tables as a comparison sees them: the shared columns in one order, by ``side``."""
     sides = (sets.SOURCE_SIDE, sets.DESTINATION_SIDE)
     projected = zip(sides, columns.project_shared_columns(*_staff(spark, data_dir)), strict=True)
-    return sets.union_all(rows.select(F.lit(side).alias("side"), "*") for side, rows in projected)
+    return union_all(rows.select(F.lit(side).alias("side"), "*") for side, rows in projected)
 
 
 def check_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:

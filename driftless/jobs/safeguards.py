@@ -7,10 +7,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from driftless.frames import local_table, union_all
 from driftless.jobs.tables import STAFF_KEY, Tables
 from driftless.operators.diff import BrokenKeys, KeyedComparison
 from driftless.operators.guards import check_deliveries
-from driftless.operators.sets import count_copies, union_all
+from driftless.operators.sets import count_copies
 from driftless.outcome import KEEP, OUTCOME_SCHEMA, Outcome
 from driftless.plans.calls import Sync, sync_many
 from driftless.plans.keyed import sync_keyed
@@ -18,7 +19,6 @@ from driftless.plans.result import SyncResult, attempt_write
 from driftless.session import concurrently
 from driftless.sources.catalog import CatalogTable
 from driftless.sources.folders import FolderTable
-from driftless.sources.scan import local_table
 
 # The row checks of two staff destinations, one of which has a narrow department column.
 DESTINATION_CHECKS = {"wide": [], "narrow": ["char_length(department) <= 100"]}

@@ -60,6 +60,7 @@ def stream_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = tables.new_table("roster_mirror")
     pieces = tables.stream("roster_snapshots", SNAPSHOT_SCHEMA)
     catch_up(replicas.mirror_latest_snapshot(pieces, mirror))
+    replicas.close_snapshot(mirror)
     return mirror.read()
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftless.operators.columns import with_defaults
-from driftless.plans.calls import TableName
-from driftless.sources.catalog import CatalogTable, namespace, sql_text
+from driftless.sources.catalog import CatalogTable, sql_text
 from driftless.sources.delimited import LineField
 from driftless.sources.folders import FolderTable
+from driftless.sources.names import TableName
 from driftless.sources.releases import Releases
 from driftless.sources.scan import scan_table
 from driftless.workspace import Workspace
@@ -55,6 +55,7 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
+        """Where a given table lies."""
         return f"{self._data_dir}/{name}.parquet"
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -79,6 +80,7 @@ class Tables:
         return reader.parquet(f"{self._data_dir}/{{{name}.parquet}}")
 
     def new_store(self) -> Releases:
+        """An empty place for tables that can share a transaction."""
         return Releases(self.spark, self.work.new_path("tables"))
 
     def new_table(self, name: str) -> FolderTable:
@@ -116,7 +118,7 @@ class Tables:
         """A name for a table in a new database, whose folder is in the workspace."""
         entry = TableName(f"run_{uuid4().hex}", "people", name)
         self.spark.sql(
-            f"CREATE DATABASE {namespace(self.spark, entry.database, entry.schema)} "
+            f"CREATE DATABASE {entry.namespace(self.spark)} "
             f"LOCATION {sql_text(self.work.new_path('database'))}"
         )
         return entry

@@ -38,6 +38,7 @@ class VolumeModel:
 
     @classmethod
     def fit(cls, runs: DataFrame) -> VolumeModel:
+        """Learn from ``run_volumes``: rough levels, then weekday effects, then final levels."""
         work, size = Workspace(runs.sparkSession), F.log1p("volume")
 
         def levels_of(value: Column) -> Counted:

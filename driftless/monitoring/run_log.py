@@ -26,6 +26,7 @@ def succeeded() -> Column:
 
 
 def rows_written() -> Column:
+    """The sum of a run's three counts, nulls as 0. It means something only for a success."""
     inserts, updates, deletes = (
         F.zeroifnull(name).cast("bigint") for name in ("inserts", "updates", "deletes")
     )

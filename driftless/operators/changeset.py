@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from driftless.filesystem import matching_names, read_text, write_new_text
+from driftless.frames import parse_schema
 from driftless.functions.names import column, free_name, quote, quoted
 from driftless.outcome import (
     CHANGE_OPS,
@@ -20,8 +22,6 @@ from driftless.outcome import (
     UPDATE,
     ChangeCounts,
 )
-from driftless.sources.filesystem import matching_names, read_text, write_new_text
-from driftless.sources.scan import parse_schema
 
 # Written last into a stored changeset; its presence says that the changeset is complete.
 SCHEMA_FILE = "_schema.json"
@@ -45,6 +45,7 @@ class Changeset:
 
     @classmethod
     def empty(cls, destination: DataFrame) -> Changeset:
+        """No changes, in the layout of ``destination``."""
         return cls(as_changes(destination.limit(0), INSERT), [], [], ChangeCounts())
 
     @classmethod
@@ -82,6 +83,7 @@ class Changeset:
         return filter_changes(self.rows, HOLD).select("after.*")
 
     def displaced_keys(self) -> DataFrame:
+        """The keys of ``displaced``; only these columns are read."""
         return self.displaced().select(quoted(self.keys))
 
     def untouched(self, destination: DataFrame) -> DataFrame:

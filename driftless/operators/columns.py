@@ -32,6 +32,7 @@ class SharedColumns:
 
     @property
     def key_fields(self) -> list[StructField]:
+        """The key's fields, in the key's order."""
         by_name = {field.name: field for field in self.fields}
         return [by_name[key] for key in self.keys]
 
@@ -53,9 +54,11 @@ class SharedColumns:
         return source.withColumns(recollated) if recollated else source
 
     def of_source(self, source: DataFrame) -> DataFrame:
+        """The aligned source, cut to these columns."""
         return self.aligned(source).select(quoted(self.names))
 
     def of_destination(self, destination: DataFrame) -> DataFrame:
+        """The destination, cut to these columns."""
         return destination.select(quoted(self.names))
 
 

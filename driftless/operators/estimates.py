@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from driftless.frames import local_table, union_all
 from driftless.functions.digests import row_digest, value_digest
 from driftless.functions.names import free_name
 from driftless.operators.columns import match_columns, project_shared_columns
 from driftless.operators.diff import KeyedComparison
-from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE, union_all
+from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE
 from driftless.outcome import CHANGE_OPS, KEEP
-from driftless.sources.scan import local_table
 
 # A table's theta summary is 64 sketches of 2**12 hashes: 2 to 4 MB, with a 0.2% standard error.
 # Sharding by hash lets 64 tasks merge the partial sketches instead of one.
@@ -127,6 +127,7 @@ class BloomSummary:
 
     @classmethod
     def of(cls, table: DataFrame) -> BloomSummary:
+        """Summarise a table, sizing the filter by its number of rows."""
         word_count = table.count() // BLOOM_ROWS_PER_WORD + BLOOM_SPARE_WORDS
         placed = table.select(_word_and_bits(table.schema.fields, word_count))
         words = placed.groupBy("word_no").agg(F.bit_or("bits").alias("word"))

@@ -7,9 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftless.frames import union_all
 from driftless.functions.names import column
 from driftless.operators.lookup import lookup
-from driftless.operators.sets import union_all
 from driftless.workspace import Counted, Workspace
 
 

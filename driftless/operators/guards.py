@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from driftless.frames import local_table, union_all
 from driftless.functions.collation import Collation
 from driftless.functions.equality import any_of, comparable_field
 from driftless.functions.names import column, quoted
 from driftless.operators.columns import destination_keys, same_type, spellings
 from driftless.operators.keyless import KeylessComparison
 from driftless.operators.lookup import lookup
-from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE, union_all
+from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.outcome import RETURN_CODES, ChangeCounts, Status, SyncError
-from driftless.sources.scan import local_table
 from driftless.workspace import Workspace
 
 EMPTY_SOURCE_MESSAGE = "The source has no rows; refusing to empty the destination"

@@ -9,6 +9,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from driftless.frames import local_table
 from driftless.functions.digests import row_digest
 from driftless.functions.equality import all_of, any_of
 from driftless.functions.names import quoted
@@ -17,7 +18,6 @@ from driftless.operators.estimates import estimate_distinct
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.outcome import RETURN_CODES, Status
 from driftless.session import concurrently
-from driftless.sources.scan import local_table
 from driftless.workspace import Workspace
 
 NEAR_KEY_SCHEMA = (

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftless.frames import union_all
 from driftless.functions.equality import all_compare_as_is, all_of, comparable, values_differ
 from driftless.functions.names import column, quoted
 from driftless.operators.columns import destination_keys, match_columns
-from driftless.operators.sets import union_all
 from driftless.outcome import Status, SyncError
 
 

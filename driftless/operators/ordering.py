@@ -13,10 +13,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from driftless.frames import local_table
 from driftless.functions.equality import comparable_field
 from driftless.functions.names import column, free_name, quoted
 from driftless.operators.lookup import join_on_values
-from driftless.sources.scan import local_table
 from driftless.workspace import Workspace
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from driftless.functions.equality import all_of
@@ -31,11 +31,13 @@ def snapshot_of(snapshots: DataFrame, night: date | None) -> DataFrame:
 
 
 def first_and_latest_snapshot(snapshots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The earliest and the newest extract; both are empty if there are no rows."""
     first, latest = snapshots.agg(F.min(SNAPSHOT_DATE), F.max(SNAPSHOT_DATE)).first()
     return snapshot_of(snapshots, first), snapshot_of(snapshots, latest)
 
 
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+    """The newest extract."""
     return first_and_latest_snapshot(snapshots)[1]
 
 
@@ -59,29 +61,35 @@ def _word_of(night: Column) -> Column:
     return (night / WORD_BITS).cast("int")
 
 
-def _stays(snapshots: DataFrame, nights: _Nights) -> DataFrame:
-    """Each distinct ``row`` with the nights it ``arrives`` and the nights it ``leaves``, in order.
+def _nights_held(snapshots: DataFrame, nights: _Nights) -> DataFrame:
+    """Each distinct ``row`` with the ascending numbers of the nights on which it is ``held``.
 
-    It leaves on the first night that lacks it, which may be the one after the last.
+    One bit per night keeps this a hash aggregate; collecting sets would fall back to sorting.
     """
     names = quoted(name for name in snapshots.columns if name != SNAPSHOT_DATE)
-    night = nights.number_of(F.col(SNAPSHOT_DATE))
-    # One bit per night keeps this a hash aggregate; collecting sets would fall back to sorting.
+    night, mask = nights.number_of(F.col(SNAPSHOT_DATE)), free_name("mask", snapshots.columns)
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), night % WORD_BITS)
     words = [
         F.bit_or(F.when(_word_of(night) == word, bit))
         for word in range(nights.count // WORD_BITS + 1)
     ]
-    mask = free_name("mask", snapshots.columns)
-    marked = snapshots.groupBy(names).agg(F.array(*words).alias(mask))
     held = F.filter(
         F.sequence(F.lit(0), F.lit(nights.count)),
         lambda n: F.getbit(F.get(mask, _word_of(n)), n % WORD_BITS) == 1,
     )
-    versions = marked.select(F.struct(*names).alias("row"), held.alias("held"))
+    marked = snapshots.groupBy(names).agg(F.array(*words).alias(mask))
+    return marked.select(F.struct(*names).alias("row"), held.alias("held"))
+
+
+def _stays(snapshots: DataFrame, nights: _Nights) -> DataFrame:
+    """Each distinct ``row`` with the nights it ``arrives`` and the nights it ``leaves``, in order.
+
+    It leaves on the first night that lacks it, which may be the one after the last.
+    """
     firsts = F.filter("held", lambda night, i: ~F.get("held", i - 1).eqNullSafe(night - 1))
     lasts = F.filter("held", lambda night, i: ~F.get("held", i + 1).eqNullSafe(night + 1))
     leaves = F.transform(lasts, lambda night: night + 1)
+    versions = _nights_held(snapshots, nights)
     return versions.select("row", firsts.alias("arrives"), leaves.alias("leaves"))
 
 
@@ -118,7 +126,9 @@ def _key_changes(snapshots: DataFrame, keys: Sequence[str], nights: _Nights) ->
     in_turn = F.flatten(F.zip_with("arrives", "leaves", lambda a, b: F.array(a, b)))
     key = F.struct(*[f"row.{name}" for name in quoted(keys)])
     stays = _stays(keyed, nights).select(key.alias("key"), in_turn.alias("in_turn"))
-    moves = stays.select("*", F.posexplode("in_turn").alias("turn", "night"))
+    # Even turns are arrivals. The array is never empty, and the outer form keeps Spark from
+    # computing it a second time just to check that.
+    moves = stays.select("*", F.posexplode_outer("in_turn").alias("turn", "night"))
     moved_before = F.get("in_turn", F.col("turn") - 1) == F.col("night") - 1
     per_night = moves.groupBy("key", "night").agg(
         F.count("*").alias("moves"),
@@ -128,7 +138,7 @@ def _key_changes(snapshots: DataFrame, keys: Sequence[str], nights: _Nights) ->
     return per_night.withColumn("versions", F.sum("gained").over(_by_night()))
 
 
-def _by_night() -> Window:
+def _by_night() -> WindowSpec:
     return Window.partitionBy("key").orderBy("night")
 
 

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from driftless.frames import union_all
 from driftless.functions.digests import combined_digests, wide_row_digest
-from driftless.functions.equality import any_of
-from driftless.functions.names import column, free_name, quote, quoted
+from driftless.functions.equality import all_of, any_of
+from driftless.functions.names import column, free_name, quoted
 from driftless.operators.columns import project_shared_columns
 from driftless.operators.lookup import lookup
-from driftless.operators.sets import union_all
 from driftless.session import concurrently
 from driftless.workspace import Workspace
 
@@ -33,27 +33,29 @@ def control_totals(
     The figures are named ``<side>_rows``, ``<side>_<amount_col>`` and ``<side>_<entity_col>``.
     A group is ``balanced`` if all three agree.
     """
-    group = quoted(group_by)
+    used = quoted([*group_by, entity_col, amount_col])
+    group = [f"group_{position}" for position in range(len(group_by))]
     both = union_all(
-        table.select(*group, *quoted([amount_col, entity_col]), F.lit(side).alias("side"))
+        table.select(F.lit(side), *used).toDF("side", *group, "entity", "amount")
         for side, table in zip(SIDES, (source, destination), strict=True)
     )
-    per_entity, rows, amounts, entities = [], [], [], []
-    for side in SIDES:
-        on_side, row_count, amount = F.col("side") == side, f"{side}_rows", f"{side}_{amount_col}"
-        per_entity.append(F.count_if(on_side).alias(row_count))
-        per_entity.append(F.sum(F.when(on_side, column(amount_col))).alias(amount))
-        rows.append(F.sum(row_count).alias(row_count))
-        amounts.append(F.coalesce(F.sum(column(amount)), F.lit(0)).alias(amount))
-        counts_here = column(entity_col).isNotNull() & (F.col(row_count) > 0)
-        entities.append(F.count_if(counts_here).alias(f"{side}_{entity_col}"))
-    totals = both.groupBy(*group, quote(entity_col)).agg(*per_entity)
-    totals = totals.groupBy(group).agg(*rows, *amounts, *entities)
-    figures = [
-        F.struct(*[column(f"{side}_{n}").alias(n) for n in ("rows", amount_col, entity_col)])
-        for side in SIDES
-    ]
-    return totals.withColumn("balanced", figures[0] == figures[1])
+    # With one row per entity and side, the distinct count becomes a plain one.
+    per_entity = both.groupBy(*group, "side", "entity").agg(
+        F.count("*").alias("rows"), F.sum("amount").alias("amount")
+    )
+
+    def figures(side: str) -> dict[str, Column]:
+        rows, amount, entity = (
+            F.when(F.col("side") == side, F.col(name)) for name in ("rows", "amount", "entity")
+        )
+        return {"rows": F.sum(rows), amount_col: F.sum(amount), entity_col: F.count(entity)}
+
+    names = ["rows", amount_col, entity_col]
+    totals = per_entity.groupBy(group).agg(
+        *[F.zeroifnull(figures(side)[n]).alias(f"{side}_{n}") for n in names for side in SIDES]
+    )
+    balanced = all_of(column(f"source_{name}") == column(f"replica_{name}") for name in names)
+    return totals.toDF(*group_by, *totals.columns[len(group) :]).withColumn("balanced", balanced)
 
 
 def fingerprint_partitions(table: DataFrame, partition_col: str) -> DataFrame:

@@ -70,6 +70,7 @@ class ChangeCounts:
 
     @property
     def only_inserts(self) -> bool:
+        """Whether every existing row stays as it is."""
         return self.total == self.inserts
 
     def __add__(self, other: ChangeCounts) -> ChangeCounts:
@@ -90,11 +91,13 @@ class Outcome:
 
     @classmethod
     def success(cls, counts: ChangeCounts, new_ids: range = range(0)) -> Outcome:
+        """The outcome of a sync that applies these changes."""
         message = SUCCESS_MESSAGE % (counts.deletes, counts.inserts, counts.updates)
         return cls(Status.APPLIED, message, counts, new_ids)
 
     @property
     def rc(self) -> int | None:
+        """The return code."""
         return RETURN_CODES[self.status]
 
     @property

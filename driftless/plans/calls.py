@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from driftless.functions.names import quote
+from driftless.frames import local_table
 from driftless.outcome import ACTION_ERRORS, OUTCOME_SCHEMA, Outcome
 from driftless.plans.keyed import sync_incremental, sync_keyed, sync_screened, sync_soft_delete
 from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import not_comparable, report
 from driftless.session import concurrently
-from driftless.sources.catalog import CatalogTable, namespace
 from driftless.sources.destination import Destination
-from driftless.sources.scan import local_table, scan_table
+from driftless.sources.names import TableName
+from driftless.sources.scan import scan_table
 from driftless.workspace import Workspace
 
 MODES = {
@@ -27,25 +26,17 @@ MODES = {
 }
 
 
-class TableName(NamedTuple):
-    database: str
-    schema: str
-    table: str
-
-    def qualified(self, spark: SparkSession) -> str:
-        return f"{namespace(spark, self.database, self.schema)}.{quote(self.table)}"
-
-
 class Sync:
     """One source and destination to be synced, possibly in several attempts.
 
-    ``source`` is a DataFrame, a qualified table name or a path. ``keys`` defaults to the
-    destination's primary key, and ``options`` go to the function of the ``mode``.
+    ``source`` is a DataFrame, a qualified table name, a path or any kind of destination, which
+    is then only read. ``keys`` defaults to the destination's primary key, and ``options`` go to
+    the function of the ``mode``.
     """
 
     def __init__(
         self,
-        source: DataFrame | str,
+        source: DataFrame | str | Destination,
         destination: Destination,
         mode: str = "keyed",
         keys: Sequence[str] | None = None,
@@ -66,16 +57,20 @@ class Sync:
         returns the outcome to expect and writes nothing.
         """
         self.work.clear()
-        source, destination = self.source, self.destination
+        destination = self.destination
         try:
-            rows = scan_table(destination.spark, source) if isinstance(source, str) else source
-            current = destination.read()
+            rows, current = self._read_source(), destination.read()
             keys = destination.keys if self._keys is None else self._keys
         except ACTION_ERRORS as error:
             return report(destination.name, not_comparable(error))
         with self._plan(rows, current, keys, work=self.work, **self._options) as result:
             return result.outcome if dry_run else result.publish(destination)
 
+    def _read_source(self) -> DataFrame:
+        if isinstance(self.source, str):
+            return scan_table(self.destination.spark, self.source)
+        return self.source if isinstance(self.source, DataFrame) else self.source.read()
+
 
 def sync_by_name(
     spark: SparkSession,
@@ -86,10 +81,9 @@ def sync_by_name(
     max_deletes: int | None = None,
     **options,
 ) -> Outcome:
-    """Sync one catalog table from another, discovering both schemas and the key on each call."""
-    table = CatalogTable(spark, destination.qualified(spark))
-    sync = Sync(source.qualified(spark), table, mode, keys, max_deletes=max_deletes, **options)
-    return sync.run()
+    """Sync one named table from another, discovering both schemas and the key on each call."""
+    tables = source.open(spark), destination.open(spark)
+    return Sync(*tables, mode, keys, max_deletes=max_deletes, **options).run()
 
 
 def sync_many(spark: SparkSession, syncs: Sequence[Sync], threads: int = 8) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from driftless.frames import local_table
 from driftless.operators.diff import BrokenKeys
 from driftless.operators.snapshots import SNAPSHOT_DATE, snapshot_dates, snapshot_of
 from driftless.outcome import OUTCOME_SCHEMA, Outcome, Status
@@ -17,7 +18,6 @@ from driftless.plans.calls import Sync
 from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import report
 from driftless.sources.folders import FolderTable
-from driftless.sources.scan import local_table
 
 LOG_SCHEMA = f"{SNAPSHOT_DATE} date, outcome string, {OUTCOME_SCHEMA}, rows_after bigint"
 

@@ -10,11 +10,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from driftless.frames import local_table
 from driftless.operators.changeset import Changeset
 from driftless.operators.guards import guard_empty_source, guard_max_deletes
 from driftless.outcome import ACTION_ERRORS, OUTCOME_SCHEMA, Outcome, Status, SyncError, root_cause
 from driftless.sources.destination import Destination
-from driftless.sources.scan import local_table
 from driftless.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -40,10 +40,12 @@ class SyncResult:
 
     @property
     def changes(self) -> DataFrame:
+        """One row per change, in the destination's columns plus the op."""
         return self.changeset.flat()
 
     @property
     def report(self) -> DataFrame:
+        """The outcome as a one-row table."""
         return local_table(self.before.sparkSession, [self.outcome.as_row()], OUTCOME_SCHEMA)
 
     def capped(self, max_deletes: int | None) -> SyncResult:
@@ -124,4 +126,5 @@ def plan_sync(
 
 
 def not_comparable(error: Exception) -> Outcome:
+    """The outcome of a sync whose tables could not be read or compared."""
     return Outcome(Status.NOT_COMPARABLE, f"The tables could not be compared: {root_cause(error)}")

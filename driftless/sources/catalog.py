@@ -28,17 +28,6 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def namespace(spark: SparkSession, database: str, schema: str) -> str:
-    """Where Spark keeps the tables of a database's schema.
-
-    A database is a Spark catalog if one has that name. The session catalog has a single level
-    of namespaces, so there the pair is looked up as ``<database>__<schema>``.
-    """
-    if database == "spark_catalog" or spark.conf.get(f"spark.sql.catalog.{database}", None):
-        return f"{quote(database)}.{quote(schema)}"
-    return quote(f"{database}__{schema}")
-
-
 class CatalogTable:
     """An unpartitioned file table in the catalog.
 
@@ -74,14 +63,17 @@ class CatalogTable:
 
     @property
     def keys(self) -> list[str]:
+        """The comma-separated columns of the table property ``KEY_PROPERTY``."""
         properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
         return [key.strip() for key in properties.get(KEY_PROPERTY, "").split(",") if key.strip()]
 
     def read(self) -> DataFrame:
+        """The current version, even if another session has published it."""
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
     def apply(self, changeset: Changeset) -> None:
+        """Publish a new version with the changes applied."""
         self.replace(changeset.apply_to(self.read()))
 
     def replace(self, rows: DataFrame) -> None:
@@ -126,6 +118,7 @@ class PartitionedCatalogTable(CatalogTable):
     """
 
     def apply(self, changeset: Changeset) -> None:
+        """Rewrite the partitions that lose or gain a row, and drop those left empty."""
         details, current = self._describe(self.name), self.read()
         values = [column(name).cast("string").alias(name) for name in details["partition_columns"]]
         partition = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})

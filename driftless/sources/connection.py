@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-from driftless.sources.filesystem import java_class
+from driftless.filesystem import java_class
 
 TRANSFER_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 
@@ -30,6 +30,7 @@ class DatabaseTransaction:
             return statement.executeUpdate(sql)
 
     def rollback(self) -> None:
+        """Undo every statement so far."""
         self.connection.rollback()
 
     @contextmanager
@@ -80,6 +81,7 @@ class Database:
                 raise
 
     def execute(self, sql: str) -> int:
+        """Run one statement in a transaction of its own."""
         with self.transaction() as transaction:
             return transaction.execute(sql)
 
@@ -91,6 +93,7 @@ class Database:
             return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
 
     def primary_key(self, schema: str, table: str) -> list[str]:
+        """The columns of a table's primary key, in order; empty if it has none."""
         with self.transaction() as unit:
             found = unit.connection.getMetaData().getPrimaryKeys(None, schema, table)
             places = _fetch(found, ["KEY_SEQ", "COLUMN_NAME"])

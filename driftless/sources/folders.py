@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from driftless.filesystem import matching_names
+from driftless.frames import parse_schema
 from driftless.functions.names import free_name, quoted
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import BACKFILL_METADATA, DEFAULT_METADATA
-from driftless.sources.filesystem import matching_names
 from driftless.sources.releases import Releases, TableVersion
-from driftless.sources.scan import parse_schema
 from driftless.workspace import FOLDER_PREFIX, Workspace
 
 # Partition labels: that of an unpartitioned table's only partition, and that of a null value.
@@ -66,6 +66,7 @@ class FolderTable:
 
     @property
     def version(self) -> TableVersion:
+        """The table's current definition, folders and notes."""
         tables = self.releases.current()
         if self.name not in tables:
             raise FileNotFoundError(f"There is no table {self.name} in {self.releases.root}")
@@ -109,9 +110,11 @@ class FolderTable:
         self._write(rows, replacing=losing)
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows without rewriting any file."""
         self._write(self._checked(rows))
 
     def replace(self, rows: DataFrame) -> None:
+        """Publish ``rows`` as the table's whole contents. They may be derived from ``read``."""
         self._write(self._checked(rows), replacing=self.version.folders)
 
     def rewrite(self, around: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:

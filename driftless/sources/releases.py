@@ -16,7 +16,7 @@ from threading import Lock
 
 from pyspark.sql import SparkSession
 
-from driftless.sources.filesystem import last_matching_name, read_text, write_new_text
+from driftless.filesystem import last_matching_name, read_text, write_new_text
 
 
 @dataclass(frozen=True)
@@ -42,6 +42,7 @@ class Releases:
         self._known: tuple[int, dict[str, TableVersion]] = (0, {})
 
     def current(self) -> dict[str, TableVersion]:
+        """Every table's version in the newest release."""
         return self._newest()[1]
 
     def publish(self, changed: Mapping[str, TableVersion]) -> None:
@@ -90,6 +91,7 @@ class Transaction(Releases):
         self._pending.update(changed)
 
     def commit(self) -> None:
+        """Publish the changes so far, unless another writer changed one of their tables."""
         if self._pending:
             now = self._parent.current()
             if raced := [name for name in self._pending if now.get(name) != self._start.get(name)]:
@@ -98,4 +100,5 @@ class Transaction(Releases):
         self._start, self._pending = self.current(), {}
 
     def rollback(self) -> None:
+        """Forget the changes so far."""
         self._pending = {}

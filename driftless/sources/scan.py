@@ -1,14 +1,8 @@
-"""Reading tables by name or path, and turning a few outcome rows into a table."""
+"""Reading tables by name or path."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Mapping
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 
 def scan_table(spark: SparkSession, name: str, file_format: str = "parquet") -> DataFrame:
@@ -20,14 +14,3 @@ def scan_table(spark: SparkSession, name: str, file_format: str = "parquet") ->
     if "/" in name:
         return spark.read.format(file_format).load(name)
     return spark.table(name)
-
-
-def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A handful of values, such as outcomes or offsets, as a table held in the query plan."""
-    fields = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
-
-
-def parse_schema(text: str) -> StructType:
-    """The schema that ``StructType.json`` wrote."""
-    return StructType.fromJson(json.loads(text))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -82,10 +80,11 @@ def _rows_like(batch: DataFrame, table: FolderTable) -> DataFrame:
 
 
 def mirror_latest_snapshot(pieces: DataFrame, table: FolderTable) -> DataStreamWriter:
-    """Keep the distinct rows of the newest snapshot, each with the date it was ``first_seen``.
+    """Add the distinct rows of the newest snapshot, each with the date it was ``first_seen``.
 
-    Streaming state holds every payload's first and last date. A payload is in the mirror while
-    its last date is the newest seen, however the snapshots are cut up or ordered.
+    Streaming state holds every payload's first and last date, however the snapshots are cut up
+    or ordered. A piece says nothing about the rows it lacks, so rows of earlier snapshots stay
+    in the mirror until ``close_snapshot`` is called.
     """
     payload = [name for name in pieces.columns if name != SNAPSHOT_DATE]
     sightings = pieces.groupBy(quoted(payload)).agg(
@@ -94,13 +93,23 @@ def mirror_latest_snapshot(pieces: DataFrame, table: FolderTable) -> DataStreamW
     table.ensure(sightings.schema)
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
-        batch, seen = work.store_measured(batch, "sightings", newest=F.max(SNAPSHOT_DATE))
-        if seen["newest"] is None:
-            return
-        so_far = unit.version.notes.get("newest")
-        newest = max(seen["newest"], date.fromisoformat(so_far) if so_far else date.min)
-        is_current = F.col(SNAPSHOT_DATE) == newest
-        unit.replace(upsert(unit.read().where(is_current), batch.where(is_current), payload))
-        unit.note(newest=newest.isoformat())
+        newest_in_batch = F.max(SNAPSHOT_DATE).cast("string")
+        batch, seen = work.store_measured(batch, "sightings", newest=newest_in_batch)
+        newest, mirrored = seen["newest"], unit.version.notes.get("snapshots", [])
+        if newest and all(newest >= other for other in mirrored):
+            unit.replace(upsert(unit.read(), batch.where(F.col(SNAPSHOT_DATE) == newest), payload))
+            unit.note(snapshots=sorted({*mirrored, newest}))
 
     return write_into(sightings, table, merge, "update")
+
+
+def close_snapshot(table: FolderTable) -> None:
+    """Take the mirror's newest snapshot as complete, and delete the rows that it lacks.
+
+    Call this between runs of the stream, once it has caught up with a finished delivery.
+    """
+    with table.transaction() as unit:
+        mirrored = unit.version.notes.get("snapshots", [])
+        if len(mirrored) > 1:
+            unit.replace(unit.read().where(F.col(SNAPSHOT_DATE) == mirrored[-1]))
+            unit.note(snapshots=mirrored[-1:])

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.sources.filesystem import locate
+from driftless.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FOLDER_PREFIX = "run-"
@@ -71,10 +71,12 @@ class Workspace:
         return self.store(rows.observe(observation, *named), label), observation.get
 
     def store_counted(self, rows: DataFrame, label: str) -> Counted:
+        """Like ``store``, and count the rows during the write."""
         stored, measured = self.store_measured(rows, label, size=F.count("*"))
         return Counted(stored, measured["size"])
 
     def is_empty(self) -> bool:
+        """Whether nothing is stored here."""
         file_system, root = locate(self.spark, self._root)
         return not file_system.exists(root)
 

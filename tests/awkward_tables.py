@@ -25,7 +25,8 @@ REPLICAS = ("staff_replica", "access_replica", "timecard_replica", "roster_repli
 MOMENT = datetime(2025, 3, 9, 2, 30)
 NIGHTS = [date(2025, 3, day) for day in (1, 2, 4, 5, 6, 7)]
 
-TEXTS = [None, "", "Ops", "ops ", " Ops", "Öps", "Öps", "𝒪ps", "ｏps", "x" * 100 + " ", "y" * 101]
+SPELLINGS = ["Ops", "ops ", " Ops", "Öps", "O\N{COMBINING DIAERESIS}ps", "𝒪ps", "ｏps"]
+TEXTS = [None, "", *SPELLINGS, "x" * 100 + " ", "y" * 101]
 PROFILES = [
     None,
     '{"a":1,"b":[1,2]}',

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from driftless import FolderTable, Releases
-from driftless.sources.scan import local_table
+from driftless.frames import local_table
 
 
 def table(schema, *rows):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftless import database_collation, sync_keyed
+from driftless.functions.collation import LOCALES
 from driftless.functions.conversion import convert
 from driftless.functions.digests import row_digest
 from driftless.functions.json_values import json_verdict
@@ -21,7 +22,7 @@ pytestmark = pytest.mark.usefixtures("spark")
     [
         ("SQL_Latin1_General_CP1_CI_AS", "Résumé  ", "rÉsumé", True),
         ("Latin1_General_CI_AS", "resume", "résumé", False),
-        ("Latin1_General_CI_AS", "é", "é", True),
+        ("Latin1_General_CI_AS", "é", "e\N{COMBINING ACUTE ACCENT}", True),
         ("Latin1_General_CI_AS", " a", "a", False),
         ("Latin1_General_100_CI_AI_SC_UTF8", "Straße", "STRASSE", True),
         ("Latin1_General_CS_AI", "É", "E", True),
@@ -54,6 +55,11 @@ def test_collated_keys_meet_across_a_shuffle(name):
     assert counts(result.outcome) == (0, 0, 0, 1)
 
 
+def test_every_listed_language_ignores_case_when_asked(spark):
+    rules = [database_collation(f"{language}_CI_AS") for language in LOCALES]
+    assert all(spark.range(1).select([r(F.lit("Ö")) == r(F.lit("ö")) for r in rules]).first())
+
+
 def test_unknown_collations_are_rejected():
     with pytest.raises(ValueError, match="Unknown collation"):
         database_collation("Martian_CI_AS")

@@ -15,9 +15,9 @@ from driftless import (
     sync_keyed,
     sync_many,
 )
+from driftless.filesystem import write_new_text
 from driftless.operators.changeset import read_changeset, stage_changeset
 from driftless.outcome import ACTION_ERRORS
-from driftless.sources.filesystem import write_new_text
 from tests.support import Stopped, bag, counts, files_under, reopened, stopping, table
 
 PAIRS = "k int, v string"

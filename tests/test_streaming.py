@@ -1,6 +1,7 @@
 """Streams give the same tables however they are cut into batches, and across a stop."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from driftless.jobs import streams_sql
 from driftless.jobs.tables import ACCESS_KEY, FEED_VALUES, STAFF_KEY, Tables
 from driftless.streaming import monitors, replicas
 from driftless.streaming.sink import catch_up
+from tests import support
 from tests.support import bag, reopened, sql_rows
 
 PIECES = 3
@@ -77,6 +79,30 @@ def test_payloads_are_appended_once_without_gaps(deliver, tables, folder, partit
     assert sorted(row[0] for row in appended) == list(range(first_id, first_id + len(appended)))
 
 
+def test_mirror_of_shuffled_pieces(deliver, tables, folder):
+    mirror = tables.new_table("mirror")
+    deliver(replicas.mirror_latest_snapshot, mirror, "roster_snapshots")
+    replicas.close_snapshot(mirror)
+    assert bag(mirror.read()) == bag(sql_rows(folder, streams_sql.ROSTER_MIRROR))
+
+
+def test_a_piece_deletes_nothing_and_a_late_snapshot_revives_nothing(spark, tables, tmp_path):
+    mirror, schema = tables.new_table("mirror"), "snapshot_date date, v string"
+
+    def arrive(day, letters):
+        piece = support.table(schema, *[(date(2025, 3, day), letter) for letter in letters])
+        piece.write.parquet(str(tmp_path), mode="append")
+        pieces = spark.readStream.schema(schema).parquet(str(tmp_path))
+        catch_up(replicas.mirror_latest_snapshot(pieces, mirror))
+        return {row.v: row.first_seen.day for row in mirror.read().collect()}
+
+    arrive(2, "ab")
+    assert arrive(3, "c") == {"a": 2, "b": 2, "c": 3}
+    arrive(3, "a")
+    replicas.close_snapshot(mirror)
+    assert arrive(1, "abz") == {"a": 1, "c": 3}
+
+
 def reconcile_grants(source, replica, table):
     return monitors.reconcile_streams(source, replica, ACCESS_KEY, table)
 
@@ -84,12 +110,11 @@ def reconcile_grants(source, replica, table):
 @pytest.mark.parametrize(
     ("start", "names", "expected"),
     [
-        (replicas.mirror_latest_snapshot, ["roster_snapshots"], streams_sql.ROSTER_MIRROR),
         (reconcile_grants, ["access_source", "access_replica"], streams_sql.OPEN_GRANT_DIFFERENCES),
         (monitors.track_change_rates, ["staff_feed"], streams_sql.HOURLY_CHANGE_RATES),
         (monitors.track_freshness, ["sync_runs"], streams_sql.FRESHNESS),
     ],
-    ids=["mirror", "reconcile", "change rates", "freshness"],
+    ids=["reconcile", "change rates", "freshness"],
 )
 def test_maintained_tables(deliver, tables, folder, start, names, expected):
     table = tables.new_table("maintained")
