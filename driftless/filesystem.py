@@ -20,6 +20,12 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and root, so that it means the same wherever it is recorded."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names of the files and folders that match a glob pattern, in order."""
     file_system, glob = locate(spark, pattern)

@@ -17,6 +17,7 @@ from driftless.outcome import DELETE, INSERT, KEEP, UPDATE, Status, SyncError
 from driftless.plans import batches, history, keyed, partitions
 from driftless.plans.calls import Sync, sync_by_name
 from driftless.sources.catalog import PartitionedCatalogTable
+from driftless.sources.layout import cluster_for_writing
 
 # The day on which the staff replica was last synced, and that of the source's snapshot.
 REPLICA_AS_OF = date(2025, 3, 1)
@@ -150,6 +151,6 @@ def write_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     replica = PartitionedCatalogTable(spark, name).create(
         schema, tables.work.new_path("staff"), STAFF_KEY, partition_by=["hire_year"]
     )
-    rows.hint("rebalance", "hire_year").write.insertInto(name)
+    cluster_for_writing(rows, ["hire_year"], STAFF_KEY).write.insertInto(name)
     Sync(source, replica).run().raise_on_failure()
     return replica.read().drop("hire_year")

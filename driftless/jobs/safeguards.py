@@ -77,7 +77,7 @@ def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(name: str) -> DataFrame:
         replica = tables.copy("staff_replica", checks=DESTINATION_CHECKS[name])
-        outcome = Sync(source, replica).run()
+        outcome = result.publish(replica)
         afterwards = KeyedComparison.of_shared_columns(source, replica.read(), STAFF_KEY)
         return afterwards.pairs().agg(
             F.lit(name).alias("destination"),
@@ -86,7 +86,8 @@ def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("op") != KEEP).alias("keys_differing"),
         )
 
-    return union_all(concurrently(spark, attempt, DESTINATION_CHECKS))
+    with sync_keyed(source, tables.copy("staff_replica").read(), STAFF_KEY) as result:
+        return union_all(concurrently(spark, attempt, DESTINATION_CHECKS))
 
 
 def sync_outer_transaction(spark: SparkSession, data_dir: str) -> DataFrame:

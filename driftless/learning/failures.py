@@ -14,8 +14,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftless.functions.equality import any_of
 from driftless.monitoring.run_log import DESTINATION, distinct_runs, start_and_end, succeeded
 from driftless.operators.ordering import running_totals
+from driftless.outcome import RETURN_CODES, Status
 from driftless.workspace import Workspace
 
 # A run that has not finished after this long is no longer counted as under way.
@@ -25,8 +27,10 @@ PRESUMED_DEAD_AFTER = timedelta(minutes=15)
 PRIOR_FAILURES = 0.5
 PRIOR_RUNS = 20
 
-REFUSAL_CODES = (-1, -2, -4)
-ROLLBACK_CODE = -3
+# Beyond this many runs under way, further ones hardly add to the risk.
+SATURATING_RUNS = 3
+
+REFUSALS = (Status.NO_KEY, Status.NOT_COMPARABLE, Status.EMPTY)
 
 
 def risk_features(log: DataFrame, work: Workspace) -> DataFrame:
@@ -43,11 +47,12 @@ def risk_features(log: DataFrame, work: Workspace) -> DataFrame:
 
     last_rc = F.col("last.rc")
     features = F.array(
-        F.coalesce(last_rc.isin(*REFUSAL_CODES), F.lit(False)).cast("double"),
-        last_rc.eqNullSafe(-2).cast("double"),
+        any_of(last_rc.eqNullSafe(RETURN_CODES[status]) for status in REFUSALS).cast("double"),
+        # This code also stands for an exceeded cap, which passes sooner than other refusals.
+        last_rc.eqNullSafe(RETURN_CODES[Status.NOT_COMPARABLE]).cast("double"),
         log_share("rollbacks"),
         log_share("failures"),
-        F.least("under_way", F.lit(3)).cast("double"),
+        F.least("under_way", F.lit(SATURATING_RUNS)).cast("double"),
     )
     return described.select(
         "run_id",
@@ -64,7 +69,7 @@ def _track_record(runs: DataFrame, work: Workspace) -> DataFrame:
     sums = {
         "outcomes": is_outcome,
         "failures": is_outcome & ~succeeded(),
-        "rollbacks": is_outcome & F.col("rc").eqNullSafe(ROLLBACK_CODE),
+        "rollbacks": is_outcome & F.col("rc").eqNullSafe(RETURN_CODES[Status.WRITE_FAILED]),
     }
     last = F.when(is_outcome, F.struct("at", "run_id", "rc"))
     events = runs.select("*", start_and_end("started_at", "known_at")).where("at IS NOT NULL")
@@ -82,7 +87,9 @@ def _contention(runs: DataFrame, work: Workspace) -> DataFrame:
     return counted.select("run_id", (F.col("running") - 1).alias("under_way"))
 
 
-def _totals_at_start(events: DataFrame, timeline: str, work: Workspace, *totals) -> DataFrame:
+def _totals_at_start(
+    events: DataFrame, timeline: str, work: Workspace, *totals: dict[str, Column]
+) -> DataFrame:
     """Running totals at each start. Ends at the very same time come after it and do not count."""
     events = events.withColumn("is_end", ~F.col("is_start"))
     order = ["at", "is_end", "run_id"]

@@ -93,17 +93,18 @@ def match_changed_keys(
     on_both_sides = F.isnotnull("old") & F.isnotnull("new")
     model = MatchModel.fit(paired.where(on_both_sides), len(evidence_cols))
 
+    deleted = paired.where(F.isnull("new")).select(F.col("key").alias("old_key"), "old")
+    inserted = paired.where(F.isnull("old")).select(F.col("key").alias("new_key"), "new")
     # Before any evidence, a deleted row is as likely to have returned as not, under any new key.
     prior = -math.log(2 * counts["inserted"] + 1)
-    log_odds = prior + model.evidence(F.col("old.digests"), F.col("new.digests"))
-    scored = _candidates(paired.where(~on_both_sides), len(identity)).select(
-        F.col("old.key").alias("old_key"),
-        F.col("new.key").alias("new_key"),
-        log_odds.alias("log_odds"),
+    likely = (
+        _candidates(paired.where(~on_both_sides), len(identity))
+        .join(inserted, "new_key")
+        .join(deleted, "old_key")
+        .withColumn("log_odds", prior + model.evidence(F.col("old"), F.col("new")))
+        .where(F.col("log_odds") >= math.log(MIN_SCORE / (1 - MIN_SCORE)))
     )
-    likely = scored.where(F.col("log_odds") >= math.log(MIN_SCORE / (1 - MIN_SCORE)))
     matches = _best_per(_best_per(likely, "old_key", "new_key"), "new_key", "old_key")
-    deleted = paired.where(F.isnull("new")).select(F.col("key").alias("old_key"))
     return deleted.join(matches, "old_key", "left").select(
         F.col("old_key").alias(f"old_{key}"),
         F.col("new_key").alias(f"new_{key}"),
@@ -112,12 +113,12 @@ def match_changed_keys(
 
 
 def _candidates(one_sided: DataFrame, identity_columns: int) -> DataFrame:
-    """Pairs of an ``old`` and a ``new`` row that two or more identity columns single out together.
+    """Each ``old_key`` and ``new_key`` that two or more identity columns single out together.
 
     Values that several rows of a side share identify nobody; such rows can still meet through a
     larger combination. So the work is linear in the rows, however common a name is.
     """
-    digests = [F.col("row.digests")[position] for position in range(identity_columns)]
+    digests = [F.coalesce("old", "new")[position] for position in range(identity_columns)]
     signatures = [
         F.when(
             all_of(digests[i].isNotNull() for i in subset),
@@ -126,18 +127,18 @@ def _candidates(one_sided: DataFrame, identity_columns: int) -> DataFrame:
         for size in range(min(2, identity_columns), identity_columns + 1)
         for subset in combinations(range(identity_columns), size)
     ]
-    rows = one_sided.select(
-        F.isnull("new").alias("is_old"),
-        F.struct("key", F.coalesce("old", "new").alias("digests")).alias("row"),
+    signed = one_sided.select(
+        F.when(F.isnull("new"), F.col("key")).alias("old_key"),
+        F.when(F.isnull("old"), F.col("key")).alias("new_key"),
+        F.explode(F.array(*signatures)).alias("signature"),
     )
-    signed = rows.withColumn("signature", F.explode(F.array_compact(F.array(*signatures))))
-    is_old = F.col("is_old")
-    groups = signed.groupBy("signature").agg(
-        F.any_value(F.when(is_old, F.col("row")), True).alias("old"),
-        F.any_value(F.when(~is_old, F.col("row")), True).alias("new"),
-        ((F.count_if(is_old) == 1) & (F.count_if(~is_old) == 1)).alias("singles_out"),
+    groups = signed.where("signature IS NOT NULL").groupBy("signature")
+    members = groups.agg(
+        F.max("old_key").alias("old_key"),
+        F.max("new_key").alias("new_key"),
+        ((F.count("old_key") == 1) & (F.count("new_key") == 1)).alias("singles_out"),
     )
-    return groups.where("singles_out")
+    return members.where("singles_out").select("old_key", "new_key").distinct()
 
 
 def _best_per(matches: DataFrame, side: str, partner: str) -> DataFrame:

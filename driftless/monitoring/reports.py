@@ -14,6 +14,7 @@ from driftless.monitoring.run_log import (
 )
 from driftless.operators.lookup import lookup
 from driftless.operators.ordering import running_totals
+from driftless.outcome import RETURN_CODES, Status
 from driftless.workspace import Workspace
 
 # The health report's column for each return code that callers log.
@@ -77,7 +78,7 @@ def run_overlaps(log: DataFrame) -> DataFrame:
     Both are running counts along the database's timeline, so no pairs are formed.
     """
     timed = log.where(F.col("finished_at") > F.col("started_at"))
-    rolled_back = F.col("rc").eqNullSafe(-3).alias("rolled_back")
+    rolled_back = F.col("rc").eqNullSafe(RETURN_CODES[Status.WRITE_FAILED]).alias("rolled_back")
     runs = distinct_runs(timed, "to_db", "started_at", "finished_at", rolled_back)
     run = ["run_id", "to_db", "rolled_back"]
     events = runs.select(*run, start_and_end("started_at", "finished_at"))

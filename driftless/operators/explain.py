@@ -95,9 +95,8 @@ def drift_by_group(
     comparison = KeyedComparison.of_shared_columns(source, destination, keys)
     op = F.col("op")
     group = F.when(op == DELETE, comparison.old[group_col]).otherwise(comparison.new[group_col])
-    per_group = comparison.pairs().groupBy(group.alias("group")).agg(
-        *change_counts(), F.count_if(op == KEEP).alias("unchanged")
-    )
+    groups = comparison.pairs().groupBy(group.alias("group"))
+    per_group = groups.agg(*change_counts(), F.count_if(op == KEEP).alias("unchanged"))
     counts = ["inserts", "updates", "deletes", "unchanged"]
     # Both branches read one shuffle. Unlike a rollup, this has a total even without rows.
     total = per_group.agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])

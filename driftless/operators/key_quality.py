@@ -38,8 +38,9 @@ def discover_natural_keys(
 ) -> DataFrame:
     """The minimal column sets that tell apart at least ``min_share`` of the distinct rows.
 
-    Sketches rule out the hopeless sets without a shuffle. The rest are counted exactly, smallest
-    first, so that a set which contains a key already found is never counted.
+    Sketches rule out the hopeless sets without shuffling rows. The rest are counted exactly,
+    smallest first, so that a set which contains a key already found is never counted. The number
+    of sets doubles with each column, so give a wide table ``max_columns``.
     """
     spark, work = table.sparkSession, Workspace(table.sparkSession)
     rows, size = work.store_counted(table.distinct(), "rows")

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from driftless.filesystem import absolute
 from driftless.functions.names import column, quote, quoted
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import DEFAULT_METADATA
 from driftless.outcome import ACTION_ERRORS, Status, SyncError
+from driftless.sources.layout import cluster_for_writing
 from driftless.workspace import Workspace
 
 # File tables have no constraints, so the primary key is declared in this table property.
@@ -56,7 +58,7 @@ class CatalogTable:
             layout += f" CLUSTERED BY ({key_list}) SORTED BY ({key_list}) INTO {buckets} BUCKETS"
         self.spark.sql(
             f"CREATE TABLE {self.name} ({', '.join(map(_column_definition, schema))}) "
-            f"USING parquet {layout} LOCATION {sql_text(location)} "
+            f"USING parquet {layout} LOCATION {sql_text(absolute(self.spark, location))} "
             f"TBLPROPERTIES ('{KEY_PROPERTY}' = {sql_text(','.join(keys))})"
         )
         return self
@@ -127,7 +129,7 @@ class PartitionedCatalogTable(CatalogTable):
         touched = [label for (label,) in found.distinct().collect()]
 
         rows = changeset.apply_to(current.where(partition.isin(touched)))
-        rows = rows.hint("rebalance", *map(column, details["partition_columns"]))
+        rows = cluster_for_writing(rows, details["partition_columns"], changeset.keys)
         with self._written_aside(rows, details) as (twin, location), ExitStack() as undo:
             nowhere = f"{location}/_dropped"
             for spec in sorted({_partition_spec(json.loads(label)) for label in touched}):

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from driftless.filesystem import matching_names
+from driftless.filesystem import absolute, matching_names
 from driftless.frames import parse_schema
 from driftless.functions.names import free_name, quoted
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import BACKFILL_METADATA, DEFAULT_METADATA
+from driftless.sources.layout import cluster_for_writing
 from driftless.sources.releases import Releases, TableVersion
 from driftless.workspace import FOLDER_PREFIX, Workspace
 
@@ -22,10 +23,6 @@ from driftless.workspace import FOLDER_PREFIX, Workspace
 WHOLE_TABLE = "all"
 NO_VALUE = "none"
 
-# Each partition is salted over this many writers. Rebalancing merges the shares of small
-# partitions again and splits those of a hot one further, by size.
-WRITERS_PER_PARTITION = 8
-
 
 class FolderTable:
     """A table made of immutable Parquet folders, published through ``releases``."""
@@ -53,7 +50,7 @@ class FolderTable:
         if self.exists():
             raise FileExistsError(f"Table {self.name} already exists in {self.releases.root}")
         shares_data = initial_data is not None and partition_by is None
-        folders = {WHOLE_TABLE: [initial_data]} if shares_data else {}
+        folders = {WHOLE_TABLE: [absolute(self.spark, initial_data)]} if shares_data else {}
         version = TableVersion(schema.json(), list(keys), partition_by, list(checks), folders)
         with self.transaction() as table:
             table.releases.publish({self.name: version})
@@ -194,9 +191,8 @@ def _write_partitions(rows: DataFrame, path: str, version: TableVersion) -> dict
     if version.partition_by is None:
         rows.write.parquet(path)
         return {WHOLE_TABLE: path}
-    label, salt = free_name("part", rows.columns), free_name("salt", rows.columns)
-    spread = F.pmod(F.hash(F.lit(0), *quoted(version.keys)), F.lit(WRITERS_PER_PARTITION))
-    labelled = rows.withColumns({label: partition_label(version.partition_by), salt: spread})
-    labelled.hint("rebalance", label, salt).drop(salt).write.partitionBy(label).parquet(path)
+    label = free_name("part", rows.columns)
+    labelled = rows.withColumn(label, partition_label(version.partition_by))
+    cluster_for_writing(labelled, [label], version.keys).write.partitionBy(label).parquet(path)
     names = matching_names(rows.sparkSession, f"{path}/{label}=*")
     return {name.partition("=")[2]: f"{path}/{name}" for name in names}

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.filesystem import locate
+from driftless.filesystem import absolute, locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FOLDER_PREFIX = "run-"
@@ -49,7 +49,8 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
         self.spark = spark
-        self._root = f"{parent or shared_folder(spark)}/{FOLDER_PREFIX}{uuid4().hex}"
+        parent = absolute(spark, parent or shared_folder(spark))
+        self._root = f"{parent}/{FOLDER_PREFIX}{uuid4().hex}"
         self._serial = count(1)
 
     def new_path(self, label: str) -> str:

@@ -1,11 +1,13 @@
 """The command line, and where work data goes."""
 
 import json
+import os
 from types import SimpleNamespace
 
 import pytest
 
 from driftless.cli import main
+from driftless.jobs.keyed import sync_keyed
 from driftless.sources.embedded import embedded_database, load_table
 from driftless.workspace import Workspace, shared_folder
 from tests.support import bag, files_under, table
@@ -41,8 +43,13 @@ def test_job_writes_its_result(spark, data_dirs, tmp_path):
     assert spark.read.parquet(output).columns == ["staff_id", "op"]
 
 
+def test_a_relative_data_folder_is_not_taken_as_relative_to_the_warehouse(spark, data_dirs):
+    folder = data_dirs["awkward"]
+    assert bag(sync_keyed(spark, os.path.relpath(folder))) == bag(sync_keyed(spark, folder))
+
+
 def test_work_data_goes_to_the_shared_folder(spark, work):
-    assert work.new_path("rows").startswith(spark.conf.get("spark.checkpoint.dir"))
+    assert work.new_path("rows").startswith("file:" + spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
