@@ -7,6 +7,7 @@ import inspect
 import json
 import logging
 import pkgutil
+import textwrap
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
@@ -37,7 +38,7 @@ def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """The ``sync`` and ``job`` commands."""
+    """The ``sync``, ``job`` and ``jobs`` commands."""
     parser = argparse.ArgumentParser(prog="driftless", description="Compare and sync tables.")
     parser.add_argument("--master", help="Spark master; by default the configured one")
     commands = parser.add_subparsers(required=True)
@@ -61,9 +62,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     job = commands.add_parser("job", help="run a job on a folder of Parquet tables")
     job.set_defaults(run=_job)
-    job.add_argument("name", choices=sorted(available_jobs()), metavar="name", help="%(choices)s")
+    job.add_argument("name", choices=sorted(available_jobs()), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("--output", help="a new folder for the result; by default some rows are shown")
+
+    commands.add_parser("jobs", help="list the jobs").set_defaults(run=_list_jobs)
     return parser
 
 
@@ -72,6 +75,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("driftless").setLevel(logging.INFO)
+    if options.run is _list_jobs:
+        return _list_jobs()
     return options.run(spark or build_session(options.master), options)
 
 
@@ -111,3 +116,9 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
     else:
         result.show()
     return 0
+
+
+def _list_jobs() -> int:
+    for name, job in sorted(available_jobs().items()):
+        print(name, textwrap.indent(inspect.getdoc(job), "    "), sep="\n", end="\n\n")
+    return 0

@@ -20,7 +20,10 @@ def _bookings(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings, hours and people per month and project on both sides, and whether they balance."""
+    """Bookings, hours and people per month and project on both sides, and whether they balance.
+
+    Auditors ask for totals that they can check, not for lists of rows.
+    """
     sides = [
         side.selectExpr(
             "trunc(work_date, 'month') AS work_month",
@@ -36,66 +39,99 @@ def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both sides' fingerprints of each day's bookings, and whether the day is in sync."""
+    """Both sides' fingerprints of each day's bookings, and whether the day is in sync.
+
+    Only the prints have to travel between the systems to learn which days need a sync.
+    """
     return summaries.partition_fingerprints(*_bookings(spark, data_dir), "work_date")
 
 
 def locate_drift_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ever narrower ranges of staff ids in which source and replica differ."""
+    """The ever narrower ranges of staff ids in which source and replica differ.
+
+    Two distant systems then need to exchange the rows of the narrowest ranges only.
+    """
     source, replica = Tables(spark, data_dir).pair("staff")
     return summaries.locate_drift_ranges(source, replica, "staff_id", DRIFT_RANGE_WIDTHS)
 
 
 def estimate_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated size of the timecard sync, from a small sketch of each side."""
+    """The estimated size of the timecard sync, from a small sketch of each side.
+
+    It takes one scan and shuffles no rows, so it can decide whether a sync is worth running.
+    """
     return estimates.estimate_change_counts(*_bookings(spark, data_dir))
 
 
 def approx_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, nulls and estimated distinct values of each timecard column on both sides."""
+    """Rows, nulls and estimated distinct values of each timecard column on both sides.
+
+    A column that has suddenly gone null or constant betrays a broken extract.
+    """
     return estimates.approx_column_drift(*_bookings(spark, data_dir))
 
 
 def approx_new_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source grant, and whether a Bloom filter of the replica proves it to be new."""
+    """Each source grant, and whether a Bloom filter of the replica proves it to be new.
+
+    Grants that are surely new can be inserted without looking them up.
+    """
     source, replica = Tables(spark, data_dir).pair("access")
     summary = estimates.BloomSummary.of(replica.select(ACCESS_KEY))
     return summary.flag_new(source.select(ACCESS_KEY).dropna().distinct())
 
 
 def sample_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending staff changes as estimated from a random tenth of the ids."""
+    """The pending staff changes as estimated from a random tenth of the ids.
+
+    A spot check joins a tenth of the rows and still tells a healthy replica from a stale one.
+    """
     return estimates.sample_audit(*Tables(spark, data_dir).pair("staff"), STAFF_KEY, one_in=10)
 
 
 def compact_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff feed collapsed into one net change per person."""
+    """The staff feed collapsed into one net change per person.
+
+    The destination is then written once per person, however often they changed.
+    """
     return feed.compact_feed(Tables(spark, data_dir)["staff_feed"], STAFF_KEY, FEED_VALUES)
 
 
 def audit_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people whom replaying the staff feed on the replica would leave wrong."""
+    """The people whom replaying the staff feed on the replica would leave wrong.
+
+    Feeds lose messages, and only a comparison with a full snapshot reveals it.
+    """
     tables = Tables(spark, data_dir)
     replica = tables["staff_replica"].select(*STAFF_KEY, *FEED_VALUES)
     return feed.audit_feed_gaps(tables["staff_feed"], tables["staff_source"], replica, STAFF_KEY)
 
 
 def detect_key_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People who only got a new id, with the badge and review state that a sync would lose."""
+    """People who only got a new id, with the badge and review state that a sync would lose.
+
+    To a keyed sync such a person is one delete and one unrelated insert.
+    """
     source, replica = Tables(spark, data_dir).pair("staff")
     replica_only = ["badge_code", "review_state"]
     return edits.detect_key_changes(source, replica, "staff_id", STAFF_IDENTITY, replica_only)
 
 
 def learn_key_change_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vanished staff id, the new id that a trained model takes for the same person."""
+    """For each vanished staff id, the new id that a trained model takes for the same person.
+
+    Unlike ``detect_key_changes``, it also finds people whose details changed along with their id.
+    """
     source, replica = Tables(spark, data_dir).pair("staff")
     identity = [*STAFF_IDENTITY, "manager_id"]
     return match_changed_keys(source, replica, "staff_id", identity, details=["salary", "profile"])
 
 
 def orphans_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff ids that managers, grants and bookings would point to in vain after the sync."""
+    """The staff ids that managers, grants and bookings would point to in vain after the sync.
+
+    ``cause`` tells whether the sync removes the person or they never existed.
+    """
     tables = Tables(spark, data_dir)
     pointers = {
         "staff_source": "manager_id",
@@ -107,12 +143,18 @@ def orphans_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_waves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New staff in waves that put every manager before their reports; cycles are blocked."""
+    """New staff in waves that put every manager before their reports; cycles are blocked.
+
+    Inserting wave by wave never violates the foreign key on ``manager_id``.
+    """
     source, replica = Tables(spark, data_dir).pair("staff")
     return foreign_keys.insert_waves(source, replica, "staff_id", "manager_id")
 
 
 def cascade_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff whom a cascade along managers would remove together with the sync's deletes."""
+    """The staff whom a cascade along managers would remove together with the sync's deletes.
+
+    The delete cap does not count them, so a small sync could remove a whole department.
+    """
     source, replica = Tables(spark, data_dir).pair("staff")
     return foreign_keys.cascade_delete_impact(source, replica, "staff_id", "manager_id")

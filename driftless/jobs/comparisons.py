@@ -25,42 +25,63 @@ def _staff(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, li
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica, read through the catalog by database, schema and table name."""
+    """The staff replica, read through the catalog by database, schema and table name.
+
+    This is how a scheduler's call finds its tables.
+    """
     name = Tables(spark, data_dir).register("staff_replica")
     return scan.scan_table(spark, name.qualified(spark))
 
 
 def project_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both staff tables as a comparison sees them: the shared columns in one order, by ``side``."""
+    """Both staff tables as a comparison sees them: the shared columns in one order, by ``side``.
+
+    Columns are matched by name, since the two tables order them differently.
+    """
     sides = (sets.SOURCE_SIDE, sets.DESTINATION_SIDE)
     projected = zip(sides, columns.project_shared_columns(*_staff(spark, data_dir)), strict=True)
     return union_all(rows.select(F.lit(side).alias("side"), "*") for side, rows in projected)
 
 
 def check_shared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each staff column's part in a sync, with its nulls and longest text on either side."""
+    """Each staff column's part in a sync, with its nulls and longest text on either side.
+
+    Run it before a first sync, to see what is left out and what would not fit.
+    """
     return guards.check_shared_columns(*_staff(spark, data_dir))
 
 
 def rows_differ(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each person in both staff tables, whether the two rows differ."""
+    """For each person in both staff tables, whether the two rows differ.
+
+    Unlike a plain inequality, the flag is never null: null equals null and differs from any value.
+    """
     comparison = diff.KeyedComparison.of_shared_columns(*_staff(spark, data_dir))
     differs = equality.rows_differ(comparison.new, comparison.old, comparison.columns.payload)
     return comparison.pairs("inner").select(*comparison.key_columns(), differs.alias("differs"))
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people that a staff sync would insert, update or delete."""
+    """The people that a staff sync would insert, update or delete.
+
+    This is the dry run of ``sync_keyed``; equal rows do not appear.
+    """
     return diff.classify_changes(*_staff(spark, data_dir))
 
 
 def sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The return code, message and counts that applying the staff changes would give."""
+    """The return code, message and counts that applying the staff changes would give.
+
+    It sizes a sync without storing or writing anything.
+    """
     return changeset.sync_report(classify_changes(spark, data_dir))
 
 
 def stage_changeset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff changes with their values, stored and then opened as a consumer would."""
+    """The staff changes with their values, stored and then opened as a consumer would.
+
+    Everyone who reads them sees the same changes, even if the source moves on.
+    """
     tables = Tables(spark, data_dir)
     changes = diff.classify_changes(*tables.pair("staff"), STAFF_KEY, with_payload=True)
     path = tables.work.new_path("changes")
@@ -69,51 +90,81 @@ def stage_changeset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Only the updates of the stored staff changeset; its other files are not read."""
+    """Only the updates of the stored staff changeset; its other files are not read.
+
+    Consumers often care for one kind of change.
+    """
     return changeset.filter_changes(stage_changeset(spark, data_dir), UPDATE)
 
 
 def source_minus_dest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff rows that the replica lacks: new people and new versions."""
+    """The staff rows that the replica lacks: new people and new versions.
+
+    These are all the rows that have to be shipped to bring the replica up to date.
+    """
     return sets.source_minus_dest(*Tables(spark, data_dir).pair("staff"))
 
 
 def dest_minus_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct bookings that the timecard source no longer has."""
+    """The distinct bookings that the timecard source no longer has.
+
+    They were removed or corrected there, and a sync would drop them.
+    """
     source, replica = Tables(spark, data_dir).pair("timecard")
     return sets.dest_minus_source(source, replica.drop(TIMECARD_ID))
 
 
 def union_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every access grant that either side has."""
+    """Every access grant that either side has.
+
+    This is the most that anyone may hold while the two sides disagree.
+    """
     return sets.union_distinct(*Tables(spark, data_dir).pair("access"))
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cell that a staff sync would change, with its old and new value."""
+    """Each cell that a staff sync would change, with its old and new value.
+
+    It answers why a row counts as updated.
+    """
     return explain.changed_columns(*_staff(spark, data_dir))
 
 
 def column_change_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each staff column causes an update, and how often it alone does."""
+    """How often each staff column causes an update, and how often it alone does.
+
+    A column that often differs alone is noisy, and leaving it out would save those writes.
+    """
     return explain.column_change_profile(*_staff(spark, data_dir))
 
 
 def drift_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending staff changes per department, and in total."""
+    """The pending staff changes per department, and in total.
+
+    Drift that gathers in one department points to a cause there.
+    """
     return explain.drift_by_group(*_staff(spark, data_dir), "department")
 
 
 def compare_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which staff updates are real, and which concern only case or trailing spaces."""
+    """Which staff updates are real, and which concern only case or trailing spaces.
+
+    A case-insensitive database would leave the latter alone.
+    """
     return explain.compare_collated(*_staff(spark, data_dir), ignore_case_and_padding)
 
 
 def compare_with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which staff updates are real, and which are rounding noise."""
+    """Which staff updates are real, and which are rounding noise.
+
+    Salaries, shares and times lose precision when they are copied between systems.
+    """
     return explain.compare_with_tolerance(*_staff(spark, data_dir), STAFF_TOLERANCES)
 
 
 def compare_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which differing staff profiles differ in value, and which are reformatted or unreadable."""
+    """Which differing staff profiles differ in value, and which are reformatted or unreadable.
+
+    Member order and white space change whenever a document is serialised anew.
+    """
     return explain.compare_json_column(*_staff(spark, data_dir), "profile")

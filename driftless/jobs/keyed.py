@@ -28,7 +28,11 @@ HIRE_YEAR = "year(hired_on)"
 
 
 def sync_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after a full sync from its source, both addressed by catalog name."""
+    """The staff replica after a full sync from its source, both addressed by catalog name.
+
+    This is the everyday job. Badge and review state exist only in the replica, so they survive an
+    update and get their defaults on insert.
+    """
     tables = Tables(spark, data_dir)
     source, replica = tables.register("staff_source"), tables.register("staff_replica")
     sync_by_name(spark, source, replica).raise_on_failure()
@@ -36,7 +40,10 @@ def sync_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_key_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The access replica, whose columns are all key, after a sync; ``op`` marks new grants."""
+    """The access replica, whose columns are all key, after a sync; ``op`` marks new grants.
+
+    A link table has nothing to update. Source rows with a null are skipped and repeats count once.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("access_replica")
     result = keyed.sync_keyed(
@@ -48,28 +55,43 @@ def sync_key_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The access replica after revoking the grants that have left the source, and nothing else."""
+    """The access replica after revoking the grants that have left the source, and nothing else.
+
+    Revoking can be urgent while new grants still await approval.
+    """
     tables = Tables(spark, data_dir)
     return _synced(tables, "access", ops=[DELETE], broken_keys=BrokenKeys.SET_ASIDE)
 
 
 def apply_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after appending new people; its existing files are not rewritten."""
+    """The staff replica after appending new people; its existing files are not rewritten.
+
+    This suits a replica whose rows must never change once they are loaded.
+    """
     return _synced(Tables(spark, data_dir), "staff", ops=[INSERT])
 
 
 def apply_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after refreshing the people it has, without adding or removing any."""
+    """The staff replica after refreshing the people it has, without adding or removing any.
+
+    This suits a replica whose membership is decided elsewhere.
+    """
     return _synced(Tables(spark, data_dir), "staff", ops=[UPDATE])
 
 
 def sync_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after taking only rows modified since its newest one, and all deletes."""
+    """The staff replica after taking only rows modified since its newest one, and all deletes.
+
+    It is cheap enough to run between full syncs, which pick up the edits that it cannot see.
+    """
     return _synced(Tables(spark, data_dir), "staff", mode="incremental", modified_col="modified_at")
 
 
 def sync_screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after a full sync that skips the hire years whose digests agree."""
+    """The staff replica after a full sync that skips the hire years whose digests agree.
+
+    The result is that of ``sync_keyed``, without shuffling the years that never change.
+    """
     return _synced(Tables(spark, data_dir), "staff", mode="screened", screen_by=HIRE_YEAR)
 
 
@@ -80,7 +102,10 @@ def _synced(tables: Tables, subject: str, **options) -> DataFrame:
 
 
 def sync_step_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after deletes, inserts and updates applied one after another, unguarded."""
+    """The staff replica after deletes, inserts and updates applied one after another, unguarded.
+
+    The steps are separate so that someone debugging a sync can look at the table after each.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("staff_replica").read()
     changes = classify_changes(tables["staff_source"], replica, STAFF_KEY, with_payload=True)
@@ -91,7 +116,10 @@ def sync_step_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica after a sync that marks people who left instead of removing them."""
+    """The staff replica after a sync that marks people who left instead of removing them.
+
+    Other tables can then go on pointing to former staff.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("staff_replica")
     replica.add_column("is_deleted", BooleanType(), "false")
@@ -100,7 +128,11 @@ def sync_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every person, closed and open, after syncing a versioned staff replica."""
+    """Every version of every person, closed and open, after syncing a versioned staff replica.
+
+    Only rows that really changed get a new version, so the history grows with the changes and not
+    with the number of syncs.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("staff_replica")
     history.start_history(replica, REPLICA_AS_OF)
@@ -109,7 +141,11 @@ def sync_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_undo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reverse changeset of a staff sync, after proving that it restores the replica."""
+    """The reverse changeset of a staff sync, after proving that it restores the replica.
+
+    ``undo_op`` says what to do with each row. It is the way back from a bad load that needs no
+    full backup.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("staff_replica")
     outcome = history.sync_with_undo(tables["staff_source"], replica).raise_on_failure()
@@ -121,7 +157,11 @@ def sync_undo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of an access sync that is committed in five batches."""
+    """The log of an access sync that is committed in five batches.
+
+    One huge commit can stall whatever replicates the table. Each row gives a batch's counts, its
+    last key and the table's size afterwards.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("access_replica")
     batches.sync_in_batches(
@@ -133,7 +173,10 @@ def sync_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a sync does to each partition of a staff replica that is stored by hire year."""
+    """What a sync does to each partition of a staff replica that is stored by hire year.
+
+    Years without a change keep their files, so the cost of writing follows the changes.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("staff_replica", partition_by=HIRE_YEAR)
     outcome, fates = partitions.sync_changed_partitions(tables["staff_source"], replica)
@@ -142,7 +185,10 @@ def sync_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica, as a catalog table partitioned by hire year, after a sync."""
+    """The staff replica, as a catalog table partitioned by hire year, after a sync.
+
+    This is the way to sync an existing partitioned table that is read by name.
+    """
     tables = Tables(spark, data_dir)
     hire_year = F.expr(HIRE_YEAR)
     source, rows = (side.withColumn("hire_year", hire_year) for side in tables.pair("staff"))

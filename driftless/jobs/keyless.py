@@ -20,7 +20,11 @@ OPEN_PERIOD_START = date(2025, 2, 1)
 
 
 def sync_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timecard replica after a full sync from its source, both addressed by catalog name."""
+    """The timecard replica after a full sync from its source, both addressed by catalog name.
+
+    Bookings have no key, so they are matched on all their values. ``kept_id`` is null for the rows
+    that this sync inserted.
+    """
     tables = Tables(spark, data_dir)
     source, replica = tables.register("timecard_source"), tables.register("timecard_replica")
     outcome = sync_by_name(spark, source, replica, mode="keyless").raise_on_failure()
@@ -28,7 +32,10 @@ def sync_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_keyless_multiset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timecard replica after a sync that gives it as many copies of a booking as the source."""
+    """The timecard replica after a sync that gives it as many copies of a booking as the source.
+
+    Use it where two identical bookings are two facts rather than one entered twice.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("timecard_replica")
     sync = Sync(tables["timecard_source"], replica, "keyless", repeats=Repeats.MIRROR)
@@ -37,7 +44,10 @@ def sync_keyless_multiset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timecard replica, stored by month, after syncing only the open pay period."""
+    """The timecard replica, stored by month, after syncing only the open pay period.
+
+    Months that have been paid must not change, so they are neither compared nor rewritten.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("timecard_replica", partition_by="trunc(work_date, 'month')")
     is_open = F.col("work_date") >= OPEN_PERIOD_START
@@ -47,7 +57,10 @@ def sync_recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_archive_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive of the bookings that a timecard sync deletes, flagging reused ids."""
+    """The archive of the bookings that a timecard sync deletes, flagging reused ids.
+
+    A deleted booking may already have been paid, and its id may now name another booking.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("timecard_replica")
     sync_archiving_deletes(tables["timecard_source"], replica, ordered_ids=False).raise_on_failure()
@@ -62,28 +75,41 @@ def with_kept_id(rows: DataFrame, outcome: Outcome) -> DataFrame:
 
 
 def keyless_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings that occur exactly once across the raw source and the replica."""
+    """The bookings that occur exactly once across the raw source and the replica.
+
+    Those are the deletes and inserts of a sync that trusts both tables to have no repeats.
+    """
     source, replica = Tables(spark, data_dir).pair("timecard")
     changes = keyless.keyless_changes(source, replica, TIMECARD_ID, Repeats.IGNORE)
     return changes.select("op", TIMECARD_ID, *TIMECARD_PAYLOAD)
 
 
 def preview_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending timecard changes, numbered for review: deletes by id, then inserts by value."""
+    """The pending timecard changes, numbered for review: deletes by id, then inserts by value.
+
+    The numbers are the same on every run, so people can point to a change by its number.
+    """
     tables = Tables(spark, data_dir)
     order = ["op", TIMECARD_ID, *TIMECARD_PAYLOAD]
     return apply.preview_changes(_staged_changes(tables).select(order), order)
 
 
 def apply_keyless_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timecard replica without the bookings that have left the source."""
+    """The timecard replica without the bookings that have left the source.
+
+    This is the first half of a keyless sync, without guard or write.
+    """
     tables = Tables(spark, data_dir)
     changes = _staged_changes(tables)
     return apply.apply_keyless_deletes(tables["timecard_replica"], changes, TIMECARD_ID)
 
 
 def apply_keyless_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The surviving bookings plus the new ones, numbered after the highest surviving id."""
+    """The surviving bookings plus the new ones, numbered after the highest surviving id.
+
+    This is the second half of a keyless sync. Reusing freed ids keeps the id column from running
+    out.
+    """
     tables = Tables(spark, data_dir)
     changes = _staged_changes(tables)
     survivors = apply.apply_keyless_deletes(tables["timecard_replica"], changes, TIMECARD_ID)
@@ -96,40 +122,61 @@ def _staged_changes(tables: Tables) -> DataFrame:
 
 
 def prepare_keyless_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw timecard extract as a valid keyless source: distinct bookings with an empty id."""
+    """The raw timecard extract as a valid keyless source: distinct bookings with an empty id.
+
+    The terminal is dropped first, since the same booking can arrive from several.
+    """
     source = Tables(spark, data_dir)["timecard_source"]
     return keyless.prepare_keyless_source(source, TIMECARD_PAYLOAD, TIMECARD_ID)
 
 
 def max_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timecard replica's highest id, or 0 if it is empty."""
+    """The timecard replica's highest id, or 0 if it is empty.
+
+    New rows are numbered on from it.
+    """
     return ids.max_surrogate(Tables(spark, data_dir)["timecard_replica"], TIMECARD_ID)
 
 
 def assign_surrogate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All distinct source bookings, numbered in value order above the replica's highest id."""
+    """All distinct source bookings, numbered in value order above the replica's highest id.
+
+    The ids cannot clash with the replica's, and are the same however the input is laid out.
+    """
     highest = max_surrogate(spark, data_dir).first().max_id
     bookings = prepare_keyless_source(spark, data_dir)
     return ids.assign_surrogate_ids(bookings, TIMECARD_ID, highest, TIMECARD_PAYLOAD)
 
 
 def surrogate_id_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the next timecard sync leaves the highest id, and the room left in a 32-bit column."""
+    """Where the next timecard sync leaves the highest id, and the room left in a 32-bit column.
+
+    Every edit takes a new id, so ids run out long before rows do.
+    """
     return ids.surrogate_id_headroom(*Tables(spark, data_dir).pair("timecard"), TIMECARD_ID)
 
 
 def check_keyless_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings that either side holds more than once."""
+    """The bookings that either side holds more than once.
+
+    A comparison by value cannot tell such copies apart, so they are worth cleaning up first.
+    """
     return guards.check_keyless_contract(*Tables(spark, data_dir).pair("timecard"), TIMECARD_ID)
 
 
 def pair_keyless_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Corrected bookings: a delete and an insert of one person and day, one column apart."""
+    """Corrected bookings: a delete and an insert of one person and day, one column apart.
+
+    A keyless sync reports no updates; this recovers those that are unambiguous.
+    """
     source, replica = Tables(spark, data_dir).pair("timecard")
     return edits.pair_keyless_edits(source, replica, TIMECARD_ID, ["staff_id", "work_date"])
 
 
 def discover_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest column sets that tell apart 99% of the distinct bookings."""
+    """The smallest column sets that tell apart 99% of the distinct bookings.
+
+    If one of them can be made unique, the table can have a keyed sync with real updates.
+    """
     source = Tables(spark, data_dir)["timecard_source"]
     return key_quality.discover_natural_keys(source.select(TIMECARD_PAYLOAD))

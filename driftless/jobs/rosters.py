@@ -24,17 +24,28 @@ ROSTER_COLLATIONS = {
 
 
 def sync_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster replica after a sync from the newest extract, broken keys quarantined."""
+    """The roster replica after a sync from the newest extract, broken keys quarantined.
+
+    The key is both names. One ambiguous name should not block the sync for everybody else.
+    """
     return _synced_from_latest(Tables(spark, data_dir), None)
 
 
 def sync_collated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sync where case and trailing spaces make no difference, in keys or in values."""
+    """The same sync where case and trailing spaces make no difference, in keys or in values.
+
+    This is how a case-insensitive database sees the tables; equal rows keep the replica's
+    spelling.
+    """
     return _synced_from_latest(Tables(spark, data_dir), ignore_case_and_padding)
 
 
 def sync_linguistic_collation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sync with each text column compared under its own language's collation."""
+    """The same sync with each text column compared under its own language's collation.
+
+    Whether two spellings are one name depends on the language: in Swedish ä is a letter of its
+    own, in French an accented a.
+    """
     rules = {name: database_collation(collation) for name, collation in ROSTER_COLLATIONS.items()}
     return _synced_from_latest(Tables(spark, data_dir), rules)
 
@@ -49,7 +60,10 @@ def _synced_from_latest(tables: Tables, collation: Collation) -> DataFrame:
 
 
 def sync_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The roster replica after a sync from delivered text files, bad lines quarantined."""
+    """The roster replica after a sync from delivered text files, bad lines quarantined.
+
+    A person whose line is damaged is left as the replica has them rather than deleted.
+    """
     tables = Tables(spark, data_dir)
     delivery = tables.work.new_path("delivery")
     tables["roster_export"].select("raw_line").write.text(delivery, lineSep="\n")
@@ -61,13 +75,19 @@ def sync_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered line that cannot be loaded, with the first reason why."""
+    """Every delivered line that cannot be loaded, with the first reason why.
+
+    Line number and file name let the sender repair the delivery.
+    """
     lines = Tables(spark, data_dir)["roster_export"]
     return faulty_lines(lines, ROSTER_LINE, ROSTER_KEY).select("line_no", "file_name", "reason")
 
 
 def sync_nightly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log of syncing the backlog of deliveries; stale, empty and cut ones are refused."""
+    """The log of syncing the backlog of deliveries; stale, empty and cut ones are refused.
+
+    After an outage extracts pile up out of order, and applying them blindly would lose rows.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("roster_replica")
     deliveries, extracts = tables["roster_deliveries"], tables["roster_snapshots"]
@@ -76,7 +96,10 @@ def sync_nightly_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_keyless_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A new keyless roster after following every extract, with the night each row came in."""
+    """A new keyless roster after following every extract, with the night each row came in.
+
+    Rows keep their id for as long as they stay unchanged, so other tables can point to it.
+    """
     tables = Tables(spark, data_dir)
     extracts = tables["roster_snapshots"]
     row_id, inserted_on = StructType.fromDDL("row_id bigint, inserted_on date")
@@ -88,7 +111,10 @@ def sync_keyless_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each person's state and outcome after merging upstream changes into the edited replica."""
+    """Each person's state and outcome after merging upstream changes into the edited replica.
+
+    The earliest extract is the common base. A plain sync would overwrite the local edits.
+    """
     tables = Tables(spark, data_dir)
     base, upstream = snapshots.first_and_latest_snapshot(tables["roster_snapshots"])
     decisions = merge.merge_into(base, upstream, tables.copy("roster_replica"))
@@ -97,7 +123,10 @@ def three_way_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that only the newest extract or only the replica has, and how many share a name."""
+    """The rows that only the newest extract or only the replica has, and how many share a name.
+
+    A plainly changed row shows up twice; any higher ``key_rows`` points to a broken key.
+    """
     tables = Tables(spark, data_dir)
     extract = snapshots.latest_snapshot(tables["roster_snapshots"])
     one_sided = sets.symmetric_diff(extract, tables["roster_replica"])
@@ -105,25 +134,37 @@ def symmetric_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null, repeated and conflicting names in every extract."""
+    """The null, repeated and conflicting names in every extract.
+
+    These are the keys that a keyed sync would refuse or set aside.
+    """
     extracts = Tables(spark, data_dir)["roster_snapshots"]
     return guards.check_keys(extracts, [SNAPSHOT_DATE, *ROSTER_KEY])
 
 
 def preflight_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How a sync from each extract would end if its keys were not validated."""
+    """How a sync from each extract would end if its keys were not validated.
+
+    It shows which nights would be rolled back because a new name occurs twice.
+    """
     tables = Tables(spark, data_dir)
     extracts, replica = tables["roster_snapshots"], tables["roster_replica"]
     return key_quality.preflight_raw_extracts(extracts, replica, ROSTER_KEY)
 
 
 def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who was inserted, updated or deleted from each extract to the next."""
+    """Who was inserted, updated or deleted from each extract to the next.
+
+    This gives consumers a change feed for a source that only delivers full extracts.
+    """
     return snapshots.snapshot_change_log(Tables(spark, data_dir)["roster_snapshots"], ROSTER_KEY)
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All extracts folded into one written history table with validity periods."""
+    """All extracts folded into one written history table with validity periods.
+
+    It is far smaller than the extracts, and any night can be restored from it.
+    """
     tables = Tables(spark, data_dir)
     versions = snapshots.snapshot_history(tables["roster_snapshots"])
     history = tables.new_table("roster_history").create(versions.schema)
@@ -132,5 +173,8 @@ def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flapping_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people whose entry has swung back at least twice."""
+    """The people whose entry has swung back at least twice.
+
+    Such entries point to a fault upstream and cause needless writes night after night.
+    """
     return snapshots.flapping_keys(Tables(spark, data_dir)["roster_snapshots"], ROSTER_KEY)

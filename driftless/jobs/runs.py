@@ -20,30 +20,48 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcomes and written rows per database and day."""
+    """Outcomes and written rows per database and day.
+
+    A rising share of written rows means that the syncs are losing their advantage over a reload.
+    """
     return reports.run_health(_log(spark, data_dir))
 
 
 def run_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a destination's syncs kept failing."""
+    """The periods in which a destination's syncs kept failing.
+
+    During each, the replica was stale; those without ``recovered_at`` still are.
+    """
     return reports.run_outages(_log(spark, data_dir))
 
 
 def run_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run with the number of others that ran in its database at the same time."""
+    """Each run with the number of others that ran in its database at the same time.
+
+    If rollbacks go with many overlaps, the schedule is to blame.
+    """
     return reports.run_overlaps(_log(spark, data_dir))
 
 
 def suggest_delete_caps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A delete cap for each keyed destination, and how many past runs it would have refused."""
+    """A delete cap for each keyed destination, and how many past runs it would have refused.
+
+    A good cap stops a cut extract and lets ordinary nights pass.
+    """
     return reports.suggest_delete_caps(_log(spark, data_dir))
 
 
 def learn_change_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent runs with the volume that earlier ones let expect, and whether they far exceed it."""
+    """Recent runs with the volume that earlier ones let expect, and whether they far exceed it.
+
+    A run can succeed and still have rewritten far more than it should.
+    """
     return flag_unusual_volumes(_log(spark, data_dir), TRAINING_CUTOFF)
 
 
 def learn_run_failure_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recent runs with the risk of failure that could be told at their start."""
+    """Recent runs with the risk of failure that could be told at their start.
+
+    Risky runs can be watched or rescheduled.
+    """
     return predict_failure_risk(_log(spark, data_dir), TRAINING_CUTOFF)

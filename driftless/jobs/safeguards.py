@@ -38,7 +38,10 @@ NIGHTLY_SYNCS = [
 
 
 def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcomes of syncing the staff, access and timecard replicas at the same time."""
+    """The outcomes of syncing the staff, access and timecard replicas at the same time.
+
+    The batch takes as long as its slowest table, and one table's failure does not stop the others.
+    """
     tables = Tables(spark, data_dir)
     syncs = [
         Sync(tables.path(source), tables.copy(replica), mode, **options)
@@ -71,7 +74,10 @@ def sync_delete_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The state of two staff destinations after a sync, one of which rejects long departments."""
+    """The state of two staff destinations after a sync, one of which rejects long departments.
+
+    A rejected row undoes the whole sync, so that destination still differs in every pending key.
+    """
     tables = Tables(spark, data_dir)
     source = tables["staff_source"]
 
@@ -151,7 +157,10 @@ def _key_turnover(original: DataFrame, replica: FolderTable) -> DataFrame:
 
 
 def publish_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a reader of the catalog's staff replica sees at each ``moment`` of a sync."""
+    """What a reader of the catalog's staff replica sees at each ``moment`` of a sync.
+
+    Storing the changes shows nothing; the publish shows all of them.
+    """
     tables = Tables(spark, data_dir)
     source = tables["staff_source"]
     replica = CatalogTable(spark, tables.register("staff_replica").qualified(spark))
@@ -169,13 +178,19 @@ def publish_atomic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def guard_empty_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each roster delivery, and the refusal that awaits those without rows."""
+    """The size of each roster delivery, and the refusal that awaits those without rows.
+
+    Syncing from a failed extract would empty the replica.
+    """
     tables = Tables(spark, data_dir)
     return check_deliveries(tables["roster_deliveries"], tables["roster_snapshots"])
 
 
 def guard_max_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on a staff sync that may delete at most 2% of the replica. Nothing is written."""
+    """The verdict on a staff sync that may delete at most 2% of the replica. Nothing is written.
+
+    Mass deletes usually mean that the extract was cut short.
+    """
     source, replica = Tables(spark, data_dir).pair("staff")
     cap = int(replica.count() * MAX_STAFF_DELETE_SHARE)
     with sync_keyed(source, replica, STAFF_KEY, max_deletes=cap) as result:

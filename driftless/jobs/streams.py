@@ -35,7 +35,10 @@ TIMECARD_SCHEMA = """
 
 
 def stream_apply_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica, stored in key buckets, as kept current from the change feed."""
+    """The staff replica, stored in key buckets, as kept current from the change feed.
+
+    The highest ``change_seq`` of each person wins, so late and repeated messages do no harm.
+    """
     tables = Tables(spark, data_dir)
     bucket = f"pmod(xxhash64(staff_id), {spark.sparkContext.defaultParallelism})"
     replica = tables.copy("staff_replica", [*STAFF_KEY, *FEED_VALUES], partition_by=bucket)
@@ -44,7 +47,10 @@ def stream_apply_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_keyless_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The arriving bookings that were appended to the timecard replica, with their new ids."""
+    """The arriving bookings that were appended to the timecard replica, with their new ids.
+
+    Each is appended once. Nothing is deleted, since a batch says nothing about the rows it lacks.
+    """
     tables = Tables(spark, data_dir)
     replica = tables.copy("timecard_replica")
     highest_before = max_surrogate(replica.read(), TIMECARD_ID).first().max_id
@@ -55,7 +61,10 @@ def stream_keyless_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mirror of the newest roster extract, built from extracts that arrive in pieces."""
+    """A mirror of the newest roster extract, built from extracts that arrive in pieces.
+
+    Rows that it lacks are deleted only once the stream has caught up.
+    """
     tables = Tables(spark, data_dir)
     mirror = tables.new_table("roster_mirror")
     pieces = tables.stream("roster_snapshots", SNAPSHOT_SCHEMA)
@@ -65,7 +74,10 @@ def stream_snapshot_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The grants that the access source and its replica have delivered unequally often."""
+    """The grants that the access source and its replica have delivered unequally often.
+
+    A grant leaves the list when its counterpart arrives, however late.
+    """
     tables = Tables(spark, data_dir)
     differences = tables.new_table("access_differences")
     streams = [tables.stream(name, ACCESS_SCHEMA) for name in ("access_source", "access_replica")]
@@ -74,7 +86,10 @@ def stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff feed's inserts, updates, deletes and late messages per hour."""
+    """The staff feed's inserts, updates, deletes and late messages per hour.
+
+    It shows bursts of deletes and a feed that is falling behind.
+    """
     tables = Tables(spark, data_dir)
     rates = tables.new_table("change_rates")
     catch_up(monitors.track_change_rates(tables.stream("staff_feed", FEED_SCHEMA), rates))
@@ -82,7 +97,10 @@ def stream_change_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each destination's last success, with an alert if two or more runs have failed since."""
+    """Each destination's last success, with an alert if two or more runs have failed since.
+
+    One failure is routine; several in a row mean that the replica is going stale.
+    """
     tables = Tables(spark, data_dir)
     status = tables.new_table("freshness")
     catch_up(monitors.track_freshness(tables.stream("sync_runs", RUN_LOG_SCHEMA), status))

@@ -105,7 +105,10 @@ def running_totals(
         .select(*group, part, F.when(crosses, F.struct(*inherited)).alias(carry))
         .where(F.col(carry).isNotNull())
     )
-    joined = join_on_values(ranged, F.broadcast(carried), [*group_by, part], "left")
+    # Each range gets a task of its own; hashing would put several into one and none into others.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = ranged.repartitionById(tasks, part)
+    joined = join_on_values(in_ranges, F.broadcast(carried), [*group_by, part], "left")
     return joined.select(*quoted(rows.columns), *results)
 
 

@@ -43,6 +43,11 @@ def test_job_writes_its_result(spark, data_dirs, tmp_path):
     assert spark.read.parquet(output).columns == ["staff_id", "op"]
 
 
+def test_jobs_are_listed_with_their_purpose(capsys):
+    assert main(["jobs"]) == 0
+    assert "classify_changes\n    The people that a staff sync" in capsys.readouterr().out
+
+
 def test_a_relative_data_folder_is_not_taken_as_relative_to_the_warehouse(spark, data_dirs):
     folder = data_dirs["awkward"]
     assert bag(sync_keyed(spark, os.path.relpath(folder))) == bag(sync_keyed(spark, folder))

@@ -45,6 +45,7 @@ def test_running_totals_equal_a_window(skewed, work):
     naive = skewed.select("*", F.sum("x").over(so_far), F.max("x").over(so_far))
     split = running_totals(skewed, ["g"], ["id"], work, {"sum": F.col("x")}, {"max": F.col("x")})
     assert bag(split) == bag(naive)
+    assert largest_task_share(split) < 0.2
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
