@@ -119,6 +119,9 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list_jobs() -> int:
-    for name, job in sorted(available_jobs().items()):
-        print(name, textwrap.indent(inspect.getdoc(job), "    "), sep="\n", end="\n\n")
+    entries = [
+        f"{name}\n{textwrap.indent(inspect.getdoc(job), '    ')}"
+        for name, job in sorted(available_jobs().items())
+    ]
+    print("\n\n".join(entries))
     return 0

@@ -76,10 +76,11 @@ def same_type(left: DataType, right: DataType) -> bool:
     return both_text or left.simpleString() == right.simpleString()
 
 
-def destination_keys(destination: DataFrame, keys: Sequence[str]) -> list[str]:
+def destination_keys(destination: DataFrame, keys: str | Sequence[str]) -> list[str]:
     """``keys`` as the destination spells them; it must have a key and all its columns."""
     if not keys:
         raise SyncError(Status.NO_KEY, "The destination has no primary key")
+    keys = [keys] if isinstance(keys, str) else keys
     found = spellings(destination, keys)
     if missing := [key for key in keys if key not in found]:
         raise SyncError(Status.NO_KEY, f"The destination lacks key columns {missing}")

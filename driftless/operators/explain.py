@@ -65,6 +65,8 @@ def column_change_profile(
     """Per payload column, how many common keys differ in it, and how many in it alone."""
     comparison = KeyedComparison.of_shared_columns(source, destination, keys)
     payload = comparison.columns.payload
+    if not payload:
+        raise ValueError("The tables share only their key, so no column can cause an update")
     flags = [comparison.differs(field) for field in payload]
     pairs = comparison.pairs("inner").select(
         "new", "old", F.array(*flags).alias("differs"), (how_many(flags) == 1).alias("alone")

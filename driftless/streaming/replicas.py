@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,9 +29,15 @@ def apply_feed(feed: DataFrame, table: FolderTable) -> DataStreamWriter:
     """Merge a change feed into a keyed table, to be read through ``live_rows``.
 
     The table gains ``last_seq`` and ``is_deleted``, which make late and repeated messages
-    harmless. If it is partitioned by a function of its key, a batch rewrites only the partitions
-    that it mentions.
+    harmless. It may be partitioned by a function of its key, and a batch then rewrites only the
+    partitions that it mentions.
     """
+    if partition_by := table.version.partition_by:
+        try:
+            table.read().select(quoted(table.keys)).selectExpr(partition_by)
+        except AnalysisException as error:
+            message = f"A delete has only its key, which does not determine {partition_by}"
+            raise ValueError(message) from error
     if "last_seq" not in table.read().columns:
         with table.transaction() as unit:
             unit.add_column("last_seq", LongType(), "NULL")
@@ -74,7 +81,9 @@ def _rows_like(batch: DataFrame, table: FolderTable) -> DataFrame:
     rows = table.read(table.partitions_of(batch))
     if batch.count() > MAX_BROADCAST_DIGESTS:
         return rows
-    name, digest = free_name("digest", rows.columns), row_digest(batch.schema)
+    # Digests know nothing of collations, so collated columns cannot rule a row out.
+    exact = [field for field in batch.schema if "collate" not in field.dataType.simpleString()]
+    name, digest = free_name("digest", rows.columns), row_digest(exact)
     wanted = F.broadcast(batch.select(digest.alias(name)))
     return rows.withColumn(name, digest).join(wanted, name, "left_semi")
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from driftless.jobs import streams_sql
+from driftless.jobs.streams import FEED_SCHEMA
 from driftless.jobs.tables import ACCESS_KEY, FEED_VALUES, STAFF_KEY, Tables
 from driftless.streaming import monitors, replicas
 from driftless.streaming.sink import catch_up
@@ -79,6 +80,21 @@ def test_payloads_are_appended_once_without_gaps(deliver, tables, folder, partit
     assert sorted(row[0] for row in appended) == list(range(first_id, first_id + len(appended)))
 
 
+def test_a_feed_needs_partitions_that_follow_from_the_key(tables):
+    replica = tables.copy("staff_replica", [*STAFF_KEY, *FEED_VALUES], partition_by="is_active")
+    with pytest.raises(ValueError, match="is_active"):
+        replicas.apply_feed(tables.stream("staff_feed", FEED_SCHEMA), replica)
+
+
+def test_appending_respects_a_declared_collation(spark, stored, tmp_path):
+    known = support.table("id int, v string", (1, "a"))
+    replica = stored(known.selectExpr("id", "v COLLATE UTF8_LCASE AS v"), ["id"])
+    support.table("v string", ("A",), ("b",)).write.parquet(f"{tmp_path}/arrivals")
+    arrivals = spark.readStream.schema("v string").parquet(f"{tmp_path}/arrivals")
+    catch_up(replicas.append_new_payloads(arrivals, replica))
+    assert bag(replica.read()) == bag([(1, "a"), (2, "b")])
+
+
 def test_mirror_of_shuffled_pieces(deliver, tables, folder):
     mirror = tables.new_table("mirror")
     deliver(replicas.mirror_latest_snapshot, mirror, "roster_snapshots")
