@@ -12,7 +12,6 @@ from pyspark.sql.types import StructField
 
 from driftless.frames import local_table, union_all
 from driftless.functions.digests import row_digest, value_digest
-from driftless.functions.names import free_name
 from driftless.operators.columns import match_columns, project_shared_columns
 from driftless.operators.diff import KeyedComparison
 from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE
@@ -70,16 +69,17 @@ def estimate_distinct(
     One scan fills all the sketches. They are merged in two steps, so that no task has to take
     in those of every other. An empty table gives no rows.
     """
+    names = [f"digest_{position}" for position in range(len(digests))]
     figures = [
         F.struct(
-            F.count_if(digest.isNull()).alias("nulls"),
-            F.hll_sketch_agg(digest, lg_registers).alias("sketch"),
+            (F.count("*") - F.count(name)).alias("nulls"),
+            F.hll_sketch_agg(name, lg_registers).alias("sketch"),
         )
-        for digest in digests
+        for name in names
     ]
+    # Hashing in a projection of its own is compiled; inside a sketch it would be interpreted.
     shard = F.spark_partition_id() % table.sparkSession.sparkContext.defaultParallelism
-    shard_col = free_name("shard", table.columns)
-    per_shard = table.withColumn(shard_col, shard).groupBy(shard_col)
+    per_shard = table.select(shard, *digests).toDF("shard", *names).groupBy("shard")
     sketches = per_shard.agg(F.count("*").alias("rows"), F.array(*figures).alias("figures"))
     return (
         sketches.select("rows", F.posexplode("figures").alias("position", "figure"))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from driftless.operators import estimates, snapshots
+from driftless.operators import estimates, key_quality, snapshots
 from driftless.operators.summaries import drifted_rows, locate_drift_ranges
 from tests.support import bag, table
 
@@ -32,6 +32,15 @@ def test_sketches_stay_small_and_accurate_once_they_are_full(spark):
     assert sum(len(row.sketch) for row in estimates.sketch_rows(source).collect()) < 4 * 2**20
 
 
+def test_near_keys_of_a_large_table_are_judged_exactly(spark):
+    rows = spark.range(1_100_000).selectExpr(
+        "least(id, 1088999) AS just_enough", "least(id, 1088998) AS one_short", "id % 20000 AS part"
+    )
+    assert bag(key_quality.discover_natural_keys(rows)) == bag(
+        [("just_enough", 1, 1_089_000, False, 0), ("one_short,part", 2, 1_100_000, True, 0)]
+    )
+
+
 def test_bloom_filter_takes_four_bytes_per_row(spark):
     summary = estimates.BloomSummary.of(spark.range(100_000))
     assert 16 * summary.words.count() <= 4 * 100_000 + 4096
