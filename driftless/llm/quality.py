@@ -38,7 +38,7 @@ class LikelihoodRatio:
         raw: DataFrame,
         *,
         text_col: str = "text",
-        buckets: int = 16_384,
+        buckets: int = 8192,
         raw_share: float = 0.01,
     ) -> LikelihoodRatio:
         """Count the n-grams of all trusted ``target`` texts and of all ``raw`` texts.
