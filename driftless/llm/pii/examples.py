@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import string
-from itertools import cycle, islice
+from itertools import count, cycle, filterfalse, islice
 from random import Random
 
 from pyspark.sql import DataFrame
@@ -143,7 +143,9 @@ def _personal(random: Random) -> tuple[str, str, str]:
 def _look_alike(random: Random) -> tuple[None, str, str]:
     if random.random() < 0.05:
         return None, _fill(VERSION_SHAPE, random), random.choice(HARMLESS_CUES)
-    value = _fill(random.choice(LOOK_ALIKE_SHAPES), random)
+    # A number that passes the card check by chance is no example of a harmless one.
+    values = (_fill(random.choice(LOOK_ALIKE_SHAPES), random) for _ in count())
+    value = next(filterfalse(is_card_number, values))
     return None, value, random.choice([random.choice(HARMLESS_CUES), ""])
 
 
