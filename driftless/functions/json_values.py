@@ -3,45 +3,110 @@
 from __future__ import annotations
 
 import json
+import re
+from collections.abc import Hashable, Iterator
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from driftless.shipping import supply_library
+
+# The tokens of RFC 8259, each with the white space after it.
+_TOKEN = re.compile(
+    r"""(?: (?P<string>"(?:[^"\\]++|\\.)*+")
+          | (?P<whole>-?(?:0|[1-9][0-9]*))(?:\.(?P<fraction>[0-9]+))?(?:[eE](?P<power>[-+]?[0-9]+))?
+          | (?P<literal>true|false|null)
+          | (?P<mark>[][{}:,])
+        )[ \t\n\r]*""",
+    re.VERBOSE,
+)
+_CLOSING = {"{": "}", "[": "]"}
+
 
 def json_verdict(left: Column, right: Column) -> Column:
     """``one_null``, ``unreadable``, ``same_value`` or ``different`` for two unequal JSON texts.
 
-    Each text must be exactly one strictly valid object. Member order and white space do not
-    count, the last of a repeated name does, and numbers compare by their exact value. Spark's
-    own parser accepts trailing text, rejects repeated names and shortens long numbers, so
+    Each text must be exactly one strictly valid object, of any depth. Member order and white
+    space do not count, the last of a repeated name does, and numbers compare by their exact value.
+    Spark's own parser accepts trailing text, rejects repeated names and shortens long numbers, so
     the texts are parsed in Arrow batches instead.
     """
+    supply_library(SparkSession.active())
+    return F.pandas_udf(_verdicts, "string")(left, right)
+
+
+def _verdicts(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
+    return pd.Series(list(map(_verdict, firsts, seconds)), dtype=object)
+
+
+def _verdict(first: str | None, second: str | None) -> str:
+    if pd.isna(first) or pd.isna(second):
+        return "one_null"
+    numbers: dict[Hashable, int] = {}
+    try:
+        same = _value_number(first, numbers) == _value_number(second, numbers)
+    except ValueError:
+        return "unreadable"
+    return "same_value" if same else "different"
+
+
+def _value_number(text: str, numbers: dict[Hashable, int]) -> int:
+    """The number of an object's value in ``numbers``, which gives equal values equal numbers.
+
+    A container is described by the numbers of its parts, so nothing here is nested and no depth
+    can exhaust the stack.
+    """
+    unclosed: list[list[str | int]] = [[]]
+    names = set()
+    for kind, value in _tokens(text):
+        if kind in _CLOSING:
+            unclosed.append([kind])
+        elif kind in (":", ","):
+            unclosed[-1].append(kind)
+        elif len(unclosed) == 1 or (kind == "]" and len(unclosed) == 2):
+            raise ValueError("Expected one object")
+        else:
+            if kind in ("}", "]"):
+                value = _contents(unclosed.pop(), kind, names)
+            unclosed[-1].append(number := numbers.setdefault((kind, value), len(numbers)))
+            if kind == "string":
+                names.add(number)
+    [[number]] = unclosed
+    return int(number)
+
+
+def _contents(parts: list[str | int], closing: str, names: set[int]) -> Hashable:
+    """What an array or object holds, given its opening mark and then its values and marks."""
+    values, marks = parts[1::2], parts[2::2]
+    expected = [":" if closing == "}" and i % 2 == 0 else "," for i in range(len(values) - 1)]
+    if _CLOSING[parts[0]] != closing or marks != expected or ":" in values or "," in values:
+        raise ValueError("Misplaced punctuation")
+    if closing == "]":
+        return tuple(values)
+    if not names.issuperset(values[::2]):
+        raise ValueError("A member's name must be a string")
+    return frozenset(dict(zip(values[::2], values[1::2], strict=True)).items())
+
+
+def _tokens(text: str) -> Iterator[tuple[str, Hashable]]:
+    position = len(text) - len(text.lstrip(" \t\n\r"))
+    while position < len(text):
+        if not (token := _TOKEN.match(text, position)):
+            raise ValueError(f"No JSON token at {position}")
+        position = token.end()
+        if token["string"]:
+            yield "string", json.loads(token["string"])
+        elif token["whole"]:
+            yield "number", _exact(token["whole"], token["fraction"] or "", token["power"] or "0")
+        else:
+            yield token["literal"] or token["mark"], None
+
 
-    # The helpers are nested so that they are shipped with the task.
-    def number(text: str) -> tuple[Decimal]:
-        # Wrapped because Python holds 1 equal to True.
-        return (Decimal(text),)
-
-    def reject(text: str) -> None:
-        raise ValueError(f"{text} is not JSON")
-
-    def verdict(decoder: json.JSONDecoder, *texts: str | None) -> str:
-        if any(map(pd.isna, texts)):
-            return "one_null"
-        try:
-            first, second = map(decoder.decode, texts)
-            if isinstance(first, dict) and isinstance(second, dict):
-                return "same_value" if first == second else "different"
-            return "unreadable"
-        except (ValueError, ArithmeticError, RecursionError):
-            return "unreadable"
-
-    @F.pandas_udf("string")
-    def json_verdicts(firsts: pd.Series, seconds: pd.Series) -> pd.Series:
-        decoder = json.JSONDecoder(parse_float=number, parse_int=number, parse_constant=reject)
-        pairs = zip(firsts, seconds, strict=True)
-        return pd.Series([verdict(decoder, *pair) for pair in pairs], dtype=object)
-
-    return json_verdicts(left, right)
+def _exact(whole: str, fraction: str, power: str) -> Hashable:
+    """A number as its sign, significant digits and exponent, however large any of them is."""
+    digits = (whole + fraction).lstrip("-0")
+    significant = digits.rstrip("0")
+    exponent = int(Decimal(power)) - len(fraction) + len(digits) - len(significant)
+    return (whole[0] == "-", significant, exponent) if significant else 0
