@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructType
 
 from driftless.functions.equality import all_of
-from driftless.functions.names import free_name, quote, quoted
+from driftless.functions.names import column, free_name, quote, quoted
 from driftless.workspace import Counted
 
-# No broadcast here has more rows than this.
+# No lookup broadcasts more facts than this.
 MAX_BROADCAST_KEYS = 10_000
 
+# No broadcast here is larger than this. In a hash table a value takes CELL_BYTES besides its text.
+MAX_BROADCAST_BYTES = 32 << 20
+CELL_BYTES = 24
+
 # A key with fewer rows than this cannot hold up a task.
 MIN_HOT_ROWS = 5_000
 
@@ -31,7 +36,7 @@ def lookup(
     keys' rows stay where they are and the rest shuffle evenly. The frequencies are counted here,
     unless the facts already have them in the column ``rows_per_key``.
     """
-    if facts.size <= MAX_BROADCAST_KEYS:
+    if facts.size <= MAX_BROADCAST_KEYS and fits_broadcast(facts):
         return join_on_values(rows, F.broadcast(facts.rows), keys, how)
     if rows_per_key:
         hot_keys = _hot_keys(facts.rows, keys, rows_per_key)
@@ -43,13 +48,56 @@ def lookup(
     hot_facts = join_on_values(facts.rows, hot_keys, keys, "left_semi")
     hot_rows = join_on_values(rows, hot_keys, keys, "left_semi")
     other_rows = join_on_values(rows, hot_keys, keys, "left_anti")
-    joined = join_on_values(hot_rows, F.broadcast(hot_facts), keys, how)
+    hot_facts = broadcast_if_few(Counted(hot_facts, MAX_BROADCAST_KEYS))
+    joined = join_on_values(hot_rows, hot_facts, keys, how)
     return joined.union(join_on_values(other_rows, facts.rows, keys, how))
 
 
+def split_by_keys(
+    tables: Sequence[DataFrame], chosen: Counted, keys: Sequence[str], rows_per_key: str
+) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The tables without the rows of the ``chosen`` keys, and those rows, whatever their skew."""
+    few = F.broadcast(chosen.rows) if fits_broadcast(chosen) else None
+
+    def parts(how: str) -> list[DataFrame]:
+        if few is None:
+            return [lookup(rows, chosen, keys, how, rows_per_key) for rows in tables]
+        return [join_on_values(rows, few, keys, how) for rows in tables]
+
+    return parts("left_anti"), parts("left_semi")
+
+
+def broadcast_if_few(side: Counted) -> DataFrame:
+    """A side of a join: broadcast while it is small, and shuffled beyond that."""
+    return F.broadcast(side.rows) if fits_broadcast(side) else side.rows
+
+
+def fits_broadcast(side: Counted) -> bool:
+    """Whether the rows are within ``MAX_BROADCAST_BYTES``; texts are measured to find out."""
+    cells, lengths = _cells(side.rows)
+    room = MAX_BROADCAST_BYTES - side.size * cells * CELL_BYTES
+    if room >= 0 and side.size and lengths:
+        room -= side.rows.agg(F.sum(sum(lengths))).first()[0] or 0
+    return room >= 0
+
+
+def _cells(rows: DataFrame) -> tuple[int, list[Column]]:
+    """The number of values in a row, and the bytes of each whose type has no fixed size."""
+    values, lengths = [(column(field.name), field.dataType) for field in rows.schema], []
+    for value, data_type in values:
+        if isinstance(data_type, StructType):
+            values += ((value[field.name], field.dataType) for field in data_type)
+        elif not isinstance(data_type, BooleanType | DatetimeType | NumericType):
+            lengths.append(F.zeroifnull(F.octet_length(value.cast("string"))).cast("bigint"))
+    return len(values), lengths
+
+
 def _hot_keys(sizes: DataFrame, keys: Sequence[str], size_col: str) -> DataFrame | None:
     """The most frequent keys, fixed once so that every use of them sees the same."""
-    hot = sizes.where(F.col(size_col) >= MIN_HOT_ROWS).orderBy(F.desc(size_col))
+    cells, lengths = _cells(sizes.select(quoted(keys)))
+    # Keys too long to be broadcast are left to Spark's own handling of skewed joins.
+    is_short = sum(lengths, F.lit(cells * CELL_BYTES)) * MAX_BROADCAST_KEYS <= MAX_BROADCAST_BYTES
+    hot = sizes.where((F.col(size_col) >= MIN_HOT_ROWS) & is_short).orderBy(F.desc(size_col))
     hottest = hot.limit(MAX_BROADCAST_KEYS).select(quoted(keys))
     if not (found := hottest.toArrow()).num_rows:
         return None
