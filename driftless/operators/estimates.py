@@ -61,9 +61,7 @@ def estimate_change_counts(source: DataFrame, destination: DataFrame) -> DataFra
     )
 
 
-def estimate_distinct(
-    table: DataFrame, digests: Sequence[Column], lg_registers: int = HLL_LG_REGISTERS
-) -> DataFrame:
+def estimate_distinct(table: DataFrame, digests: Sequence[Column]) -> DataFrame:
     """Per ``position`` in ``digests``: exact ``rows`` and ``nulls``, and ``distinct`` values.
 
     One scan fills all the sketches. They are merged in two steps, so that no task has to take
@@ -73,7 +71,7 @@ def estimate_distinct(
     figures = [
         F.struct(
             (F.count("*") - F.count(name)).alias("nulls"),
-            F.hll_sketch_agg(name, lg_registers).alias("sketch"),
+            F.hll_sketch_agg(name, HLL_LG_REGISTERS).alias("sketch"),
         )
         for name in names
     ]

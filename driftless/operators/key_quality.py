@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
@@ -10,11 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftless.frames import local_table
-from driftless.functions.digests import row_digest
 from driftless.functions.equality import all_of, any_of
 from driftless.functions.names import quoted
 from driftless.operators.columns import match_columns
-from driftless.operators.estimates import estimate_distinct
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.outcome import RETURN_CODES, Status
 from driftless.session import concurrently
@@ -24,32 +23,19 @@ NEAR_KEY_SCHEMA = (
     "key_columns string, column_count int, combinations bigint, is_unique boolean, null_rows bigint"
 )
 
-# A column set is counted exactly unless its estimate misses the mark by over 2%, which is seven
-# standard errors of a sketch with 2**17 registers.
-SKETCH_MARGIN = 0.98
-SKETCH_LG_REGISTERS = 17
-SKETCHES_PER_SCAN = 64
-
 ColumnSet = tuple[str, ...]
 
 
-def discover_natural_keys(
-    table: DataFrame, min_share: Fraction = Fraction(99, 100), max_columns: int | None = None
-) -> DataFrame:
+def discover_natural_keys(table: DataFrame, min_share: Fraction = Fraction(99, 100)) -> DataFrame:
     """The minimal column sets that tell apart at least ``min_share`` of the distinct rows.
 
-    Sketches rule out the hopeless sets without shuffling rows. The rest are counted exactly,
-    smallest first, so that a set which contains a key already found is never counted. The number
-    of sets doubles with each column, so give a wide table ``max_columns``.
+    Sets are counted exactly, from wide to narrow. Leaving out a column never tells more rows
+    apart, so no subset of a set that fails is counted. In the worst case the number of sets
+    doubles with each column; select the plausible columns of a wide table first.
     """
     spark, work = table.sparkSession, Workspace(table.sparkSession)
     rows, size = work.store_counted(table.distinct(), "rows")
-    needed = size * min_share
-    names = sorted(table.columns)
-    widths = range(1, (max_columns or len(names)) + 1) if size else ()
-    candidates = [subset for width in widths for subset in combinations(names, width)]
-    estimates = _estimate_combinations(rows, candidates)
-    hopeful = [subset for subset in candidates if estimates[subset] >= needed * SKETCH_MARGIN]
+    names = tuple(sorted(table.columns))
 
     def count_exactly(subset: ColumnSet) -> dict[str, object]:
         values = rows.select(quoted(subset)).toDF(*[f"value_{i}" for i in range(len(subset))])
@@ -64,28 +50,19 @@ def discover_natural_keys(
             "null_rows": null_rows or 0,
         }
 
-    found: dict[ColumnSet, dict[str, object]] = {}
-    for width in widths:
-        minimal = [
-            subset
-            for subset in hopeful
-            if len(subset) == width and not any(set(key) <= set(subset) for key in found)
-        ]
-        counted = zip(minimal, concurrently(spark, count_exactly, minimal), strict=True)
-        found |= {subset: row for subset, row in counted if row["combinations"] >= needed}
+    near_keys: dict[ColumnSet, dict[str, object]] = {}
+    hopeful = [names] if size else []
+    while hopeful:
+        counted = zip(hopeful, concurrently(spark, count_exactly, hopeful), strict=True)
+        passed = {subset: row for subset, row in counted if row["combinations"] >= size * min_share}
+        near_keys |= passed
+        narrower = Counter(part for wide in passed for part in combinations(wide, len(wide) - 1))
+        hopeful = [part for part, n in narrower.items() if part and n == len(names) - len(part)]
     work.clear()
-    return local_table(spark, found.values(), NEAR_KEY_SCHEMA)
-
-
-def _estimate_combinations(rows: DataFrame, subsets: list[ColumnSet]) -> dict[ColumnSet, int]:
-    digests = rows.select([row_digest([field]).alias(field.name) for field in rows.schema])
-    estimates = {}
-    for start in range(0, len(subsets), SKETCHES_PER_SCAN):
-        batch = subsets[start : start + SKETCHES_PER_SCAN]
-        combined = [F.xxhash64(*quoted(subset)) for subset in batch]
-        for size in estimate_distinct(digests, combined, SKETCH_LG_REGISTERS).collect():
-            estimates[batch[size.position]] = size.distinct
-    return estimates
+    minimal = [
+        row for key, row in near_keys.items() if not any(set(k) < set(key) for k in near_keys)
+    ]
+    return local_table(spark, minimal, NEAR_KEY_SCHEMA)
 
 
 def preflight_raw_extracts(
