@@ -15,10 +15,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from driftless.frames import union_all
 from driftless.functions.digests import value_digest
 from driftless.functions.equality import all_of
 from driftless.functions.names import column
-from driftless.workspace import Workspace
+from driftless.operators.lookup import lookup
+from driftless.workspace import Counted, Workspace
 
 MIN_SCORE = 0.5
 
@@ -79,8 +81,9 @@ def match_changed_keys(
 ) -> DataFrame:
     """For each deleted ``old_<key>`` the inserted ``new_<key>`` judged the same, and its ``score``.
 
-    Candidates are found through the ``identity`` columns and scored on those and ``details``. A
-    match must be the best for both its rows, so no key is used twice.
+    Candidates are found through the ``identity`` columns, with ``details`` telling look-alikes
+    apart, and are scored on both. A match must be the best for both its rows, so no key is used
+    twice.
     """
     work, evidence_cols = Workspace(source.sparkSession), [*identity, *details]
 
@@ -98,7 +101,7 @@ def match_changed_keys(
     # Before any evidence, a deleted row is as likely to have returned as not, under any new key.
     prior = -math.log(2 * counts["inserted"] + 1)
     likely = (
-        _candidates(paired.where(~on_both_sides), len(identity))
+        _candidates(paired.where(~on_both_sides), len(identity), len(details), work)
         .join(inserted, "new_key")
         .join(deleted, "old_key")
         .withColumn("log_odds", prior + model.evidence(F.col("old"), F.col("new")))
@@ -112,11 +115,15 @@ def match_changed_keys(
     )
 
 
-def _candidates(one_sided: DataFrame, identity_columns: int) -> DataFrame:
+def _candidates(
+    one_sided: DataFrame, identity_columns: int, detail_columns: int, work: Workspace
+) -> DataFrame:
     """Each ``old_key`` and ``new_key`` that two or more identity columns single out together.
 
-    Values that several rows of a side share identify nobody; such rows can still meet through a
-    larger combination. So the work is linear in the rows, however common a name is.
+    Values that several rows of a side share identify nobody. Such rows can still meet through a
+    larger combination, and their group is split by one detail after another. So the work is
+    linear in the rows, however common a name is, and only rows that no combination of columns
+    tells apart stay without a candidate.
     """
     digests = [F.coalesce("old", "new")[position] for position in range(identity_columns)]
     signatures = [
@@ -130,15 +137,37 @@ def _candidates(one_sided: DataFrame, identity_columns: int) -> DataFrame:
     signed = one_sided.select(
         F.when(F.isnull("new"), F.col("key")).alias("old_key"),
         F.when(F.isnull("old"), F.col("key")).alias("new_key"),
-        F.explode(F.array(*signatures)).alias("signature"),
+        F.slice(F.coalesce("old", "new"), identity_columns + 1, detail_columns).alias("details"),
+        F.explode(F.array_compact(F.array(*signatures))).alias("signature"),
     )
-    groups = signed.where("signature IS NOT NULL").groupBy("signature")
-    members = groups.agg(
-        F.max("old_key").alias("old_key"),
-        F.max("new_key").alias("new_key"),
-        ((F.count("old_key") == 1) & (F.count("new_key") == 1)).alias("singles_out"),
+    pairs = []
+    while True:
+        on_both_sides = (
+            signed.groupBy("signature")
+            .agg(
+                *[F.max(key).alias(key) for key in ("old_key", "new_key")], F.count("*").alias("n")
+            )
+            .where("old_key IS NOT NULL AND new_key IS NOT NULL")
+        )
+        is_crowded = F.col("n") > 2
+        groups, found = work.store_measured(on_both_sides, "groups", crowded=F.count_if(is_crowded))
+        pairs.append(groups.where(~is_crowded).select("old_key", "new_key"))
+        if not found["crowded"] or len(pairs) > detail_columns:
+            return union_all(pairs).distinct()
+        crowded = Counted(groups.where(is_crowded).select("signature", "n"), found["crowded"])
+        signed = work.store(lookup(signed, crowded, ["signature"], "left_semi", "n"), "crowded")
+        signed = _split_by_a_detail(signed)
+
+
+def _split_by_a_detail(signed: DataFrame) -> DataFrame:
+    """Extend each signature by each detail that comes after those it has, once per combination."""
+    details = signed.select("*", F.posexplode("details").alias("place", "detail"))
+    return details.where("detail IS NOT NULL").select(
+        "old_key",
+        "new_key",
+        F.slice("details", F.col("place") + 2, F.size("details")).alias("details"),
+        F.xxhash64("signature", "place", "detail").alias("signature"),
     )
-    return members.where("singles_out").select("old_key", "new_key").distinct()
 
 
 def _best_per(matches: DataFrame, side: str, partner: str) -> DataFrame:

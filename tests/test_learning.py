@@ -61,3 +61,17 @@ def test_a_common_name_matches_nobody_but_hides_nobody_either(spark):
     matches = match_changed_keys(source, people.where("id < 800"), "id", people.columns[1:])
     expected = {old: old + 5000 if old < 30 else None for old in range(90)}
     assert dict(matches.select("old_id", "new_id").collect()) == expected
+
+
+def test_look_alikes_are_told_apart_by_their_details(spark):
+    # The people are made up for the test; each four share a name and town.
+    people = spark.range(800).selectExpr(
+        "id",
+        "'name ' || id DIV 4 AS name",
+        "'town ' || id DIV 4 AS town",
+        "id DIV 2 AS salary",
+        "id % 2 AS grade",
+    )
+    source = people.withColumn("id", F.expr("IF(id < 6, id + 5000, id)"))
+    matches = match_changed_keys(source, people, "id", ["name", "town"], ["salary", "grade"])
+    assert dict(matches.select("old_id", "new_id").collect()) == {n: n + 5000 for n in range(6)}
