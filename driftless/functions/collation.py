@@ -7,6 +7,7 @@ alike in joins, groupings and comparisons.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -53,8 +54,15 @@ def _characters(first: int, last: int) -> str:
     return "".join(map(chr, range(first, last + 1)))
 
 
+def _width_variants() -> tuple[str, str]:
+    """The characters that Unicode calls wide or narrow forms of others, and those others."""
+    forms = {c: unicodedata.decomposition(c) for c in chr(0x3000) + _characters(0xFF00, 0xFFEF)}
+    usual = {c: chr(int(form.split()[1], 16)) for c, form in forms.items() if form}
+    return "".join(usual), "".join(usual.values())
+
+
 # Each pair lists the same letters in two shapes: the variant first, then the usual one.
-_WIDTH_VARIANTS = (chr(0x3000) + _characters(0xFF01, 0xFF5E), _characters(0x20, 0x7E))
+_WIDTH_VARIANTS = _width_variants()
 _KANA_VARIANTS = (_characters(0x30A1, 0x30F6), _characters(0x3041, 0x3096))
 
 
@@ -81,9 +89,9 @@ def database_collation(name: str) -> TextRule:
     def rule(text: Column) -> Column:
         letters, shapes = text, []
         for flag, (variant, usual) in variants.items():
-            letters = F.translate(letters, variant, usual)
             if parts[flag]:
-                shapes.append(_positions_of(text, variant).alias(flag))
+                shapes.append(_positions_of(letters, variant).alias(flag))
+            letters = F.translate(letters, variant, usual)
         letters = F.collate(letters, icu_name)
         if not shapes:
             return letters
@@ -93,8 +101,12 @@ def database_collation(name: str) -> TextRule:
 
 
 def _positions_of(text: Column, characters: str) -> Column:
-    """A mask with an ``x`` wherever the text has one of the characters."""
-    others_blanked = F.regexp_replace(text, f"[^{characters}]", " ")
+    """A mask with an ``x`` for each letter among the characters.
+
+    Accents and voicing marks get no place, since they may or may not be characters of their own.
+    """
+    unmarked = F.regexp_replace(text, r"[\p{M}\uFF9E\uFF9F]", "")
+    others_blanked = F.regexp_replace(unmarked, f"[^{characters}]", " ")
     return F.rtrim(F.regexp_replace(others_blanked, "[^ ]", "x"))
 
 

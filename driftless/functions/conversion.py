@@ -6,11 +6,30 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StructField
+from pyspark.sql.types import (
+    DateType,
+    DoubleType,
+    FloatType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # The field metadata in which Spark keeps a text column's declared type, such as varchar(100).
 DECLARED_TEXT_METADATA = "__CHAR_VARCHAR_TYPE_STRING"
 
+# The spellings that a database takes, between optional spaces. Spark's casts alone would also take
+# "NaN", "1d", a bare year, or a date with anything after it.
+_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MOMENT = _DATE + r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?"
+SPELLINGS = {
+    NumericType: r"[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?",
+    DateType: _MOMENT,
+    TimestampNTZType: _MOMENT,
+    TimestampType: _MOMENT + "(Z| ?[-+][0-9]{2}:[0-9]{2})?",
+}
+
 
 def declared_length(field: StructField) -> int | None:
     """The length limit of a catalog or database text column, if it has one."""
@@ -27,11 +46,13 @@ def convert(value: Column, target: StructField, max_length: int | None = None) -
     length limit, unless only trailing spaces are over it.
     """
     converted = value.try_cast(target.dataType)
-    if isinstance(target.dataType, FloatType):
+    is_text, text = F.typeof(value).startswith("string"), value.cast("string")
+    for kind, spelling in SPELLINGS.items():
+        if isinstance(target.dataType, kind):
+            converted = F.when(~is_text | text.rlike(rf"\A *{spelling} *\z"), converted)
+    if isinstance(target.dataType, FloatType | DoubleType):
         # Spark turns an overflowing number into infinity instead of failing.
-        infinity = F.lit(float("inf"))
-        was_finite = F.abs(value.try_cast(DoubleType())) != infinity
-        overflows = was_finite & (F.abs(converted) == infinity)
+        overflows = (F.abs(converted) == float("inf")) & ~text.endswith("Infinity")
         return F.when(~overflows, converted)
     limit = max_length or declared_length(target)
     if limit is None:

@@ -36,6 +36,13 @@ pytestmark = pytest.mark.usefixtures("spark")
         ("Latin1_General_CI_AS_WS", "Ａb", "ａB ", True),
         ("Japanese_CS_AS", "カナ", "かな", True),
         ("Japanese_CI_AS_KS", "カナ", "かな", False),
+        ("Japanese_CS_AS", "ｶﾞｱ", "があ", True),
+        ("Japanese_CI_AS", "ｶﾞ", "カ", False),
+        ("Japanese_CI_AS_WS", "ｱ", "ア", False),
+        ("Japanese_CI_AS_WS", "ア", "あ", True),
+        ("Japanese_CI_AS_KS", "ｶﾞｱ", "ガア", True),
+        ("Japanese_CI_AS_KS", "ｱ", "あ", False),
+        ("Latin1_General_CI_AS_WS", "éＡ", "e\N{COMBINING ACUTE ACCENT}Ａ", True),
         ("Latin1_General_BIN2", "a ", "a", True),
         ("Latin1_General_BIN2", "A", "a", False),
     ],
@@ -97,6 +104,11 @@ def test_digests_follow_row_equality(spark, left, right, equal):
         ("2", "boolean", None, True),
         ("TIMESTAMP_NTZ '2025-01-02 23:59:59'", "date", None, date(2025, 1, 2)),
         ("'2025-02-30'", "date", None, None),
+        ("'2025-02-03 tbc'", "date", None, None),
+        ("'2025'", "timestamp_ntz", None, None),
+        ("'1d'", "double", None, None),
+        ("'1e999'", "double", None, None),
+        ("double('-inf')", "float", None, float("-inf")),
         ("'ab   '", "string", 3, "ab "),
         ("1234", "string", 3, None),
     ],
@@ -107,6 +119,9 @@ def test_conversions(spark, value, target, max_length, expected):
 
 
 def test_json_is_compared_strictly_and_exactly():
+    def nested(value):
+        return '{"a":[' * 12_000 + value + "]}" * 12_000
+
     # The malformed documents are made up for the test.
     cases = [
         ('{"a":{"x":1,"y":[1e2]}}', ' {"a": {"y": [100.0], "x": 1}}\n', "same_value"),
@@ -122,6 +137,11 @@ def test_json_is_compared_strictly_and_exactly():
         ('{"a":"\t"}', "{}", "unreadable"),
         ("{}{}", "{}", "unreadable"),
         ("null", "{}", "unreadable"),
+        ('{"a":1e99999999999999999999}', '{"a":10e99999999999999999998}', "same_value"),
+        (nested("1"), nested("1.0"), "same_value"),
+        (nested("1"), nested("2"), "different"),
+        *[(text, "{}", "unreadable") for text in ['{"a":1,}', '{"a"}', "{1:2}", '{"a":[1}}', "[]"]],
+        *[(text, "{}", "unreadable") for text in ["", ",", "{},", '{"a"::1}', '{"a":[1:2]}', "{"]],
         (None, "{", "one_null"),
     ]
     rows = table("a string, b string, expected string", *cases)
