@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +24,15 @@ def local_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(fields)), fields)
 
 
+def follows_from(expression: str, columns: DataFrame) -> bool:
+    """Whether an SQL expression needs no other columns than these."""
+    try:
+        columns.selectExpr(expression)
+    except AnalysisException:
+        return False
+    return True
+
+
 def parse_schema(text: str) -> StructType:
     """The schema that ``StructType.json`` wrote."""
     return StructType.fromJson(json.loads(text))

@@ -35,6 +35,9 @@ class Changeset:
     insert, and ``after``, null for a delete. ``supplied`` names the columns that the sync sets.
     In a keyless delete, ``before`` is filled in those columns only. Rows whose op is ``hold``
     record keys that were left alone; they change nothing.
+
+    ``recalled`` names the columns besides the key in which ``before`` is sure to have the stored
+    values. ``basis`` is the ``files_digest`` of the destination that was compared, if known.
     """
 
     rows: DataFrame
@@ -42,6 +45,8 @@ class Changeset:
     supplied: list[str]
     counts: ChangeCounts
     new_ids: range = range(0)
+    recalled: Sequence[str] = ()
+    basis: str | None = None
 
     @classmethod
     def empty(cls, destination: DataFrame) -> Changeset:
@@ -127,7 +132,7 @@ def change_counts(op_col: str = "op") -> list[Column]:
 
 
 def sync_report(changes: DataFrame, op_col: str = "op") -> DataFrame:
-    """The one-row outcome that applying ``changes`` gives."""
+    """The one-row outcome that applying ``changes`` gives, once the guards have passed."""
     message = F.format_string(SUCCESS_MESSAGE, "deletes", "inserts", "updates")
     counted = changes.agg(*change_counts(op_col))
     return counted.select(F.lit(0).alias("rc"), message.alias("msg"), "*")

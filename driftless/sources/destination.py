@@ -10,10 +10,14 @@ from driftless.operators.changeset import Changeset
 
 
 class Destination(Protocol):
-    """A table that takes a changeset all or nothing. It must have one writer at a time."""
+    """A table that takes a changeset all or nothing. It must have one writer at a time.
+
+    ``name`` is for messages; ``address`` also tells it from its namesakes in other stores.
+    """
 
     spark: SparkSession
     name: str
+    address: str
 
     @property
     def keys(self) -> list[str]:

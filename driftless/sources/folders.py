@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from driftless.filesystem import absolute, matching_names
-from driftless.frames import parse_schema
+from driftless.frames import follows_from, parse_schema
 from driftless.functions.names import free_name, quoted
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import BACKFILL_METADATA, DEFAULT_METADATA
 from driftless.sources.layout import cluster_for_writing
-from driftless.sources.releases import Releases, TableVersion
+from driftless.sources.releases import Draft, Releases, TableVersion
 from driftless.workspace import FOLDER_PREFIX, Workspace
 
 # Partition labels: that of an unpartitioned table's only partition, and that of a null value.
@@ -27,10 +27,11 @@ NO_VALUE = "none"
 class FolderTable:
     """A table made of immutable Parquet folders, published through ``releases``."""
 
-    def __init__(self, releases: Releases, name: str) -> None:
+    def __init__(self, releases: Releases | Draft, name: str) -> None:
         self.spark = releases.spark
         self.releases = releases
         self.name = name
+        self.address = f"{releases.root}/{name}"
 
     def create(
         self,
@@ -52,10 +53,9 @@ class FolderTable:
         shares_data = initial_data is not None and partition_by is None
         folders = {WHOLE_TABLE: [absolute(self.spark, initial_data)]} if shares_data else {}
         version = TableVersion(schema.json(), list(keys), partition_by, list(checks), folders)
-        with self.transaction() as table:
-            table.releases.publish({self.name: version})
-            if initial_data is not None and not shares_data:
-                table._write(self.spark.read.schema(schema).parquet(initial_data))
+        if initial_data is not None and not shares_data:
+            version = self._with_rows(version, self.spark.read.schema(schema).parquet(initial_data))
+        self.releases.publish({self.name: version})
         return self
 
     def exists(self) -> bool:
@@ -73,13 +73,15 @@ class FolderTable:
     def keys(self) -> list[str]:
         return self.version.keys
 
-    def within(self, unit: Releases) -> FolderTable:
+    def within(self, unit: Releases | Draft) -> FolderTable:
         """This table as a caller's open transaction sees and changes it."""
         return FolderTable(unit, self.name)
 
     @contextmanager
     def transaction(self) -> Iterator[FolderTable]:
         """This table inside a unit of work that its companions share."""
+        if isinstance(self.releases, Draft):
+            raise TypeError(f"{self.name} is in a unit of work already, and those do not nest")
         with self.releases.transaction() as unit:
             yield self.within(unit)
 
@@ -102,7 +104,7 @@ class FolderTable:
         """Rewrite the partitions that lose a row; elsewhere new rows are merely appended."""
         rows, losing = self._checked(changeset.written()), []
         if not changeset.counts.only_inserts:
-            losing = self._partitions_holding(changeset.displaced_keys())
+            losing = self._partitions_losing(changeset)
             rows = changeset.untouched(self.read(losing)).unionByName(rows)
         self._write(rows, replacing=losing)
 
@@ -145,16 +147,31 @@ class FolderTable:
 
         They may be removed once no reader that began earlier and no writer is still running.
         """
-        home = f"{self.releases.root}/{self.name}"
         paths = [path for paths in self.version.folders.values() for path in paths]
         in_use = {part for path in paths for part in path.split("/")}
-        names = matching_names(self.spark, f"{home}/{FOLDER_PREFIX}*")
-        return [f"{home}/{name}" for name in names if name not in in_use]
+        names = matching_names(self.spark, f"{self.address}/{FOLDER_PREFIX}*")
+        return [f"{self.address}/{name}" for name in names if name not in in_use]
 
-    def _partitions_holding(self, keys: DataFrame) -> list[str]:
-        """Where these keys are stored, going by their files rather than by recomputed labels."""
-        if self.version.partition_by is None:
+    def is_partitioned_by(self, names: Collection[str]) -> bool:
+        """Whether these columns suffice to tell a row's partition."""
+        version = self.version
+        return version.partition_by is None or follows_from(
+            version.partition_by, self.read(()).select(quoted(names))
+        )
+
+    def _partitions_losing(self, changeset: Changeset) -> list[str]:
+        """Where the rows to be replaced are stored.
+
+        Their old values tell, unless they are unknown or the time zone has changed, on which a
+        partition may depend. Then the keys are looked up in the files.
+        """
+        version = self.version
+        if version.partition_by is None:
             return [WHOLE_TABLE]
+        same_zone = version.notes.get("time_zones") == [self._time_zone]
+        if same_zone and self.is_partitioned_by({*changeset.keys, *changeset.recalled}):
+            return self.partitions_of(changeset.displaced())
+        keys = changeset.displaced_keys()
         rows, name = self.read(), free_name("part", keys.columns)
         below_label = F.substring_index(rows.metadataColumn("_metadata")["file_path"], "=", -1)
         stored = rows.withColumn(name, F.substring_index(below_label, "/", 1))
@@ -168,16 +185,28 @@ class FolderTable:
         return rows
 
     def _write(self, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        version = self.version
+        self.releases.publish({self.name: self._with_rows(self.version, rows, replacing)})
+
+    def _with_rows(
+        self, version: TableVersion, rows: DataFrame, replacing: Collection[str] = ()
+    ) -> TableVersion:
+        """Write ``rows`` to new folders, and return the version that has them."""
         rows = rows.select(quoted(parse_schema(version.schema).names))
-        with Workspace(self.spark, f"{self.releases.root}/{self.name}").cleared_on_failure() as new:
+        with Workspace(self.spark, self.address).cleared_on_failure() as new:
             written = _write_partitions(rows, new.new_path("rows"), version)
         replaced = set(replacing)
         folders = {k: paths for k, paths in version.folders.items() if k not in replaced}
+        zones = {self._time_zone, *(version.notes.get("time_zones", ["?"]) if folders else ())}
         for label, path in written.items():
             folders[label] = [*folders.get(label, ()), path]
-        revised = dataclasses.replace(version, folders=folders, revision=version.revision + 1)
-        self.releases.publish({self.name: revised})
+        notes = {**version.notes, "time_zones": sorted(zones)}
+        return dataclasses.replace(
+            version, folders=folders, revision=version.revision + 1, notes=notes
+        )
+
+    @property
+    def _time_zone(self) -> str:
+        return self.spark.conf.get("spark.sql.session.timeZone")
 
 
 def partition_label(partition_by: str) -> Column:

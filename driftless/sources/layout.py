@@ -1,16 +1,20 @@
-"""How rows are distributed over the tasks that write a partitioned table."""
+"""How rows are distributed over partitions, and over the tasks that write them."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftless.functions.names import column, free_name, quoted
+from driftless.functions.names import column, free_name, quote, quoted
 
 WRITERS_PER_PARTITION = 8
 
+# Keeping track of a partition is taken to cost as much as rewriting this many rows.
+ROWS_PER_LISTED_PARTITION = 10
+
 
 def cluster_for_writing(
     rows: DataFrame, partition_cols: Sequence[str], keys: Sequence[str]
@@ -24,3 +28,16 @@ def cluster_for_writing(
     writer = F.pmod(F.hash(F.lit(0), *quoted(keys)), F.lit(WRITERS_PER_PARTITION))
     salted = rows.withColumn(salt, writer)
     return salted.hint("rebalance", *map(column, partition_cols), column(salt)).drop(salt)
+
+
+def key_ranges(rows: DataFrame, key: str, ranges: int | None = None) -> str:
+    """An SQL expression that cuts a numeric key into equally wide ranges, to partition by.
+
+    A change costs a partition's rows and a publish lists all partitions, so by default both grow
+    with the square root of the table. The few most extreme keys do not widen the ranges.
+    """
+    value = column(key).cast("double")
+    size, bounds = rows.agg(F.count("*"), F.percentile_approx(value, [0.001, 0.999])).first()
+    low, high = bounds or (0, 0)
+    ranges = ranges or math.isqrt(size // ROWS_PER_LISTED_PARTITION) + 1
+    return f"floor({quote(key)} / {max(1.0, (high - low) / ranges)}D)"

@@ -55,11 +55,16 @@ class Releases:
             self._known = (number + 1, tables)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self) -> Iterator[Draft]:
         """Hold back what the block publishes, and publish it together if the block finishes."""
-        unit = Transaction(self)
-        yield unit
-        unit.commit()
+        start = self.current()
+        draft = Draft(self.spark, self.root, start)
+        yield draft
+        if draft.changed:
+            now = self.current()
+            if raced := [name for name in draft.changed if now.get(name) != start.get(name)]:
+                raise FileExistsError(f"Another writer has published {raced} in the meantime")
+            self.publish(draft.changed)
 
     def _newest(self) -> tuple[int, dict[str, TableVersion]]:
         name = last_matching_name(self.spark, f"{self.root}/_releases/*.json")
@@ -72,33 +77,23 @@ class Releases:
         return known
 
 
-class Transaction(Releases):
-    """A unit of work: it sees its own changes, and others see them only after ``commit``.
-
-    Transactions nest. An inner one commits into the outer one, so it acts as a savepoint.
-    """
+@dataclass(frozen=True)
+class Draft:
+    """The next release while a unit of work puts it together. Only that unit sees it."""
 
-    def __init__(self, parent: Releases) -> None:
-        super().__init__(parent.spark, parent.root)
-        self._parent = parent
-        self._start = parent.current()
-        self._pending: dict[str, TableVersion] = {}
+    spark: SparkSession
+    root: str
+    start: Mapping[str, TableVersion]
+    changed: dict[str, TableVersion] = field(default_factory=dict)
 
     def current(self) -> dict[str, TableVersion]:
-        return {**self._start, **self._pending}
+        """Every table's version as the unit of work has left it."""
+        return {**self.start, **self.changed}
 
     def publish(self, changed: Mapping[str, TableVersion]) -> None:
-        self._pending.update(changed)
-
-    def commit(self) -> None:
-        """Publish the changes so far, unless another writer changed one of their tables."""
-        if self._pending:
-            now = self._parent.current()
-            if raced := [name for name in self._pending if now.get(name) != self._start.get(name)]:
-                raise FileExistsError(f"Another writer has published {raced} in the meantime")
-            self._parent.publish(self._pending)
-        self._start, self._pending = self.current(), {}
+        """Enter new versions. A write that fails never gets here, so there is nothing to undo."""
+        self.changed.update(changed)
 
     def rollback(self) -> None:
         """Forget the changes so far."""
-        self._pending = {}
+        self.changed.clear()
