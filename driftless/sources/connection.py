@@ -92,6 +92,12 @@ class Database:
             row.next()
             return [row.getLong(i + 1) for i in range(row.getMetaData().getColumnCount())]
 
+    def literal(self, sql: str) -> str | None:
+        """The first value that a query returns, written as SQL; None if it returns no row."""
+        with self.transaction() as unit, closing(unit.connection.createStatement()) as statement:
+            row = statement.executeQuery(sql)
+            return str(self._dialect.compileValue(row.getObject(1))) if row.next() else None
+
     def primary_key(self, schema: str, table: str) -> list[str]:
         """The columns of a table's primary key, in order; empty if it has none."""
         with self.transaction() as unit:

@@ -11,7 +11,7 @@ from contextlib import ExitStack
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DatetimeType, IntegralType, NumericType, StringType
 
 from driftless.functions.names import quoted
 from driftless.operators.changeset import Changeset, filter_changes
@@ -23,7 +23,11 @@ from driftless.sources.connection import Database, DatabaseTransaction
 STAGING_ATTEMPTS = 3
 
 # Databases in which Spark creates text as CLOB do not assign that to VARCHAR without a cast.
-WIDEST_VARCHAR = "VARCHAR(32672)"
+WIDEST_VARCHAR = 32_672
+
+# Large objects, which databases do not sort or compare.
+UNORDERED_TYPES = {"BLOB", "CLOB", "NCLOB", "LONG VARCHAR", "NTEXT", "IMAGE", "JSON", "XML"}
+_WITH_LITERALS = (DatetimeType, NumericType, StringType)
 
 
 class DatabaseTable:
@@ -46,6 +50,7 @@ class DatabaseTable:
     ) -> None:
         self.spark = database.spark
         self.name = database.identifier(schema, table)
+        self.address = f"{database.url} {self.name}"
         self._database = database
         self._schema = schema
         self._table = table
@@ -57,16 +62,22 @@ class DatabaseTable:
         return self._database.primary_key(self._schema, self._table)
 
     def read(self, split_by: str | None = None) -> DataFrame:
-        """Read in parallel ranges of ``split_by``: by default an integer column, keys first."""
+        """Read in parallel ranges of ``split_by``, a column of any type that can be sorted.
+
+        By default that is the key's leading column, for the sake of its index. A table without a
+        key is split by an integer column if it has one.
+        """
         url, options = self._database.url, self._database.options
         whole = self.spark.read.jdbc(url, self.name, properties=options)
-        integers = {f.name for f in whole.schema if isinstance(f.dataType, IntegralType)}
-        split_by = split_by or next((c for c in self.keys + whole.columns if c in integers), None)
+        integers = [f.name for f in whole.schema if isinstance(f.dataType, IntegralType)]
+        split_by = split_by or next(iter(self.keys or integers or self._sortable(whole)), None)
         if split_by is None:
             return whole
-        split = self._database.identifier(split_by)
+        split, ranges = self._database.identifier(split_by), int(options["numPartitions"])
+        if split_by not in integers:
+            conditions = self._equal_ranges(split, ranges)
+            return self.spark.read.jdbc(url, self.name, predicates=conditions, properties=options)
         bounds = self._database.integers(f"SELECT MIN({split}), MAX({split}) FROM {self.name}")
-        ranges = int(options["numPartitions"])
         return self.spark.read.jdbc(url, self.name, split_by, *bounds, ranges, properties=options)
 
     def append(self, rows: DataFrame) -> None:
@@ -91,6 +102,26 @@ class DatabaseTable:
                     message = f"Another writer left {changed} of {pending[op]} rows to {op}"
                     raise SyncError(Status.WRITE_FAILED, message)
 
+    def _sortable(self, rows: DataFrame) -> list[str]:
+        types = self._column_types()
+        plain = (field.name for field in rows.schema if isinstance(field.dataType, _WITH_LITERALS))
+        return [name for name in plain if types[name].upper() not in UNORDERED_TYPES]
+
+    def _equal_ranges(self, split: str, ranges: int) -> list[str]:
+        """Conditions that each row meets exactly one of, found by stepping through the column."""
+        [size] = self._database.integers(f"SELECT COUNT({split}) FROM {self.name}")
+        conditions, beyond = [], [f"{split} IS NOT NULL"]
+        while len(conditions) < ranges - 1:
+            bound = self._database.literal(
+                f"SELECT {split} FROM {self.name} WHERE {beyond[-1]} "
+                f"ORDER BY {split} OFFSET {size // ranges} ROWS FETCH NEXT 1 ROWS ONLY"
+            )
+            if bound is None:
+                break
+            conditions.append(" AND ".join([*beyond, f"{split} <= {bound}"]))
+            beyond.append(f"{split} > {bound}")
+        return [*conditions, f"({' AND '.join(beyond)} OR {split} IS NULL)"]
+
     def _stage(self, rows: DataFrame, expected: int, cleanup: ExitStack) -> DatabaseTable:
         """Write rows to a new work table beside this one, which ``cleanup`` drops."""
         for _ in range(STAGING_ATTEMPTS):
@@ -123,9 +154,18 @@ class DatabaseTable:
             column = self._database.identifier(name)
             values[column] = f"w.{column}"
             if staged_type == "CLOB" and own_types[name] != "CLOB":
-                values[column] = f"CAST(w.{column} AS {WIDEST_VARCHAR})"
+                work._refuse_overlong(name)
+                values[column] = f"CAST(w.{column} AS VARCHAR({WIDEST_VARCHAR}))"
         return values
 
+    def _refuse_overlong(self, name: str) -> None:
+        """A cast would cut such text off without a word."""
+        length = f"LENGTH({self._database.identifier(name)})"
+        [longest] = self._database.integers(f"SELECT MAX({length}) FROM {self.name}")
+        if longest > WIDEST_VARCHAR:
+            message = f"A text of {longest} characters does not fit column {name}"
+            raise SyncError(Status.WRITE_FAILED, message)
+
     def _column_types(self) -> dict[str, str]:
         return self._database.column_types(self._schema, self._table)
 
