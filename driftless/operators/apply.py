@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftless.functions.names import column, free_name, quoted
 from driftless.operators.changeset import filter_changes
 from driftless.operators.columns import conform, match_columns
-from driftless.operators.ids import assign_surrogate_ids, max_surrogate
+from driftless.operators.ids import assign_surrogate_ids, max_surrogate, next_ids
 from driftless.operators.ordering import number_rows
 from driftless.outcome import DELETE, INSERT, UPDATE
 from driftless.workspace import Workspace
@@ -83,8 +83,12 @@ def apply_keyless_deletes(
 def apply_keyless_inserts(
     survivors: DataFrame, changes: DataFrame, id_col: str, op_col: str = "op"
 ) -> DataFrame:
-    """Append new payloads in order, numbered on from the highest id among ``survivors``."""
+    """Append new payloads in order, numbered on from the highest id among ``survivors``.
+
+    Raises if the new ids do not fit the id column.
+    """
     payloads = filter_changes(changes, INSERT, op_col=op_col).drop(op_col, id_col)
     start_after = max_surrogate(survivors, id_col).first().max_id
+    next_ids(survivors.select(column(id_col)).schema[0], start_after, payloads.count())
     numbered = assign_surrogate_ids(payloads, id_col, start_after, payloads.columns)
     return survivors.union(conform(numbered, survivors.schema))

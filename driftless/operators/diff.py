@@ -20,9 +20,10 @@ from driftless.functions.equality import (
 )
 from driftless.functions.names import column, quoted
 from driftless.operators.columns import default_value, destination_keys, match_columns, spellings
-from driftless.operators.lookup import lookup
+from driftless.operators.guards import guard_keys
+from driftless.operators.lookup import lookup, split_by_keys
 from driftless.outcome import CHANGE_OPS, COLLAPSE, DELETE, HOLD, INSERT, KEEP, UPDATE
-from driftless.workspace import Counted
+from driftless.workspace import Counted, Workspace
 
 
 class KeyedComparison:
@@ -60,12 +61,14 @@ class KeyedComparison:
         own = [name for name in destination.columns if name not in needed]
         return cls(source, destination.drop(*own), keys, collation)
 
+    def guard_keys(self) -> None:
+        """Refuse null or repeated keys, which the join would pair with each other."""
+        sides = {"source": self.source, "destination": self.destination}
+        guard_keys(self.columns.key_fields, self.collation, **sides)
+
     def pairs(self, how: str = "full") -> DataFrame:
         """One row per key, with ``op`` ``keep`` if nothing differs. The source is the left side."""
-        joined = self._new_rows().join(self._old_rows(), self._match_names, how)
-        if how == "left_anti":
-            joined = joined.withColumn("old", F.lit(None).cast(self.destination.schema))
-        return joined.select("new", "old", self._op().otherwise(KEEP).alias("op"))
+        return self._joined(self._new_rows(), self._old_rows(), how)
 
     def changes(self, ops: Collection[str] = CHANGE_OPS) -> DataFrame:
         """The pending changes as ``op`` and the whole destination row ``before`` and ``after``."""
@@ -84,6 +87,12 @@ class KeyedComparison:
         """Whether the two rows of a pair differ in one column."""
         return values_differ(self.new, self.old, field, self.collation)
 
+    def _joined(self, new_rows: DataFrame, old_rows: DataFrame, how: str) -> DataFrame:
+        joined = new_rows.join(old_rows, self._match_names, how)
+        if how == "left_anti":
+            joined = joined.withColumn("old", F.lit(None).cast(self.destination.schema))
+        return joined.select("new", "old", self._op().otherwise(KEEP).alias("op"))
+
     def _new_rows(self, *more: Column) -> DataFrame:
         return self._keyed(self.source, F.struct(*quoted(self.columns.names)).alias("new"), *more)
 
@@ -114,11 +123,12 @@ class KeyedComparison:
 
 
 class TolerantComparison(KeyedComparison):
-    """Two tables whose keys may be null or repeated, paired by one aggregation.
+    """Two tables whose keys may be null or repeated.
 
-    A key's rows collapse before the shuffle, however many there are. ``op`` can also be ``hold``
-    or ``collapse``. ``fault_col`` may name a source column that is null for sound rows and
-    otherwise says what is wrong with them; a faulty row holds its key.
+    A pass over the keys finds the irregular ones. Their rows collapse in an aggregation before
+    the shuffle, however many there are; all others take the plain join. ``op`` can also be
+    ``hold`` or ``collapse``. ``fault_col`` may name a source column that is null for sound rows
+    and otherwise says what is wrong with them; a faulty row holds its key.
     """
 
     def __init__(
@@ -128,31 +138,28 @@ class TolerantComparison(KeyedComparison):
         keys: Sequence[str],
         collation: Collation = None,
         fault_col: str | None = None,
+        work: Workspace | None = None,
     ) -> None:
         super().__init__(source, destination, keys, collation)
+        self._work = work
         self._fault_col = fault_col
         self._fault = column(fault_col) if fault_col else F.lit(None).cast("string")
         self._null_key = any_of(map(F.isnull, self._match_names))
 
+    def guard_keys(self) -> None:
+        """No key is refused."""
+
     def pairs(self, how: str = "full") -> DataFrame:
-        """Every key of either side, since one aggregation costs the same whatever ``how`` is."""
-        new_rows = self._new_rows(self._fault.alias("fault"))
-        both = new_rows.unionByName(self._old_rows(), allowMissingColumns=True)
-        new, new_varies = self._reduced(self.new, self.columns.fields, self.collation)
-        old, old_varies = self._reduced(self.old, self.destination.schema.fields, None)
-        per_key = (
-            both.where(~self._null_key)
-            .groupBy(self._match_names)
-            .agg(
-                new.alias("new"),
-                old.alias("old"),
-                (new_varies | old_varies | (F.count("fault") > 0)).alias("held"),
-                (F.count("old") > 1).alias("repeated"),
-            )
-        )
-        unless_held = self._op().when(F.col("repeated"), COLLAPSE).otherwise(KEEP)
-        op = F.when(F.col("held"), HOLD).otherwise(unless_held)
-        return per_key.select("new", "old", op.alias("op"))
+        """One row per key, and whatever ``how`` is, one for each irregular key."""
+        sides = self._new_rows(self._fault.alias("fault")), self._old_rows()
+        sides = [side.where(~self._null_key) for side in sides]
+        if self._is_all_key(self.destination.schema.fields):
+            return self._aggregated(*sides)
+        irregular = self._irregular_keys(*sides)
+        if not irregular.size:
+            return self._joined(*sides, how)
+        regular, others = split_by_keys(sides, irregular, self._match_names, "rows")
+        return self._joined(*regular, how).union(self._aggregated(*others))
 
     def rows_set_aside(self, held: Counted) -> DataFrame:
         """The source rows that are faulty, have a null key or share a key with ``held``.
@@ -166,14 +173,42 @@ class TolerantComparison(KeyedComparison):
         judged = lookup(rows, conflicts, self._match_names, "left")
         return judged.select(reason.alias("reason"), "row").where("reason IS NOT NULL")
 
+    def _irregular_keys(self, new_rows: DataFrame, old_rows: DataFrame) -> Counted:
+        """The keys that are faulty or repeated on a side, with their number of ``rows``."""
+        new_keys = new_rows.select(*self._match_names, F.isnotnull("fault").alias("faulty"))
+        both = new_keys.unionByName(old_rows.select(self._match_names), allowMissingColumns=True)
+        news, olds = F.count("faulty"), F.count("*") - F.count("faulty")
+        is_irregular = (news > 1) | (olds > 1) | F.max("faulty")
+        per_key = both.groupBy(self._match_names).agg(
+            F.when(is_irregular, F.count("*")).alias("rows")
+        )
+        work = self._work or Workspace(self.source.sparkSession)
+        return work.store_counted(per_key.where("rows IS NOT NULL"), "keys")
+
+    def _aggregated(self, new_rows: DataFrame, old_rows: DataFrame) -> DataFrame:
+        both = new_rows.unionByName(old_rows, allowMissingColumns=True)
+        new, new_varies = self._reduced(self.new, self.columns.fields, self.collation)
+        old, old_varies = self._reduced(self.old, self.destination.schema.fields, None)
+        per_key = both.groupBy(self._match_names).agg(
+            new.alias("new"),
+            old.alias("old"),
+            (new_varies | old_varies | (F.count("fault") > 0)).alias("held"),
+            (F.count("old") > 1).alias("repeated"),
+        )
+        unless_held = self._op().when(F.col("repeated"), COLLAPSE).otherwise(KEEP)
+        op = F.when(F.col("held"), HOLD).otherwise(unless_held)
+        return per_key.select("new", "old", op.alias("op"))
+
+    def _is_all_key(self, fields: Sequence[StructField]) -> bool:
+        """Whether the grouping columns are the whole row, which spares a sort-based aggregate."""
+        return len(fields) == len(self.columns.keys) and all_compare_as_is(fields, self.collation)
+
     def _reduced(
         self, row: Column, fields: Sequence[StructField], collation: Collation
     ) -> tuple[Column, Column]:
         """Aggregates for a key's least row on one side, and for whether its rows there differ."""
-        keys = self.columns.keys
-        if len(fields) == len(keys) and all_compare_as_is(fields, self.collation):
-            # The grouping columns are the whole row, which spares a sort-based aggregate.
-            match_name = dict(zip(keys, self._match_names, strict=True))
+        if self._is_all_key(fields):
+            match_name = dict(zip(self.columns.keys, self._match_names, strict=True))
             rebuilt = F.struct(*[F.col(match_name[f.name]).alias(f.name) for f in fields])
             return F.when(F.count(row) > 0, rebuilt), F.lit(False)
         exact, loose = comparable_row(row, fields), comparable_row(row, fields, collation)
@@ -185,16 +220,17 @@ class BrokenKeys(StrEnum):
     """What to do about null and repeated keys, which no Spark table rules out."""
 
     REFUSE = "refuse"
-    """Keys must be unique and never null; a sync checks this first and refuses otherwise."""
+    """Keys must be unique and never null; this is checked first and refused otherwise."""
+
+    TRUST = "trust"
+    """Both tables come from systems that enforce the key, so a dry run need not check it. A sync,
+    which would do harm if that were wrong, checks all the same."""
 
     SET_ASIDE = "set_aside"
     """Skip rows with a null key and count equal copies once. A key with differing rows on
     either side is held: it stays as the destination has it."""
 
 
-COMPARISONS = {BrokenKeys.REFUSE: KeyedComparison, BrokenKeys.SET_ASIDE: TolerantComparison}
-
-
 def _cheapest_join(ops: Collection[str]) -> str:
     """The join that finds these ops. Inserts alone need only the destination's keys."""
     if DELETE in ops:
@@ -214,12 +250,16 @@ def classify_changes(
     broken_keys: BrokenKeys = BrokenKeys.REFUSE,
     op_col: str = "op",
 ) -> DataFrame:
-    """The keys that a sync would insert, update or delete. No guard applies.
+    """The keys that a sync would insert, update or delete. Only the guard on keys applies.
 
     With ``with_payload`` each row has all shared columns: the source's values, or for a delete
     the destination's.
     """
-    comparison = COMPARISONS[broken_keys].of_shared_columns(source, destination, keys, collation)
+    broken_keys = BrokenKeys(broken_keys)
+    kind = TolerantComparison if broken_keys is BrokenKeys.SET_ASIDE else KeyedComparison
+    comparison = kind.of_shared_columns(source, destination, keys, collation)
+    if broken_keys is BrokenKeys.REFUSE:
+        comparison.guard_keys()
     changes = comparison.changes().where(F.col("op") != COLLAPSE)
     rows = changes.select(F.coalesce("after", "before").alias("row"), "op")
     names = comparison.columns.names if with_payload else comparison.columns.keys

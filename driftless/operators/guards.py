@@ -12,13 +12,14 @@ from driftless.frames import local_table, union_all
 from driftless.functions.collation import Collation
 from driftless.functions.equality import any_of, comparable_field
 from driftless.functions.names import column, quoted
+from driftless.operators.changeset import Changeset
 from driftless.operators.columns import destination_keys, same_type, spellings
 from driftless.operators.keyless import KeylessComparison
-from driftless.operators.lookup import lookup
+from driftless.operators.lookup import broadcast_if_few, lookup
 from driftless.operators.sets import DESTINATION_SIDE, SOURCE_SIDE
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.outcome import RETURN_CODES, ChangeCounts, Status, SyncError
-from driftless.workspace import Workspace
+from driftless.workspace import Counted, Workspace
 
 EMPTY_SOURCE_MESSAGE = "The source has no rows; refusing to empty the destination"
 
@@ -52,6 +53,16 @@ def guard_keys(
         raise SyncError(Status.BROKEN_INPUT, " and ".join(problems).capitalize())
 
 
+def guard_changed_keys(destination: DataFrame, changeset: Changeset) -> None:
+    """Refuse changes whose keys the destination holds in more rows than the changes replace."""
+    changed = Counted(changeset.flat().select(quoted(changeset.keys)), changeset.counts.total)
+    found = destination.join(broadcast_if_few(changed), changeset.keys, "left_semi").count()
+    if surplus := found - changeset.counts.updates - changeset.counts.deletes:
+        raise SyncError(
+            Status.BROKEN_INPUT, f"The keys to be changed recur in {surplus} other rows"
+        )
+
+
 def check_deliveries(deliveries: DataFrame, snapshots: DataFrame) -> DataFrame:
     """``guard_empty_source`` for a backlog of extracts at once: their rows, ``rc`` and ``msg``."""
     sizes = snapshots.groupBy(SNAPSHOT_DATE).count()

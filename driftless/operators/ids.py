@@ -10,9 +10,10 @@ from pyspark.sql.types import StructField
 
 from driftless.functions.names import column
 from driftless.operators.keyless import KeylessComparison
+from driftless.operators.lookup import fits_broadcast
 from driftless.operators.ordering import number_rows
 from driftless.outcome import DELETE, INSERT, Status, SyncError
-from driftless.workspace import Workspace
+from driftless.workspace import Counted, Workspace
 
 LARGEST_ID = {"tinyint": 2**7 - 1, "smallint": 2**15 - 1, "int": 2**31 - 1, "bigint": 2**63 - 1}
 
@@ -43,20 +44,28 @@ def next_ids(id_field: StructField, start_after: int, count: int) -> range:
     return range(start_after + 1, start_after + count + 1)
 
 
-def highest_surviving_id(destination: DataFrame, deletes: DataFrame, id_col: str) -> int:
-    """The highest id left after ``deletes``, or 0. The same pass refuses null or repeated ids."""
-    ids = destination.select(column(id_col).alias("id"), F.lit(False).alias("deleted"))
-    per_id = (
-        ids.union(deletes.select(column(id_col), F.lit(True)))
-        .groupBy("id")
-        .agg(F.count_if(~F.col("deleted")).alias("rows"), F.max("deleted").alias("deleted"))
-    )
-    broken, highest = per_id.agg(
-        F.count_if(F.col("id").isNull() | (F.col("rows") > 1)),
-        F.max(F.when(~F.col("deleted"), F.col("id"))),
+def highest_surviving_id(destination: DataFrame, deletes: Counted, id_col: str) -> int:
+    """The highest id left after ``deletes``, or 0.
+
+    The same scan refuses null ids, and deletes that would hit further rows through a repeated
+    id. No id is shuffled, unless the deletes are too many to broadcast; then only the ids between
+    the lowest and the highest of them are.
+    """
+    ids = destination.select(column(id_col).alias("id"))
+    doomed = deletes.rows.select(column(id_col).alias("id"), F.lit(True).alias("deleted"))
+    if fits_broadcast(Counted(doomed, deletes.size)):
+        marked = ids.join(F.broadcast(doomed), "id", "left")
+    else:
+        near = F.col("id").between(*doomed.agg(F.min("id"), F.max("id")).first()).eqNullSafe(True)
+        marked = ids.where(near).join(doomed.distinct(), "id", "left")
+        marked = marked.unionByName(ids.where(~near), allowMissingColumns=True)
+    nulls, hit, highest = marked.agg(
+        F.count_if(F.isnull("id")),
+        F.count("deleted"),
+        F.max(F.when(F.isnull("deleted"), F.col("id"))),
     ).first()
-    if broken:
-        raise SyncError(Status.BROKEN_INPUT, f"The destination has {broken} null or repeated ids")
+    if nulls or hit > deletes.size:
+        raise SyncError(Status.BROKEN_INPUT, "The destination has null or repeated ids")
     return highest or 0
 
 

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from driftless.frames import follows_from
 from driftless.functions.collation import Collation
 from driftless.functions.names import column, quote, quoted
 from driftless.operators.changeset import Changeset, stage_changeset
-from driftless.operators.diff import COMPARISONS, BrokenKeys, KeyedComparison, TolerantComparison
-from driftless.operators.guards import guard_keys
+from driftless.operators.diff import BrokenKeys, KeyedComparison, TolerantComparison
+from driftless.operators.guards import guard_changed_keys
 from driftless.operators.summaries import drifted_rows
 from driftless.outcome import CHANGE_OPS, DELETE, UPDATE, ChangeCounts
 from driftless.plans.result import SyncResult, plan_sync
@@ -39,7 +40,10 @@ def sync_keyed(
     """
 
     def compare(work: Workspace) -> Changeset:
-        comparison = COMPARISONS[broken_keys](source, destination, keys, collation)
+        if BrokenKeys(broken_keys) is BrokenKeys.SET_ASIDE:
+            comparison = TolerantComparison(source, destination, keys, collation, work=work)
+        else:
+            comparison = KeyedComparison(source, destination, keys, collation)
         return stage_keyed_changes(comparison, comparison.changes(ops), work)
 
     return plan_sync(source, destination, compare, max_deletes, work)
@@ -58,13 +62,19 @@ def sync_screened(
 
     ``screen_by`` is an SQL expression of shared columns: a date's year where changes cluster, or
     a hash bucket of the key where they are few. The screening costs one more scan, and spares
-    the shuffle of every group that is already equal.
+    the shuffle of every group that is already equal. Broken keys are refused where they could do
+    harm: within the groups that differ, and where a changed key also occurs in another group.
     """
 
     def compare(work: Workspace) -> Changeset:
         whole = KeyedComparison(source, destination, keys)
         suspects = drifted_rows(whole.source, destination, whole.columns.fields, screen_by, work)
-        return stage_keyed_changes(whole, KeyedComparison(*suspects, keys).changes(), work)
+        comparison = KeyedComparison(*suspects, keys)
+        changeset = stage_keyed_changes(comparison, comparison.changes(), work)
+        all_keys = destination.select(quoted(changeset.keys))
+        if changeset.counts.total and not follows_from(screen_by, all_keys):
+            guard_changed_keys(all_keys, changeset)
+        return changeset
 
     return plan_sync(source, destination, compare, max_deletes, work)
 
@@ -147,8 +157,7 @@ def stage_keyed_changes(
     Validating first keeps a heavily repeated key out of the join.
     """
     columns = comparison.columns
-    if not isinstance(comparison, TolerantComparison):
-        sides = {"source": comparison.source, "destination": comparison.destination}
-        guard_keys(columns.key_fields, comparison.collation, **sides)
+    comparison.guard_keys()
     rows, counts = stage_changeset(changes, work.new_path("changes"))
-    return Changeset(rows, columns.keys, columns.names, counts)
+    recalled = comparison.destination.columns
+    return Changeset(rows, columns.keys, columns.names, counts, recalled=recalled)

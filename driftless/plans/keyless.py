@@ -14,7 +14,7 @@ from driftless.operators.keyless import KeylessComparison, Repeats
 from driftless.operators.ordering import number_stored_rows
 from driftless.outcome import DELETE, INSERT
 from driftless.plans.result import SyncResult, plan_sync
-from driftless.workspace import Workspace
+from driftless.workspace import Counted, Workspace
 
 
 def sync_keyless(
@@ -48,7 +48,7 @@ def sync_keyless(
         staged, counts = stage_changeset(changes, work.new_path("changes"), op_col)
 
         deletes = filter_changes(staged, DELETE, op_col=op_col)
-        highest = highest_surviving_id(destination, deletes, id_name)
+        highest = highest_surviving_id(destination, Counted(deletes, counts.deletes), id_name)
         new_ids = next_ids(id_field, highest, counts.inserts)
         rows = as_changes(conform(deletes, destination.schema), DELETE)
         if new_ids:
@@ -58,6 +58,6 @@ def sync_keyless(
             else:
                 inserts = number_stored_rows(inserts, id_name, highest)
             rows = rows.union(as_changes(conform(inserts, destination.schema), INSERT))
-        return Changeset(rows, [id_name], [id_name, *payload], counts, new_ids)
+        return Changeset(rows, [id_name], [id_name, *payload], counts, new_ids, recalled=payload)
 
     return plan_sync(source, destination, compare, max_deletes, work)

@@ -23,18 +23,23 @@ def sync_changed_partitions(
         raise ValueError(f"{table.name} is not partitioned")
     outcome = Sync(source, table, mode, **options).run()
     new_folders = table.version.folders
-    written = [k for k, paths in new_folders.items() if paths != old_version.folders.get(k)]
+    labels = old_version.folders.keys() | new_folders.keys()
+    written = [
+        label for label in labels if new_folders.get(label) != old_version.folders.get(label)
+    ]
 
     partition = F.expr(old_version.partition_by).alias("partition")
     both = old_rows.select(partition, F.lit(False).alias("is_new"))
-    both = both.union(table.read().select(partition, F.lit(True)))
+    both = both.union(table.read(written).select(partition, F.lit(True)))
+    is_written, before = partition_label("partition").isin(written), F.count_if(~F.col("is_new"))
     sizes = both.groupBy("partition").agg(
-        F.count_if(~F.col("is_new")).alias("rows_before"), F.count_if("is_new").alias("rows_after")
+        before.alias("rows_before"),
+        F.when(is_written, F.count_if("is_new")).otherwise(before).alias("rows_after"),
     )
     fate = (
         F.when(F.col("rows_before") == 0, "created")
         .when(F.col("rows_after") == 0, "dropped")
-        .when(partition_label("partition").isin(written), "rewritten")
+        .when(is_written, "rewritten")
         .otherwise("untouched")
     )
     return outcome, sizes.select("partition", fate.alias("outcome"), "rows_before", "rows_after")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -58,6 +59,17 @@ def files_under(folder):
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@contextmanager
+def shuffled_rows(spark):
+    """A list that gets the number of rows that each stage of the block writes to a shuffle."""
+    context, rows = spark.sparkContext._jsc.sc(), []
+    first = context.dagScheduler().nextStageId()
+    yield rows
+    context.listenerBus().waitUntilEmpty()
+    for stage in range(first, context.dagScheduler().nextStageId()):
+        rows.append(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords())
+
+
 class Stopped(BaseException):
     """Stands for a killed process: nothing in the library handles it."""
 

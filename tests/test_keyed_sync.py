@@ -7,8 +7,9 @@ from driftless import BrokenKeys, Sync, classify_changes, ignore_case_and_paddin
 from driftless.operators import apply, sets
 from driftless.operators.columns import with_defaults
 from driftless.operators.explain import differing_columns
-from driftless.plans.keyed import sync_incremental, sync_soft_delete
-from tests.support import bag, counts, table
+from driftless.outcome import SyncError
+from driftless.plans.keyed import sync_incremental, sync_screened, sync_soft_delete
+from tests.support import bag, counts, shuffled_rows, table
 
 PAIRS = "k int, v string"
 PEOPLE = "FirstName string, LastName string, Department string"
@@ -18,7 +19,7 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 @pytest.fixture
 def office():
-    # Fictional people, made up for the test.
+    # The fictional people of the keyed golden example in FIXTURES.md.
     source = table(
         PEOPLE,
         ("Oscar", "Martinez", "Accounting"),
@@ -211,3 +212,24 @@ def test_a_binary_row_version_can_be_the_mark():
     source = table(schema, (1, "stale", b"\x00\xfe"), (2, "fresh", b"\x00\xff"))
     result = sync_incremental(source, table(schema, (1, "a", b"\x00\xfe")), ["k"], "version")
     assert bag(result.table.drop("version")) == bag([(1, "a"), (2, "fresh")])
+
+
+def test_a_dry_run_refuses_repeated_keys_too():
+    repeated = table(PAIRS, (1, "a"), (1, "b"))
+    with pytest.raises(SyncError, match="repeated keys"):
+        classify_changes(repeated, repeated, ["k"])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("screen_by", ["k DIV 100", "v DIV 100"])
+def test_screening_shuffles_not_even_the_keys_of_equal_groups(spark, screen_by):
+    rows = spark.range(20_000).selectExpr("id AS k", "id AS v")
+    with shuffled_rows(spark) as shuffled:
+        result = sync_screened(rows.replace(7, 8, "v"), rows, ["k"], screen_by)
+    assert counts(result.outcome) == (0, 0, 1, 0)
+    assert sum(shuffled) < 2000
+
+
+def test_screening_notices_a_key_that_recurs_in_an_equal_group():
+    result = sync_screened(table(PAIRS, (1, "a"), (1, "b")), table(PAIRS, (1, "a")), ["k"], "v")
+    assert result.outcome.rc == -5

@@ -3,10 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from driftless import Repeats, SyncError, ignore_case_and_padding, keyless_changes, sync_keyless
-from driftless.operators import keyless
+from driftless import (
+    Repeats,
+    Sync,
+    SyncError,
+    ignore_case_and_padding,
+    keyless_changes,
+    sync_keyless,
+)
+from driftless.operators import apply, keyless, lookup
 from driftless.operators.guards import check_keyless_contract
-from tests.support import bag, counts, table
+from tests.support import bag, counts, shuffled_rows, table
 
 PEOPLE = "ID int, FirstName string, LastName string, Department string"
 
@@ -20,7 +27,7 @@ def sync(source, destination, **options):
 
 
 def test_edited_rows_are_replaced_and_unchanged_ones_keep_their_id():
-    # Fictional people, made up for the test.
+    # The fictional people of the keyless golden example in FIXTURES.md.
     source = table(
         PEOPLE,
         (None, "Stanley", "Hudson", "Sales"),
@@ -86,7 +93,8 @@ def test_the_id_must_be_one_unique_integer_column():
     assert sync_keyless(rows, rows, ["id", "n"]).outcome.rc == -1
     assert sync_keyless(rows, rows, "v").outcome.rc == -1
     assert sync_keyless(rows.select("id"), rows, "id").outcome.rc == -2
-    assert sync_keyless(rows, rows, "n").outcome.rc == -5
+    assert sync_keyless(rows.where("v = 'a'"), rows, "n").outcome.rc == -5
+    assert sync_keyless(rows, rows.replace(2, None), "id").outcome.rc == -5
     with pytest.raises(SyncError, match="repeated keys"):
         check_keyless_contract(rows, rows, "n")
 
@@ -123,3 +131,24 @@ def test_hot_payloads_are_mirrored_across_tasks(spark, monkeypatch):
     synced = sync_keyless(source, destination, "id", repeats="mirror", ordered_ids=False).table
     survivors = [(i, "shrinks") for i in range(1, 8000, 2)]
     assert bag(synced) == bag(survivors + [(i, None) for i in range(8000, 13000)])
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("broadcast_bytes", [lookup.MAX_BROADCAST_BYTES, 0])
+def test_closed_history_is_not_shuffled_and_top_ids_are_reused(
+    spark, stored, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(50_000).selectExpr("id", "id >= 49990 AS is_open", "id AS v")
+    replica = stored(rows, ["id"], partition_by="is_open")
+    source = rows.replace(49_999, -1, "v")
+    with shuffled_rows(spark) as shuffled:
+        outcome = Sync(source, replica, "keyless", scope="is_open").run()
+    assert (counts(outcome), list(outcome.new_ids)) == ((0, 1, 0, 1), [49_999])
+    assert 0 < sum(shuffled) < 200
+
+
+def test_stepwise_inserts_refuse_ids_that_do_not_fit():
+    changes = table("id int, v string, op string", (None, "b", "insert"))
+    with pytest.raises(SyncError, match="do not fit"):
+        apply.apply_keyless_inserts(table("id int, v string", (2**31 - 1, "a")), changes, "id")
