@@ -58,6 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         action="store_true",
         help="repoint a partitioned catalog table partition by partition, which is not atomic",
     )
+    sync.add_argument("--run-id", help="shared by a run's attempts, so that a retry tidies up")
     sync.add_argument("--dry-run", action="store_true", help="compare and report, but do not write")
 
     job = commands.add_parser("job", help="run a job on a folder of Parquet tables")
@@ -93,6 +94,7 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
         destination,
         options.mode,
         options.key,
+        run_id=options.run_id,
         max_deletes=options.max_deletes,
         collation=options.collation,
     )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from contextlib import closing
+from hashlib import sha256
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -39,6 +40,14 @@ def last_matching_name(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().getName() if matches else None
 
 
+def files_digest(rows: DataFrame) -> str:
+    """A digest of the names of the files behind ``rows``. Spark never reuses such a name."""
+    strings = java_class(rows.sparkSession, "org.apache.hadoop.util.StringUtils")
+    # Joined first, since a Java array is fetched with one call per element.
+    listed = strings.join("\n", rows._jdf.inputFiles()).splitlines()
+    return sha256("\n".join(sorted(listed)).encode()).hexdigest()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The whole of a small UTF-8 file."""
     file_system, file = locate(spark, path)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from driftless.frames import local_table, union_all
 from driftless.jobs.tables import STAFF_KEY, Tables
+from driftless.operators.changeset import Changeset
 from driftless.operators.diff import BrokenKeys, KeyedComparison
 from driftless.operators.guards import check_deliveries
 from driftless.operators.sets import count_copies
 from driftless.outcome import KEEP, OUTCOME_SCHEMA, Outcome
 from driftless.plans.calls import Sync, sync_many
 from driftless.plans.keyed import sync_keyed
-from driftless.plans.result import SyncResult, attempt_write
 from driftless.session import concurrently
 from driftless.sources.catalog import CatalogTable
 from driftless.sources.folders import FolderTable
@@ -53,21 +53,20 @@ def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_delete_cap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcomes of a staff sync under four delete caps, each on its own copy of the replica.
 
-    The copies are alike, so one stored changeset serves all four.
+    A cap refuses the whole sync, and only if the deletes are strictly above it.
     """
     tables = Tables(spark, data_dir)
-    replicas = {name: tables.copy("staff_replica") for name in ("none", "zero", "below", "exact")}
-    with sync_keyed(tables["staff_source"], replicas["none"].read(), STAFF_KEY) as result:
-        planned = result.outcome.raise_on_failure()
-        pending = planned.counts.deletes if planned.ok else result.before.count()
-        caps = {"none": None, "zero": 0, "below": max(pending - 1, 0), "exact": pending}
-
-        def attempt(name: str) -> dict[str, object]:
-            outcome = result.capped(caps[name]).publish(replicas[name])
-            limits = {"cap_name": name, "max_deletes": caps[name], "pending_deletes": pending}
-            return {**limits, **outcome.as_row(), "rows_after": replicas[name].read().count()}
-
-        rows = concurrently(spark, attempt, caps)
+    source, original = tables.pair("staff")
+    pending = original.join(source, STAFF_KEY, "left_anti").count()
+    caps = {"none": None, "zero": 0, "below": max(pending - 1, 0), "exact": pending}
+
+    def attempt(name: str) -> dict[str, object]:
+        replica = tables.copy("staff_replica")
+        outcome = Sync(source, replica, max_deletes=caps[name]).run()
+        limits = {"cap_name": name, "max_deletes": caps[name], "pending_deletes": pending}
+        return {**limits, **outcome.as_row(), "rows_after": replica.read().count()}
+
+    rows = concurrently(spark, attempt, caps)
     limits_schema = "cap_name string, max_deletes bigint, pending_deletes bigint"
     schema = f"{limits_schema}, {OUTCOME_SCHEMA}, rows_after bigint"
     return local_table(spark, rows, schema).drop("msg")
@@ -83,7 +82,7 @@ def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def attempt(name: str) -> DataFrame:
         replica = tables.copy("staff_replica", checks=DESTINATION_CHECKS[name])
-        outcome = result.publish(replica)
+        outcome = Sync(source, replica).run()
         afterwards = KeyedComparison.of_shared_columns(source, replica.read(), STAFF_KEY)
         return afterwards.pairs().agg(
             F.lit(name).alias("destination"),
@@ -92,30 +91,26 @@ def sync_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("op") != KEEP).alias("keys_differing"),
         )
 
-    with sync_keyed(source, tables.copy("staff_replica").read(), STAFF_KEY) as result:
-        return union_all(concurrently(spark, attempt, DESTINATION_CHECKS))
+    return union_all(concurrently(spark, attempt, DESTINATION_CHECKS))
 
 
 def sync_outer_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A drill of two syncs in one unit of work that is committed, aborted or partly fails.
 
-    Every scenario has fresh copies. They are alike, so each table is compared only once.
+    Every scenario has fresh copies, which are compared and written inside its unit.
     """
     tables = Tables(spark, data_dir)
 
-    def plan(subject: str) -> SyncResult:
-        replica = tables.copy(f"{subject}_replica")
-        source = tables[f"{subject}_source"]
-        return sync_keyed(source, replica.read(), replica.keys, **KEYED_OPTIONS[subject])
-
     def drill(scenario: str) -> DataFrame:
         store, synced = tables.new_store(), []
-        replicas = {subject: tables.copy(f"{subject}_replica", store=store) for subject in plans}
+        replicas = {name: tables.copy(f"{name}_replica", store=store) for name in KEYED_OPTIONS}
         with store.transaction() as unit:
             for subject, replica in replicas.items():
-                fails = scenario == "inner_failure" and subject == "staff"
-                publish = _publish_and_fail if fails else SyncResult.publish
-                synced.append((replica, publish(plans[subject], replica.within(unit))))
+                source, table = tables[f"{subject}_source"], replica.within(unit)
+                if scenario == "inner_failure" and subject == "staff":
+                    synced.append((replica, _sync_and_fail(source, table)))
+                else:
+                    synced.append((replica, Sync(source, table, **KEYED_OPTIONS[subject]).run()))
             if scenario == "abort":
                 unit.rollback()
         return union_all(
@@ -128,22 +123,18 @@ def sync_outer_transaction(spark: SparkSession, data_dir: str) -> DataFrame:
             for replica, outcome in synced
         )
 
-    plans = dict(zip(KEYED_OPTIONS, concurrently(spark, plan, KEYED_OPTIONS), strict=True))
-    with plans["access"], plans["staff"]:
-        return union_all(concurrently(spark, drill, ["commit", "abort", "inner_failure"]))
+    return union_all(concurrently(spark, drill, ["commit", "abort", "inner_failure"]))
 
 
-def _publish_and_fail(result: SyncResult, replica: FolderTable) -> Outcome:
-    """Publish with a write that breaks off after all its rows are written."""
+def _sync_and_fail(source: DataFrame, replica: FolderTable) -> Outcome:
+    """A sync whose writing tasks break off."""
 
-    def write() -> None:
-        with replica.transaction() as savepoint:
-            savepoint.apply(result.changeset)
-            raise OSError("the drill cuts this write off")
+    def write(changeset: Changeset) -> None:
+        cut_off = F.raise_error(F.lit("The drill cuts this write off")).cast("boolean")
+        replica.replace(changeset.apply_to(replica.read()).where(cut_off))
 
-    if not result.outcome.ok:
-        return result.publish(replica)
-    return attempt_write(replica.name, write, result.outcome)
+    with sync_keyed(source, replica.read(), replica.keys) as result:
+        return result.publish(replica, write, even_if_unchanged=True)
 
 
 def _key_turnover(original: DataFrame, replica: FolderTable) -> DataFrame:

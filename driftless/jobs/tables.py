@@ -12,6 +12,7 @@ from driftless.operators.columns import with_defaults
 from driftless.sources.catalog import CatalogTable, sql_text
 from driftless.sources.delimited import LineField
 from driftless.sources.folders import FolderTable
+from driftless.sources.layout import cluster_for_writing
 from driftless.sources.names import TableName
 from driftless.sources.releases import Releases
 from driftless.sources.scan import scan_table
@@ -22,6 +23,7 @@ ACCESS_KEY = ["staff_id", "group_code"]
 ROSTER_KEY = ["first_name", "last_name"]
 TIMECARD_ID = "row_id"
 TIMECARD_PAYLOAD = ["staff_id", "work_date", "clock_in", "hours_worked", "project_code", "remark"]
+WORK_MONTH = "trunc(work_date, 'month')"
 FEED_VALUES = ["first_name", "last_name", "department", "email", "salary", "is_active"]
 
 # Parquet files carry no constraints, so the replicas' keys and column defaults are declared here.
@@ -114,11 +116,25 @@ class Tables:
         )
         return entry
 
+    def register_rows(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()
+    ) -> TableName:
+        """Store ``rows`` as a catalog table in a new database, with the declared defaults."""
+        entry = self.new_catalog_name(name)
+        schema = with_defaults(rows.schema, DEFAULTS.get(name, {}))
+        table = CatalogTable(self.spark, entry.qualified(self.spark))
+        table.create(schema, self.work.new_path(name), keys, partition_by=partition_by)
+        if partition_by:
+            rows = cluster_for_writing(rows, partition_by, keys)
+        # The catalog lists partition columns last, and inserts go by position.
+        rows.select(*rows.drop(*partition_by).columns, *partition_by).write.insertInto(table.name)
+        return entry
+
     def new_catalog_name(self, name: str) -> TableName:
         """A name for a table in a new database, whose folder is in the workspace."""
         entry = TableName(f"run_{uuid4().hex}", "people", name)
         self.spark.sql(
             f"CREATE DATABASE {entry.namespace(self.spark)} "
-            f"LOCATION {sql_text(self.work.new_path('database'))}"
+            f"LOCATION {sql_text(self.work.new_path(entry.database))}"
         )
         return entry

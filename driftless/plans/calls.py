@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftless.frames import local_table
-from driftless.outcome import ACTION_ERRORS, OUTCOME_SCHEMA, Outcome
+from driftless.outcome import ACTION_ERRORS, OUTCOME_SCHEMA, Outcome, SyncError
 from driftless.plans.keyed import sync_incremental, sync_keyed, sync_screened, sync_soft_delete
 from driftless.plans.keyless import sync_keyless
 from driftless.plans.result import not_comparable, report
 from driftless.session import concurrently
+from driftless.sources.catalog import CatalogTable
+from driftless.sources.database import DatabaseTable
 from driftless.sources.destination import Destination
 from driftless.sources.names import TableName
 from driftless.sources.scan import scan_table
@@ -32,6 +35,9 @@ class Sync:
     ``source`` is a DataFrame, a qualified table name, a path or any kind of destination, which
     is then only read. ``keys`` defaults to the destination's primary key, and ``options`` go to
     the function of the ``mode``.
+
+    A scheduler that retries a task in a new process should pass the task's id as ``run_id``. The
+    retry is then one more attempt of the same run, and finds the work data to discard.
     """
 
     def __init__(
@@ -40,13 +46,16 @@ class Sync:
         destination: Destination,
         mode: str = "keyed",
         keys: Sequence[str] | None = None,
+        *,
+        run_id: str | None = None,
         **options,
     ) -> None:
         if mode not in MODES:
             raise ValueError(f"Unknown mode {mode}; choose one of {', '.join(MODES)}")
         self.source = source
         self.destination = destination
-        self.work = Workspace(destination.spark)
+        run_id = run_id and f"{run_id} {destination.address}"
+        self.work = Workspace(destination.spark, run_id=run_id)
         self._plan, self._keys, self._options = MODES[mode], keys, options
 
     def run(self, dry_run: bool = False) -> Outcome:
@@ -59,18 +68,33 @@ class Sync:
         self.work.clear()
         destination = self.destination
         try:
+            if isinstance(destination, CatalogTable):
+                destination.guard_layout()
             rows, current = self._read_source(), destination.read()
             keys = destination.keys if self._keys is None else self._keys
+        except SyncError as refusal:
+            return report(destination.name, refusal.outcome)
         except ACTION_ERRORS as error:
-            return report(destination.name, not_comparable(error))
-        with self._plan(rows, current, keys, work=self.work, **self._options) as result:
-            return result.outcome if dry_run else result.publish(destination)
+            self.work.clear()
+            return report(destination.name, self._naming_source(not_comparable(error)))
+        result = self._plan(rows, current, keys, work=self.work, **self._options)
+        with dataclasses.replace(result, outcome=self._naming_source(result.outcome)) as result:
+            return result.outcome if dry_run and result.outcome.ok else result.publish(destination)
 
     def _read_source(self) -> DataFrame:
         if isinstance(self.source, str):
             return scan_table(self.destination.spark, self.source)
+        if isinstance(self.source, DatabaseTable):
+            # A live table is read once, so that the rows which are checked are those compared.
+            return self.work.store(self.source.read(), "source")
         return self.source if isinstance(self.source, DataFrame) else self.source.read()
 
+    def _naming_source(self, outcome: Outcome) -> Outcome:
+        if outcome.ok or isinstance(self.source, DataFrame):
+            return outcome
+        name = self.source if isinstance(self.source, str) else self.source.name
+        return dataclasses.replace(outcome, msg=f"{outcome.msg} (source: {name})")
+
 
 def sync_by_name(
     spark: SparkSession,
@@ -79,10 +103,17 @@ def sync_by_name(
     mode: str = "keyed",
     keys: Sequence[str] | None = None,
     max_deletes: int | None = None,
+    *,
+    by_partition: bool = False,
     **options,
 ) -> Outcome:
-    """Sync one named table from another, discovering both schemas and the key on each call."""
-    tables = source.open(spark), destination.open(spark)
+    """Sync one named table from another, discovering schemas, key and layout on each call.
+
+    A partitioned destination has only its changed partitions rewritten. Readers can catch that
+    switch half done, so the caller has to allow it with ``by_partition``; otherwise such a table
+    is refused before anything is compared.
+    """
+    tables = source.open(spark), destination.open(spark, by_partition)
     return Sync(*tables, mode, keys, max_deletes=max_deletes, **options).run()
 
 

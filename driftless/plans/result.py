@@ -6,10 +6,10 @@ import dataclasses
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
+from driftless.filesystem import files_digest
 from driftless.frames import local_table
 from driftless.operators.changeset import Changeset
 from driftless.operators.guards import guard_empty_source, guard_max_deletes
@@ -48,27 +48,22 @@ class SyncResult:
         """The outcome as a one-row table."""
         return local_table(self.before.sparkSession, [self.outcome.as_row()], OUTCOME_SCHEMA)
 
-    def capped(self, max_deletes: int | None) -> SyncResult:
-        """This result, or its refusal if it deletes more than ``max_deletes`` rows."""
-        try:
-            guard_max_deletes(self.outcome.counts, max_deletes)
-        except SyncError as refusal:
-            nothing = Changeset.empty(self.before)
-            return dataclasses.replace(self, outcome=refusal.outcome, changeset=nothing)
-        return self
-
     def publish(
-        self, destination: Destination, write: Callable[[Changeset], None] | None = None
+        self,
+        destination: Destination,
+        write: Callable[[Changeset], None] | None = None,
+        even_if_unchanged: bool = False,
     ) -> Outcome:
         """Apply the changes to ``destination`` all or nothing, log how that ended and return it.
 
-        Nothing is written for a refused sync or if nothing differs. ``write`` stands in for
-        ``destination.apply`` where more than the table itself is to be written.
+        Nothing is written for a refused sync or if nothing differs. The changes fit only the
+        contents that were compared, so publishing them again, or after any other write, fails.
+        ``write`` stands in for ``destination.apply`` where more than the table itself is to be
+        written, if need be ``even_if_unchanged``.
         """
-        if not self.changeset.counts.total:
+        if not self.outcome.ok:
             return report(destination.name, self.outcome)
-        apply = partial(write or destination.apply, self.changeset)
-        return attempt_write(destination.name, apply, self.outcome)
+        return _publish(self.changeset, destination, self.outcome, write, even_if_unchanged)
 
     def __enter__(self) -> SyncResult:
         return self
@@ -80,24 +75,31 @@ class SyncResult:
 
 def publish_changeset(changeset: Changeset, destination: Destination) -> Outcome:
     """Publish changes that were worked out and stored earlier."""
-    success = Outcome.success(changeset.counts)
-    if not changeset.counts.total:
-        return report(destination.name, success)
-    return attempt_write(destination.name, partial(destination.apply, changeset), success)
+    return _publish(changeset, destination, Outcome.success(changeset.counts))
 
 
-def attempt_write(name: str, write: Callable[[], None], success: Outcome) -> Outcome:
-    """Run an all-or-nothing ``write`` of the table ``name``; a failure becomes an outcome."""
+def _publish(
+    changeset: Changeset,
+    destination: Destination,
+    success: Outcome,
+    write: Callable[[Changeset], None] | None = None,
+    even_if_unchanged: bool = False,
+) -> Outcome:
     try:
-        write()
+        if changeset.basis and changeset.basis != files_digest(destination.read()):
+            raise SyncError(Status.WRITE_FAILED, "It has been written since it was compared")
+        if changeset.counts.total or even_if_unchanged:
+            (write or destination.apply)(changeset)
     except (SyncError, *ACTION_ERRORS) as error:
-        message = f"Writing {name} failed and was undone: {root_cause(error)}"
-        return report(name, Outcome(Status.WRITE_FAILED, message))
-    return report(name, success)
+        message = f"The write failed and changed nothing. {root_cause(error)}"
+        return report(destination.name, Outcome(Status.WRITE_FAILED, message))
+    return report(destination.name, success)
 
 
 def report(name: str, outcome: Outcome) -> Outcome:
-    """Log the outcome of a sync of the table ``name``."""
+    """Log the outcome of a sync of the table ``name``; a failure is returned with that name."""
+    if not outcome.ok:
+        outcome = dataclasses.replace(outcome, msg=f"{name} was not synced. {outcome.msg}")
     level = logging.INFO if outcome.ok else logging.WARNING
     log.log(level, "Sync of %s: %s", name, outcome.as_row())
     return outcome
@@ -114,14 +116,16 @@ def plan_sync(
     work = work or Workspace(source.sparkSession)
     try:
         guard_empty_source(source)
-        changeset = compare(work)
+        basis = files_digest(destination)
+        changeset = dataclasses.replace(compare(work), basis=basis)
+        guard_max_deletes(changeset.counts, max_deletes)
     except SyncError as refusal:
         outcome = refusal.outcome
     except ACTION_ERRORS as error:
         outcome = not_comparable(error)
     else:
         outcome = Outcome.success(changeset.counts, changeset.new_ids)
-        return SyncResult(outcome, destination, changeset, work).capped(max_deletes)
+        return SyncResult(outcome, destination, changeset, work)
     return SyncResult(outcome, destination, Changeset.empty(destination), work)
 
 

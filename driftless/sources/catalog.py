@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager, suppress
+from contextlib import contextmanager, suppress
 from typing import Self
 from uuid import uuid4
 
@@ -18,12 +18,15 @@ from driftless.functions.names import column, quote, quoted
 from driftless.operators.changeset import Changeset
 from driftless.operators.columns import DEFAULT_METADATA
 from driftless.outcome import ACTION_ERRORS, Status, SyncError
+from driftless.session import concurrently
 from driftless.sources.layout import cluster_for_writing
 from driftless.workspace import Workspace
 
 # File tables have no constraints, so the primary key is declared in this table property.
 KEY_PROPERTY = "driftless.primary_key"
 
+PARTITIONS_PER_STATEMENT = 500
+
 
 def sql_text(value: str) -> str:
     """A string literal for DDL, which takes no parameters."""
@@ -40,7 +43,7 @@ class CatalogTable:
 
     def __init__(self, spark: SparkSession, name: str, versions_root: str | None = None) -> None:
         self.spark = spark
-        self.name = name
+        self.name = self.address = name
         self._versions_root = versions_root
 
     def create(
@@ -80,13 +83,14 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows`` as the table's contents; a failure leaves the old ones in place."""
-        details = self._describe(self.name)
-        if details.get("partition_columns"):
-            message = "A partitioned table cannot be repointed at once; see PartitionedCatalogTable"
-            raise SyncError(Status.WRITE_FAILED, message)
+        details = _unpartitioned(self._describe(self.name))
         with self._written_aside(rows, details) as (_, location):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_text(location)}")
 
+    def guard_layout(self) -> None:
+        """Refuse a table that this class could not publish, before it is compared in vain."""
+        _unpartitioned(self._describe(self.name))
+
     def _describe(self, target: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").first()[0])
 
@@ -116,26 +120,42 @@ class PartitionedCatalogTable(CatalogTable):
 
     A catalog repoints one partition at a time, so unlike other destinations this one is not
     atomic: readers may see a mix during the switch, and a process killed then leaves one. All
-    data is written before the first switch, and a switch that fails is reverted.
+    data is written before the first switch, and a switch that fails is reverted. A table that
+    turns out to be unpartitioned is published whole.
     """
 
+    def guard_layout(self) -> None:
+        """Every layout will do."""
+
     def apply(self, changeset: Changeset) -> None:
         """Rewrite the partitions that lose or gain a row, and drop those left empty."""
         details, current = self._describe(self.name), self.read()
-        values = [column(name).cast("string").alias(name) for name in details["partition_columns"]]
-        partition = F.to_json(F.struct(*values), {"ignoreNullFields": "false"})
-        losing = current.join(changeset.displaced_keys(), changeset.keys, "left_semi")
-        found = losing.select(partition).union(changeset.written().select(partition))
-        touched = [label for (label,) in found.distinct().collect()]
-
-        rows = changeset.apply_to(current.where(partition.isin(touched)))
-        rows = cluster_for_writing(rows, details["partition_columns"], changeset.keys)
-        with self._written_aside(rows, details) as (twin, location), ExitStack() as undo:
-            nowhere = f"{location}/_dropped"
-            for spec in sorted({_partition_spec(json.loads(label)) for label in touched}):
-                undo.callback(self._point, spec, self._location(self.name, spec), nowhere)
-                self._point(spec, self._location(twin, spec), nowhere)
-            undo.pop_all()
+        if not (names := details.get("partition_columns")):
+            super().apply(changeset)
+            return
+        losing = changeset.displaced()
+        if not set(names) <= {*changeset.keys, *changeset.recalled}:
+            losing = current.join(changeset.displaced_keys(), changeset.keys, "left_semi")
+        # The catalog files empty text under null.
+        values = [F.nullif(column(name).cast("string"), F.lit("")).alias(name) for name in names]
+        found = losing.select(values).union(changeset.written().select(values))
+        touched = [row.asDict() for row in found.distinct().collect()]
+
+        rows = changeset.apply_to(in_partitions(current, touched))
+        rows = cluster_for_writing(rows, names, changeset.keys)
+        with self._written_aside(rows, details) as (twin, location):
+            specs, nowhere = sorted(map(_partition_spec, touched)), f"{location}/_dropped"
+            old, new = self._locations(self.name, specs), self._locations(twin, specs)
+            try:
+                self._switch(old, new, nowhere)
+            except BaseException:
+                self._switch(self._locations(self.name, specs), old, nowhere)
+                raise
+
+    def _locations(self, table: str, specs: Sequence[str]) -> dict[str, str]:
+        """The folders of those of the partitions that the table has."""
+        folders = concurrently(self.spark, lambda spec: self._location(table, spec), specs)
+        return {spec: folder for spec, folder in zip(specs, folders, strict=True) if folder}
 
     def _location(self, table: str, spec: str) -> str | None:
         try:
@@ -145,18 +165,57 @@ class PartitionedCatalogTable(CatalogTable):
                 raise
             return None
 
-    def _point(self, spec: str, location: str | None, nowhere: str) -> None:
-        """Create or move a partition, or for no ``location`` drop it and keep its files."""
-        alter, target = f"ALTER TABLE {self.name}", sql_text(location or nowhere)
-        self.spark.sql(f"{alter} ADD IF NOT EXISTS {spec} LOCATION {target}")
-        self.spark.sql(f"{alter} {spec} SET LOCATION {target}")
-        if location is None:
-            self.spark.sql(f"{alter} DROP {spec}")
+    def _switch(self, old: Mapping[str, str], new: Mapping[str, str], nowhere: str) -> None:
+        """Turn the ``old`` partitions into the ``new`` ones.
+
+        Those to be dropped are first pointed ``nowhere``, so that the catalog keeps their files.
+        """
+        added = [f"{spec} LOCATION {sql_text(new[spec])}" for spec in new if spec not in old]
+        self._alter_in_batches("ADD", " ", added)
+        moved = [spec for spec in old if old[spec] != new.get(spec)]
+        concurrently(self.spark, lambda spec: self._point(spec, new.get(spec, nowhere)), moved)
+        self._alter_in_batches("DROP", ", ", [spec for spec in old if spec not in new])
+
+    def _point(self, spec: str, location: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} {spec} SET LOCATION {sql_text(location)}")
+
+    def _alter_in_batches(self, action: str, separator: str, clauses: Sequence[str]) -> None:
+        for start in range(0, len(clauses), PARTITIONS_PER_STATEMENT):
+            batch = separator.join(clauses[start : start + PARTITIONS_PER_STATEMENT])
+            self.spark.sql(f"ALTER TABLE {self.name} {action} {batch}")
+
+
+def in_partitions(rows: DataFrame, partitions: Sequence[Mapping[str, str | None]]) -> DataFrame:
+    """The rows of one or more partitions, given their values as text.
+
+    Each column is compared with a list of typed values, which a metastore can prune by.
+    """
+    names = list(partitions[0])
+    for name in names:
+        data_type, values = rows.schema[name].dataType, {each[name] for each in partitions}
+        typed = [f"CAST({sql_text(v)} AS {data_type.simpleString()})" for v in values - {None}]
+        listed = F.expr(f"{quote(name)} IN ({', '.join(sorted(typed))})") if typed else F.lit(False)
+        rows = rows.where(listed | column(name).isNull() if None in values else listed)
+    if len(names) == 1:
+        return rows
+    texts = [", ".join(map(_text_or_null, each.values())) for each in partitions]
+    own = ", ".join(f"CAST({name} AS STRING)" for name in quoted(names))
+    return rows.where(f"array({own}) IN ({', '.join(f'array({text})' for text in texts)})")
+
+
+def _unpartitioned(details: dict) -> dict:
+    if details.get("partition_columns"):
+        message = "A partitioned table cannot be switched at once; allow a sync by partition"
+        raise SyncError(Status.WRITE_FAILED, message)
+    return details
+
+
+def _text_or_null(value: str | None) -> str:
+    return "NULL" if value is None else sql_text(value)
 
 
 def _partition_spec(values: Mapping[str, str | None]) -> str:
-    """A partition clause. The catalog files empty text under null."""
-    parts = [f"{quote(name)} = {sql_text(v) if v else 'NULL'}" for name, v in values.items()]
+    parts = [f"{quote(name)} = {_text_or_null(value)}" for name, value in values.items()]
     return f"PARTITION ({', '.join(parts)})"
 
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 from driftless.functions.names import quote
-from driftless.sources.catalog import CatalogTable
+from driftless.sources.catalog import CatalogTable, PartitionedCatalogTable
 from driftless.sources.connection import Database
 from driftless.sources.database import DatabaseTable
 from driftless.sources.destination import Destination
@@ -37,10 +37,11 @@ class TableName(NamedTuple):
         """The name as Spark SQL takes it."""
         return f"{self.namespace(spark)}.{quote(self.table)}"
 
-    def open(self, spark: SparkSession) -> Destination:
+    def open(self, spark: SparkSession, by_partition: bool = False) -> Destination:
         """The table itself. One in a JDBC catalog is reached through that catalog's settings."""
         if spark.conf.get(self._setting, None) != JDBC_CATALOG:
-            return CatalogTable(spark, self.qualified(spark))
+            kind = PartitionedCatalogTable if by_partition else CatalogTable
+            return kind(spark, self.qualified(spark))
         prefix, settings = f"{self._setting}.", spark.conf.getAll.items()
         properties = {k.removeprefix(prefix): v for k, v in settings if k.startswith(prefix)}
         database = Database(spark, properties.pop("url"), properties)

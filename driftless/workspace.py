@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
-from uuid import uuid4
+from uuid import NAMESPACE_OID, uuid4, uuid5
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -45,12 +45,18 @@ class Workspace:
 
     No other run can know its name, so concurrent runs never collide and a stopped run's
     leftovers are never read again. It is the only kind of folder that the library removes.
+
+    Processes that give the same ``run_id`` are attempts of one run and get the same folder. Its
+    name is a digest of the id, so no id can point at anything but a workspace.
     """
 
-    def __init__(self, spark: SparkSession, parent: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, parent: str | None = None, run_id: str | None = None
+    ) -> None:
         self.spark = spark
         parent = absolute(spark, parent or shared_folder(spark))
-        self._root = f"{parent}/{FOLDER_PREFIX}{uuid4().hex}"
+        name = uuid4() if run_id is None else uuid5(NAMESPACE_OID, run_id)
+        self._root = f"{parent}/{FOLDER_PREFIX}{name.hex}"
         self._serial = count(1)
 
     def new_path(self, label: str) -> str:

@@ -18,6 +18,7 @@ from driftless import (
 from driftless.filesystem import write_new_text
 from driftless.operators.changeset import read_changeset, stage_changeset
 from driftless.outcome import ACTION_ERRORS
+from driftless.sources.catalog import in_partitions
 from tests.support import Stopped, bag, counts, files_under, reopened, stopping, table
 
 PAIRS = "k int, v string"
@@ -101,6 +102,12 @@ def test_a_unit_of_work_that_raises_publishes_nothing(stored):
     assert bag(replica.read()) == bag(OLD)
 
 
+def test_units_of_work_do_not_nest(stored):
+    with stored(table(PAIRS, *OLD), ["k"]).transaction() as unit:
+        with pytest.raises(TypeError, match="do not nest"), unit.transaction():
+            pass
+
+
 def test_a_unit_of_work_does_not_overwrite_another_writer(stored):
     replica = stored(table(PAIRS, *OLD), ["k"])
     with pytest.raises(FileExistsError), replica.transaction() as unit:
@@ -115,13 +122,16 @@ def test_a_unit_of_work_does_not_overwrite_another_writer(stored):
 def test_a_stopped_sync_can_be_run_again(stored, after_publishing):
     replica = stored(table(PAIRS, *OLD), ["k"])
     source = table("v string", ("a",), ("z",))
-    sync = Sync(source, stopping(replica, 1, after_publishing), "keyless")
+    stopped = Sync(source, stopping(replica, 1, after_publishing), "keyless", run_id="../night 1")
     with pytest.raises(Stopped):
-        sync.run()
-    assert not sync.work.is_empty()
-    assert counts(sync.run()) == ((0, 0, 0, 0) if after_publishing else (0, 1, 0, 2))
+        stopped.run()
+    other_table = stored(table(PAIRS, *OLD), ["k"], "other")
+    assert Sync(table(PAIRS), other_table, run_id="../night 1").run().rc == -4
+    assert not stopped.work.is_empty()
+    retry = Sync(source, reopened(replica), "keyless", run_id="../night 1")
+    assert counts(retry.run()) == ((0, 0, 0, 0) if after_publishing else (0, 1, 0, 2))
     assert bag(reopened(replica).read()) == bag([(1, "a"), (2, "z")])
-    assert sync.work.is_empty()
+    assert stopped.work.is_empty()
 
 
 def test_the_changes_that_were_counted_are_the_ones_applied(spark, stored, tmp_path):
@@ -197,10 +207,11 @@ def test_a_catalog_length_limit_rolls_the_sync_back(spark, in_catalog):
     assert bag(spark.table(replica.qualified(spark))) == bag(OLD)
 
 
-def test_a_partitioned_table_cannot_be_published_in_one_step(spark, in_catalog):
-    replica = in_catalog("(k int, v string) USING parquet PARTITIONED BY (v)", OLD)
-    assert Sync(table(PAIRS, *NEW), CatalogTable(spark, replica.qualified(spark))).run().rc == -3
-    assert bag(spark.table(replica.qualified(spark))) == bag(OLD)
+def test_refusals_name_their_tables(spark, in_catalog):
+    source, replica = (in_catalog("(k int, v string) USING parquet", rows) for rows in ([], OLD))
+    outcome = sync_by_name(spark, source, replica)
+    assert outcome.rc == -4
+    assert source.qualified(spark) in outcome.msg and replica.qualified(spark) in outcome.msg
 
 
 PARTITIONED = "(k int, v string) USING parquet PARTITIONED BY (v)"
@@ -208,6 +219,46 @@ BEFORE = [(1, "stays"), (2, "moves"), (3, None), (4, None), (5, "it's 5%/a b")]
 AFTER = [(1, "stays"), (2, "new 10%20"), (3, None), (5, "it's 5%/a b"), (6, "it's 5%/a b")]
 
 
+@pytest.mark.parametrize("kind", ["folders", "catalog", "catalog partitions"])
+def test_changes_are_published_only_to_the_contents_compared(spark, stored, in_catalog, kind):
+    if kind == "folders":
+        replica = stored(table(PAIRS, *OLD), ["k"])
+    elif kind == "catalog":
+        replica = in_catalog("(k int, v string) USING parquet", OLD).open(spark)
+    else:
+        replica = in_catalog(PARTITIONED, OLD).open(spark, by_partition=True)
+    grown = [*OLD, (4, "d")]
+    first, overtaken = (sync_keyed(table(PAIRS, *grown), replica.read(), ["k"]) for _ in range(2))
+    assert [result.publish(replica).rc for result in (first, first, overtaken)] == [0, -3, -3]
+    assert bag(replica.read()) == bag(grown)
+
+
+def test_a_partitioned_table_is_refused_before_comparing_unless_allowed(spark, in_catalog):
+    replica = in_catalog(PARTITIONED, OLD)
+    unreadable = spark.range(1).select(F.raise_error("compared").cast("int").alias("k"))
+    outcome = Sync(unreadable, CatalogTable(spark, replica.qualified(spark))).run()
+    assert (outcome.rc, "by partition" in outcome.msg) == (-3, True)
+
+    files = set(spark.table(replica.qualified(spark)).inputFiles())
+    source = in_catalog(PARTITIONED, [*OLD, (4, "c")])
+    assert counts(sync_by_name(spark, source, replica, by_partition=True)) == (0, 1, 0, 0)
+    [replaced] = files - set(spark.table(replica.qualified(spark)).inputFiles())
+    assert "v=c" in replaced
+
+
+def test_only_the_changed_combinations_of_partition_values_are_written(spark, in_catalog):
+    rows = [(1, "a"), (1, None), (2, "a"), (2, None)]
+    name = in_catalog("(own int, k int, v string) USING parquet PARTITIONED BY (k, v)", rows)
+    replica = name.open(spark, by_partition=True)
+    files = set(replica.read().inputFiles())
+    wanted = [{"k": "1", "v": "a"}, {"k": "2", "v": None}]
+    assert bag(in_partitions(replica.read(), wanted).drop("own")) == bag([rows[0], rows[3]])
+    sync = Sync(table(PAIRS, (2, "a"), (2, "b")), replica, keys=["k", "v"], broken_keys="set_aside")
+    assert counts(sync.run()) == (0, 1, 0, 1)
+    assert len(files & set(replica.read().inputFiles())) == 3
+    assert bag(replica.read().drop("own")) == bag([*rows[1:], (2, "b")])
+
+
 def test_only_changed_catalog_partitions_are_repointed(spark, in_catalog, tmp_path):
     replica = PartitionedCatalogTable(spark, in_catalog(PARTITIONED, BEFORE).qualified(spark))
     files, in_use = files_under(tmp_path), set(replica.read().inputFiles())
@@ -221,7 +272,7 @@ def test_only_changed_catalog_partitions_are_repointed(spark, in_catalog, tmp_pa
 
 def test_a_failed_partition_switch_is_reverted(spark, in_catalog, monkeypatch):
     replica = PartitionedCatalogTable(spark, in_catalog(PARTITIONED, BEFORE).qualified(spark))
-    point, failures = replica._point, iter([False, False, False, True])
+    point, failures = replica._point, iter([False, False, True])
 
     def point_until_the_catalog_fails(*arguments):
         if next(failures, False):

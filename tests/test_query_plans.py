@@ -6,8 +6,9 @@ import pytest
 
 from driftless import CatalogTable, Sync, classify_changes
 from driftless.jobs import audits, comparisons, keyless, rosters, runs
-from driftless.jobs.tables import STAFF_KEY, Tables
+from driftless.jobs.tables import ROSTER_KEY, STAFF_KEY, Tables
 from driftless.operators.snapshots import latest_snapshot
+from driftless.sources.catalog import in_partitions
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -48,6 +49,23 @@ def test_filters_reach_the_files(spark, folder, plan_of):
     assert re.search(r"PartitionFilters: \[[^]]*= update", plan_of(updates))
 
 
+def test_only_irregular_keys_are_sorted_into_groups(spark, folder, plan_of):
+    tables = Tables(spark, folder)
+    source, replica = latest_snapshot(tables["roster_snapshots"]), tables["roster_replica"]
+    plan = plan_of(classify_changes(source, replica, ROSTER_KEY, broken_keys="set_aside"))
+    plain_join, aggregation = plan.split("SortAggregate", 1)
+    assert ("FullOuter" in plain_join, plain_join.count("LeftAnti")) == (True, 2)
+    assert aggregation.count("LeftSemi") == 2
+
+
+def test_changed_partitions_are_selected_by_typed_values(spark, folder, plan_of):
+    rows = spark.range(3).selectExpr("id", "DATE '2025-03-01' + INT(id) AS day")
+    name = Tables(spark, folder).register_rows("days", rows, ["id"], ["day"])
+    wanted = [{"day": day} for day in ("2025-03-01", "2025-03-02", None)]
+    plan = plan_of(in_partitions(name.open(spark).read(), wanted))
+    assert re.search(r"PartitionFilters: \[\(day#\d+ IN \(2025-03-01,2025-03-02\) OR isnull", plan)
+
+
 def test_bucketed_tables_stay_free_of_shuffles_from_sync_to_sync(spark, folder, plan_of):
     tables, sides = Tables(spark, folder), []
     for name in ("staff_source", "staff_replica"):
