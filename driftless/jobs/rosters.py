@@ -11,7 +11,7 @@ from driftless.jobs.tables import ROSTER_KEY, ROSTER_LINE, Tables
 from driftless.operators import guards, key_quality, sets, snapshots
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.plans import merge, nightly, quarantine
-from driftless.sources.delimited import faulty_lines
+from driftless.sources.delimited import faulty_lines, write_lines
 
 ROSTER_VALUES = ["department", "grade", "started_on"]
 
@@ -66,7 +66,7 @@ def sync_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     delivery = tables.work.new_path("delivery")
-    tables["roster_export"].select("raw_line").write.text(delivery, lineSep="\n")
+    write_lines(tables["roster_export"], delivery)
     replica = tables.copy("roster_replica")
     quarantine.sync_from_text_files(
         delivery, ROSTER_LINE, replica, replica.companion("quarantine")

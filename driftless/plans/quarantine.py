@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +33,36 @@ def sync_with_quarantine(
 ) -> Outcome:
     """A keyed sync that sets broken keys aside instead of refusing.
 
-    Before the destination changes, ``quarantine`` is replaced by the source rows that were not
-    used, each with its reason. A source without any sound row counts as empty.
+    A sync that succeeds replaces ``quarantine`` by the source rows that were not used, each with
+    its reason; any other leaves it alone. If both tables are in one store they are published
+    together, and otherwise the quarantine right after. A source without a sound row is empty.
     """
-    current = destination.read()
+    current, work = destination.read(), Workspace(destination.spark)
+
+    @cache
+    def comparison() -> TolerantComparison:
+        return TolerantComparison(source, current, destination.keys, collation, fault_col, work)
 
     def compare(work: Workspace) -> Changeset:
-        comparison = TolerantComparison(source, current, destination.keys, collation, fault_col)
-        changeset = stage_keyed_changes(comparison, comparison.changes((*CHANGE_OPS, HOLD)), work)
+        return stage_keyed_changes(comparison(), comparison().changes((*CHANGE_OPS, HOLD)), work)
+
+    def write(changeset: Changeset) -> None:
         held = changeset.held()
-        unused = comparison.rows_set_aside(Counted(held, held.count()))
-        quarantine.ensure(unused.schema).replace(unused)
-        return changeset
+        unused = comparison().rows_set_aside(Counted(held, held.count()))
+        with quarantine.transaction() as unit:
+            unit.ensure(unused.schema).replace(unused)
+            if changeset.counts.total:
+                _in_unit_if_possible(destination, unit).apply(changeset)
 
     sound = source.where(column(fault_col).isNull()) if fault_col else source
-    with plan_sync(sound, current, compare, max_deletes) as result:
-        return result.publish(destination)
+    with plan_sync(sound, current, compare, max_deletes, work) as result:
+        return result.publish(destination, write, even_if_unchanged=True)
+
+
+def _in_unit_if_possible(destination: Destination, unit: FolderTable) -> Destination:
+    if isinstance(destination, FolderTable) and destination.releases.root == unit.releases.root:
+        return destination.within(unit.releases)
+    return destination
 
 
 def sync_from_text_files(

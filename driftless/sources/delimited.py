@@ -6,14 +6,17 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from driftless.filesystem import matching_names
 from driftless.functions.names import quoted
 from driftless.operators.lookup import lookup
 from driftless.workspace import Workspace
 
 LINE_SCHEMA = "raw_line string"
+LINES_PER_PART = 1_000_000
+BYTE_ORDER_MARK = "\ufeff"
 
 # The only spellings accepted per type. Spark's casts alone also take signs, spaces and part dates.
 VALUE_PATTERNS = {
@@ -43,11 +46,32 @@ class LineField:
 
 
 def read_lines(spark: SparkSession, path: str, line_break: str = "\n") -> DataFrame:
-    """Every ``raw_line`` of the files at ``path``, blank ones too, with its ``file_name``."""
+    """Every ``raw_line`` of the files at ``path``, blank ones too, with its ``file_name``.
+
+    Files that ``write_lines`` has cut into parts go by the name that they were delivered under.
+    """
+    if matching_names(spark, f"{path}/file_name=*"):
+        schema = f"{LINE_SCHEMA}, file_name string, part bigint"
+        lines = spark.read.schema(schema).text(path, lineSep=line_break)
+        return lines.select("file_name", "raw_line")
     lines = spark.read.schema(LINE_SCHEMA).text(path, lineSep=line_break)
     return lines.select(F.col("_metadata.file_name").alias("file_name"), "raw_line")
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Lay out (``file_name``, ``line_no``, ``raw_line``) as text files that read back unchanged.
+
+    Readers drop a byte order mark at the start of a file. So each file is given one, and a first
+    line that happens to begin with the same character keeps it.
+    """
+    place = ["file_name", "part"]
+    parts = lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
+    is_first = F.row_number().over(Window.partitionBy(place).orderBy("line_no")) == 1
+    marked = F.concat_ws("", F.when(is_first, BYTE_ORDER_MARK), "raw_line")
+    ordered = parts.withColumn("raw_line", marked).sortWithinPartitions(*place, "line_no")
+    ordered.select(*place, "raw_line").write.partitionBy(place).text(path, lineSep="\n")
+
+
 def parse_lines(lines: DataFrame, fields: Sequence[LineField], separator: str = "|") -> DataFrame:
     """Add the typed fields of each ``raw_line``, and its first fault as ``reason`` or null.
 

@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from driftless import FolderTable, Sync
@@ -13,8 +14,9 @@ from driftless.plans.quarantine import (
     sync_from_text_files,
     sync_with_quarantine,
 )
-from driftless.sources.delimited import LineField
-from tests.support import Stopped, bag, counts, reopened, stopping, table
+from driftless.sources.delimited import LineField, read_lines, write_lines
+from driftless.sources.layout import key_ranges
+from tests.support import Stopped, bag, counts, files_under, reopened, stopping, table
 
 PAIRS = "k int, v string"
 OLD = [(1, "a"), (2, "b"), (3, "c")]
@@ -95,6 +97,41 @@ def test_a_bad_line_never_causes_a_delete(stored, tmp_path):
     )
 
 
+def test_delivered_lines_read_back_unchanged_under_their_file_name(spark, tmp_path):
+    lines = [
+        ("001", 1, "\ufeffAnn|Oak"),
+        ("001", 2, ""),
+        ("a/b 5%.txt", 3, ""),
+        ("001", 4, "\ufeff\r"),
+    ]
+    write_lines(table("file_name string, line_no int, raw_line string", *lines), f"{tmp_path}/day")
+    assert bag(read_lines(spark, f"{tmp_path}/day")) == bag((name, line) for name, _, line in lines)
+
+
+def test_a_quarantine_is_published_with_its_table_or_not_at_all(stored):
+    replica = stored(table(PAIRS, *OLD), ["k"], checks=["v <> 'rejected'"])
+    quarantine = replica.companion("quarantine")
+    assert sync_with_quarantine(table(PAIRS, *OLD, (None, "first")), replica, quarantine).ok
+    for row, cap, rc in [(OLD[0], 0, -2), ((1, "rejected"), None, -3)]:
+        source = table(PAIRS, row, (None, "later"))
+        assert sync_with_quarantine(source, replica, quarantine, cap).rc == rc
+        assert bag(quarantine.read().select("row.v")) == bag([("first",)])
+    with pytest.raises(Stopped):
+        sync_with_quarantine(table(PAIRS, *NEW), replica, stopping(quarantine, 1, after=True))
+    assert (bag(replica.read()), quarantine.read().count()) == (bag(NEW), 0)
+
+
+def test_each_batch_writes_only_its_key_ranges(spark, stored):
+    rows = spark.range(2000)
+    replica = stored(rows, ["id"], partition_by=key_ranges(rows, "id", 20))
+    first_files = files_under(replica.address)
+    assert counts(sync_in_batches(rows.where("id % 10 > 0"), replica, batches=4)) == (0, 0, 0, 200)
+    written = [
+        file for file in files_under(replica.address) - first_files if file.suffix == ".parquet"
+    ]
+    assert sum(pq.read_metadata(file).num_rows for file in written) < 1.2 * 2000
+
+
 def test_values_that_do_not_fit_are_set_aside_and_rounded_ones_settle(stored):
     prices = table("k int, price int", (1, 5), (2, 6), (3, 7))
     replica = stored(prices.selectExpr("k", "CAST(price AS DECIMAL(3, 1))"), ["k"])
