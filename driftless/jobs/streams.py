@@ -11,10 +11,12 @@ from driftless.jobs.tables import (
     STAFF_KEY,
     TIMECARD_ID,
     TIMECARD_PAYLOAD,
+    WORK_MONTH,
     Tables,
 )
 from driftless.monitoring.run_log import RUN_LOG_SCHEMA
 from driftless.operators.ids import max_surrogate
+from driftless.sources.layout import key_ranges
 from driftless.streaming import monitors, replicas
 from driftless.streaming.sink import catch_up
 
@@ -35,13 +37,13 @@ TIMECARD_SCHEMA = """
 
 
 def stream_apply_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staff replica, stored in key buckets, as kept current from the change feed.
+    """The staff replica, stored in key ranges, as kept current from the change feed.
 
     The highest ``change_seq`` of each person wins, so late and repeated messages do no harm.
     """
     tables = Tables(spark, data_dir)
-    bucket = f"pmod(xxhash64(staff_id), {spark.sparkContext.defaultParallelism})"
-    replica = tables.copy("staff_replica", [*STAFF_KEY, *FEED_VALUES], partition_by=bucket)
+    ranges = key_ranges(tables["staff_replica"], "staff_id")
+    replica = tables.copy("staff_replica", [*STAFF_KEY, *FEED_VALUES], partition_by=ranges)
     catch_up(replicas.apply_feed(tables.stream("staff_feed", FEED_SCHEMA), replica))
     return replicas.live_rows(replica)
 
@@ -52,8 +54,8 @@ def stream_keyless_append(spark: SparkSession, data_dir: str) -> DataFrame:
     Each is appended once. Nothing is deleted, since a batch says nothing about the rows it lacks.
     """
     tables = Tables(spark, data_dir)
-    replica = tables.copy("timecard_replica")
-    highest_before = max_surrogate(replica.read(), TIMECARD_ID).first().max_id
+    replica = tables.copy("timecard_replica", partition_by=WORK_MONTH)
+    highest_before = max_surrogate(tables["timecard_replica"], TIMECARD_ID).first().max_id
     arrivals = tables.stream("timecard_source", TIMECARD_SCHEMA)
     catch_up(replicas.append_new_payloads(arrivals, replica))
     appended = replica.read().where(F.col(TIMECARD_ID) > highest_before)

@@ -32,6 +32,12 @@ def compact_feed(feed: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
     return lasting.select(*quoted(keys), net_op.alias("net_op"), "changes", "last_seq", "last.*")
 
 
+def latest_messages(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest message of each key, which alone decides a replay."""
+    newest = F.max_by(F.struct(*quoted(feed.columns)), F.struct(SEQUENCE))
+    return feed.groupBy(quoted(keys)).agg(newest.alias("newest")).select("newest.*")
+
+
 def replay_feed(state: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge messages into ``state``, a table that also has ``last_seq`` and ``is_deleted``.
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,18 +10,16 @@ from pyspark.sql.types import BooleanType, LongType
 from driftless.functions.digests import row_digest
 from driftless.functions.names import free_name, quoted
 from driftless.operators.columns import conform, match_columns
-from driftless.operators.feed import replay_feed
+from driftless.operators.feed import latest_messages, replay_feed
 from driftless.operators.ids import max_surrogate, next_ids
 from driftless.operators.keyless import surrogate_id
+from driftless.operators.lookup import broadcast_if_few
 from driftless.operators.ordering import number_stored_rows
 from driftless.operators.sets import source_minus_dest
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.sources.folders import FolderTable
 from driftless.streaming.sink import upsert, write_into
-from driftless.workspace import Workspace
-
-# The digests of a batch with at most this many rows, 8 bytes each, are broadcast.
-MAX_BROADCAST_DIGESTS = 2_000_000
+from driftless.workspace import Counted, Workspace
 
 
 def apply_feed(feed: DataFrame, table: FolderTable) -> DataStreamWriter:
@@ -30,21 +27,26 @@ def apply_feed(feed: DataFrame, table: FolderTable) -> DataStreamWriter:
 
     The table gains ``last_seq`` and ``is_deleted``, which make late and repeated messages
     harmless. It may be partitioned by a function of its key, and a batch then rewrites only the
-    partitions that it mentions.
+    partitions that it mentions, and shuffles only the rows that it mentions.
     """
-    if partition_by := table.version.partition_by:
-        try:
-            table.read().select(quoted(table.keys)).selectExpr(partition_by)
-        except AnalysisException as error:
-            message = f"A delete has only its key, which does not determine {partition_by}"
-            raise ValueError(message) from error
+    if not table.is_partitioned_by(table.keys):
+        partition_by = table.version.partition_by
+        raise ValueError(f"A delete has only its key, which does not determine {partition_by}")
     if "last_seq" not in table.read().columns:
         with table.transaction() as unit:
             unit.add_column("last_seq", LongType(), "NULL")
             unit.add_column("is_deleted", BooleanType(), "false")
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
-        unit.rewrite(batch, lambda rows: replay_feed(rows, batch, unit.keys))
+        keys = unit.keys
+        latest, size = work.store_counted(latest_messages(batch, keys), "messages")
+        mentioned = broadcast_if_few(Counted(latest.select(quoted(keys)), size))
+
+        def replay(rows: DataFrame) -> DataFrame:
+            replayed = replay_feed(rows.join(mentioned, keys, "left_semi"), latest, keys)
+            return rows.join(mentioned, keys, "left_anti").unionByName(replayed)
+
+        unit.rewrite(latest, replay)
 
     return write_into(feed, table, merge)
 
@@ -58,33 +60,42 @@ def append_new_payloads(arrivals: DataFrame, table: FolderTable) -> DataStreamWr
     """Append each payload that a keyless table lacks, once, numbering on without gaps.
 
     Existing files are never rewritten. If the table is partitioned by a function of its payload,
-    a batch is compared only with the partitions that it could be in.
+    a batch is compared only with the partitions that it could be in. The highest id is kept with
+    each commit, and looked up again only after someone else has written the table.
     """
     current = table.read()
     id_field = current.schema[surrogate_id(current, table.keys)]
     payloads = match_columns(arrivals, current.drop(id_field.name)).of_source(arrivals)
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
-        unseen = source_minus_dest(batch, _rows_like(batch, unit))
+        arrived = work.store_counted(batch, "arrivals")
+        unseen = source_minus_dest(arrived.rows, _rows_like(arrived, unit))
         unseen, size = work.store_counted(unseen, "unseen")
         if size:
-            highest = max_surrogate(unit.read(), id_field.name).first().max_id
-            new_ids = next_ids(id_field, highest, size)
+            new_ids = next_ids(id_field, _highest_id(unit, id_field.name), size)
             numbered = number_stored_rows(unseen, id_field.name, new_ids.start - 1)
             unit.append(conform(numbered, current.schema))
+            unit.note(highest_id=new_ids[-1], highest_id_at=unit.version.revision)
 
     return write_into(payloads, table, merge)
 
 
-def _rows_like(batch: DataFrame, table: FolderTable) -> DataFrame:
-    """The table's rows that might equal one of the batch's, so that few have to be shuffled."""
-    rows = table.read(table.partitions_of(batch))
-    if batch.count() > MAX_BROADCAST_DIGESTS:
-        return rows
+def _highest_id(table: FolderTable, id_col: str) -> int:
+    version = table.version
+    if version.notes.get("highest_id_at") == version.revision:
+        return version.notes["highest_id"]
+    return max_surrogate(table.read(), id_col).first().max_id
+
+
+def _rows_like(batch: Counted, table: FolderTable) -> DataFrame:
+    """The table's rows that might equal one of the batch's, so that few have to be compared."""
+    rows = table.read(table.partitions_of(batch.rows))
     # Digests know nothing of collations, so collated columns cannot rule a row out.
-    exact = [field for field in batch.schema if "collate" not in field.dataType.simpleString()]
+    exact = [field for field in batch.rows.schema if "collate" not in field.dataType.simpleString()]
+    if not exact:
+        return rows
     name, digest = free_name("digest", rows.columns), row_digest(exact)
-    wanted = F.broadcast(batch.select(digest.alias(name)))
+    wanted = broadcast_if_few(Counted(batch.rows.select(digest.alias(name)), batch.size))
     return rows.withColumn(name, digest).join(wanted, name, "left_semi")
 
 

@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from driftless.jobs import streams_sql
 from driftless.jobs.streams import FEED_SCHEMA
 from driftless.jobs.tables import ACCESS_KEY, FEED_VALUES, STAFF_KEY, Tables
+from driftless.sources.layout import key_ranges
 from driftless.streaming import monitors, replicas
 from driftless.streaming.sink import catch_up
 from tests import support
@@ -80,6 +82,31 @@ def test_payloads_are_appended_once_without_gaps(deliver, tables, folder, partit
     assert sorted(row[0] for row in appended) == list(range(first_id, first_id + len(appended)))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_batch_leaves_most_of_a_replica_alone(spark, stored, tmp_path):
+    rows = spark.range(20_000).withColumn("v", F.lit("old"))
+    replica = stored(rows, ["id"], partition_by=key_ranges(rows, "id"))
+    before = replica.version.folders
+    feed = spark.range(0, 20_000, 2000).selectExpr("*", "id change_seq", "'update' op", "'new' v")
+    feed.write.parquet(f"{tmp_path}/feed")
+    with support.shuffled_rows(spark) as shuffled:
+        messages = spark.readStream.schema(feed.schema).parquet(f"{tmp_path}/feed")
+        catch_up(replicas.apply_feed(messages, replica))
+    assert replicas.live_rows(replica).where("v = 'new'").count() == 10
+    assert sum(replica.version.folders[label] != paths for label, paths in before.items()) == 10
+    assert len(before) > 40 and sum(shuffled) < 5000
+
+
+def test_the_noted_top_id_is_not_trusted_after_another_write(spark, stored, tmp_path):
+    replica = stored(support.table("id int, v string", (1, "a")), ["id"])
+    for letter, foreign_id in [("b", 7), ("c", 20)]:
+        support.table("v string", (letter,)).write.parquet(f"{tmp_path}/arrivals", mode="append")
+        arrivals = spark.readStream.schema("v string").parquet(f"{tmp_path}/arrivals")
+        catch_up(replicas.append_new_payloads(arrivals, replica))
+        replica.append(support.table("id int, v string", (foreign_id, "z")))
+    assert bag(replica.read().where("v <> 'z'")) == bag([(1, "a"), (2, "b"), (8, "c")])
+
+
 def test_a_feed_needs_partitions_that_follow_from_the_key(tables):
     replica = tables.copy("staff_replica", [*STAFF_KEY, *FEED_VALUES], partition_by="is_active")
     with pytest.raises(ValueError, match="is_active"):
