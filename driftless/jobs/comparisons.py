@@ -8,12 +8,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.frames import union_all
+from driftless.frames import local_table, union_all
 from driftless.functions import equality
 from driftless.functions.collation import ignore_case_and_padding
 from driftless.jobs.tables import STAFF_KEY, TIMECARD_ID, Tables
 from driftless.operators import changeset, columns, diff, explain, guards, sets
-from driftless.outcome import UPDATE
+from driftless.outcome import OUTCOME_SCHEMA, UPDATE, SyncError
+from driftless.plans.result import report
 from driftless.sources import scan
 
 # The rounding that copying between systems is known to cause.
@@ -66,15 +67,20 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the dry run of ``sync_keyed``; equal rows do not appear.
     """
-    return diff.classify_changes(*_staff(spark, data_dir))
+    return diff.classify_changes(*_staff(spark, data_dir), broken_keys=diff.BrokenKeys.TRUST)
 
 
 def sync_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The return code, message and counts that applying the staff changes would give.
+    """The return code, message and counts that a staff sync would give, refusals included.
 
     It sizes a sync without storing or writing anything.
     """
-    return changeset.sync_report(classify_changes(spark, data_dir))
+    try:
+        guards.guard_empty_source(Tables(spark, data_dir)["staff_source"])
+        return changeset.sync_report(classify_changes(spark, data_dir))
+    except SyncError as refusal:
+        outcome = report("staff_replica", refusal.outcome)
+        return local_table(spark, [outcome.as_row()], OUTCOME_SCHEMA)
 
 
 def stage_changeset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,9 @@ def stage_changeset(spark: SparkSession, data_dir: str) -> DataFrame:
     Everyone who reads them sees the same changes, even if the source moves on.
     """
     tables = Tables(spark, data_dir)
-    changes = diff.classify_changes(*tables.pair("staff"), STAFF_KEY, with_payload=True)
+    changes = diff.classify_changes(
+        *tables.pair("staff"), STAFF_KEY, with_payload=True, broken_keys=diff.BrokenKeys.TRUST
+    )
     path = tables.work.new_path("changes")
     changeset.stage_changeset(changes, path)
     return changeset.read_changeset(spark, path)

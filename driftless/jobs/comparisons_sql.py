@@ -47,7 +47,12 @@ STAFF_CHANGES = f"WITH {STAFF_OPS} FROM ops WHERE op <> 'keep'"
 
 STAFF_CHANGE_REPORT = f"""
 WITH {STAFF_OPS}
-SELECT 0 AS rc, {SUCCESS_MESSAGE} AS msg, inserts, updates, deletes FROM staff_counts
+SELECT 0 AS rc, {SUCCESS_MESSAGE} AS msg, inserts, updates, deletes
+FROM staff_counts WHERE source_rows > 0
+UNION ALL
+SELECT -4, 'staff_replica was not synced. '
+           || 'The source has no rows; refusing to empty the destination', 0, 0, 0
+FROM staff_counts WHERE source_rows = 0
 """
 
 STAFF_CHANGESET = f"""

@@ -9,9 +9,10 @@ from datetime import datetime
 
 import pytest
 
+from driftless import Sync
 from driftless.jobs import audits, comparisons, rosters, runs, streams
 from driftless.jobs.streams_sql import APPENDED_BOOKINGS
-from driftless.jobs.tables import TIMECARD_PAYLOAD
+from driftless.jobs.tables import TIMECARD_PAYLOAD, Tables
 from driftless.jobs.tables_sql import ACCESS_CHANGES, BOOKING_CHANGES, ROSTER, STAFF_OPS
 from tests.support import bag, sql_rows
 
@@ -269,3 +270,10 @@ def test_risk_model_beats_destination_failure_shares(spark, folder):
         shares = {destination: statistics.mean(seen) for destination, seen in earlier.items()}
         baseline = area_under_roc((shares[place], failed) for place, failed in later.values())
         assert area_under_roc((row.risk, row.failed) for row in result) > baseline + 0.05
+
+
+@on("awkward", "empty_sources")
+def test_the_report_is_that_of_a_dry_run(spark, folder):
+    tables = Tables(spark, folder)
+    outcome = Sync(tables["staff_source"], tables.copy("staff_replica")).run(dry_run=True)
+    assert comparisons.sync_report(spark, folder).first().asDict() == outcome.as_row()
