@@ -127,7 +127,9 @@ class ClassBigramModel:
         # Class 0 emits nothing but the end token.
         return np.log10(transitions / np.append(1, emitted[1:]))
 
-    def score(self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def score(
+        self, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """One row per row of ``docs``, with its id as ``doc_id`` and figures on the whole text.
 
         ``score`` is the model's log10 probability and ``perplexity`` its inverse per token.
@@ -145,7 +147,9 @@ class ClassBigramModel:
         begin = column_function(
             spark, partial(_score_frequent, broadcast_model(spark, tables), added), _PARTIAL_SCORE
         )
-        begun = docs.select(column(id_col).alias("doc_id"), begin(utf8(column(text_col))).alias("p"))
+        begun = docs.select(
+            column(id_col).alias("doc_id"), begin(utf8(column(text_col))).alias("p")
+        )
         # Stored at once, so that a row keeps its number if a task has to run again.
         numbered = begun.select(F.monotonically_increasing_id().alias("row"), "doc_id", "p.*")
         begun = Workspace(spark).store(numbered, "partial-scores")
@@ -217,7 +221,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return _merged((pa.table(found.flatten(), ["word", "n"]) for found in counts), "word")
 
 
-def _count_bigrams(lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _count_bigrams(
+    lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     def count(batch: pa.RecordBatch) -> pa.Table:
         words = Words(batch["text"].to_pylist())
         numbers, distinct = words.numbered()

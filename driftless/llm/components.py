@@ -35,7 +35,9 @@ def _between_different(links: DataFrame) -> DataFrame:
 def _to_root(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
     """Replace the nodes in one column by those that they point to, if any."""
     pointers = roots.select(F.col("node").alias(name), F.col("root").alias("target"))
-    return rows.join(pointers, name, "left").withColumn(name, F.coalesce("target", name)).drop("target")
+    return rows.join(pointers, name, "left").withColumn(
+        name, F.coalesce("target", name)
+    ).drop("target")
 
 
 def _flattened(roots: DataFrame, work: Workspace) -> DataFrame:

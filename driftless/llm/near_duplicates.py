@@ -25,8 +25,8 @@ from driftless.functions.names import column, free_name, quoted
 from driftless.llm.components import connected_components
 from driftless.llm.hyperminhash import BUCKET_BITS, BUCKETS, REGISTER
 from driftless.llm.similarity import Similarity, Tile
-from driftless.llm.tasks import broadcast_if_few, column_function, map_rows, utf8
-from driftless.operators.lookup import lookup
+from driftless.llm.tasks import column_function, map_rows, utf8
+from driftless.operators.lookup import broadcast_if_few, lookup
 from driftless.workspace import Counted, Workspace
 
 # One side of a tile holds about this many shingles, a text counting as SEAT_SHINGLES at least.
@@ -117,7 +117,9 @@ def _classes(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str
     sets = scratch.store(sets, "sets")
     roots = connected_components(_Linker(sets, texts, similarity, scratch).links(), scratch)
 
-    shared = sets.join(roots, "node", "left").where(F.col("root").isNotNull() | (F.col("copies") > 1))
+    shared = sets.join(roots, "node", "left").where(
+        F.col("root").isNotNull() | (F.col("copies") > 1)
+    )
     shared = shared.select("digest", F.coalesce("root", "node").alias("root"), "copies")
     classed = lookup(worded, work.store_counted(shared, "classes"), ["digest"], "left", "copies")
     scratch.clear()
@@ -156,7 +158,9 @@ class _Linker:
         """Links (a, b) that connect whatever any pair of candidates connects."""
         most_central = F.max(F.struct("centrality", "node", "weight")).alias("leader")
         leaders = self._work.store(self._members.groupBy("bucket").agg(most_central), "leaders")
-        followers = self._members.join(leaders, "bucket").where(F.col("node") != F.col("leader.node"))
+        followers = self._members.join(leaders, "bucket").where(
+            F.col("node") != F.col("leader.node")
+        )
         followers = self._work.store(followers, "followers")
         to_leaders = self._work.store(self._compare(_seats_with_leaders(followers)), "links")
 
@@ -200,7 +204,9 @@ class _Linker:
         partners = F.sequence(F.lit(0), F.when(is_firm, loose).otherwise(loose + firm) - 1)
         placed = followers.join(layouts, "bucket").select(
             "*",
-            F.when(is_firm, loose + F.pmod(draw, firm)).otherwise(F.pmod(draw, loose)).alias("block"),
+            F.when(
+                is_firm, loose + F.pmod(draw, firm)
+            ).otherwise(F.pmod(draw, loose)).alias("block"),
             F.explode(partners).alias("other"),
         )
         return placed.select(

@@ -28,7 +28,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, rate: float = 0.3
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        trees: int = 80,
+        depth: int = 5,
+        rate: float = 0.3,
     ) -> BoostedTrees:
         """Newton boosting of the logistic loss, with splits chosen from histograms."""
         edges = np.stack([_bin_edges(values) for values in rows.T])
@@ -95,7 +100,9 @@ def _best_splits(
     width = bins.shape[1]
     cells = ((node[:, None] * width + np.arange(width)) * BINS + bins).ravel()
     pull, weight = (
-        np.bincount(cells, w.repeat(width), nodes * width * BINS).reshape(nodes, width, BINS).cumsum(2)
+        np.bincount(
+            cells, w.repeat(width), nodes * width * BINS
+        ).reshape(nodes, width, BINS).cumsum(2)
         for w in (residuals, curvatures)
     )
     left = pull**2 / (weight + L2_PENALTY)

@@ -36,7 +36,11 @@ _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
 GENERATORS = [
     (kind, re.compile(clue, re.IGNORECASE), re.compile(pattern, re.IGNORECASE))
     for kind, clue, pattern in [
-        ("email", r"@|[\[({]at[\])}]|dot[ \])}]", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,6}}"),
+        (
+            "email",
+            r"@|[\[({]at[\])}]|dot[ \])}]",
+            rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{1,63}}+){{1,6}}",
+        ),
         ("ip", r"\d", rf"(?<!\d)\d{{1,3}}(?:{_DOT}\d{{1,3}}){{3}}(?!\d)"),
         ("ip", r":[0-9a-f:]", r"(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"),
         ("card", r"\d{4}", r"(?<!\d)\d{13,19}(?!\d)"),
@@ -44,8 +48,16 @@ GENERATORS = [
         ("phone", r"\d\d", r"(?<![\w+])\+?\(?\d[\d ()./-]{5,22}\d(?!\w)"),
         ("phone", r"\d{4}", r"(?<![\w(])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"),
         ("ssn", r"\d{4}", r"(?<!\w)\d{3}([ -]?)\d{2}\1\d{4}(?!\w)"),
-        ("iban", r"\d\d", r"(?<!\w)(?-i:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)"),
-        ("secret", r"\d", r"(?<![\w+/-])(?=[a-z_+/-]{0,200}\d)[a-z0-9_+/-]{16,200}+={0,2}(?![\w+/-])"),
+        (
+            "iban",
+            r"\d\d",
+            r"(?<!\w)(?-i:[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?!\w)",
+        ),
+        (
+            "secret",
+            r"\d",
+            r"(?<![\w+/-])(?=[a-z_+/-]{0,200}\d)[a-z0-9_+/-]{16,200}+={0,2}(?![\w+/-])",
+        ),
         ("secret", r"[=:]", r"""[=:] ?["']?(?P<value>[^\s"',;]{8,200}+)"""),
     ]
 ]
@@ -65,7 +77,9 @@ def certain_spans(text: str) -> list[Span]:
         ("card", _CARD, is_card_number),
         ("phone", _PHONE, lambda value: 9 <= len(digits_of(value)) <= 15),
     ):
-        spans += (Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+        spans += (
+            Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])
+        )
     return spans
 
 

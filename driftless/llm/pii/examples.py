@@ -28,7 +28,13 @@ PERSONAL_SHAPES = {
         "&{|.&|##}{ [at] |[at]| (at) |(at)| @ }&{.| [dot] |[dot]| (dot) }{com|org|net|de|fr}",
         "&{|.&|##} {at|AT} & {dot|DOT} {com|org|net|edu}",
     ],
-    "ip": ["<.<.<.<", "<[.]<[.]<[.]<", "<.<.<[.]<", "2~~~:~~~:~~~~:~:~~~~:~~:~~~~:~~~~", "{2001:db8|fe80|2~~~:~~~~}::{~|~~~~|~~~:~~~~}"],
+    "ip": [
+        "<.<.<.<",
+        "<[.]<[.]<[.]<",
+        "<.<.<[.]<",
+        "2~~~:~~~:~~~~:~:~~~~:~~:~~~~:~~~~",
+        "{2001:db8|fe80|2~~~:~~~~}::{~|~~~~|~~~:~~~~}",
+    ],
     "card": [
         *("{4|5|6}###" + f"{gap}####" * 3 for gap in ("", " ", "-", ".", "/", "_", " - ")),
         *(f"3{{4|7}}##{gap}######{gap}#####" for gap in ("", " ", "-")),
@@ -46,7 +52,13 @@ PERSONAL_SHAPES = {
         "0%# #### ####",
     ],
     "ssn": ["{1|2|3|4|5}##-%#-%###", "{1|2|3|4|5}## %# %###"],
-    "iban": ["DE## #### #### #### #### ##", "{DE|ES##}####################", "GB## ^^^^ #### #### #### ##", "FR## #### #### #### #### #### ###", "NL##^^^^##########"],
+    "iban": [
+        "DE## #### #### #### #### ##",
+        "{DE|ES##}####################",
+        "GB## ^^^^ #### #### #### ##",
+        "FR## #### #### #### #### #### ###",
+        "NL##^^^^##########",
+    ],
     "secret": ["AKIA^^#^^^^#^^^^^^#^", "{ghp_|sk-|sk_live_|xoxb-}#" + "*" * 31],
 }
 
@@ -55,7 +67,14 @@ AMBIGUOUS_SHAPES = {
     "card": ["{4|5}###############", "{4|5}### #### #### ####"],
     "phone": ["%#########", "%##-####", "%## ### ###"],
     "ssn": ["%##%#%###"],
-    "secret": ["~" * 32, "~" * 40, "~" * 64, "#" + "*" * 23, "*" * 20 + "#" + "*" * 22 + "=", "&&##{!|?|}"],
+    "secret": [
+        "~" * 32,
+        "~" * 40,
+        "~" * 64,
+        "#" + "*" * 23,
+        "*" * 20 + "#" + "*" * 22 + "=",
+        "&&##{!|?|}",
+    ],
 }
 
 LOOK_ALIKE_SHAPES = [
@@ -84,7 +103,15 @@ LOOK_ALIKE_SHAPES = [
 VERSION_SHAPE = "{#|1#}.#.{#|1#}.{#|##}"
 
 # What may stand between a cue and its value, and after the value.
-FRAMES = [(" ", ""), (": ", ""), (" is ", ""), (" no. ", ""), ("=", ""), (' = "', '"'), (": '", "'")]
+FRAMES = [
+    (" ", ""),
+    (": ", ""),
+    (" is ", ""),
+    (" no. ", ""),
+    ("=", ""),
+    (' = "', '"'),
+    (": '", "'"),
+]
 TRAILERS = ["", "", "", "", ".", ",", ")", "!!", "\n", " 12/29", " 7"]
 
 _ALPHABETS = {

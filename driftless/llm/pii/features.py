@@ -40,7 +40,9 @@ SEPARATORS = " .-/:(+_@["
 
 _WORD = re.compile(r"[^\W\d_]+")
 _NUMBER = re.compile(r"\d+")
-_DATE = re.compile(r"(?<!\d)(?:(?:19|20)\d\d([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2(?:19|20)\d\d)(?!\d)")
+_DATE = re.compile(
+    r"(?<!\d)(?:(?:19|20)\d\d([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2(?:19|20)\d\d)(?!\d)"
+)
 _SSN = re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}")
 _KEY_PREFIX = re.compile(r"AKIA|AIza|gh[pos]_|[sp]k[-_]|xox[bp]-")
 _TOP_LEVEL_DOMAIN = re.compile(r"\W(?:[a-z]{2}|com|org|net|edu|gov|info)$", re.IGNORECASE)

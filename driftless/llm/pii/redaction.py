@@ -73,7 +73,9 @@ class SpanModel:
         slope, offset = platt_scaling(margins, labels) if held_out.any() else (1.0, 0.0)
         calibrated = sigmoid(slope * margins + offset)
         thresholds = {
-            kind: threshold_for_precision(calibrated[kinds == kind], labels[kinds == kind], precision)
+            kind: threshold_for_precision(
+                calibrated[kinds == kind], labels[kinds == kind], precision
+            )
             for kind in KINDS
         }
         return cls(trees, slope, offset, thresholds)
@@ -82,7 +84,9 @@ class SpanModel:
         """How likely each of these spans of a text is to be personal data."""
         found = []
         for start in range(0, len(spans), SPANS_PER_BATCH):
-            rows = np.array([describe(text, span) for span in spans[start : start + SPANS_PER_BATCH]])
+            rows = np.array(
+                [describe(text, span) for span in spans[start : start + SPANS_PER_BATCH]]
+            )
             found += sigmoid(self.slope * self.trees.margins(rows) + self.offset).tolist()
         return found
 

@@ -86,7 +86,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         paths = _with_ancestors(paths, jump)
 
     spoken = join_on_values(paths, _one_version(messages), ["tree_id", "node"])
-    ordered = F.sort_array(F.collect_list(F.struct("length", F.struct("role", "text").alias("turn"))))
+    ordered = F.sort_array(
+        F.collect_list(F.struct("length", F.struct("role", "text").alias("turn")))
+    )
     return spoken.groupBy("tree_id", "rank", "leaf_id", "score").agg(ordered["turn"].alias("turns"))
 
 
@@ -100,7 +102,9 @@ def _links(nodes: DataFrame) -> DataFrame:
     known = nodes.select("tree_id", F.col("node").alias("ancestor"), F.lit(True).alias("known"))
     replies = join_on_values(nodes, known, ["tree_id", "ancestor"], "left")
     ancestor = F.when(F.col("known"), F.col("ancestor")).alias("ancestor")
-    return replies.select("tree_id", "node", ancestor, "total", F.lit(1).cast("bigint").alias("length"))
+    return replies.select(
+        "tree_id", "node", ancestor, "total", F.lit(1).cast("bigint").alias("length")
+    )
 
 
 def _climb(links: DataFrame, work: Workspace) -> tuple[list[DataFrame], DataFrame]:
@@ -135,7 +139,9 @@ def _climb(links: DataFrame, work: Workspace) -> tuple[list[DataFrame], DataFram
 def _with_ancestors(paths: DataFrame, jump: DataFrame) -> DataFrame:
     """Add to each path the messages that lie one such jump above those it has."""
     above = jump.select("tree_id", "node", "ancestor", F.col("length").alias("steps"))
-    higher = F.struct(F.col("ancestor").alias("node"), (F.col("length") - F.col("steps")).alias("length"))
+    higher = F.struct(
+        F.col("ancestor").alias("node"), (F.col("length") - F.col("steps")).alias("length")
+    )
     both = F.array(F.struct("node", "length"), F.when(F.col("steps").isNotNull(), higher))
     joined = join_on_values(paths, above, ["tree_id", "node"], "left")
     return joined.select("tree_id", "rank", "leaf_id", "score", F.inline(F.array_compact(both)))

@@ -109,7 +109,9 @@ def assign_shards(
         return pa.StructArray.from_arrays([shards[run].astype(np.int32), slots], ["shard", "slot"])
 
     seat = column_function(spark, seats, "struct<shard: int, slot: bigint>")
-    passed_on = [F.col("given")[name].alias(name) for name in rows.drop(shard_col, slot_col).columns]
+    passed_on = [
+        F.col("given")[name].alias(name) for name in rows.drop(shard_col, slot_col).columns
+    ]
     return numbered.withColumn("seat", seat("number")).select(
         *passed_on, F.col("seat.shard").alias(shard_col), F.col("seat.slot").alias(slot_col)
     )

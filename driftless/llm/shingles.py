@@ -44,4 +44,6 @@ def _sets(shingles: np.ndarray, words: Words, size: int) -> list[np.ndarray]:
         members.sort()
         return np.append(members[:1], members[1:][members[1:] != members[:-1]])
 
-    return [distinct(members) for members in np.split(shingles, np.cumsum(_counts(words, size)))[:-1]]
+    return [
+        distinct(members) for members in np.split(shingles, np.cumsum(_counts(words, size)))[:-1]
+    ]

@@ -39,7 +39,9 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.band_registers, self.min_percent) < 1:
             raise ValueError("All parameters of a similarity must be positive")
         if self.bands * self.band_registers > BUCKETS or self.min_percent > 100:
-            raise ValueError(f"Bands cover {BUCKETS} registers at most, and sets share 100% at most")
+            raise ValueError(
+                f"Bands cover {BUCKETS} registers at most, and sets share 100% at most"
+            )
 
     def sketch(self, texts: Sequence[bytes]) -> list[tuple[int, bytes | None, bytes | None]]:
         """For each text the size of its set and, unless that is empty, its digest and sketch."""

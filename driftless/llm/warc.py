@@ -18,7 +18,6 @@ from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,7 +83,11 @@ def archive_pages(
     originals = (
         described.where(F.col("payload_bytes") >= min_revisit_bytes)
         .groupBy(content)
-        .agg(first.record_id.alias("original"), first.url.alias("original_url"), F.count("*").alias("n"))
+        .agg(
+            first.record_id.alias("original"),
+            first.url.alias("original_url"),
+            F.count("*").alias("n"),
+        )
         .where(F.col("n") > 1)
     )
     records = lookup(described, work.store_counted(originals, "originals"), content, "left", "n")
@@ -120,9 +123,13 @@ def write_archives(
         raise FileExistsError(f"{folder} exists already")
     file_system.mkdirs(path)
 
-    head = F.struct("page_id", "url", "payload_bytes", "payload_digest", "refers_to", "refers_to_url")
+    head = F.struct(
+        "page_id", "url", "payload_bytes", "payload_digest", "refers_to", "refers_to_url"
+    )
     heads = records.select("record_id", F.lit(-1).alias("chunk_no"), head.alias("head"))
-    rows = heads.unionByName(chunks.select("record_id", "chunk_no", "data"), allowMissingColumns=True)
+    rows = heads.unionByName(
+        chunks.select("record_id", "chunk_no", "data"), allowMissingColumns=True
+    )
     rows = rows.repartition("record_id").sortWithinPartitions("record_id", "chunk_no")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_archive, folder, partial(_head, date, content_type), compression_level)
@@ -164,11 +171,15 @@ def describe_records(chunks: DataFrame) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
     originals = (
-        others.select(F.col("record_id").alias("refers_to"), F.struct("own", "page_id").alias("found"))
+        others.select(
+            F.col("record_id").alias("refers_to"), F.struct("own", "page_id").alias("found")
+        )
         .join(revisits.groupBy("refers_to").count(), "refers_to")
         .dropDuplicates(["refers_to"])
     )
-    resolved = lookup(revisits, work.store_counted(originals, "originals"), ["refers_to"], "left", "count")
+    resolved = lookup(
+        revisits, work.store_counted(originals, "originals"), ["refers_to"], "left", "count"
+    )
     payload = F.when(is_revisit, F.col("found.own")).otherwise(F.col("own"))
     return resolved.unionByName(others, allowMissingColumns=True).select(
         *records.drop("own").columns,
@@ -181,14 +192,18 @@ def describe_records(chunks: DataFrame) -> DataFrame:
 def _record_id(*identity: Column | str) -> Column:
     """A name-based UUID, so that every attempt of every task derives the same id."""
     digits = F.md5(F.to_json(F.struct(*identity)))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _base32(hex_digits: Column) -> Column:
     """A 160-bit digest in the alphabet of RFC 4648, forty bits at a time."""
     groups = F.regexp_extract_all(hex_digits, F.lit(".{10}"), 0)
     digits = F.array_join(F.transform(groups, lambda g: F.lpad(F.conv(g, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(
+        digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    )
 
 
 def _split_payloads(pages: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -240,7 +255,9 @@ def _write_archive(
                 continue
             is_response = record["refers_to"] is None
             payload = (row["data"] for row in distinct if is_response)
-            found = warc_format.write_record(file, head(record_id, record), payload, compression_level)
+            found = warc_format.write_record(
+                file, head(record_id, record), payload, compression_level
+            )
             if is_response and found != (record["payload_bytes"], record["payload_digest"]):
                 raise ValueError(f"The chunks of {record_id} do not have its size and digest")
             written += 1

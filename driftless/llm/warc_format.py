@@ -28,7 +28,10 @@ class Chunk(NamedTuple):
 
 def header_block(first_line: str, fields: Mapping[str, object]) -> bytes:
     """A WARC or HTTP header, without the fields whose value is None."""
-    lines = [first_line, *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    lines = [
+        first_line,
+        *(f"{name}: {value}" for name, value in fields.items() if value is not None),
+    ]
     return "".join(f"{line}\r\n" for line in [*lines, ""]).encode()
 
 
