@@ -14,18 +14,21 @@ from driftless.operators.changeset import filter_changes, stage_changeset
 from driftless.operators.diff import BrokenKeys, classify_changes
 from driftless.operators.sets import same_rows
 from driftless.outcome import DELETE, INSERT, KEEP, UPDATE, Status, SyncError
-from driftless.plans import batches, history, keyed, partitions
+from driftless.plans import batches, history, keyed, partitions, quarantine
 from driftless.plans.calls import Sync, sync_by_name
-from driftless.sources.catalog import PartitionedCatalogTable
-from driftless.sources.layout import cluster_for_writing
+from driftless.sources.layout import key_ranges
 
 # The day on which the staff replica was last synced, and that of the source's snapshot.
 REPLICA_AS_OF = date(2025, 3, 1)
 SOURCE_AS_OF = date(2025, 3, 15)
 
 ACCESS_BATCHES = 5
+RANGES_PER_BATCH = 4
 HIRE_YEAR = "year(hired_on)"
 
+# The widths of text columns in the staff database.
+STAFF_TEXT_LENGTHS = {"last_name": 100, "department": 100}
+
 
 def sync_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff replica after a full sync from its source, both addressed by catalog name.
@@ -101,6 +104,20 @@ def _synced(tables: Tables, subject: str, **options) -> DataFrame:
     return replica.read()
 
 
+def sync_converted_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staff replica after a sync from a system that delivers five columns in other types.
+
+    People with a value that overflows, cannot be read or is too long are quarantined, and stay as
+    the replica has them.
+    """
+    tables = Tables(spark, data_dir)
+    replica = tables.copy("staff_replica")
+    quarantine.sync_converting_types(
+        tables["staff_retyped"], replica, replica.companion("quarantine"), STAFF_TEXT_LENGTHS
+    ).raise_on_failure()
+    return replica.read()
+
+
 def sync_step_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff replica after deletes, inserts and updates applied one after another, unguarded.
 
@@ -160,10 +177,12 @@ def sync_in_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of an access sync that is committed in five batches.
 
     One huge commit can stall whatever replicates the table. Each row gives a batch's counts, its
-    last key and the table's size afterwards.
+    last key and the table's size afterwards. The copy is stored in key ranges and batches are in
+    key order, so each batch writes only its own stretch of the table.
     """
     tables = Tables(spark, data_dir)
-    replica = tables.copy("access_replica")
+    ranges = key_ranges(tables["access_replica"], "staff_id", RANGES_PER_BATCH * ACCESS_BATCHES)
+    replica = tables.copy("access_replica", partition_by=ranges)
     batches.sync_in_batches(
         tables["access_source"], replica, ACCESS_BATCHES, broken_keys=BrokenKeys.SET_ASIDE
     ).raise_on_failure()
@@ -192,11 +211,7 @@ def write_changed_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     hire_year = F.expr(HIRE_YEAR)
     source, rows = (side.withColumn("hire_year", hire_year) for side in tables.pair("staff"))
-    name = tables.new_catalog_name("staff_replica").qualified(spark)
-    schema = tables.schema("staff_replica").add(rows.schema["hire_year"])
-    replica = PartitionedCatalogTable(spark, name).create(
-        schema, tables.work.new_path("staff"), STAFF_KEY, partition_by=["hire_year"]
-    )
-    cluster_for_writing(rows, ["hire_year"], STAFF_KEY).write.insertInto(name)
+    name = tables.register_rows("staff_replica", rows, STAFF_KEY, ["hire_year"])
+    replica = name.open(spark, by_partition=True)
     Sync(source, replica).run().raise_on_failure()
     return replica.read().drop("hire_year")

@@ -106,3 +106,24 @@ SELECT hire_year,
        rows_before, rows_after
 FROM years
 """
+
+_CONVERSIONS = {
+    "last_name": "if(length(rtrim(last_name, ' ')) <= 100, left(last_name, 100), NULL)",
+    "department": "if(length(rtrim(department, ' ')) <= 100, left(department, 100), NULL)",
+    "salary": "if(abs(round(salary, 2)) < 1e10, round(salary, 2), NULL)::DECIMAL(12, 2)",
+    "is_active": "is_active <> 0",
+    "fte": "if(isfinite(TRY_CAST(fte AS DOUBLE)), TRY_CAST(fte AS DOUBLE), NULL)",
+    "hired_on": "try_strptime(trim(hired_on), '%Y-%m-%d')::DATE",
+    "modified_at": "try_strptime(trim(modified_at), ['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S'])",
+}
+_CONVERTED = ", ".join(f"{sql} AS {name}" for name, sql in _CONVERSIONS.items())
+_FITS = " AND ".join(f"(({sql}) IS NULL) = ({name} IS NULL)" for name, sql in _CONVERSIONS.items())
+
+STAFF_SYNCED_WHERE_IT_FITS = f"""
+WITH fitting AS (SELECT * REPLACE ({_CONVERTED}) FROM (FROM staff_retyped WHERE {_FITS}))
+FROM staff_replica ANTI JOIN fitting USING (staff_id)
+WHERE staff_id IN (SELECT staff_id FROM staff_retyped) OR NOT EXISTS (FROM fitting)
+UNION ALL BY NAME
+SELECT fitting.*, badge_code, if(r.staff_id IS NULL, 'new', review_state) AS review_state
+FROM fitting LEFT JOIN staff_replica r USING (staff_id)
+"""

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftless.jobs.tables import TIMECARD_ID, TIMECARD_PAYLOAD, Tables
+from driftless.jobs.tables import TIMECARD_ID, TIMECARD_PAYLOAD, WORK_MONTH, Tables
 from driftless.operators import apply, edits, guards, ids, key_quality, keyless
 from driftless.operators.changeset import stage_changeset
 from driftless.operators.keyless import Repeats
@@ -31,6 +31,22 @@ def sync_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_kept_id(spark.table(replica.qualified(spark)), outcome)
 
 
+def sync_partitioned_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timecard replica, a catalog table partitioned by day, after the same call by name.
+
+    Only days that lose or gain a booking get new files; ``partition_written`` marks their rows.
+    """
+    tables = Tables(spark, data_dir)
+    source, stored = tables.register("timecard_source"), tables["timecard_replica"]
+    replica = tables.register_rows("timecard_replica", stored, [TIMECARD_ID], ["work_date"])
+    outcome = sync_by_name(spark, source, replica, "keyless", by_partition=True).raise_on_failure()
+    synced = spark.table(replica.qualified(spark))
+    # The table's first files lie in a folder of their own, new ones in that of its database.
+    is_new = synced.metadataColumn("_metadata")["file_path"].contains(replica.database)
+    flagged = synced.select(*stored.columns, is_new.alias("partition_written"))
+    return with_kept_id(flagged, outcome)
+
+
 def sync_keyless_multiset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timecard replica after a sync that gives it as many copies of a booking as the source.
 
@@ -49,7 +65,7 @@ def sync_recent_window(spark: SparkSession, data_dir: str) -> DataFrame:
     Months that have been paid must not change, so they are neither compared nor rewritten.
     """
     tables = Tables(spark, data_dir)
-    replica = tables.copy("timecard_replica", partition_by="trunc(work_date, 'month')")
+    replica = tables.copy("timecard_replica", partition_by=WORK_MONTH)
     is_open = F.col("work_date") >= OPEN_PERIOD_START
     sync = Sync(tables["timecard_source"], replica, "keyless", scope=is_open)
     outcome = sync.run().raise_on_failure()

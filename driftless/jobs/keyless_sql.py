@@ -31,6 +31,20 @@ arrivals AS (FROM added WHERE {scope})
 
 SYNCED_TIMECARDS = _synced_within("true")
 
+# New rows are numbered in the table's column order, which has the partition column last.
+_DAY_LAST = BOOKING_ORDER.replace("work_date NULLS FIRST, ", "") + ", work_date NULLS FIRST"
+
+SYNCED_TIMECARDS_BY_DAY = f"""
+WITH synced AS MATERIALIZED ({SYNCED_TIMECARDS.replace(BOOKING_ORDER, _DAY_LAST)}),
+days AS (
+    SELECT work_date FROM synced WHERE kept_id IS NULL
+    UNION SELECT work_date FROM timecard_replica r ANTI JOIN synced s ON r.row_id = s.kept_id
+)
+SELECT *, EXISTS (FROM days d WHERE d.work_date IS NOT DISTINCT FROM synced.work_date)
+              AS partition_written
+FROM synced
+"""
+
 TIMECARDS_WITH_OPEN_PERIOD_SYNCED = _synced_within("work_date >= DATE '2025-02-01'")
 
 MIRRORED_TIMECARDS = f"""

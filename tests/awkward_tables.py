@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 SOURCES = (
     "staff_source",
+    "staff_retyped",
     "staff_feed",
     "access_source",
     "timecard_source",
@@ -67,6 +68,17 @@ STAFF = {
     "modified_at": [None, *(MOMENT + timedelta(seconds=shift) for shift in (0, 1, -0.000001))],
     "profile": PROFILES,
 }
+RETYPED = {
+    "salary": [None, *map(Decimal, ["10.005", "-10.005", "9999999999.9949", "9999999999.995"])],
+    "is_active": [None, 0, 1, -1, 256],
+    "fte": [*[None, " .5", "5.0E-01", "-0"] * 6, "", "NaN", "1d", "1e999", "0,8"],
+    "hired_on": [*[None, "2020-02-29 "] * 8, "2019", "2023-02-29", "2021-03-04 tbc"],
+    "modified_at": [*[None, "2025-03-09 02:30:00.4"] * 6, "now", "2025-02-30 08:00:00"],
+}
+RETYPED_AS = dict.fromkeys(RETYPED, pa.string()) | {
+    "salary": pa.decimal128(19, 4),
+    "is_active": pa.int32(),
+}
 BOOKING = {
     "staff_id": [None, 1, 1, 1, 2, 3, 500],
     "work_date": [None, date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 9)],
@@ -96,7 +108,8 @@ LINE_FIELDS = [
 def write(folder, without_rows=(), seed=7):
     """Write all tables into ``folder``, leaving those named in ``without_rows`` empty."""
     for name, rows in _Draws(seed).tables().items():
-        schema = pa.schema([(column, TYPE_OF.get(column, pa.string())) for column in rows[0]])
+        types = TYPE_OF | RETYPED_AS if name == "staff_retyped" else TYPE_OF
+        schema = pa.schema([(column, types.get(column, pa.string())) for column in rows[0]])
         kept = [] if name in without_rows else rows
         pq.write_table(pa.Table.from_pylist(kept, schema), folder / f"{name}.parquet")
     return str(folder)
@@ -127,7 +140,12 @@ class _Draws(random.Random):
             if fate < 0.7:
                 own = {"badge_code": [None, "B1"], "review_state": ["checked", "new"]}
                 replica.append(row | self.row(own))
-        return {"staff_source": source, "staff_replica": replica}
+        other_system = _Draws(0)
+        retyped = [
+            {name: row[name] for name in ("staff_id", *STAFF)} | other_system.row(RETYPED)
+            for row in source
+        ]
+        return {"staff_source": source, "staff_replica": replica, "staff_retyped": retyped}
 
     def access(self):
         pairs = [(i, code) for i in (None, -1, 1, 2, 3, 777) for code in (None, *"aAｚ🙂", "a ")]
