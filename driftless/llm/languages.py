@@ -20,6 +20,7 @@ from driftless.llm.tasks import (
     column_function,
     each_row,
     map_slices,
+    uniform_draw,
     utf8,
 )
 from driftless.operators.lookup import broadcast_if_few
@@ -149,7 +150,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 def _sample(rows: DataFrame, sizes: Counted, per_language: int) -> DataFrame:
     """The distinct texts of lowest hash. A filter at twice the wanted rate precedes the shuffle."""
-    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    draw = uniform_draw("text")
     drawn = rows.join(broadcast_if_few(sizes), "language")
     drawn = drawn.where(draw * F.col("texts") <= 2 * per_language).select("language", "text")
     place = F.row_number().over(Window.partitionBy("language").orderBy(draw, "text"))

@@ -19,6 +19,8 @@ from driftless.frames import local_table
 from driftless.functions.names import column
 from driftless.llm.pii.candidates import ANY_CLUE, KINDS, Span, iban_remainder, is_card_number
 from driftless.llm.pii.features import CONTEXT_CHARS, CUES, HARMLESS_CUES
+from driftless.llm.tasks import bounded_sample
+from driftless.workspace import Counted
 
 EXAMPLES = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -134,8 +136,8 @@ def planted_examples(
     """
     text = F.make_valid_utf8(column(text_col))
     middle = F.substring(text, (F.length(text) / 2).cast("int"), 2 * CONTEXT_CHARS)
-    passages = docs.select(middle.alias("passage"))
-    chosen = passages.orderBy(F.isnull("passage"), F.xxhash64("passage")).limit(size).collect()
+    passages = Counted(docs.select(middle.alias("passage")), docs.count())
+    chosen = bounded_sample(passages, size).collect()
     clean = {passage for (passage,) in chosen if passage and not re.search(ANY_CLUE, passage)}
     random = Random(seed)
     rows = [_plant(passage, random) for passage in islice(cycle([*sorted(clean), ""]), size)]

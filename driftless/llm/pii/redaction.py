@@ -17,7 +17,8 @@ from driftless.functions.names import column, free_name
 from driftless.llm.pii.boosting import BoostedTrees, platt_scaling, sigmoid, threshold_for_precision
 from driftless.llm.pii.candidates import ANY_CLUE, KINDS, Span, certain_spans, proposed_spans
 from driftless.llm.pii.features import describe
-from driftless.llm.tasks import broadcast_model, column_function, utf8
+from driftless.llm.tasks import bounded_sample, broadcast_model, column_function, utf8
+from driftless.workspace import Workspace
 
 FINDINGS = (
     "struct<spans: array<struct<kind: string, start: bigint, end: bigint, certain: boolean,"
@@ -59,11 +60,12 @@ class SpanModel:
             "array<struct<kind: string, features: array<double>, label: boolean>>",
         )
         proposals = examples.select(
-            (F.pmod(F.xxhash64("text"), F.lit(HELD_OUT_EVERY)) == 0).alias("held_out"),
-            F.inline(label(F.struct("text", "spans"))),
+            F.xxhash64("text").alias("example"), F.inline(label(F.struct("text", "spans")))
         )
-        found = proposals.orderBy(F.xxhash64(*proposals.columns)).limit(max_candidates).toArrow()
-        held_out, labels, kinds = (found[name].to_numpy() for name in ("held_out", "label", "kind"))
+        proposals = Workspace(examples.sparkSession).store_counted(proposals, "proposals")
+        found = bounded_sample(proposals, max_candidates).toArrow()
+        labels, kinds = found["label"].to_numpy(), found["kind"].to_numpy()
+        held_out = found["example"].to_numpy() % HELD_OUT_EVERY == 0
         if len(np.unique(labels[~held_out])) < 2:
             raise ValueError("The examples must hold both personal data and look-alikes")
         rows = pc.list_flatten(found["features"]).to_numpy().reshape(len(found), -1)

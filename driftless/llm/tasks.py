@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from driftless.shipping import supply_library
+from driftless.workspace import Counted
 
 Value = TypeVar("Value")
 
@@ -100,3 +101,14 @@ def broadcast_model(spark: SparkSession, model: Value) -> Broadcast[Value]:
     if (size := len(pickle.dumps(model))) > MAX_MODEL_BYTES:
         raise ValueError(f"A model of {size} bytes is above the limit of {MAX_MODEL_BYTES}")
     return spark.sparkContext.broadcast(model)
+
+
+def uniform_draw(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random but depends on these values alone."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
+def bounded_sample(rows: Counted, size: int) -> DataFrame:
+    """At most ``size`` distinct rows, chosen by hash; only about twice as many are shuffled."""
+    draw = uniform_draw(*rows.rows.columns)
+    return rows.rows.where(draw * rows.size <= 2 * size).distinct().orderBy(draw).limit(size)
