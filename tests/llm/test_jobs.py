@@ -104,10 +104,8 @@ def write_corpus(folder, docs, passage):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     # The address and the junk are made up for the test.
-    clean, passage = [
-        *((n, prose(n, 100)) for n in range(20)),
-        (None, prose(20, 100)),
-    ], prose(30, 12)
+    clean = [*((n, prose(n, 1000)) for n in range(20)), (None, prose(20, 100))]
+    passage = prose(30, 12)
     unwanted = [
         *((40, text) for text in ODD_TEXTS),
         (41, prose(41, 100).replace(" ", " ### ")),
