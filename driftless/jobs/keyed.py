@@ -17,6 +17,7 @@ from driftless.outcome import DELETE, INSERT, KEEP, UPDATE, Status, SyncError
 from driftless.plans import batches, history, keyed, partitions, quarantine
 from driftless.plans.calls import Sync, sync_by_name
 from driftless.sources.layout import key_ranges
+from driftless.sources.names import TableName
 
 # The day on which the staff replica was last synced, and that of the source's snapshot.
 REPLICA_AS_OF = date(2025, 3, 1)
@@ -26,6 +27,16 @@ ACCESS_BATCHES = 5
 RANGES_PER_BATCH = 4
 HIRE_YEAR = "year(hired_on)"
 
+# The report's view, given the timecard and the staff table. Summing first spares a skewed join.
+MONTHLY_HOURS = """
+SELECT staff_id, work_month, department, bookings, total_hours
+FROM (SELECT staff_id, trunc(work_date, 'month') AS work_month, count(*) AS bookings,
+             CAST(sum(hours_worked) AS DECIMAL(18, 2)) AS total_hours
+      FROM {} WHERE work_date IS NOT NULL GROUP BY ALL)
+JOIN {} USING (staff_id)
+"""
+REPORT_KEY = ["staff_id", "work_month"]
+
 # The widths of text columns in the staff database.
 STAFF_TEXT_LENGTHS = {"last_name": 100, "department": 100}
 
@@ -118,6 +129,30 @@ def sync_converted_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read()
 
 
+def refresh_report_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of hours per person and month, after a sync from the view that defines it.
+
+    The table starts out as that view over the replicas. Only rows whose figures differ change, and
+    ``op`` tells which, so that whatever is fed from the report can skip the rest.
+    """
+    tables = Tables(spark, data_dir)
+
+    def view_over(side: str) -> TableName:
+        timecards, staff = (tables.register(f"{name}_{side}") for name in ("timecard", "staff"))
+        view = timecards._replace(table="monthly_hours")
+        definition = MONTHLY_HOURS.format(timecards.qualified(spark), staff.qualified(spark))
+        spark.sql(f"CREATE VIEW {view.qualified(spark)} AS {definition}")
+        return view
+
+    outdated, current = (view_over(side).open(spark).read() for side in ("replica", "source"))
+    report = tables.register_rows("hours_report", outdated, REPORT_KEY).open(spark)
+    # The guards and the comparison would each work the view out again.
+    result = keyed.sync_keyed(tables.work.store(current, "view"), report.read(), REPORT_KEY)
+    result.publish(report).raise_on_failure()
+    ops = result.changes.select(*REPORT_KEY, "op")
+    return report.read().join(ops, REPORT_KEY, "left").fillna({"op": KEEP})
+
+
 def sync_step_by_step(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff replica after deletes, inserts and updates applied one after another, unguarded.
 

@@ -1,6 +1,6 @@
 """The expected results of the keyed syncs."""
 
-from driftless.jobs.tables_sql import ACCESS_CHANGES, STAFF_OPS
+from driftless.jobs.tables_sql import ACCESS_CHANGES, STAFF_OPS, same
 
 # Each source row as the replica would hold it, and the replica if an empty source is refused.
 _STAFF = f"""{STAFF_OPS},
@@ -127,3 +127,21 @@ UNION ALL BY NAME
 SELECT fitting.*, badge_code, if(r.staff_id IS NULL, 'new', review_state) AS review_state
 FROM fitting LEFT JOIN staff_replica r USING (staff_id)
 """
+
+
+def _monthly_hours(side: str) -> str:
+    return f"""
+    SELECT staff_id, date_trunc('month', work_date)::DATE AS work_month, department,
+           count(*) AS bookings, sum(hours_worked)::DECIMAL(18, 2) AS total_hours
+    FROM timecard_{side} JOIN staff_{side} USING (staff_id)
+    WHERE work_date IS NOT NULL GROUP BY 1, 2, 3"""
+
+
+REFRESHED_HOURS_REPORT = f"""
+WITH s AS ({_monthly_hours("source")}), r AS ({_monthly_hours("replica")})
+SELECT s.*, CASE WHEN r.bookings IS NULL THEN 'insert'
+                 WHEN {same("department, bookings, total_hours", "s", "r")} THEN 'keep'
+                 ELSE 'update' END AS op
+FROM s LEFT JOIN r USING (staff_id, work_month)
+UNION ALL SELECT *, 'keep' FROM r WHERE NOT EXISTS (FROM s)
+"""

@@ -12,14 +12,15 @@ from driftless.operators import guards, key_quality, sets, snapshots
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.plans import merge, nightly, quarantine
 from driftless.sources.delimited import faulty_lines, write_lines
+from driftless.sources.folders import FolderTable
 
 ROSTER_VALUES = ["department", "grade", "started_on"]
 
-# The collation under which the roster's database compares each text column.
+# The collation under which the international roster's database compares each text column.
 ROSTER_COLLATIONS = {
-    "first_name": "Latin1_General_CI_AI",
-    "last_name": "Finnish_Swedish_CI_AS",
-    "department": "French_CI_AI",
+    "first_name": "Turkish_CI_AS",
+    "last_name": "Latin1_General_CI_AI",
+    "department": "Japanese_CI_AS_KS_WS",
 }
 
 
@@ -41,18 +42,22 @@ def sync_collated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_linguistic_collation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same sync with each text column compared under its own language's collation.
+    """The international roster after a sync with each text column under its own collation.
 
-    Whether two spellings are one name depends on the language: in Swedish ä is a letter of its
-    own, in French an accented a.
+    Whether two spellings are one name depends on the rules: in Turkish the capital of i is İ,
+    last names ignore accents, and departments tell half-width from full-width letters.
     """
+    tables = Tables(spark, data_dir)
     rules = {name: database_collation(collation) for name, collation in ROSTER_COLLATIONS.items()}
-    return _synced_from_latest(Tables(spark, data_dir), rules)
+    return _synced(tables["roster_intl_source"], tables.copy("roster_intl_replica"), rules)
 
 
 def _synced_from_latest(tables: Tables, collation: Collation) -> DataFrame:
-    replica = tables.copy("roster_replica")
     extract = snapshots.latest_snapshot(tables["roster_snapshots"])
+    return _synced(extract, tables.copy("roster_replica"), collation)
+
+
+def _synced(extract: DataFrame, replica: FolderTable, collation: Collation) -> DataFrame:
     quarantine.sync_with_quarantine(
         extract, replica, replica.companion("quarantine"), collation=collation
     ).raise_on_failure()

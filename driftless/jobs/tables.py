@@ -31,6 +31,7 @@ PRIMARY_KEYS = {
     "staff_replica": STAFF_KEY,
     "access_replica": ACCESS_KEY,
     "roster_replica": ROSTER_KEY,
+    "roster_intl_replica": ROSTER_KEY,
     "timecard_replica": [TIMECARD_ID],
 }
 DEFAULTS = {"staff_replica": {"review_state": "'new'"}}

@@ -191,6 +191,8 @@ class _Draws(random.Random):
         lines += ["", "Ann", "C|Elm", "first_name|last_name|department|grade|started_on"]
         return {
             "roster_replica": replica,
+            "roster_intl_source": extract,
+            "roster_intl_replica": replica,
             "roster_snapshots": snapshots,
             "roster_deliveries": [
                 {"snapshot_date": night, "arrived_at": MOMENT + timedelta(hours=turn)}

@@ -76,22 +76,29 @@ def test_keyless_nightly(spark, folder):
 
 @on("sf0.01", "awkward")
 def test_linguistic_collation(spark, folder):
-    def fold(text, keep_accents=False):
-        letters = unicodedata.normalize("NFD", (text or "").rstrip(" ").lower())
-        return text and "".join(c for c in letters if keep_accents or not unicodedata.combining(c))
+    def without_shapes(text, form):
+        letters = unicodedata.normalize(form, text).rstrip(" ")
+        return letters.translate({code: code - 0x60 for code in range(ord("ァ"), ord("ヶ") + 1)})
 
     def by_key(rows):
         groups = defaultdict(list)
         for row in rows:
             if None not in row[:2]:
-                groups[fold(row[0]), fold(row[1], keep_accents=True)].append(row)
+                first = without_shapes(row[0], "NFKC").replace("I", "ı").replace("İ", "i").lower()
+                last = without_shapes(row[1], "NFKD").lower()
+                groups[first, "".join(c for c in last if not unicodedata.combining(c))].append(row)
         return groups
 
     def values(rows):
-        return {(fold(row[2]), *row[3:]) for row in rows}
-
-    new = by_key(max(extracts(folder).items())[1])
-    old = by_key(sql_rows(folder, f"SELECT {ROSTER} FROM roster_replica"))
+        return {
+            (department and unicodedata.normalize("NFD", department).lower().rstrip(" "), *others)
+            for _, _, department, *others in rows
+        }
+
+    new, old = (
+        by_key(sql_rows(folder, f"SELECT {ROSTER} FROM roster_intl_{side}"))
+        for side in ("source", "replica")
+    )
     expected = []
     for key in new.keys() | old.keys():
         if len(old[key]) > 1 or len(values(new[key])) > 1 or values(new[key]) == values(old[key]):
