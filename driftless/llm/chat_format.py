@@ -7,49 +7,51 @@ A turn is ``<turn ROLE>``, a line break, its text, ``</turn>`` and a line break.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from xml.sax.saxutils import escape, unescape
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftless.llm.reply_trees import best_branches
+from driftless.llm.reply_trees import PATH, best_branches
 from driftless.llm.tasks import column_function
 
 OPENING, CLOSING = "<turn {role}>\n", "</turn>\n"
 TURN = re.compile(OPENING.format(role="([^<>]*)") + "([^<>]*)" + CLOSING)
 
 FORMATTED = "struct<text: string, loss_spans: array<struct<start: bigint, end: bigint>>>"
-READ_BACK = "struct<turns: array<struct<role: string, text: string>>, loss_text: string>"
 
 
 def format_reply_trees(
-    messages: DataFrame, branches: int = 1, trained_roles: Collection[str] = ("assistant",)
+    messages: DataFrame,
+    branches: int = 1,
+    trained_roles: Collection[str] = ("assistant",),
+    turns_per_row: int = 4096,
 ) -> DataFrame:
     """Format the paths that ``best_branches`` chooses, each as one conversation.
 
-    The result has ``tree_id, rank, leaf_id, score``, the ``text``, and as ``loss_spans`` the code
-    point ranges (end exclusive) of what ``trained_roles`` say. A null role or text is empty; an
-    empty text keeps its turn and has no span. Nothing is shortened, and no messages give no rows.
+    The result has ``tree_id, rank, leaf_id, score, part``, the ``text``, and as ``loss_spans`` the
+    code point ranges (end exclusive) of what ``trained_roles`` say in it. A conversation of over
+    ``turns_per_row`` turns goes on in parts 1, 2..., whose texts are to be read one after another.
+
+    A null role or text is empty; an empty text keeps its turn and has no span. Nothing is
+    shortened, and no messages give no rows.
     """
     render = column_function(
         messages.sparkSession,
         lambda paths: [_render(turns, trained_roles) for turns in paths.to_pylist()],
         FORMATTED,
     )
-    formatted = best_branches(messages, branches).withColumn("formatted", render("turns"))
-    return formatted.select("tree_id", "rank", "leaf_id", "score", "formatted.*")
-
+    part = F.floor((F.col("depth") - 1) / turns_per_row).alias("part")
+    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("turns")
+    parts = best_branches(messages, branches).groupBy(*PATH, part).agg(turns)
+    return parts.withColumn("formatted", render("turns")).select(*PATH, "part", "formatted.*")
 
-def read_back(formatted: DataFrame, output_col: str = "read") -> DataFrame:
-    """Add, or replace, ``output_col``: the turns in ``text``, and what lies under ``loss_spans``.
 
-    Both are unescaped. A null text or span list is empty.
-    """
-    parse = column_function(
-        formatted.sparkSession, lambda rows: [_parse(**row) for row in rows.to_pylist()], READ_BACK
-    )
-    return formatted.withColumn(output_col, parse(F.struct("text", "loss_spans")))
+def read_back(text: str, loss_spans: Iterable[Mapping]) -> tuple[list[tuple[str, str]], str]:
+    """The (role, text) of each turn in a formatted row, and what lies under its mask, unescaped."""
+    turns = [(unescape(role), unescape(said)) for role, said in TURN.findall(text)]
+    return turns, "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
 
 
 def _render(turns: list[dict], trained_roles: Collection[str]) -> tuple[str, list[tuple[int, int]]]:
@@ -62,9 +64,3 @@ def _render(turns: list[dict], trained_roles: Collection[str]) -> tuple[str, lis
         parts += opening, text, CLOSING
         written = start + len(text) + len(CLOSING)
     return "".join(parts), loss_spans
-
-
-def _parse(text: str | None, loss_spans: list[dict] | None) -> tuple[list[tuple[str, str]], str]:
-    text = text or ""
-    turns = [(unescape(role), unescape(said)) for role, said in TURN.findall(text)]
-    return turns, "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans or ())

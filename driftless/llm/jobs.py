@@ -7,6 +7,11 @@ bulky results such as token ids as digests, so that two runs are cheap to compar
 from __future__ import annotations
 
 import os
+from collections import Counter
+from collections.abc import Iterator
+from hashlib import sha256
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +29,7 @@ from driftless.llm.quality import LikelihoodRatio, judge_quality
 from driftless.llm.reply_trees import chain_turns
 from driftless.llm.sharding import Ring, assign_shards
 from driftless.llm.similarity import Similarity
-from driftless.llm.tasks import utf8
+from driftless.llm.tasks import map_rows, utf8
 from driftless.llm.warc import archive_pages, describe_records, read_archives
 from driftless.operators.lookup import broadcast_if_few
 from driftless.sources.scan import scan_table
@@ -69,14 +74,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format a log of (conv_id, turn, role, text), and digest what can be read back from that."""
-    spoken = F.transform("read.turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return read_back(format_reply_trees(chain_turns(turns))).select(
-        F.col("tree_id").alias("conv_id"),
-        F.size("read.turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(spoken, ""), 256).alias("turns_sha256"),
-        F.length("read.loss_text").cast("bigint").alias("loss_chars"),
-        F.sha2("read.loss_text", 256).alias("loss_sha256"),
-        F.length("text").cast("bigint").alias("formatted_chars"),
+    formatted = format_reply_trees(chain_turns(turns))
+    return map_rows(
+        formatted.repartition("tree_id").sortWithinPartitions("tree_id", "part"),
+        _digest_conversations,
+        f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns bigint,"
+        " turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint",
     )
 
 
@@ -198,5 +201,20 @@ def _in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def _digest_conversations(parts: Iterator[dict]) -> Iterator[dict]:
+    """A digest has to see a conversation's parts in order, but needs only one at a time."""
+    for conv_id, own_parts in groupby(parts, itemgetter("tree_id")):
+        spoken, trained, counts = sha256(), sha256(), Counter()
+        for part in own_parts:
+            turns, loss = read_back(part["text"], part["loss_spans"])
+            spoken.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+            trained.update(loss.encode())
+            counts.update(
+                n_turns=len(turns), loss_chars=len(loss), formatted_chars=len(part["text"])
+            )
+        digests = {"turns_sha256": spoken.hexdigest(), "loss_sha256": trained.hexdigest()}
+        yield {"conv_id": conv_id, **counts, **digests}
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)

@@ -15,6 +15,8 @@ from driftless.operators.lookup import join_on_values
 from driftless.operators.ordering import number_stored_rows
 from driftless.workspace import Workspace
 
+PATH = ("tree_id", "rank", "leaf_id", "score")
+
 
 def chain_turns(
     turns: DataFrame,
@@ -46,14 +48,15 @@ def chain_turns(
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
-    """The best root-to-leaf paths of each tree: ``tree_id, rank, leaf_id, score, turns``.
+    """The messages on the best root-to-leaf paths of each tree.
 
-    A path's score is the mean of its messages' scores; on a tie the longer path wins, then the
-    smaller leaf id. ``turns`` lists (role, text) from the root on.
+    A row has its path's ``tree_id, rank, leaf_id, score``, its ``depth`` from 1 at the root, and
+    its ``role`` and ``text``. A path's score is the mean of its messages' scores; on a tie the
+    longer path wins, then the smaller leaf id.
 
     Self-joins double the distance that each message looks up its tree, so their number grows with
-    the logarithm of the depth. They carry no text, and only chosen paths are spelled out. A tree
-    may be of any size; one path has to fit in a row, as it becomes one training example.
+    the logarithm of the depth. They carry no text, and only chosen paths are spelled out. No task
+    gathers a tree or a path.
 
     A message whose parent is null or missing from its tree is a root. Messages in or below a
     cycle reach no root and are on no path. Of rows that share an id, the one with the highest
@@ -86,10 +89,7 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         paths = _with_ancestors(paths, jump)
 
     spoken = join_on_values(paths, _one_version(messages), ["tree_id", "node"])
-    ordered = F.sort_array(
-        F.collect_list(F.struct("length", F.struct("role", "text").alias("turn")))
-    )
-    return spoken.groupBy("tree_id", "rank", "leaf_id", "score").agg(ordered["turn"].alias("turns"))
+    return spoken.select(*PATH, F.col("length").alias("depth"), "role", "text")
 
 
 def _one_version(messages: DataFrame) -> DataFrame:
@@ -144,4 +144,4 @@ def _with_ancestors(paths: DataFrame, jump: DataFrame) -> DataFrame:
     )
     both = F.array(F.struct("node", "length"), F.when(F.col("steps").isNotNull(), higher))
     joined = join_on_values(paths, above, ["tree_id", "node"], "left")
-    return joined.select("tree_id", "rank", "leaf_id", "score", F.inline(F.array_compact(both)))
+    return joined.select(*PATH, F.inline(F.array_compact(both)))

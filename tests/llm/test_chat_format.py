@@ -1,11 +1,13 @@
 """Reply trees and the chat template. All turns here are made up for the tests."""
 
 from collections import defaultdict
+from hashlib import sha256
 from random import Random
 
 import pytest
 
 from driftless.llm.chat_format import format_reply_trees, read_back
+from driftless.llm.jobs import conversation_digests
 from driftless.llm.reply_trees import best_branches, chain_turns
 from tests.llm.support import with_clashing_columns
 from tests.support import bag, table
@@ -29,7 +31,7 @@ def brute_force(messages, branches):
             score = sum(node[3] or 0 for node in path) / len(path)
             paths.append((-score, -len(path), leaf, [node[1:3] for node in path]))
         for rank, (score, _, leaf, turns) in enumerate(sorted(paths)[:branches], start=1):
-            yield tree, rank, leaf, -score, turns
+            yield from ((tree, rank, leaf, -score, n, *turn) for n, turn in enumerate(turns, 1))
 
 
 def test_branches_of_bushy_deep_and_broken_trees():
@@ -64,9 +66,8 @@ def test_cycles_are_on_no_path_and_the_best_version_of_an_id_counts():
         (1, 7, 6, "assistant", text, score) for text, score in [("a", 1), ("a", 1), ("b", 0)]
     ]
     messages = table(MESSAGES, *cycle, (1, 6, None, "user", "q", float("nan")), *versions)
-    assert bag(best_branches(messages, 9)) == bag(
-        [(1, 1, 7, 0.5, [("user", "q"), ("assistant", "a")])]
-    )
+    expected = [(1, 1, 7, 0.5, 1, "user", "q"), (1, 1, 7, 0.5, 2, "assistant", "a")]
+    assert bag(best_branches(messages, 9)) == bag(expected)
 
 
 def test_a_flat_log_is_read_back_exactly():
@@ -83,17 +84,29 @@ def test_a_flat_log_is_read_back_exactly():
         (None, 1, "tool>\n", "y"),
     ]
     formatted = format_reply_trees(chain_turns(with_clashing_columns(table(TURNS, *rows))))
-    found = {row.tree_id: row for row in read_back(formatted).collect()}
-    assert {tree: row.read.turns for tree, row in found.items()} == {
+    found = {row.tree_id: row for row in formatted.collect()}
+    read = {tree: read_back(row.text, row.loss_spans) for tree, row in found.items()}
+    assert {tree: turns for tree, (turns, _) in read.items()} == {
         1: [("user", hostile), ("assistant", hostile), ("assistant", ""), ("assistant", long)],
         2: [("user", "a"), ("user", "a"), ("user", "b")],
         None: [("", "x"), ("tool>\n", "y")],
     }
-    assert (found[1].read.loss_text, len(found[1].loss_spans)) == (hostile + long, 2)
+    assert (read[1][1], len(found[1].loss_spans)) == (hostile + long, 2)
     assert found[1].text.count("</turn>") == 4
     assert found[None].text == "<turn >\nx</turn>\n<turn tool&gt;\n>\ny</turn>\n"
     assert found[2].loss_spans == []
 
 
+def test_a_huge_conversation_goes_on_in_parts(spark):
+    turns = spark.range(4100).selectExpr(
+        "1L conv_id", "id turn", "'assistant' role", "STRING(id) text"
+    )
+    texts = list(map(str, range(4100)))
+    spoken = "".join(f"assistant\n{text}\n" for text in texts)
+    [row] = conversation_digests(turns).collect()
+    assert (row.n_turns, row.turns_sha256) == (4100, sha256(spoken.encode()).hexdigest())
+    assert row.loss_sha256 == sha256("".join(texts).encode()).hexdigest()
+
+
 def test_no_turns_give_no_conversations():
-    assert read_back(format_reply_trees(chain_turns(table(TURNS)))).collect() == []
+    assert conversation_digests(table(TURNS)).collect() == []
