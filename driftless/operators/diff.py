@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from enum import StrEnum
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -151,30 +152,38 @@ class TolerantComparison(KeyedComparison):
 
     def pairs(self, how: str = "full") -> DataFrame:
         """One row per key, and whatever ``how`` is, one for each irregular key."""
-        sides = self._new_rows(self._fault.alias("fault")), self._old_rows()
-        sides = [side.where(~self._null_key) for side in sides]
+        sides = self._sides()
         if self._is_all_key(self.destination.schema.fields):
             return self._aggregated(*sides)
-        irregular = self._irregular_keys(*sides)
+        irregular = self._irregular_keys
         if not irregular.size:
             return self._joined(*sides, how)
         regular, others = split_by_keys(sides, irregular, self._match_names, "rows")
         return self._joined(*regular, how).union(self._aggregated(*others))
 
-    def rows_set_aside(self, held: Counted) -> DataFrame:
+    def rows_set_aside(self, held: DataFrame) -> DataFrame:
         """The source rows that are faulty, have a null key or share a key with ``held``.
 
         Each comes whole, as the struct ``row``, after its ``reason``.
         """
         row = F.struct(*quoted(name for name in self.source.columns if name != self._fault_col))
         rows = self._keyed(self.source, row.alias("row"), self._fault.alias("fault"))
-        conflicts = Counted(self._keyed(held.rows, F.lit("conflict").alias("conflict")), held.size)
+        # Only irregular keys are held, so those bound the number and size of the conflicts.
+        conflicts = self._keyed(held, F.lit("conflict").alias("conflict"))
+        conflicts = self._irregular_keys._replace(rows=conflicts)
         reason = F.coalesce("fault", F.when(self._null_key, "null_key"), "conflict")
         judged = lookup(rows, conflicts, self._match_names, "left")
         return judged.select(reason.alias("reason"), "row").where("reason IS NOT NULL")
 
-    def _irregular_keys(self, new_rows: DataFrame, old_rows: DataFrame) -> Counted:
+    def _sides(self) -> list[DataFrame]:
+        """The new and the old rows whose key has no null."""
+        sides = self._new_rows(self._fault.alias("fault")), self._old_rows()
+        return [side.where(~self._null_key) for side in sides]
+
+    @cached_property
+    def _irregular_keys(self) -> Counted:
         """The keys that are faulty or repeated on a side, with their number of ``rows``."""
+        new_rows, old_rows = self._sides()
         new_keys = new_rows.select(*self._match_names, F.isnotnull("fault").alias("faulty"))
         both = new_keys.unionByName(old_rows.select(self._match_names), allowMissingColumns=True)
         news, olds = F.count("faulty"), F.count("*") - F.count("faulty")

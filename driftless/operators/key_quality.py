@@ -34,7 +34,7 @@ def discover_natural_keys(table: DataFrame, min_share: Fraction = Fraction(99, 1
     doubles with each column; select the plausible columns of a wide table first.
     """
     spark, work = table.sparkSession, Workspace(table.sparkSession)
-    rows, size = work.store_counted(table.distinct(), "rows")
+    rows, size, _ = work.store_counted(table.distinct(), "rows")
     names = tuple(sorted(table.columns))
 
     def count_exactly(subset: ColumnSet) -> dict[str, object]:

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DatetimeType, NumericType, StructType
 
 from driftless.functions.equality import all_of
-from driftless.functions.names import column, free_name, quote, quoted
+from driftless.functions.names import free_name, quote, quoted
+from driftless.functions.sizes import row_bytes
 from driftless.workspace import Counted
 
 # No lookup broadcasts more facts than this.
 MAX_BROADCAST_KEYS = 10_000
 
-# No broadcast here is larger than this. In a hash table a value takes CELL_BYTES besides its text.
+# No broadcast here is larger than this.
 MAX_BROADCAST_BYTES = 32 << 20
-CELL_BYTES = 24
 
 # A key with fewer rows than this cannot hold up a task.
 MIN_HOT_ROWS = 5_000
@@ -73,30 +72,22 @@ def broadcast_if_few(side: Counted) -> DataFrame:
 
 
 def fits_broadcast(side: Counted) -> bool:
-    """Whether the rows are within ``MAX_BROADCAST_BYTES``; texts are measured to find out."""
-    cells, lengths = _cells(side.rows)
-    room = MAX_BROADCAST_BYTES - side.size * cells * CELL_BYTES
-    if room >= 0 and side.size and lengths:
-        room -= side.rows.agg(F.sum(sum(lengths))).first()[0] or 0
-    return room >= 0
-
-
-def _cells(rows: DataFrame) -> tuple[int, list[Column]]:
-    """The number of values in a row, and the bytes of each whose type has no fixed size."""
-    values, lengths = [(column(field.name), field.dataType) for field in rows.schema], []
-    for value, data_type in values:
-        if isinstance(data_type, StructType):
-            values += ((value[field.name], field.dataType) for field in data_type)
-        elif not isinstance(data_type, BooleanType | DatetimeType | NumericType):
-            lengths.append(F.zeroifnull(F.octet_length(value.cast("string"))).cast("bigint"))
-    return len(values), lengths
+    """Whether the rows are within ``MAX_BROADCAST_BYTES``; if need be, texts are measured."""
+    total = side.total_bytes
+    if total is None:
+        each = row_bytes(side.rows.schema)
+        if isinstance(each, int):
+            total = each * side.size
+        else:
+            total = side.size and side.rows.agg(F.zeroifnull(F.sum(each))).first()[0]
+    return total <= MAX_BROADCAST_BYTES
 
 
 def _hot_keys(sizes: DataFrame, keys: Sequence[str], size_col: str) -> DataFrame | None:
     """The most frequent keys, fixed once so that every use of them sees the same."""
-    cells, lengths = _cells(sizes.select(quoted(keys)))
+    key_bytes = F.lit(row_bytes(sizes.select(quoted(keys)).schema))
     # Keys too long to be broadcast are left to Spark's own handling of skewed joins.
-    is_short = sum(lengths, F.lit(cells * CELL_BYTES)) * MAX_BROADCAST_KEYS <= MAX_BROADCAST_BYTES
+    is_short = key_bytes <= MAX_BROADCAST_BYTES // MAX_BROADCAST_KEYS
     hot = sizes.where((F.col(size_col) >= MIN_HOT_ROWS) & is_short).orderBy(F.desc(size_col))
     hottest = hot.limit(MAX_BROADCAST_KEYS).select(quoted(keys))
     if not (found := hottest.toArrow()).num_rows:

@@ -20,7 +20,7 @@ from driftless.plans.result import plan_sync
 from driftless.sources.delimited import LineField, parse_lines, read_lines
 from driftless.sources.destination import Destination
 from driftless.sources.folders import FolderTable
-from driftless.workspace import Counted, Workspace
+from driftless.workspace import Workspace
 
 
 def sync_with_quarantine(
@@ -47,8 +47,7 @@ def sync_with_quarantine(
         return stage_keyed_changes(comparison(), comparison().changes((*CHANGE_OPS, HOLD)), work)
 
     def write(changeset: Changeset) -> None:
-        held = changeset.held()
-        unused = comparison().rows_set_aside(Counted(held, held.count()))
+        unused = comparison().rows_set_aside(changeset.held())
         with quarantine.transaction() as unit:
             unit.ensure(unused.schema).replace(unused)
             if changeset.counts.total:

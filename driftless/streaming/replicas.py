@@ -39,8 +39,8 @@ def apply_feed(feed: DataFrame, table: FolderTable) -> DataStreamWriter:
 
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
         keys = unit.keys
-        latest, size = work.store_counted(latest_messages(batch, keys), "messages")
-        mentioned = broadcast_if_few(Counted(latest.select(quoted(keys)), size))
+        latest, size, weight = work.store_counted(latest_messages(batch, keys), "messages")
+        mentioned = broadcast_if_few(Counted(latest.select(quoted(keys)), size, weight))
 
         def replay(rows: DataFrame) -> DataFrame:
             replayed = replay_feed(rows.join(mentioned, keys, "left_semi"), latest, keys)
@@ -70,7 +70,7 @@ def append_new_payloads(arrivals: DataFrame, table: FolderTable) -> DataStreamWr
     def merge(batch: DataFrame, unit: FolderTable, work: Workspace) -> None:
         arrived = work.store_counted(batch, "arrivals")
         unseen = source_minus_dest(arrived.rows, _rows_like(arrived, unit))
-        unseen, size = work.store_counted(unseen, "unseen")
+        unseen, size, _ = work.store_counted(unseen, "unseen")
         if size:
             new_ids = next_ids(id_field, _highest_id(unit, id_field.name), size)
             numbered = number_stored_rows(unseen, id_field.name, new_ids.start - 1)

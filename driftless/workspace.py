@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftless.filesystem import absolute, locate
+from driftless.functions.sizes import row_bytes
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 FOLDER_PREFIX = "run-"
@@ -34,10 +35,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Counted(NamedTuple):
-    """Rows whose number is known."""
+    """Rows whose number is known, and perhaps the sum of their ``row_bytes``."""
 
     rows: DataFrame
     size: int
+    total_bytes: int | None = None
 
 
 class Workspace:
@@ -78,9 +80,10 @@ class Workspace:
         return self.store(rows.observe(observation, *named), label), observation.get
 
     def store_counted(self, rows: DataFrame, label: str) -> Counted:
-        """Like ``store``, and count the rows during the write."""
-        stored, measured = self.store_measured(rows, label, size=F.count("*"))
-        return Counted(stored, measured["size"])
+        """Like ``store``, and count and weigh the rows during the write."""
+        weight = F.zeroifnull(F.sum(F.lit(row_bytes(rows.schema))))
+        stored, measured = self.store_measured(rows, label, size=F.count("*"), total_bytes=weight)
+        return Counted(stored, **measured)
 
     def is_empty(self) -> bool:
         """Whether nothing is stored here."""
