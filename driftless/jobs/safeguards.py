@@ -44,7 +44,7 @@ def sync_many_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     syncs = [
-        Sync(tables.path(source), tables.copy(replica), mode, **options)
+        Sync(tables[source], tables.copy(replica), mode, **options)
         for source, replica, mode, options in NIGHTLY_SYNCS
     ]
     return sync_many(spark, syncs)

@@ -15,7 +15,8 @@ planned AS (
     SELECT 'timecard_replica', EXISTS (FROM timecard_source),
            (SELECT count(*) FROM added), 0, (SELECT count(*) FROM removed)
 )
-SELECT table_name, if(ok, 0, -4) AS rc, if(ok, {SUCCESS_MESSAGE}, '{EMPTY_SOURCE_MESSAGE}') AS msg,
+SELECT table_name, if(ok, 0, -4) AS rc,
+       if(ok, {SUCCESS_MESSAGE}, table_name || ' was not synced. {EMPTY_SOURCE_MESSAGE}') AS msg,
        inserts, updates, if(ok, deletes, 0) AS deletes
 FROM planned
 """
