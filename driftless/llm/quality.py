@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 
 from driftless.functions.names import column, free_name
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
-# The model sees case, and runs of punctuation as tokens of their own: that is where junk shows.
-TOKEN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+|\p{Punct}+"
-
 # Weights are whole millionths of a nat, so that sums are exact and a verdict never wavers.
 UNITS_PER_NAT = 1_000_000
 
@@ -61,20 +57,17 @@ class LikelihoodRatio:
 
     def score(self, text: Column) -> Column:
         """The log-likelihood ratio of a text in nats per n-gram; 0 without tokens."""
-        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<int>")
-
-        def weight(*tokens: Column) -> Column:
-            return F.get(weights, _bucket(len(self.weights), *tokens))
+        weights = F.from_json(F.lit(json.dumps(self.weights)), "array<bigint>")
 
-        def mean_weight(pairs: Column) -> Column:
+        def mean_weight(hashes: Column) -> Column:
             total = F.aggregate(
-                pairs,
+                hashes,
                 F.lit(0).cast("bigint"),
-                lambda so_far, pair: so_far + weight(pair.token) + weight(pair.token, pair.next),
+                lambda so_far, value: so_far + F.get(weights, F.pmod(value, len(self.weights))),
             )
-            return total / F.greatest(F.size(pairs), F.lit(1)) / (2 * UNITS_PER_NAT)
+            return total / F.greatest(F.size(hashes), F.lit(1)) / UNITS_PER_NAT
 
-        return _once(_token_pairs(text), mean_weight)
+        return _once(_ngram_hashes(text), mean_weight)
 
 
 def judge_quality(
@@ -118,7 +111,7 @@ def judge_quality(
         named = [count.cast("bigint").alias(name) for name, count in counts.items()]
         return F.struct(*named, model.score(text).alias("score"))
 
-    judged = _once(_once(F.regexp_extract_all(text, F.lit(WORD), 0), figures), with_verdict)
+    judged = _once(_once(_words(text), figures), with_verdict)
     # The optimizer copies a plain column into every filter on it; a generated one is computed once.
     return docs.withColumn(output_col, F.explode(F.array(judged)))
 
@@ -135,30 +128,41 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _token_pairs(text: Column) -> Column:
-    """Each token with the next; the last is followed by the empty string."""
+def _words(text: Column) -> Column:
+    """Splitting at one fixed character is several times faster than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\t-\r]", " "), " "), "")
+
+
+def _ngram_hashes(text: Column) -> Column:
+    """Of each token, and of each token with the next; the last is followed by the empty string.
 
-    def paired(tokens: Column) -> Column:
-        following = F.slice(F.concat(tokens, F.array(F.lit(""))), 2, F.size(tokens))
-        return F.arrays_zip(tokens.alias("token"), following.alias("next"))
+    Tokens keep their case, and runs of punctuation are tokens of their own: there junk shows.
+    """
+
+    def hashes(tokens: Column) -> Column:
+        def bigram(token: Column, following: Column) -> Column:
+            return F.hash(token, F.coalesce(following, F.lit("")))
+
+        unigrams = F.transform(tokens, lambda token: F.hash(token))
+        return F.concat(unigrams, _with_next(tokens, bigram))
 
     text = F.coalesce(text.cast("string"), F.lit(""))
-    return _once(F.regexp_extract_all(text, F.lit(TOKEN), 0), paired)
+    return _once(_words(F.regexp_replace(text, r"\p{Punct}+", " $0 ")), hashes)
 
 
-def _bucket(buckets: int, *tokens: Column | str) -> Column:
-    return F.pmod(F.hash(*tokens), F.lit(buckets))
+def _with_next(entries: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Combine each entry with the next one, or the last with null."""
+    return F.zip_with(entries, F.slice(entries, 2, F.size(entries)), combine)
 
 
 def _bucket_counts(docs: DataFrame, text_col: str, buckets: int) -> list[int]:
-    pairs = docs.select(F.inline(_token_pairs(column(text_col))))
-    both = F.array(_bucket(buckets, "token"), _bucket(buckets, "token", "next"))
-    counts = dict(pairs.select(F.explode(both).alias("bucket")).groupBy("bucket").count().collect())
+    hashes = docs.select(F.explode(_ngram_hashes(column(text_col))).alias("hash"))
+    counts = dict(hashes.groupBy(F.pmod("hash", buckets)).count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
 def _repeated_lines(text: Column) -> Column:
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return _once(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
@@ -169,9 +173,11 @@ def _repeated_words(words: Column, window: int = 3) -> Column:
     hash are then sorted and compared as text.
     """
 
-    def hashed(start: Column) -> Column:
-        digest = F.xxhash64(*[F.get(words, start + i) for i in range(window)])
-        return F.shiftleft(digest, _POSITION_BITS).bitwiseOR(start.cast("bigint"))
+    def numbered(run: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(run), _POSITION_BITS).bitwiseOR(start.cast("bigint"))
+
+    def same_hash(first: Column, second: Column) -> Column:
+        return F.shiftright(first.bitwiseXOR(second), _POSITION_BITS) == 0
 
     def spelled(entry: Column) -> Column:
         start = entry.bitwiseAND(_POSITION_MASK).cast("int")
@@ -179,24 +185,19 @@ def _repeated_words(words: Column, window: int = 3) -> Column:
         return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
-        fresh = F.transform(starts, lambda at, i: F.least(F.lit(window), at - F.get(starts, i - 1)))
+        fresh = _with_next(starts, lambda start, after: F.least(F.lit(window), after - start))
         return F.aggregate(fresh, F.lit(0), lambda so_far, more: so_far + more)
 
-    entries = F.transform(F.sequence(F.lit(0), F.size(words) - window), hashed)
-    suspects = _sharing_a_key(entries, lambda entry: F.shiftright(entry, _POSITION_BITS))
-    repeats = _sharing_a_key(F.transform(suspects, spelled), lambda entry: entry.text)
-    starts = F.sort_array(F.transform(repeats, lambda entry: entry.start))
-    return F.when(F.size(words) > window, _once(starts, covered)).otherwise(0)
+    runs = F.arrays_zip(*[F.slice(words, i + 1, F.size(words) - window + 1) for i in range(window)])
+    suspects = F.array_distinct(_alike_neighbours(F.transform(runs, numbered), same_hash))
+    repeats = _alike_neighbours(F.transform(suspects, spelled), lambda a, b: a.text == b.text)
+    return F.when(F.size(words) > window, _once(F.sort_array(repeats.start), covered)).otherwise(0)
 
 
-def _sharing_a_key(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries whose key, which must lead their sort order, occurs more than once."""
+def _alike_neighbours(entries: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """Sort the entries and list both of every two neighbours that are alike."""
 
-    def with_equal_neighbour(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, i: (key(entry) == key(F.get(ordered, i - 1)))
-            | (key(entry) == key(F.get(ordered, i + 1))),
-        )
+    def pairs(ordered: Column) -> Column:
+        return _with_next(ordered, lambda a, b: F.when(alike(a, b), F.array(a, b)))
 
-    return _once(F.sort_array(entries), with_equal_neighbour)
+    return F.flatten(F.array_compact(_once(F.sort_array(entries), pairs)))
