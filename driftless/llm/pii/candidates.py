@@ -62,7 +62,7 @@ GENERATORS = [
     ]
 ]
 
-# A text without any of these holds nothing that a pattern above could match (RE2 syntax).
+# A text without any of these is not worth trying the patterns on. Arrow checks it, in RE2 syntax.
 ANY_CLUE = r"(?i)[0-9@=:]|[\[({]at[\])}]|dot[ \])}]"
 
 

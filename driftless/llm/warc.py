@@ -15,8 +15,9 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import BinaryIO
 from urllib.parse import quote
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
@@ -35,6 +36,8 @@ CHUNK_BYTES = 1 << 16
 # The header field that carries the id of the row that a record was made from.
 PAGE_ID_FIELD = "Page-ID"
 
+Head = Callable[[str, dict], bytes]
+
 CHUNK_TABLE = (
     "archive string, record_id string, chunk_no bigint, data binary, bytes_so_far bigint,"
     " digest_so_far string, is_last boolean, fields map<string, string>"
@@ -58,8 +61,8 @@ def archive_pages(
     last) is a response and the others are revisits of it. This is decided on digests, before any
     payload moves, and copes with one payload being on most pages.
 
-    Null html is an empty payload and a null URL becomes ``about:blank``. Rows equal in id, URL and
-    html are one capture and give one record. Other columns are ignored.
+    Null html is an empty payload and a null URL becomes ``about:blank``. A row that repeats another
+    in id, URL and html is always a revisit. Other columns are ignored.
     """
     work = Workspace(pages.sparkSession)
     pages = pages.select(
@@ -110,7 +113,8 @@ def write_archives(
 
     ``records`` has ``record_id, page_id, url, payload_bytes, payload_digest``, and for revisits
     ``refers_to`` (a record id) and ``refers_to_url``. A response's payload is in ``chunks``, and
-    the job fails unless it has the stated size and digest. Repeated rows count once.
+    the job fails unless it has the stated size and digest. Repeated chunks count once; each
+    repeat of a record is written as a revisit with an id of its own.
 
     A file appears under its final name only when complete, and a task that runs again writes the
     same file again. The folder is marked with ``_SUCCESS`` at the end; without records it has
@@ -241,7 +245,7 @@ def _escaped(value: object, safe: str) -> str | None:
 
 
 def _write_archive(
-    folder: str, head: Callable[[str, dict], bytes], compression_level: int, rows: Iterator[dict]
+    folder: str, head: Head, compression_level: int, rows: Iterator[dict]
 ) -> Iterator[dict]:
     if (first := next(rows, None)) is None:
         return
@@ -250,22 +254,33 @@ def _write_archive(
     draft, written = f"{root}/.{uuid4().hex}.draft", 0
     with file_system.open_output_stream(draft, compression=None, buffer_size=SLICE_BYTES) as file:
         for record_id, record_rows in groupby(chain([first], rows), itemgetter("record_id")):
-            distinct = (next(copies) for _, copies in groupby(record_rows, itemgetter("chunk_no")))
-            if (record := next(distinct)["head"]) is None:
-                continue
-            is_response = record["refers_to"] is None
-            payload = (row["data"] for row in distinct if is_response)
-            found = warc_format.write_record(
-                file, head(record_id, record), payload, compression_level
-            )
-            if is_response and found != (record["payload_bytes"], record["payload_digest"]):
-                raise ValueError(f"The chunks of {record_id} do not have its size and digest")
-            written += 1
+            written += _write_copies(file, head, compression_level, record_id, record_rows)
         size = file.tell()
     file_system.move(draft, f"{root}/{name}")
     yield {"archive": f"{folder}/{name}", "records": written, "bytes": size}
 
 
+def _write_copies(
+    file: BinaryIO, head: Head, compression_level: int, record_id: str, rows: Iterator[dict]
+) -> int:
+    """Write what the rows of one record id describe, and return the number of records."""
+    by_chunk = groupby(rows, itemgetter("chunk_no"))
+    _, descriptions = next(by_chunk)
+    if (record := next(descriptions)["head"]) is None:
+        return 0
+    repeats, is_response = sum(1 for _ in descriptions), record["refers_to"] is None
+    payload = (next(copies)["data"] for _, copies in by_chunk if is_response)
+    found = warc_format.write_record(file, head(record_id, record), payload, compression_level)
+    if is_response:
+        if found != (record["payload_bytes"], record["payload_digest"]):
+            raise ValueError(f"The chunks of {record_id} do not have its size and digest")
+        record |= {"refers_to": record_id, "refers_to_url": record["url"]}
+    for repeat in range(repeats):
+        own_id = f"<{uuid5(NAMESPACE_URL, f'{record_id}#{repeat}').urn}>"
+        warc_format.write_record(file, head(own_id, record), (), compression_level)
+    return 1 + repeats
+
+
 def _read_chunks(chunk_bytes: int, files: Iterator[dict]) -> Iterator[dict]:
     for archive in map(itemgetter("path"), files):
         file_system, path = _open_file_system(archive)

@@ -35,11 +35,10 @@ def digest(data):
     return b32encode(sha1(data).digest()).decode()
 
 
-def expected(refers_to):
-    payloads = {page: (html or "").encode() for page, _, html in ROWS}
-    return bag(
-        (page, len(data), digest(data), refers_to.get(page)) for page, data in payloads.items()
-    )
+def expected(*refers_to):
+    payloads = [(page, (html or "").encode()) for page, _, html in ROWS]
+    pairs = zip(payloads, refers_to, strict=True)
+    return bag((page, len(data), digest(data), original) for (page, data), original in pairs)
 
 
 def described(spark, folder):
@@ -57,17 +56,17 @@ def archives(spark, tmp_path_factory):
     manifest = archive_pages(
         with_clashing_columns(table(PAGES, *ROWS)), str(folder), chunk_bytes=999
     )
-    assert sum(row.records for row in manifest.collect()) == 6
+    assert sum(row.records for row in manifest.collect()) == len(ROWS)
     return folder
 
 
 def test_equal_payloads_are_stored_once(spark, archives):
-    assert described(spark, str(archives)) == expected({5: 3, None: 3, 8: 7})
+    assert described(spark, str(archives)) == expected(3, None, 3, None, 6, None, 7)
 
 
 def test_small_payloads_can_be_kept_as_responses(spark, tmp_path):
     archive_pages(table(PAGES, *ROWS), f"{tmp_path}/out", min_revisit_bytes=1)
-    assert described(spark, f"{tmp_path}/out") == expected({5: 3, None: 3})
+    assert described(spark, f"{tmp_path}/out") == expected(3, None, 3, None, 6, None, None)
 
 
 def test_chunks_rebuild_the_payloads_and_carry_running_digests(spark, archives):
@@ -76,7 +75,7 @@ def test_chunks_rebuild_the_payloads_and_carry_running_digests(spark, archives):
         so_far = payloads[row.record_id] = payloads[row.record_id] + row.data
         assert len(row.data) <= 7000
         assert (row.bytes_so_far, row.digest_so_far) == (len(so_far), digest(so_far))
-    assert sorted(payloads.values()) == sorted([LARGE.encode(), NESTED.encode(), *[b""] * 4])
+    assert sorted(payloads.values()) == sorted([LARGE.encode(), NESTED.encode(), *[b""] * 5])
 
 
 def test_each_record_is_a_well_formed_gzip_member(archives):
@@ -89,14 +88,14 @@ def test_each_record_is_a_well_formed_gzip_member(archives):
         assert (version, block[int(fields["Content-Length"]) :]) == ("WARC/1.1", b"\r\n\r\n")
         assert ("WARC-Profile" in fields) == (fields["WARC-Type"] == "revisit")
         types.append(fields["WARC-Type"])
-    assert sorted(types) == ["response"] * 3 + ["revisit"] * 3
+    assert sorted(types) == ["response"] * 3 + ["revisit"] * 4
 
 
 def test_archives_are_repacked_from_chunks_but_not_from_incomplete_ones(spark, archives, tmp_path):
     chunks = read_archives(spark, str(archives))
     records = describe_records(chunks)
     write_archives(records, chunks, f"{tmp_path}/copy")
-    assert described(spark, f"{tmp_path}/copy") == expected({5: 3, None: 3, 8: 7})
+    assert described(spark, f"{tmp_path}/copy") == expected(3, None, 3, None, 6, None, 7)
     with pytest.raises(FileExistsError):
         write_archives(records, chunks, f"{tmp_path}/copy")
     with pytest.raises(PythonException, match="size and digest"):
