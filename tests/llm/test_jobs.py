@@ -125,3 +125,23 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
     write_corpus(tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "ids_left"),
+    [
+        (corpus_pipeline.filter_quality, [2, 2, 3]),
+        (corpus_pipeline.remove_near_duplicates, [None, 1, 2, 3]),
+        (corpus_pipeline.remove_contaminated, [None, 1, 2, 2, 3]),
+        (corpus_pipeline.redact, [None, 1, 2, 2, 3]),
+        (corpus_pipeline.tokenize, [None, 1, 2, 2, 3]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, stage, ids_left):
+    write_corpus(tmp_path, [], None)
+    rows = [(None, None), (1, ""), *[(2, prose(1, 60))] * 2, (3, prose(2, 50_000))]
+    docs = with_clashing_columns(table("doc_id bigint, text string", *rows))
+    docs = docs.withColumn("n_chars", F.lit(None).cast("bigint"))
+    result = stage(spark, docs, str(tmp_path))
+    assert stage is corpus_pipeline.tokenize or result.dtypes == docs.dtypes
+    assert Counter(row.doc_id for row in result.collect()) == Counter(ids_left)
