@@ -83,3 +83,12 @@ def test_long_chains_and_cycles():
 
     reached = cascade_delete_impact(rows.where("k NOT IN (0, 150)"), rows, "k", "parent")
     assert bag(reached) == bag((k, k // 150 * 150, k % 150) for k, _ in chain if k != 150)
+
+
+def test_a_few_long_texts_are_not_broadcast(spark, work, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 10_000)
+    for length, fits in [(10, True), (10_000, False)]:
+        rows = spark.range(3).selectExpr(f"struct(id, repeat('x', {length}) AS remark) AS key")
+        facts = work.store_counted(rows, "facts")
+        assert lookup.fits_broadcast(facts) is fits
+        assert lookup.fits_broadcast(facts._replace(total_bytes=None)) is fits
