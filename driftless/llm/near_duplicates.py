@@ -5,7 +5,8 @@
    and each member is compared with its leaders. That is linear and connects most of even a huge
    group of near copies.
 3. What is still unconnected within a bucket is compared in tiles of bounded size, so no
-   candidate is given up. Pairs exist only inside a task, which hands on spanning links.
+   candidate is given up. Buckets around the same group form one *area* for this. Pairs exist only
+   inside a task, which hands on spanning links.
 4. The links' connected components are the classes.
 
 Every comparison looks at sketches first and fetches texts only to confirm a promising pair.
@@ -33,6 +34,9 @@ from driftless.workspace import Counted, Workspace
 BLOCK_SHINGLES = 1 << 19
 SEAT_SHINGLES = 1 << 9
 
+# A bucket lies around a group if that makes up this share of it.
+DOMINANT_SHARE = 1 / 8
+
 
 def find_near_duplicates(
     docs: DataFrame,
@@ -169,9 +173,15 @@ class _Linker:
             F.max(F.struct("centrality", "a"))["a"].alias("group")
         )
         grouped = followers.join(groups, "node", "left").select(
-            "bucket", "node", "centrality", "weight", F.coalesce("group", "node").alias("group")
+            "bucket",
+            F.col("bucket").bitwiseAND(BUCKETS - 1).alias("band"),
+            "node",
+            "centrality",
+            "weight",
+            F.coalesce("group", "node").alias("group"),
         )
-        among_followers = self._compare(self._seats_among(self._work.store(grouped, "groups")))
+        in_areas = self._areas(self._work.store(grouped, "groups"))
+        among_followers = self._compare(self._seats_among(in_areas))
         return to_leaders.union(among_followers).select("a", "b")
 
     def _buckets(self) -> Column:
@@ -184,25 +194,37 @@ class _Linker:
 
         return F.array(*map(bucket, range(self._similarity.bands)))
 
-    def _seats_among(self, followers: DataFrame) -> DataFrame:
-        """Tiles for the pairs of each bucket, except those within the bucket's largest group.
+    def _areas(self, followers: DataFrame) -> DataFrame:
+        """The members of buckets with several groups, once per area and with their first band.
+
+        Buckets around one group hold much the same nodes, which would otherwise meet again in
+        every band. Any other bucket is an area of its own.
+        """
+        is_around_group = F.col("firm") >= DOMINANT_SHARE * (F.col("firm") + F.col("loose"))
+        area = F.when(is_around_group, F.xxhash64("largest")).otherwise(F.col("bucket"))
+        areas = _mixed(followers, "bucket").select("bucket", area.alias("area"))
+        members = (
+            followers.join(self._work.store(areas, "areas"), "bucket")
+            .groupBy("area", "node", "centrality", "weight", "group")
+            .agg(F.min("band").alias("band"))
+        )
+        return self._work.store(members, "area-members")
+
+    def _seats_among(self, members: DataFrame) -> DataFrame:
+        """Tiles for the pairs of each area, except those within the area's largest group.
 
         The other members are cut into ``loose`` blocks and that group into further ones. A tile
         brings a loose block together with itself or with a later block.
         """
-        by_group = followers.groupBy("bucket", "group").agg(F.sum("weight").alias("weight"))
-        largest = F.max(F.struct("weight", "group"))
-        layouts = by_group.groupBy("bucket").agg(
-            largest["group"].alias("largest"),
-            F.ceil(largest["weight"] / BLOCK_SHINGLES).alias("firm"),
-            F.ceil((F.sum("weight") - largest["weight"]) / BLOCK_SHINGLES).alias("loose"),
+        layouts = _mixed(members, "area").withColumns(
+            {side: F.ceil(F.col(side) / BLOCK_SHINGLES) for side in ("firm", "loose")}
         )
-        layouts = self._work.store(layouts.where(F.col("loose") > 0), "layouts")
+        layouts = self._work.store(layouts, "layouts")
 
         loose, firm, block, other = map(F.col, ("loose", "firm", "block", "other"))
         is_firm, draw = F.col("group") == F.col("largest"), F.xxhash64("node")
         partners = F.sequence(F.lit(0), F.when(is_firm, loose).otherwise(loose + firm) - 1)
-        placed = followers.join(layouts, "bucket").select(
+        placed = members.join(layouts, "area").select(
             "*",
             F.when(
                 is_firm, loose + F.pmod(draw, firm)
@@ -210,8 +232,8 @@ class _Linker:
             F.explode(partners).alias("other"),
         )
         return placed.select(
-            F.struct("bucket", F.least(block, other), F.greatest(block, other)).alias("tile"),
-            F.col("bucket").bitwiseAND(BUCKETS - 1).alias("settled_bands"),
+            F.struct("area", F.least(block, other), F.greatest(block, other)).alias("tile"),
+            F.col("first_band").alias("settled_bands"),
             "node",
             "centrality",
             "group",
@@ -228,6 +250,21 @@ class _Linker:
         return map_rows(_by_tile(promising.join(self._texts, "node")), confirm, links.schema)
 
 
+def _mixed(members: DataFrame, key: str) -> DataFrame:
+    """Each key with several groups: the ``largest``, its weight ``firm``, the rest ``loose``."""
+    by_group = members.groupBy(key, "group").agg(
+        F.sum("weight").alias("weight"), F.min("band").alias("band")
+    )
+    largest = F.max(F.struct("weight", "group"))
+    by_key = by_group.groupBy(key).agg(
+        largest["group"].alias("largest"),
+        largest["weight"].alias("firm"),
+        (F.sum("weight") - largest["weight"]).alias("loose"),
+        F.min("band").alias("first_band"),
+    )
+    return by_key.where(F.col("loose") > 0)
+
+
 def _seats_with_leaders(followers: DataFrame) -> DataFrame:
     """Tiles of one leader and a block of its followers, who are fewer than its centrality."""
     leader = F.col("leader")
