@@ -52,16 +52,22 @@ def lookup(
     return joined.union(join_on_values(other_rows, facts.rows, keys, how))
 
 
+def broadcast_or_lookup(
+    rows: DataFrame, facts: Counted, keys: Sequence[str], how: str, rows_per_key: str
+) -> DataFrame:
+    """Like ``lookup``, for rows so costly to shuffle that all facts are broadcast if they fit."""
+    if fits_broadcast(facts):
+        return join_on_values(rows, F.broadcast(facts.rows), keys, how)
+    return lookup(rows, facts, keys, how, rows_per_key)
+
+
 def split_by_keys(
     tables: Sequence[DataFrame], chosen: Counted, keys: Sequence[str], rows_per_key: str
 ) -> tuple[list[DataFrame], list[DataFrame]]:
     """The tables without the rows of the ``chosen`` keys, and those rows, whatever their skew."""
-    few = F.broadcast(chosen.rows) if fits_broadcast(chosen) else None
 
     def parts(how: str) -> list[DataFrame]:
-        if few is None:
-            return [lookup(rows, chosen, keys, how, rows_per_key) for rows in tables]
-        return [join_on_values(rows, few, keys, how) for rows in tables]
+        return [broadcast_or_lookup(rows, chosen, keys, how, rows_per_key) for rows in tables]
 
     return parts("left_anti"), parts("left_semi")
 
