@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftless.workspace import Workspace
+from driftless.operators.lookup import lookup
+from driftless.workspace import Counted, Workspace
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -13,17 +14,20 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 
     Every node is hooked to its smallest neighbour, chains of hooks are halved until they are
     flat, and the links are redrawn between roots. Both loops end after logarithmically many
-    steps. Neighbours are reduced by a minimum before they are shuffled, so a hub is harmless.
+    steps. A hub is harmless: its neighbours are reduced by a minimum before they are shuffled, and
+    the rows that point at it stay where they are while it is looked up.
     """
     roots = None
     open_links = work.store_counted(_between_different(links), "links")
     while roots is None or open_links.size:
         hooks = open_links.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))
-        hooks = work.store(hooks, "hooks")
-        roots = _flattened(hooks if roots is None else roots.union(hooks), work)
+        hooks = work.store_counted(hooks, "hooks")
+        if roots is not None:
+            hooks = Counted(roots.rows.union(hooks.rows), roots.size + hooks.size)
+        roots = _flattened(hooks, work)
         redrawn = _to_root(_to_root(open_links.rows, "a", roots), "b", roots)
         open_links = work.store_counted(_between_different(redrawn), "links")
-    return roots
+    return roots.rows
 
 
 def _between_different(links: DataFrame) -> DataFrame:
@@ -32,21 +36,20 @@ def _between_different(links: DataFrame) -> DataFrame:
     return links.where(F.col("a") != F.col("b")).select(*ends)
 
 
-def _to_root(rows: DataFrame, name: str, roots: DataFrame) -> DataFrame:
+def _to_root(rows: DataFrame, name: str, roots: Counted) -> DataFrame:
     """Replace the nodes in one column by those that they point to, if any."""
-    pointers = roots.select(F.col("node").alias(name), F.col("root").alias("target"))
-    return rows.join(pointers, name, "left").withColumn(
-        name, F.coalesce("target", name)
-    ).drop("target")
+    pointers = roots.rows.select(F.col("node").alias(name), F.col("root").alias("target"))
+    pointing = lookup(rows, roots._replace(rows=pointers), [name], "left")
+    return pointing.withColumn(name, F.coalesce("target", name)).drop("target")
 
 
-def _flattened(roots: DataFrame, work: Workspace) -> DataFrame:
+def _flattened(roots: Counted, work: Workspace) -> Counted:
     while True:
-        jumped = _to_root(roots.withColumn("before", F.col("root")), "root", roots)
+        jumped = _to_root(roots.rows.withColumn("before", F.col("root")), "root", roots)
         moved = (F.col("root") != F.col("before")).alias("moved")
         stored, figures = work.store_measured(
             jumped.select("node", "root", moved), "roots", moved=F.count_if("moved")
         )
-        roots = stored.drop("moved")
+        roots = Counted(stored.drop("moved"), roots.size)
         if not figures["moved"]:
             return roots

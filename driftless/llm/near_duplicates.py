@@ -10,6 +10,7 @@
 4. The links' connected components are the classes.
 
 Every comparison looks at sketches first and fetches texts only to confirm a promising pair.
+One bucket or area may hold much of the corpus, so its members are never shuffled by its name.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from driftless.llm.components import connected_components
 from driftless.llm.hyperminhash import BUCKET_BITS, BUCKETS, REGISTER
 from driftless.llm.similarity import Similarity, Tile
 from driftless.llm.tasks import column_function, map_rows, utf8
-from driftless.operators.lookup import broadcast_if_few, lookup
+from driftless.operators.lookup import broadcast_if_few, broadcast_or_lookup, lookup
 from driftless.workspace import Counted, Workspace
 
 # One side of a tile holds about this many shingles, a text counting as SEAT_SHINGLES at least.
@@ -140,7 +141,8 @@ class _Linker:
         self._similarity, self._work = similarity, work
         banded = sets.select("node", "n_shingles", F.explode(self._buckets()).alias("bucket"))
         shared = banded.groupBy("bucket").count().where(F.col("count") > 1)
-        members = banded.join(broadcast_if_few(work.store_counted(shared, "buckets")), "bucket")
+        shared = work.store_counted(shared, "buckets")
+        members = broadcast_or_lookup(banded, shared, ["bucket"], "inner", "count")
         # A node at the centre of a group of near copies lies in all of the group's large buckets.
         candidates = members.groupBy("node", "n_shingles").agg(
             F.sum("count").alias("centrality"), F.collect_list("bucket").alias("buckets")
@@ -161,11 +163,9 @@ class _Linker:
     def links(self) -> DataFrame:
         """Links (a, b) that connect whatever any pair of candidates connects."""
         most_central = F.max(F.struct("centrality", "node", "weight")).alias("leader")
-        leaders = self._work.store(self._members.groupBy("bucket").agg(most_central), "leaders")
-        followers = self._members.join(leaders, "bucket").where(
-            F.col("node") != F.col("leader.node")
-        )
-        followers = self._work.store(followers, "followers")
+        leaders = self._members.groupBy("bucket").agg(most_central, F.count("*").alias("size"))
+        led = self._with_facts(self._members, "bucket", leaders, "leaders")
+        followers = self._work.store(led.where(F.col("node") != F.col("leader.node")), "followers")
         to_leaders = self._work.store(self._compare(_seats_with_leaders(followers)), "links")
 
         # Followers of several leaders join the most central, so that large groups stay whole.
@@ -184,6 +184,11 @@ class _Linker:
         among_followers = self._compare(self._seats_among(in_areas))
         return to_leaders.union(among_followers).select("a", "b")
 
+    def _with_facts(self, members: DataFrame, key: str, facts: DataFrame, label: str) -> DataFrame:
+        """Join members to the one row about their bucket or area, which tells its ``size``."""
+        stored = self._work.store_counted(facts, label)
+        return lookup(members, stored, [key], rows_per_key="size").drop("size")
+
     def _buckets(self) -> Column:
         """A hash of each band's registers, with the band's number in the low bits."""
         size = self._similarity.band_registers * REGISTER.itemsize
@@ -202,9 +207,9 @@ class _Linker:
         """
         is_around_group = F.col("firm") >= DOMINANT_SHARE * (F.col("firm") + F.col("loose"))
         area = F.when(is_around_group, F.xxhash64("largest")).otherwise(F.col("bucket"))
-        areas = _mixed(followers, "bucket").select("bucket", area.alias("area"))
+        areas = _mixed(followers, "bucket").select("bucket", "size", area.alias("area"))
         members = (
-            followers.join(self._work.store(areas, "areas"), "bucket")
+            self._with_facts(followers, "bucket", areas, "areas")
             .groupBy("area", "node", "centrality", "weight", "group")
             .agg(F.min("band").alias("band"))
         )
@@ -219,12 +224,10 @@ class _Linker:
         layouts = _mixed(members, "area").withColumns(
             {side: F.ceil(F.col(side) / BLOCK_SHINGLES) for side in ("firm", "loose")}
         )
-        layouts = self._work.store(layouts, "layouts")
-
         loose, firm, block, other = map(F.col, ("loose", "firm", "block", "other"))
         is_firm, draw = F.col("group") == F.col("largest"), F.xxhash64("node")
         partners = F.sequence(F.lit(0), F.when(is_firm, loose).otherwise(loose + firm) - 1)
-        placed = members.join(layouts, "area").select(
+        placed = self._with_facts(members, "area", layouts, "layouts").select(
             "*",
             F.when(
                 is_firm, loose + F.pmod(draw, firm)
@@ -253,7 +256,7 @@ class _Linker:
 def _mixed(members: DataFrame, key: str) -> DataFrame:
     """Each key with several groups: the ``largest``, its weight ``firm``, the rest ``loose``."""
     by_group = members.groupBy(key, "group").agg(
-        F.sum("weight").alias("weight"), F.min("band").alias("band")
+        F.sum("weight").alias("weight"), F.min("band").alias("band"), F.count("*").alias("size")
     )
     largest = F.max(F.struct("weight", "group"))
     by_key = by_group.groupBy(key).agg(
@@ -261,6 +264,7 @@ def _mixed(members: DataFrame, key: str) -> DataFrame:
         largest["weight"].alias("firm"),
         (F.sum("weight") - largest["weight"]).alias("loose"),
         F.min("band").alias("first_band"),
+        F.sum("size").alias("size"),
     )
     return by_key.where(F.col("loose") > 0)
 

@@ -5,6 +5,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from driftless.llm import hyperminhash, near_duplicates
 from driftless.llm.components import connected_components
@@ -42,12 +43,20 @@ def edited(text, random, edits):
     return " ".join(words)
 
 
-@pytest.mark.parametrize("crowded", [False, True])
-def test_classes_are_those_of_all_pairs(spark, monkeypatch, request, crowded):
-    if crowded:
+BROADCAST_LIMITS = {
+    "as_usual": {},
+    "nothing": {"MAX_BROADCAST_BYTES": 0},
+    "hot_keys": {"MAX_BROADCAST_BYTES": 2000, "MAX_BROADCAST_KEYS": 3, "MIN_HOT_ROWS": 10},
+}
+
+
+@pytest.mark.parametrize("broadcast", BROADCAST_LIMITS)
+def test_classes_are_those_of_all_pairs(spark, monkeypatch, request, broadcast):
+    if limits := BROADCAST_LIMITS[broadcast]:
         request.getfixturevalue("as_if_large")
         monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 12 * near_duplicates.SEAT_SHINGLES)
-        monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 0)
+    for name, limit in limits.items():
+        monkeypatch.setattr(lookup, name, limit)
     random, numbers, long = Random(0), [f"w{n}" for n in range(400)], prose(3, 30_000)
     texts = [
         *ODD_TEXTS * 2,
@@ -84,6 +93,14 @@ def test_components_of_a_long_path_and_a_hub(spark, work):
     assert bag(roots) == bag((node, root) for node, root in label.items() if node != root)
 
 
+def test_a_large_component_is_spread_over_tasks(spark, work, monkeypatch, as_if_large):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", 5)
+    monkeypatch.setattr(lookup, "MIN_HOT_ROWS", 100)
+    roots = connected_components(spark.range(1, 2001).selectExpr("id AS a", "0L AS b"), work)
+    assert bag(roots) == bag((node, 0) for node in range(1, 2001))
+    assert max(bag(roots.select(F.input_file_name())).values()) < 1000
+
+
 def sketches(random, shared, own):
     common = random.integers(1 << 64, size=shared, dtype=np.uint64)
     sets = [
