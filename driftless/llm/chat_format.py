@@ -8,18 +8,18 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterable, Mapping
-from xml.sax.saxutils import escape, unescape
+from xml.sax.saxutils import unescape
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftless.llm.reply_trees import PATH, best_branches
-from driftless.llm.tasks import column_function
 
-OPENING, CLOSING = "<turn {role}>\n", "</turn>\n"
-TURN = re.compile(OPENING.format(role="([^<>]*)") + "([^<>]*)" + CLOSING)
+OPENING, CLOSING = "<turn %s>\n", "</turn>\n"
+TURN = re.compile(OPENING % "([^<>]*)" + "([^<>]*)" + CLOSING)
 
-FORMATTED = "struct<text: string, loss_spans: array<struct<start: bigint, end: bigint>>>"
+# The ampersand comes first, so that those of the other entities are left alone.
+ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
 
 
 def format_reply_trees(
@@ -30,22 +30,34 @@ def format_reply_trees(
 ) -> DataFrame:
     """Format the paths that ``best_branches`` chooses, each as one conversation.
 
-    The result has ``tree_id, rank, leaf_id, score, part``, the ``text``, and as ``loss_spans`` the
-    code point ranges (end exclusive) of what ``trained_roles`` say in it. A conversation of over
-    ``turns_per_row`` turns goes on in parts 1, 2..., whose texts are to be read one after another.
+    The result has ``tree_id, rank, leaf_id, score, n_turns, part, n_parts``, the ``text``, and as
+    ``loss_spans`` the code point ranges (end exclusive) of what ``trained_roles`` say in it. A
+    conversation of over ``turns_per_row`` turns goes on in parts 1, 2..., whose texts are to be
+    read one after another.
 
     A null role or text is empty; an empty text keeps its turn and has no span. Nothing is
     shortened, and no messages give no rows.
     """
-    render = column_function(
-        messages.sparkSession,
-        lambda paths: [_render(turns, trained_roles) for turns in paths.to_pylist()],
-        FORMATTED,
+    said, row = _escaped("text"), [*PATH, "part"]
+    turns = best_branches(messages, branches).select(
+        *PATH,
+        "depth",
+        F.floor((F.col("depth") - 1) / turns_per_row).alias("part"),
+        F.concat(F.format_string(OPENING, _escaped("role")), said, F.lit(CLOSING)).alias("turn"),
+        F.when(F.col("role").isin(list(trained_roles)), F.length(said)).alias("trained_chars"),
     )
-    part = F.floor((F.col("depth") - 1) / turns_per_row).alias("part")
-    turns = F.sort_array(F.collect_list(F.struct("depth", "role", "text"))).alias("turns")
-    parts = best_branches(messages, branches).groupBy(*PATH, part).agg(turns)
-    return parts.withColumn("formatted", render("turns")).select(*PATH, "part", "formatted.*")
+    # With the floating-point score among these keys, the grouping below would shuffle again.
+    in_row = Window.partitionBy("tree_id", "rank", "n_turns", "part")
+    so_far = in_row.orderBy("depth").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = turns.withColumn("end", F.sum(F.length("turn")).over(so_far) - len(CLOSING))
+    span = F.struct((F.col("end") - F.col("trained_chars")).alias("start"), "end")
+    in_order = F.sort_array(F.collect_list(F.struct("depth", "turn")))
+    parts = placed.groupBy(row).agg(
+        F.array_join(in_order["turn"], "").alias("text"),
+        F.sort_array(F.collect_list(F.when(F.col("trained_chars") > 0, span))).alias("loss_spans"),
+    )
+    n_parts = F.ceil(F.col("n_turns") / turns_per_row).alias("n_parts")
+    return parts.select(*row, n_parts, "text", "loss_spans")
 
 
 def read_back(text: str, loss_spans: Iterable[Mapping]) -> tuple[list[tuple[str, str]], str]:
@@ -54,13 +66,8 @@ def read_back(text: str, loss_spans: Iterable[Mapping]) -> tuple[list[tuple[str,
     return turns, "".join(unescape(text[span["start"] : span["end"]]) for span in loss_spans)
 
 
-def _render(turns: list[dict], trained_roles: Collection[str]) -> tuple[str, list[tuple[int, int]]]:
-    parts, loss_spans, written = [], [], 0
-    for turn in turns:
-        opening, text = OPENING.format(role=escape(turn["role"] or "")), escape(turn["text"] or "")
-        start = written + len(opening)
-        if text and turn["role"] in trained_roles:
-            loss_spans.append((start, start + len(text)))
-        parts += opening, text, CLOSING
-        written = start + len(text) + len(CLOSING)
-    return "".join(parts), loss_spans
+def _escaped(name: str) -> Column:
+    text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    for character, entity in ENTITIES.items():
+        text = F.replace(text, F.lit(character), F.lit(entity))
+    return text

@@ -75,8 +75,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format a log of (conv_id, turn, role, text), and digest what can be read back from that."""
     formatted = format_reply_trees(chain_turns(turns))
+    whole, divided = formatted.where("n_parts = 1"), formatted.where("n_parts > 1")
     return map_rows(
-        formatted.repartition("tree_id").sortWithinPartitions("tree_id", "part"),
+        whole.union(divided.repartition("tree_id").sortWithinPartitions("tree_id", "part")),
         _digest_conversations,
         f"conv_id {turns.schema['conv_id'].dataType.simpleString()}, n_turns bigint,"
         " turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint",

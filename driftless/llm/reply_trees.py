@@ -6,7 +6,7 @@ A message table has the columns ``tree_id``, ``message_id``, ``parent_id``, ``ro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftless.frames import union_all
@@ -15,7 +15,7 @@ from driftless.operators.lookup import join_on_values
 from driftless.operators.ordering import number_stored_rows
 from driftless.workspace import Workspace
 
-PATH = ("tree_id", "rank", "leaf_id", "score")
+PATH = ("tree_id", "rank", "leaf_id", "score", "n_turns")
 
 
 def chain_turns(
@@ -50,9 +50,9 @@ def chain_turns(
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The messages on the best root-to-leaf paths of each tree.
 
-    A row has its path's ``tree_id, rank, leaf_id, score``, its ``depth`` from 1 at the root, and
-    its ``role`` and ``text``. A path's score is the mean of its messages' scores; on a tie the
-    longer path wins, then the smaller leaf id.
+    A row has its path's ``tree_id, rank, leaf_id, score, n_turns``, its ``depth`` from 1 at the
+    root, and its ``role`` and ``text``. A path's score is the mean of its messages' scores; on a
+    tie the longer path wins, then the smaller leaf id.
 
     Self-joins double the distance that each message looks up its tree, so their number grows with
     the logarithm of the depth. They carry no text, and only chosen paths are spelled out. No task
@@ -72,7 +72,8 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         "role",
         "text",
     )
-    jumps, rooted = _climb(_links(_one_version(messages.drop("role", "text"))), work)
+    nodes = _one_version(messages.drop("role", "text")).select("message.*", "version.*")
+    jumps, rooted = _climb(_links(nodes), work)
 
     leaves = rooted
     if jumps:
@@ -83,18 +84,25 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
         leaves.withColumn("score", F.col("total") / F.col("length"))
         .withColumn("rank", F.row_number().over(by_merit))
         .where(F.col("rank") <= branches)
-        .select("tree_id", "rank", F.col("node").alias("leaf_id"), "score", "node", "length")
+        .withColumns({"leaf_id": F.col("node"), "n_turns": F.col("length")})
+        .select(*PATH, "node", "length")
     )
     for jump in reversed(jumps):
         paths = _with_ancestors(paths, jump)
 
-    spoken = join_on_values(paths, _one_version(messages), ["tree_id", "node"])
-    return spoken.select(*PATH, F.col("length").alias("depth"), "role", "text")
+    paths = work.store(paths.select(*PATH, F.col("length").alias("depth"), _message()), "paths")
+    spoken = paths.join(_one_version(messages), "message")
+    return spoken.select(*PATH, "depth", "version.role", "version.text")
+
+
+def _message() -> Column:
+    """One key to group and join by, so that one shuffle serves both; in it, null equals null."""
+    return F.struct("tree_id", "node").alias("message")
 
 
 def _one_version(messages: DataFrame) -> DataFrame:
     version = F.max(F.struct(*messages.drop("tree_id", "node").columns)).alias("version")
-    return messages.groupBy("tree_id", "node").agg(version).select("tree_id", "node", "version.*")
+    return messages.groupBy(_message()).agg(version)
 
 
 def _links(nodes: DataFrame) -> DataFrame:

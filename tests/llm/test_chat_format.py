@@ -10,7 +10,7 @@ from driftless.llm.chat_format import format_reply_trees, read_back
 from driftless.llm.jobs import conversation_digests
 from driftless.llm.reply_trees import best_branches, chain_turns
 from tests.llm.support import with_clashing_columns
-from tests.support import bag, table
+from tests.support import bag, shuffled_rows, table
 
 MESSAGES = "tree_id int, message_id int, parent_id int, role string, text string, score double"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
@@ -31,7 +31,8 @@ def brute_force(messages, branches):
             score = sum(node[3] or 0 for node in path) / len(path)
             paths.append((-score, -len(path), leaf, [node[1:3] for node in path]))
         for rank, (score, _, leaf, turns) in enumerate(sorted(paths)[:branches], start=1):
-            yield from ((tree, rank, leaf, -score, n, *turn) for n, turn in enumerate(turns, 1))
+            path = tree, rank, leaf, -score, len(turns)
+            yield from ((*path, n, *turn) for n, turn in enumerate(turns, 1))
 
 
 def test_branches_of_bushy_deep_and_broken_trees():
@@ -66,7 +67,7 @@ def test_cycles_are_on_no_path_and_the_best_version_of_an_id_counts():
         (1, 7, 6, "assistant", text, score) for text, score in [("a", 1), ("a", 1), ("b", 0)]
     ]
     messages = table(MESSAGES, *cycle, (1, 6, None, "user", "q", float("nan")), *versions)
-    expected = [(1, 1, 7, 0.5, 1, "user", "q"), (1, 1, 7, 0.5, 2, "assistant", "a")]
+    expected = [(1, 1, 7, 0.5, 2, 1, "user", "q"), (1, 1, 7, 0.5, 2, 2, "assistant", "a")]
     assert bag(best_branches(messages, 9)) == bag(expected)
 
 
@@ -108,5 +109,15 @@ def test_a_huge_conversation_goes_on_in_parts(spark):
     assert row.loss_sha256 == sha256("".join(texts).encode()).hexdigest()
 
 
+def test_texts_are_shuffled_once_to_meet_their_paths_and_once_into_rows(spark, as_if_large):
+    messages = table(MESSAGES, *[(tree, 0, None, "user", "50%s", 0.0) for tree in range(100)])
+    formatted = format_reply_trees(messages, trained_roles=["user"])
+    with shuffled_rows(spark) as shuffled:
+        rows = formatted.collect()
+    # Each text twice, and each id on a path once.
+    assert sum(shuffled) == 300
+    assert [read_back(row.text, row.loss_spans)[1] for row in rows] == ["50%s"] * 100
+
+
 def test_no_turns_give_no_conversations():
     assert conversation_digests(table(TURNS)).collect() == []
