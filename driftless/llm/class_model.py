@@ -6,60 +6,70 @@ between ASCII white space and have A-Z in lower case; each text closes with one
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftless.functions.names import column
 from driftless.llm.tasks import broadcast_model, column_function, map_slices, utf8
-from driftless.llm.word_classes import Clustering, exchange_clustering
-from driftless.llm.words import Words, mix
+from driftless.llm.word_classes import (
+    MERGE_AFTER,
+    PACKED_CONTEXTS,
+    Bigrams,
+    Clustering,
+    exchange_clustering,
+    gather_contexts,
+    pack_contexts,
+)
+from driftless.llm.words import Words
+from driftless.operators.ordering import number_rows
 from driftless.workspace import Workspace
 
 # Words too rare to be clustered alone move together with others that end in the same bytes.
 ENDING_BYTES = 3
 ENDINGS = 2048
 
-# A task merges its counts of words or bigrams whenever this many have gathered.
-MERGE_AFTER = 1 << 20
+# One task gathers the contexts of about this many tokens.
+TOKENS_PER_BLOCK = 1 << 20
+
+# The label of a word that is not in the lexicon and has to be joined to the vocabulary.
+_UNLISTED = -1
+
+# An unlisted word between the labels of its neighbours, and the next word if that is unlisted too.
+_RARE = "struct<word: binary, before: int, after: int, next: binary, times: bigint>"
 
 _PARTIAL_SCORE = (
     "struct<n_words: bigint, n_known: bigint, log_counts: double, log_classes: double,"
-    " rare: array<struct<word: binary, times: bigint>>>"
+    f" rare: array<{_RARE}>>"
 )
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The most frequent words in falling order, of which the first ``clustered`` are units."""
+    """The most frequent words with their counts and labels: units in training, then classes."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
-
-    @property
-    def units(self) -> int:
-        """The boundary, the endings and the clustered words."""
-        return 1 + ENDINGS + self.clustered
+    labels: np.ndarray
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The unit of each word, and its count if it is listed here, else 0."""
+        """The label and count of each word if it is listed here, else ``_UNLISTED`` and 0."""
         words = words.cast(pa.large_binary())
         rank = pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
-        units = np.where(rank < self.clustered, 1 + ENDINGS + rank, 1 + _endings(words))
-        return units, np.append(self.counts, 0)[rank]
+        return np.append(self.labels, np.int32(_UNLISTED))[rank], np.append(self.counts, 0)[rank]
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """Counts of all training words as a table, and the bounded rest of the model in memory."""
+    """All training words as a table of ``word``, count ``n`` and class ``label``, and the rest."""
 
     vocabulary: DataFrame
     lexicon: Lexicon
@@ -74,44 +84,46 @@ class ClassBigramModel:
         *,
         text_col: str = "text",
         classes: int = 64,
-        clustered_words: int = 8192,
+        min_count: int = 2,
         passes: int = 8,
         smoothing: float = 0.1,
         lexicon_bytes: int = 2 << 20,
     ) -> ClassBigramModel:
         """Count every word and bigram of ``docs`` and find the classes by exchange clustering.
 
-        The ``clustered_words`` most frequent words move between classes one by one, the others
-        by their ending, which also gives unseen words a class. Every word keeps its own count.
-        ``smoothing`` is added to every transition and emission count, and to that of one unknown
-        word per class. ``lexicon_bytes`` bounds the frequent words that are broadcast.
+        All words seen ``min_count`` times move between classes one by one, however many they are.
+        Rarer ones move by their ending, from which unseen words get their class. Every word keeps
+        its own count. ``smoothing`` is added to every transition and emission count, and to that
+        of one unknown word per class. ``lexicon_bytes`` bounds the frequent words that are
+        broadcast instead of joined, and has no effect on the model.
 
         A null text is empty and adds one end token; repeated rows count each time. Without any
         row the model is uniform.
         """
-        spark, work = docs.sparkSession, Workspace(docs.sparkSession)
+        spark, scratch = docs.sparkSession, Workspace(docs.sparkSession)
         texts = docs.select(utf8(column(text_col)).alias("text"))
         counted = map_slices(texts, _count_words, "word binary, n bigint")
-        vocabulary = work.store(counted.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-        lexicon = _most_frequent(vocabulary, lexicon_bytes, clustered_words)
-        shared = broadcast_model(spark, lexicon)
-
-        counted = map_slices(texts, partial(_count_bigrams, shared), "pair bigint, n bigint")
-        bigrams = counted.groupBy("pair").agg(F.sum("n").alias("n")).select(
-            F.floor(F.col("pair") / lexicon.units).cast("int").alias("first"),
-            (F.col("pair") % lexicon.units).cast("int").alias("second"),
-            "n",
+        counts, totals = scratch.store_measured(
+            counted.groupBy("word").agg(F.sum("n").alias("n")),
+            "counts",
+            tokens=F.zeroifnull(F.sum("n")),
+            exchanged=F.count_if(F.col("n") >= min_count),
         )
-        scratch = Workspace(spark)
-        clustering = exchange_clustering(bigrams, lexicon.units, classes, passes, scratch)
+        units = _with_units(counts, min_count, scratch)
+        lexicon = _most_frequent(units, lexicon_bytes)
+        blocks = 1 + totals["tokens"] // TOKENS_PER_BLOCK
+        contexts = _contexts(texts, units, lexicon, blocks, scratch)
+        n_units = 1 + ENDINGS + totals["exchanged"]
+        clustering = exchange_clustering(contexts, n_units, classes, passes)
+
+        shared = broadcast_model(spark, clustering.classes)
+        class_of = column_function(spark, lambda unit: shared.value[unit.to_numpy()], "int")
+        classed = units.withColumn("label", class_of("label"))
+        vocabulary = Workspace(spark).store(classed, "vocabulary")
         scratch.clear()
-
-        class_of = column_function(
-            spark, lambda words: clustering.classes[shared.value.look_up(words)[0]], "bigint"
-        )
-        by_class = vocabulary.select(class_of("word").alias("class")).groupBy("class")
-        sizes = dict(by_class.count().collect())
+        sizes = dict(vocabulary.groupBy("label").count().collect())
         words_per_class = np.array([sizes.get(number, 0) for number in range(classes + 1)])
+        lexicon = replace(lexicon, labels=clustering.classes[lexicon.labels].astype(np.int32))
         return cls(vocabulary, lexicon, clustering, words_per_class, smoothing)
 
     @property
@@ -136,14 +148,15 @@ class ClassBigramModel:
         ``base_score`` is that of a unigram model with the same smoothing. ``n_tokens`` includes
         the end token, and ``n_known`` counts tokens that were seen in training.
 
-        Classes and frequent words are settled while a text is read. Only rare words, once per
-        document, are joined to the vocabulary, so that no common word is ever a shuffle key.
+        Frequent words are settled while a text is read. Only rare words, once per document and
+        context, are joined to the vocabulary, so that no common word is ever a shuffle key.
 
         A null text is empty and has just the end token. Null and repeated ids are passed on, each
         row with its own figures; other columns are ignored.
         """
         spark, added = docs.sparkSession, self.smoothing
-        tables = (self.lexicon, self.clustering.classes, self.log_class_factors())
+        factors = self.log_class_factors()
+        tables = (self.lexicon, factors)
         begin = column_function(
             spark, partial(_score_frequent, broadcast_model(spark, tables), added), _PARTIAL_SCORE
         )
@@ -154,10 +167,20 @@ class ClassBigramModel:
         numbered = begun.select(F.monotonically_increasing_id().alias("row"), "doc_id", "p.*")
         begun = Workspace(spark).store(numbered, "partial-scores")
 
-        rare_words = begun.select("row", F.inline("rare")).join(self.vocabulary, "word", "left")
+        def factor(first: str, second: str) -> Column:
+            return F.get(_constant(factors.ravel()), F.col(first) * len(factors) + F.col(second))
+
+        by_ending = _constant(self.clustering.classes[: 1 + ENDINGS])
+        rare_words = _join_labels(
+            begun.select("row", F.inline("rare")),
+            self.vocabulary,
+            lambda word: F.get(by_ending, _ending_unit(word)).cast("int"),
+        )
+        entering = F.when(F.col("before") != _UNLISTED, factor("before", "label")).otherwise(0)
         rare = rare_words.groupBy("row").agg(
             F.sum(F.when(F.col("n").isNotNull(), F.col("times"))).alias("rare_known"),
             F.sum(F.col("times") * F.log10(F.zeroifnull("n") + added)).alias("rare_log_counts"),
+            F.sum(F.col("times") * (entering + factor("label", "after"))).alias("rare_log_classes"),
         )
         ends = int(self.clustering.transitions[0].sum())
         distinct = int(self.words_per_class.sum()) + (ends > 0)
@@ -165,7 +188,7 @@ class ClassBigramModel:
         log_end = float(np.log10(ends + added))
         n_tokens = F.col("n_words") + 1
         log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts")
-        score = log_counts + F.col("log_classes")
+        score = log_counts + F.col("log_classes") + F.zeroifnull("rare_log_classes")
         return begun.join(rare, "row", "left").select(
             "doc_id",
             n_tokens.alias("n_tokens"),
@@ -176,14 +199,55 @@ class ClassBigramModel:
         )
 
 
-def _endings(words: pa.LargeBinaryArray) -> np.ndarray:
-    """A number below ``ENDINGS`` for the last bytes of each word."""
-    encoded = pc.binary_slice(words, -ENDING_BYTES).dictionary_encode()
-    values = np.array([int.from_bytes(e) for e in encoded.dictionary.to_pylist()], np.uint64)
-    return (mix(values) % ENDINGS).astype(np.int32)[encoded.indices.to_numpy()]
+def _constant(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(json.dumps(values.tolist())), "array<double>")
+
+
+def _ending_unit(word: Column) -> Column:
+    """A number from 1 to ``ENDINGS`` for the last bytes of a word."""
+    return 1 + F.pmod(F.hash(F.substring(word, -ENDING_BYTES, ENDING_BYTES)), F.lit(ENDINGS))
+
 
+def _with_units(counts: DataFrame, min_count: int, work: Workspace) -> DataFrame:
+    """Label each word with a unit of its own, in falling order of count, or that of its ending."""
+    alone = counts.where(F.col("n") >= min_count).withColumn("rarity", -F.col("n"))
+    alone = number_rows(alone, "label", ["rarity", "word"], work, start_after=ENDINGS)
+    pooled = counts.where(F.col("n") < min_count).withColumn("label", _ending_unit(F.col("word")))
+    return work.store(pooled.union(alone.select("word", "n", F.col("label").cast("int"))), "units")
 
-def _most_frequent(vocabulary: DataFrame, max_bytes: int, clustered: int) -> Lexicon:
+
+def _join_labels(
+    rare: DataFrame, vocabulary: DataFrame, unseen: Callable[[Column], Column]
+) -> DataFrame:
+    """Give rows of ``_RARE`` their word's ``n`` and ``label``, and fill in ``after``."""
+    following = vocabulary.select(F.col("word").alias("next"), "label")
+    pairs = rare.where(F.col("after") == _UNLISTED).join(following, "next", "left")
+    pairs = pairs.withColumn("after", F.coalesce("label", unseen(F.col("next")))).drop("label")
+    rare = rare.where(F.col("after") != _UNLISTED).unionByName(pairs).drop("next")
+    joined = rare.join(vocabulary, "word", "left")
+    return joined.withColumn("label", F.coalesce("label", unseen(F.col("word"))))
+
+
+def _contexts(
+    texts: DataFrame, units: DataFrame, lexicon: Lexicon, blocks: int, work: Workspace
+) -> DataFrame:
+    """Count all bigrams: those of listed words as the texts are read, the others after a join."""
+
+    def packed(rows: DataFrame, bigrams: Callable[[pa.RecordBatch], Bigrams]) -> DataFrame:
+        return map_slices(
+            rows, lambda batches: pack_contexts(map(bigrams, batches), blocks), PACKED_CONTEXTS
+        )
+
+    shared, scratch = broadcast_model(work.spark, lexicon), Workspace(work.spark)
+    rare = scratch.store(map_slices(texts, partial(_list_rare, shared), _RARE), "rare")
+    rare = _join_labels(rare, units, _ending_unit).select("before", "label", "after", "times")
+    counted = packed(texts, partial(_listed_bigrams, shared)).union(packed(rare, _rare_bigrams))
+    contexts = gather_contexts(counted, blocks, work)
+    scratch.clear()
+    return contexts
+
+
+def _most_frequent(vocabulary: DataFrame, max_bytes: int) -> Lexicon:
     """Collect the words above the lowest count at which they fit, found from a histogram."""
     entry_bytes = F.length("word") + 16
     histogram = vocabulary.groupBy(F.floor(16 * F.log2("n"))).agg(F.min("n"), F.sum(entry_bytes))
@@ -193,9 +257,8 @@ def _most_frequent(vocabulary: DataFrame, max_bytes: int, clustered: int) -> Lex
             break
         frequent = F.col("n") >= least
     found = vocabulary.where(frequent).toArrow()
-    found = found.sort_by([("n", "descending"), ("word", "ascending")])
     words = found["word"].cast(pa.large_binary()).combine_chunks()
-    return Lexicon(words, found["n"].to_numpy(), min(clustered, len(found)))
+    return Lexicon(words, found["n"].to_numpy(), found["label"].to_numpy())
 
 
 def _merged(tables: Iterator[pa.Table], key: str) -> Iterator[dict]:
@@ -221,46 +284,79 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return _merged((pa.table(found.flatten(), ["word", "n"]) for found in counts), "word")
 
 
-def _count_bigrams(
-    lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]
-) -> Iterator[dict]:
-    def count(batch: pa.RecordBatch) -> pa.Table:
-        words = Words(batch["text"].to_pylist())
-        numbers, distinct = words.numbered()
-        units = _with_boundaries(lexicon.value.look_up(distinct)[0][numbers], words)
-        pairs = units[:-1] * lexicon.value.units + units[1:]
-        return pa.table(list(np.unique(pairs, return_counts=True)), ["pair", "n"])
-
-    return _merged(map(count, batches), "pair")
-
-
-def _with_boundaries(units: np.ndarray, words: Words) -> np.ndarray:
-    """Put the boundary unit before the first text and after each."""
-    return np.insert(units.astype(np.int64), words.bounds, 0)
+class _Tokens:
+    """The labels of some texts' words, with a boundary before the first text and after each."""
+
+    def __init__(self, texts: pa.Array, lexicon: Lexicon) -> None:
+        self.words = Words(texts.to_pylist())
+        numbers, self._distinct = self.words.numbered()
+        labels, self.counts = (values[numbers] for values in lexicon.look_up(self._distinct))
+        self.labels = np.insert(labels, self.words.bounds, 0)
+        self._numbers = np.insert(numbers, self.words.bounds, 0)
+
+    def listed_bigrams(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the bigrams without an unlisted word start, and their two labels."""
+        listed = self.labels != _UNLISTED
+        at = np.flatnonzero(listed[:-1] & listed[1:])
+        return at, self.labels[at], self.labels[at + 1]
+
+    def rare(self, group_of_token: np.ndarray) -> tuple[np.ndarray, dict]:
+        """The fields of ``_RARE``, counted within groups, and the ascending group of each entry."""
+        at = np.flatnonzero(self.labels == _UNLISTED)
+        keys = {
+            "group": group_of_token[at],
+            "word": self._numbers[at],
+            "before": self.labels[at - 1],
+            "after": self.labels[at + 1],
+            "next": pa.array(self._numbers[at + 1], mask=self.labels[at + 1] != _UNLISTED),
+        }
+        grouped = pa.table(keys).group_by(list(keys), use_threads=False)
+        found = grouped.aggregate([([], "count_all")]).sort_by("group")
+        fields = {name: found[name].combine_chunks() for name in keys}
+        fields["times"] = found["count_all"].combine_chunks()
+        for name in "word", "next":
+            fields[name] = self._distinct.take(fields[name]).cast(pa.binary())
+        return fields.pop("group").to_numpy(), fields
+
+
+def _list_rare(lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        tokens = _Tokens(batch["text"], lexicon.value)
+        yield tokens.rare(np.zeros_like(tokens.labels))[1]
+
+
+def _listed_bigrams(lexicon: Broadcast[Lexicon], batch: pa.RecordBatch) -> Bigrams:
+    _, first, second = _Tokens(batch["text"], lexicon.value).listed_bigrams()
+    return first, second, np.ones_like(first)
+
+
+def _rare_bigrams(batch: pa.RecordBatch) -> Bigrams:
+    """A bigram of two unlisted words is counted with the first of them."""
+    before, own, after, times = (values.to_numpy() for values in batch.columns)
+    listed = before != _UNLISTED
+    sides = zip((before, own, times), (own, after, times), strict=True)
+    return tuple(np.append(entering[listed], leaving) for entering, leaving in sides)
 
 
 def _score_frequent(tables: Broadcast[tuple], added: float, texts: pa.Array) -> pa.Array:
-    """Everything about a text's score that does not need the counts of its rare words."""
-    lexicon, classes, log_class_factors = tables.value
-    words = Words(texts.to_pylist())
-    numbers, distinct = words.numbered()
-    units, counts = (values[numbers] for values in lexicon.look_up(distinct))
+    """Everything about a text's score that does not need the counts or classes of rare words."""
+    lexicon, log_class_factors = tables.value
+    tokens = _Tokens(texts, lexicon)
+    words, counts = tokens.words, tokens.counts
     text_of_word = np.repeat(np.arange(len(texts)), words.counts)
     text_of_token = np.repeat(np.arange(len(texts)), words.counts + 1)
-    sequence = classes[_with_boundaries(units, words)]
+    at, first, second = tokens.listed_bigrams()
+    text_of_rare, rare = tokens.rare(text_of_token)
 
     listed = counts > 0
-    keys, times = np.unique((text_of_word * len(distinct) + numbers)[~listed], return_counts=True)
-    text_of_rare, rare_numbers = np.divmod(keys, max(len(distinct), 1))
-    rare_words = distinct.take(rare_numbers).cast(pa.binary())
     fields = {
         "n_words": words.counts,
         "n_known": np.bincount(text_of_word[listed], minlength=len(texts)),
         "log_counts": np.bincount(text_of_word, listed * np.log10(counts + added), len(texts)),
-        "log_classes": np.bincount(text_of_token, log_class_factors[sequence[:-1], sequence[1:]]),
+        "log_classes": np.bincount(text_of_token[at], log_class_factors[first, second], len(texts)),
         "rare": pa.ListArray.from_arrays(
             np.searchsorted(text_of_rare, np.arange(len(texts) + 1)).astype(np.int32),
-            pa.StructArray.from_arrays([rare_words, times], ["word", "times"]),
+            pa.StructArray.from_arrays(list(rare.values()), list(rare)),
         ),
     }
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -7,18 +7,31 @@ class 0. The objective is the log-likelihood of a class bigram model, which up t
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from driftless.llm.tasks import map_slices
+from driftless.llm.tasks import broadcast_model, map_slices
+from driftless.llm.words import mix
 from driftless.workspace import Workspace
 
+# Counts travel as packed arrays, since every pass reads all of them again.
+PACKED_CONTEXTS = "block int, contexts binary"
+
+# A task merges its counts of words or bigrams whenever this many have gathered.
+MERGE_AFTER = 1 << 20
+
+# The gains of this many units are worked out together.
+UNITS_PER_ROW = 8192
+
+Bigrams = tuple[np.ndarray, np.ndarray, np.ndarray]
+KeyCounts = tuple[np.ndarray, np.ndarray]
+
 
 class Clustering(NamedTuple):
     """The class of each unit, and how often each class follows each class."""
@@ -32,22 +45,60 @@ class Clustering(NamedTuple):
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
-def exchange_clustering(
-    bigrams: DataFrame, units: int, classes: int, passes: int, work: Workspace
-) -> Clustering:
-    """Cluster the units of ``bigrams``, which has one row (first, second, n) per pair.
+def pack_contexts(bigrams: Iterable[Bigrams], blocks: int) -> Iterator[dict]:
+    """Count arrays (first, second, n) for both of their units, as ``PACKED_CONTEXTS``."""
+
+    def packed(gathered: list[KeyCounts]) -> dict:
+        keys, n = _summed(gathered)
+        block = ((keys >> 32) % blocks).astype(np.min_scalar_type(blocks))
+        order = np.argsort(block, kind="stable")
+        starts = _run_starts(block[order])
+        contexts = [_pack(keys[part], n[part]) for part in np.split(order, starts[1:])]
+        return {"block": block[order[starts]], "contexts": contexts}
+
+    gathered = []
+    for first, second, n in bigrams:
+        if len(n):
+            keys, n = _summed([(_key(first, 1, second), n)])
+            first, _, second = _key_parts(keys)
+            gathered += (keys, n), (_key(second, 0, first), n)
+        if sum(len(n) for _, n in gathered) >= 2 * MERGE_AFTER:
+            yield packed(gathered)
+            gathered = []
+    if gathered:
+        yield packed(gathered)
+
+
+def gather_contexts(packed: DataFrame, blocks: int, work: Workspace) -> DataFrame:
+    """Sum what ``pack_contexts`` made, so that all neighbours of a unit are in one row."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        gathered, fresh = [], 0
+        for unit, follows, neighbour, n in _unpack(batches):
+            gathered.append((_key(unit, follows, neighbour), n))
+            if (fresh := fresh + len(n)) >= max(2 * MERGE_AFTER, len(gathered[0][0])):
+                gathered, fresh = [_summed(gathered)], 0
+        if gathered:
+            keys, n = _summed(gathered)
+            for start, end in pairwise([*_run_starts(keys >> 32)[::UNITS_PER_ROW], len(keys)]):
+                yield {"contexts": [_pack(keys[start:end], n[start:end])]}
+
+    gathered = map_slices(packed.repartitionById(blocks, "block"), gather, "contexts binary")
+    return work.store(gathered, "contexts").coalesce(work.spark.sparkContext.defaultParallelism)
+
+
+def exchange_clustering(contexts: DataFrame, units: int, classes: int, passes: int) -> Clustering:
+    """Cluster the units of ``gather_contexts``. Of a unit, only its class is held in memory.
 
     In each pass, tasks find the best class for every unit of a random half, all against the same
     class counts. Such simultaneous moves can spoil each other; a pass that does not raise the
     likelihood is undone, and fewer units move from then on.
     """
-    contexts = work.store(_contexts(bigrams), "contexts")
-    start = np.append(0, 1 + np.arange(units - 1) % classes)
-    best, share = _counted(contexts, start, classes + 1), 0.5
+    start = np.append(0, 1 + np.arange(units - 1) % classes).astype(np.min_scalar_type(classes))
+    best, parts = _counted(contexts, start, classes + 1), 2
     for number in range(passes):
-        draw = F.pmod(F.xxhash64("unit", F.lit(number)), F.lit(1024)) / 1024
-        movable = contexts.where((F.col("unit") > 0) & (draw < share))
-        moves = map_slices(movable, partial(_best_moves, best), "unit int, target int").toArrow()
+        find = partial(_best_moves, number, 0, parts)
+        moves = _collect(contexts, find, best, "unit int, target int")
         proposed = best.classes.copy()
         proposed[moves["unit"].to_numpy()] = moves["target"].to_numpy()
         if np.array_equal(proposed, best.classes):
@@ -56,79 +107,144 @@ def exchange_clustering(
         if tried.log_likelihood > best.log_likelihood:
             best = tried
         else:
-            share /= 2
+            parts *= 2
     return best
 
 
-def _contexts(bigrams: DataFrame) -> DataFrame:
-    """One row per unit with its neighbours, of which there are at most twice as many as units."""
+def _key(unit: np.ndarray, follows: np.ndarray | int, neighbour: np.ndarray) -> np.ndarray:
+    """One number for a unit, a neighbour, and whether that follows the unit or precedes it."""
+    return (2 * unit.astype(np.int64) + follows) << 31 | neighbour
+
+
+def _key_parts(keys: np.ndarray) -> list[np.ndarray]:
+    parts = (keys >> 32, np.int32), (keys >> 31 & 1, bool), (keys & (1 << 31) - 1, np.int32)
+    return [values.astype(dtype) for values, dtype in parts]
 
-    def side(unit: str, neighbour: str, follows: bool):
-        context = F.struct(F.col(neighbour).alias("unit"), F.lit(follows).alias("follows"), "n")
-        return F.struct(F.col(unit).alias("unit"), context.alias("neighbour"))
 
-    sides = F.array(side("first", "second", True), side("second", "first", False))
-    by_unit = bigrams.select(F.inline(sides)).repartition("unit").groupBy("unit")
-    return by_unit.agg(F.collect_list("neighbour").alias("neighbours"))
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1]))
 
 
-def _class_contexts(
-    batch: pa.RecordBatch, classes: np.ndarray, size: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Units, how often each class precedes and follows each, and how often each follows itself."""
-    units, lists = batch["unit"].to_numpy(), batch["neighbours"]
-    row = np.repeat(np.arange(len(units)), lists.value_lengths().to_numpy())
-    neighbour, follows, n = (f.to_numpy(zero_copy_only=False) for f in lists.flatten().flatten())
-    cells = (2 * row + follows) * size + classes[neighbour]
-    counts = np.bincount(cells, n, 2 * len(units) * size).reshape(-1, 2, size)
-    repeats = np.bincount(row, n * (follows & (neighbour == units[row])), len(units))
-    return units, counts[:, 0], counts[:, 1], repeats
+def _summed(gathered: list[KeyCounts]) -> KeyCounts:
+    """The distinct keys in order, each with the sum of its counts."""
+    keys, n = (np.concatenate(arrays, dtype=np.int64) for arrays in zip(*gathered, strict=True))
+    order = np.argsort(keys)
+    starts = _run_starts(keys := keys[order])
+    return keys[starts], np.add.reduceat(n[order], starts)
+
+
+def _pack(keys: np.ndarray, n: np.ndarray) -> bytes:
+    columns = [*_key_parts(keys), n.astype(np.min_scalar_type(n.max()))]
+    batch = pa.record_batch(columns, ["unit", "follows", "neighbour", "n"])
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The arrays (unit, follows, neighbour, n) of each row, ordered by unit."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for batch in batches:
+        for packed in batch["contexts"]:
+            columns = pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch().columns
+            yield [values.to_numpy(zero_copy_only=False) for values in columns]
+
+
+def _collect(contexts: DataFrame, compute: Callable, state: object, returns: str) -> pa.Table:
+    """What ``compute`` makes of ``state`` and the unpacked contexts of each task."""
+    shared = broadcast_model(contexts.sparkSession, state)
+    try:
+        found = map_slices(contexts, lambda rows: compute(shared.value, _unpack(rows)), returns)
+        return found.toArrow()
+    finally:
+        shared.destroy()
 
 
 def _counted(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
     """Count class bigrams. The table's size is bounded, and so are its tasks' results."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        transitions = np.zeros((size, size))
-        for batch in batches:
-            units, _, after, _ = _class_contexts(batch, classes, size)
-            np.add.at(transitions, classes[units], after)
-        yield {"n": transitions.ravel()}
+    def count(class_of: np.ndarray, rows: Iterator[list[np.ndarray]]) -> Iterator[dict]:
+        transitions = np.zeros(size * size)
+        for unit, follows, neighbour, n in rows:
+            cells = class_of.take(unit[follows]).astype(np.int64) * size
+            cells += class_of.take(neighbour[follows])
+            transitions += np.bincount(cells, n[follows], size * size)
+        yield {"n": transitions}
 
-    per_task = map_slices(contexts, count, "n double").toArrow()["n"].to_numpy()
+    per_task = _collect(contexts, count, classes, "n double")["n"].to_numpy()
     return Clustering(classes, per_task.reshape(-1, size, size).sum(axis=0))
 
 
-def _best_moves(current: Clustering, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        units, *contexts = _class_contexts(batch, current.classes, len(current.transitions))
-        targets = [
-            1 + exchange_gains(current.transitions, home, *context)[1:].argmax()
-            for home, *context in zip(current.classes[units], *contexts, strict=True)
-        ]
-        yield {"unit": units, "target": targets}
+def _best_moves(
+    seed: int, part: int, parts: int, current: Clustering, rows: Iterator[list[np.ndarray]]
+) -> Iterator[dict]:
+    """Deal the units into random parts, and list those of one that have a better class."""
+    size = len(current.transitions)
+    for columns in rows:
+        starts = _run_starts(columns[0])
+        units, lengths = columns[0][starts], np.diff(starts, append=len(columns[0]))
+        chosen = (units > 0) & (mix(units.astype(np.uint64) + (seed << 32)) % parts == part)
+        kept = np.repeat(chosen, lengths)
+        unit, follows, neighbour, n = (values[kept] for values in columns)
+        units, own = units[chosen], np.arange(np.count_nonzero(chosen))
+        row = np.repeat(own, lengths[chosen])
+        cells = (2 * row + follows) * size + current.classes.take(neighbour)
+        counts = np.bincount(cells, n, 2 * len(units) * size).reshape(-1, 2, size)
+        itself = follows & (neighbour == unit)
+        repeats = np.bincount(row[itself], n[itself], len(units))
+        home = current.classes[units]
+        gains = exchange_gains(current.transitions, home, counts[:, 0], counts[:, 1], repeats)
+        targets = 1 + gains[:, 1:].argmax(axis=1)
+        # A tie, give or take rounding, is no reason to move.
+        better = gains[own, targets] > gains[own, home] + 1e-6
+        yield {"unit": units[better], "target": targets[better]}
 
 
 def exchange_gains(
-    transitions: np.ndarray, home: int, before: np.ndarray, after: np.ndarray, repeats: float
+    transitions: np.ndarray,
+    home: np.ndarray | int,
+    before: np.ndarray,
+    after: np.ndarray,
+    repeats: np.ndarray | float,
 ) -> np.ndarray:
     """The rise in likelihood from putting a unit, once taken out of ``home``, into each class.
 
-    ``before`` and ``after`` count its neighbours by class, ``repeats`` of which are itself.
+    ``before`` and ``after`` count its neighbours by class, ``repeats`` of which are itself. Many
+    units can be given at once, one per row; each is judged as if it alone moved.
     """
-    itself = repeats * (np.arange(len(transitions)) == home)
-    before, after = before - itself, after - itself
-    sizes, size = transitions.sum(axis=1), after.sum() + repeats
-    sizes[home] -= size
-    rest = transitions.copy()
-    rest[home] -= after + itself
-    rest[:, home] -= before
-
-    unchanged = _x_log_x(rest)
-    cells = _x_log_x(rest + after) - unchanged + _x_log_x(rest.T + before) - unchanged.T
-    within = _x_log_x(rest.diagonal() + before + after + repeats) - unchanged.diagonal()
-    np.fill_diagonal(cells, within)
-    return cells.sum(axis=1) - 2 * (_x_log_x(sizes + size) - _x_log_x(sizes))
+    shape, home, repeats = before.shape, np.atleast_1d(home), np.atleast_1d(repeats)[:, None]
+    at_home = np.arange(len(transitions)) == home[:, None]
+    before, after = before - repeats * at_home, after - repeats * at_home
+    gains, staying = np.zeros(at_home.shape), np.zeros(len(home))
+    for counts, side, other_side in (transitions, after, before), (transitions.T, before, after):
+        for number, has_neighbours in enumerate(((side > 0) & ~at_home).T):
+            rows = np.flatnonzero(has_neighbours)
+            added = side[rows, number]
+            # Most units share a few small counts, whose logarithms are taken once.
+            distinct, place = np.unique(added, return_inverse=True)
+            rises = _rise(counts[:, number], distinct[:, None])
+            rises[:, number] = 0
+            gains[rows] += rises[place]
+            staying[rows] += _rise(counts[home[rows], number] - added, added)
+        rows = np.flatnonzero(added := side[at_home])
+        gains[rows] += _rise(counts.T[home[rows]] - other_side[rows], added[rows, None])
+    gains[at_home] = staying
+
+    cells = np.nonzero(within := before + after + repeats)
+    added = within[cells]
+    gains[cells] += _rise(transitions.diagonal()[cells[1]] - added * at_home[cells], added)
+
+    sizes, size = transitions.sum(axis=1), after.sum(axis=1) + repeats[:, 0]
+    distinct, place = np.unique(size, return_inverse=True)
+    growth = _rise(sizes, distinct[:, None])[place]
+    growth[at_home] = _rise(sizes[home] - size, size)
+    return (gains - 2 * growth).reshape(shape)
+
+
+def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(counts + added) - _x_log_x(counts)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:

@@ -6,12 +6,20 @@ from itertools import pairwise
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from driftless.llm.class_model import ClassBigramModel
+from driftless.llm.class_model import ClassBigramModel, _ending_unit
 from driftless.llm.word_classes import Clustering, exchange_gains
-from tests.llm.support import DOCS, ODD_TEXTS, documents, prose, with_clashing_columns, words_of
+from tests.llm.support import (
+    DOCS,
+    ODD_TEXTS,
+    by_id,
+    documents,
+    prose,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import table
 
 END = " "
@@ -30,23 +38,29 @@ TRAINING = [*(sentences(seed, 20) for seed in range(30)), *[prose(1, 40)] * 2, *
 def model(spark):
     """Its lexicon is so small that the rarer words have to be joined."""
     docs = with_clashing_columns(documents(TRAINING))
-    return ClassBigramModel.fit(docs, classes=6, clustered_words=18, lexicon_bytes=520)
+    return ClassBigramModel.fit(docs, classes=6, lexicon_bytes=520)
 
 
 def classes_of(model, words):
-    units, _ = model.lexicon.look_up(pa.array([word.encode() for word in words], pa.binary()))
-    return model.clustering.classes[units].tolist()
+    asked = table("word binary", *[(word.encode(),) for word in set(words)])
+    found = asked.join(model.vocabulary, "word", "left")
+    found = found.select("word", "label", _ending_unit(F.col("word")))
+    by_word = {
+        word.decode(): label or int(model.clustering.classes[unit])
+        for word, label, unit in found.collect()
+    }
+    return [by_word[word] for word in words]
 
 
-def brute_force(model, text):
+def brute_force(class_of, text):
     texts = [words_of(text) for text in TRAINING]
     counts = Counter(word for words in texts for word in [*words, END])
-    follows = Counter(pair for w in texts for pair in pairwise([0, *classes_of(model, w), 0]))
+    follows = Counter(pair for w in texts for pair in pairwise([0, *map(class_of, w), 0]))
     sizes = Counter(first for first, _ in follows.elements())
-    members = Counter(classes_of(model, counts.keys() - {END}))
+    members = Counter(map(class_of, counts.keys() - {END}))
     tokens, score = [*words_of(text), END], 0
     for token, (previous, own) in zip(
-        tokens, pairwise([0, *classes_of(model, tokens[:-1]), 0]), strict=True
+        tokens, pairwise([0, *map(class_of, tokens[:-1]), 0]), strict=True
     ):
         score += math.log10((follows[previous, own] + 0.1) / (sizes[previous] + 0.1 * 7))
         if own:
@@ -62,8 +76,10 @@ def test_scores_follow_from_the_counts(model):
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[2])]
     scored = model.score(with_clashing_columns(table(DOCS, *rows))).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in rows)
+    words = words_of(" ".join(filter(None, TRAINING + texts)))
+    class_of = dict(zip(words, classes_of(model, words), strict=True)).get
     for row in scored:
-        assert row[1:5] == pytest.approx(brute_force(model, dict(rows)[row.doc_id]), rel=1e-9)
+        assert row[1:5] == pytest.approx(brute_force(class_of, dict(rows)[row.doc_id]), rel=1e-9)
         assert row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
@@ -76,6 +92,16 @@ def test_classes_follow_the_grammar_and_tell_order_from_disorder(model):
     assert disordered.score < ordered.base_score < ordered.score
 
 
+def test_every_repeated_word_is_classed_by_its_own_contexts(spark):
+    """The words share one ending and none of them fits the lexicon."""
+    nouns, verbs = ([f"{part}{n}ing" for n in range(5000)] for part in "nv")
+    texts = [f"the {noun} will {verb}" for noun, verb in zip(nouns, verbs, strict=True)]
+    fitted = ClassBigramModel.fit(documents(texts * 2), classes=8, lexicon_bytes=100)
+    swapped = [f"the {verb} will {noun}" for noun, verb in zip(nouns, verbs, strict=True)]
+    right, wrong = np.reshape(by_id(fitted.score(documents(texts + swapped)), "score"), (2, -1))
+    assert np.mean(right > wrong + 1) > 0.99
+
+
 def test_gains_are_the_changes_of_the_likelihood():
     random = np.random.default_rng(0)
     bigrams = np.zeros((9, 9))
