@@ -56,9 +56,9 @@ GENERATORS = [
         (
             "secret",
             r"\d",
-            r"(?<![\w+/-])(?=[a-z_+/-]{0,200}\d)[a-z0-9_+/-]{16,200}+={0,2}(?![\w+/-])",
+            r"(?<![\w+/-])(?=[a-z_+/-]*+\d)[a-z0-9_+/-]{16,}+={0,2}(?![\w+/-])",
         ),
-        ("secret", r"[=:]", r"""[=:] ?["']?(?P<value>[^\s"',;]{8,200}+)"""),
+        ("secret", r"[=:]", r"""[=:] ?["']?(?P<value>[^\s"',;]{8,}+)"""),
     ]
 ]
 

@@ -1,6 +1,8 @@
 """Finding personal data. All addresses, numbers and credentials are made up for the tests."""
 
 import re
+import string
+from random import Random
 
 import numpy as np
 import pytest
@@ -94,6 +96,21 @@ def test_format_and_context_decide(model):
     assert by_id(redacted, "text") == [*cases.values(), *harmless]
 
 
+@pytest.mark.parametrize("length", [201, 400, 5000])
+def test_long_secrets_are_redacted_whole(model, length):
+    # The tokens are made up for the test.
+    random, alphabet = Random(length), string.ascii_letters + string.digits
+    tokens = ["".join(random.choices(alphabet, k=length)) for _ in range(10)]
+    frames = ["use token={} today", "use token {} today", "Authorization: Bearer {}"]
+    for frame in frames:
+        start = frame.index("{")
+        for token in [*tokens, "x" * length + "1"]:
+            assert ("secret", start, start + len(token)) in proposed_spans(frame.format(token))
+    texts = [frame.format(token) for frame in frames for token in tokens]
+    redacted = by_id(redact_personal_data(documents(texts), model), "text")
+    assert redacted == [frame.format("[SECRET]") for frame in frames for _ in tokens]
+
+
 def test_long_texts_are_searched_to_their_end_in_linear_time(model):
     fillers = ["a" * 300_000, "1" * 300_000, "1 " * 30_000, "a." * 150_000, "a@" * 150_000]
     found = by_id(
