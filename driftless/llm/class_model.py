@@ -85,7 +85,7 @@ class ClassBigramModel:
         text_col: str = "text",
         classes: int = 64,
         min_count: int = 2,
-        passes: int = 8,
+        tolerance: float = 0.001,
         smoothing: float = 0.1,
         lexicon_bytes: int = 2 << 20,
     ) -> ClassBigramModel:
@@ -95,7 +95,8 @@ class ClassBigramModel:
         Rarer ones move by their ending, from which unseen words get their class. Every word keeps
         its own count. ``smoothing`` is added to every transition and emission count, and to that
         of one unknown word per class. ``lexicon_bytes`` bounds the frequent words that are
-        broadcast instead of joined, and has no effect on the model.
+        broadcast instead of joined, and has no effect on the model. The exchange ends once a pass
+        over all words gains no more than ``tolerance`` nats per token.
 
         A null text is empty and adds one end token; repeated rows count each time. Without any
         row the model is uniform.
@@ -114,7 +115,7 @@ class ClassBigramModel:
         blocks = 1 + totals["tokens"] // TOKENS_PER_BLOCK
         contexts = _contexts(texts, units, lexicon, blocks, scratch)
         n_units = 1 + ENDINGS + totals["exchanged"]
-        clustering = exchange_clustering(contexts, n_units, classes, passes)
+        clustering = exchange_clustering(contexts, n_units, classes, tolerance)
 
         shared = broadcast_model(spark, clustering.classes)
         class_of = column_function(spark, lambda unit: shared.value[unit.to_numpy()], "int")

@@ -87,28 +87,39 @@ def gather_contexts(packed: DataFrame, blocks: int, work: Workspace) -> DataFram
     return work.store(gathered, "contexts").coalesce(work.spark.sparkContext.defaultParallelism)
 
 
-def exchange_clustering(contexts: DataFrame, units: int, classes: int, passes: int) -> Clustering:
+def exchange_clustering(
+    contexts: DataFrame, units: int, classes: int, tolerance: float
+) -> Clustering:
     """Cluster the units of ``gather_contexts``. Of a unit, only its class is held in memory.
 
-    In each pass, tasks find the best class for every unit of a random half, all against the same
-    class counts. Such simultaneous moves can spoil each other; a pass that does not raise the
-    likelihood is undone, and fewer units move from then on.
+    Each pass tries every unit, first a random half and then the other. Passes go on until one
+    raises the log-likelihood by no more than ``tolerance`` nats per token.
     """
     start = np.append(0, 1 + np.arange(units - 1) % classes).astype(np.min_scalar_type(classes))
-    best, parts = _counted(contexts, start, classes + 1), 2
-    for number in range(passes):
-        find = partial(_best_moves, number, 0, parts)
-        moves = _collect(contexts, find, best, "unit int, target int")
-        proposed = best.classes.copy()
-        proposed[moves["unit"].to_numpy()] = moves["target"].to_numpy()
-        if np.array_equal(proposed, best.classes):
-            continue
-        tried = _counted(contexts, proposed, classes + 1)
-        if tried.log_likelihood > best.log_likelihood:
-            best = tried
-        else:
-            parts *= 2
-    return best
+    best, number = _counted(contexts, start, classes + 1), 0
+    while True:
+        before, number = best.log_likelihood, number + 1
+        for half in 0, 1:
+            find = partial(_best_moves, number, half)
+            best = _moved(contexts, best, _collect(contexts, find, best, "unit int, target int"))
+        if best.log_likelihood - before <= max(tolerance, 0) * best.transitions.sum():
+            return best
+
+
+def _moved(contexts: DataFrame, current: Clustering, moves: pa.Table) -> Clustering:
+    """Make moves that were all found against the same class counts.
+
+    Such moves can spoil each other, so they are thinned out until the likelihood rises.
+    """
+    units, targets = (values.to_numpy() for values in moves.sort_by("unit").columns)
+    while len(units):
+        proposed = current.classes.copy()
+        proposed[units] = targets
+        tried = _counted(contexts, proposed, len(current.transitions))
+        if tried.log_likelihood > current.log_likelihood:
+            return tried
+        units, targets = units[1::2], targets[1::2]
+    return current
 
 
 def _key(unit: np.ndarray, follows: np.ndarray | int, neighbour: np.ndarray) -> np.ndarray:
@@ -178,14 +189,14 @@ def _counted(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
 
 
 def _best_moves(
-    seed: int, part: int, parts: int, current: Clustering, rows: Iterator[list[np.ndarray]]
+    seed: int, half: int, current: Clustering, rows: Iterator[list[np.ndarray]]
 ) -> Iterator[dict]:
-    """Deal the units into random parts, and list those of one that have a better class."""
+    """Deal the units into random halves, and list those of one that have a better class."""
     size = len(current.transitions)
     for columns in rows:
         starts = _run_starts(columns[0])
         units, lengths = columns[0][starts], np.diff(starts, append=len(columns[0]))
-        chosen = (units > 0) & (mix(units.astype(np.uint64) + (seed << 32)) % parts == part)
+        chosen = (units > 0) & (mix(units.astype(np.uint64) + (seed << 32)) % 2 == half)
         kept = np.repeat(chosen, lengths)
         unit, follows, neighbour, n = (values[kept] for values in columns)
         units, own = units[chosen], np.arange(np.count_nonzero(chosen))

@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from random import Random
 
 import numpy as np
@@ -102,6 +102,20 @@ def test_every_repeated_word_is_classed_by_its_own_contexts(spark):
     assert np.mean(right > wrong + 1) > 0.99
 
 
+def test_the_exchange_goes_on_until_no_word_has_a_better_class(spark):
+    words = words_of(prose(3, 3000, syllables="ba di fu"))
+    assert min(Counter(words).values()) > 1
+    fitted = ClassBigramModel.fit(documents([" ".join(words)]), classes=5, tolerance=0)
+    distinct, tokens = np.unique([END, *words], return_inverse=True)
+    bigrams = np.zeros((len(distinct), len(distinct)))
+    np.add.at(bigrams, (np.roll(tokens, 1), tokens), 1)
+    classes = np.array([0, *classes_of(fitted, distinct[1:])])
+    for word, target in product(range(1, len(classes)), range(1, 6)):
+        members = np.eye(6)[np.where(np.arange(len(classes)) == word, target, classes)]
+        moved = Clustering(classes, members.T @ bigrams @ members)
+        assert moved.log_likelihood <= fitted.clustering.log_likelihood + 1e-5
+
+
 def test_gains_are_the_changes_of_the_likelihood():
     random = np.random.default_rng(0)
     bigrams = np.zeros((9, 9))
@@ -121,6 +135,6 @@ def test_gains_are_the_changes_of_the_likelihood():
 
 def test_empty_tables(spark, model):
     assert model.score(table(DOCS)).collect() == []
-    untrained = ClassBigramModel.fit(table(DOCS), classes=9, passes=1)
+    untrained = ClassBigramModel.fit(table(DOCS), classes=9)
     [row] = untrained.score(documents(["two words"])).collect()
     assert (untrained.train_tokens, *row[1:5]) == pytest.approx((0, 3, 0, 0, -3))
