@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftless.functions.names import column, free_name
+from driftless.operators.lookup import split_by_keys
+from driftless.workspace import Workspace
 
 SYMBOL = r"[#*$%&|<>]"
 
@@ -42,7 +44,8 @@ class LikelihoodRatio:
         Each task hands on ``buckets`` counts at most. The raw multinomial adds one to each count.
         The target one leans on it twice: by one count per bucket, so that a small target gives
         weak opinions and an empty one none, and by ``raw_share``, which bounds the penalty for a
-        single n-gram. Null texts add nothing, and repeated rows count each time.
+        single n-gram. Null texts add nothing. Each distinct text counts once on either side, so
+        that a text's score does not depend on how often it was copied.
         """
         target_counts = _bucket_counts(target, text_col, buckets)
         raw_counts = _bucket_counts(raw, text_col, buckets)
@@ -155,9 +158,22 @@ def _with_next(entries: Column, combine: Callable[[Column, Column], Column]) ->
     return F.zip_with(entries, F.slice(entries, 2, F.size(entries)), combine)
 
 
+def _distinct_texts(docs: DataFrame, text_col: str, work: Workspace) -> DataFrame:
+    """Each text once. Copies are found by digest, so that other texts need not be shuffled."""
+    texts = docs.select(column(text_col).cast("string").alias("text"))
+    # As a generated column, the digest is not computed anew for each mention in a join.
+    texts = texts.withColumn("digest", F.explode(F.array(F.unhex(F.sha2("text", 256)))))
+    repeated = work.store_counted(texts.groupBy("digest").count().where("count > 1"), "repeated")
+    [single], [copies] = split_by_keys([texts], repeated, ["digest"], "count")
+    return single.select("text").union(copies.select("text").distinct())
+
+
 def _bucket_counts(docs: DataFrame, text_col: str, buckets: int) -> list[int]:
-    hashes = docs.select(F.explode(_ngram_hashes(column(text_col))).alias("hash"))
+    work = Workspace(docs.sparkSession)
+    texts = _distinct_texts(docs, text_col, work)
+    hashes = texts.select(F.explode(_ngram_hashes(F.col("text"))).alias("hash"))
     counts = dict(hashes.groupBy(F.pmod("hash", buckets)).count().collect())
+    work.clear()
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 

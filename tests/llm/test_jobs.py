@@ -122,6 +122,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     )
 
 
+def test_one_of_many_unlabelled_clean_copies_survives_the_pipeline(spark, tmp_path):
+    clean = [(n, prose(n, 1000)) for n in range(20)]
+    write_corpus(tmp_path, [*clean, *((n, prose(100, 100)) for n in range(100, 1100))], None)
+    kept = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()
+    assert sorted(row.doc_id for row in kept) == [*range(20), 100]
+
+
 def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
     write_corpus(tmp_path, [], None)
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -92,6 +92,11 @@ def test_junk_goes_and_unlabelled_clean_rows_stay_as_they_are(model):
     assert bag(kept) == bag(with_clashing_columns(table(DOCS, *clean)))
 
 
+def test_copies_change_no_weight(model):
+    target, raw = CLEAN[:25] + CLEAN[:1] * 50, CLEAN + JUNK * 2 + ODD_TEXTS * 2 + CLEAN[-1:] * 500
+    assert LikelihoodRatio.fit(documents(target), documents(raw)) == model
+
+
 def test_without_trusted_text_only_the_rules_apply(spark):
     neutral = LikelihoodRatio.fit(table(DOCS), documents(JUNK))
     assert set(neutral.weights) == set(LikelihoodRatio.fit(table(DOCS), table(DOCS)).weights) == {0}
