@@ -27,7 +27,9 @@ from driftless.llm.word_classes import (
     Clustering,
     exchange_clustering,
     gather_contexts,
+    pack_bigrams,
     pack_contexts,
+    unpack_bigrams,
 )
 from driftless.llm.words import Words
 from driftless.operators.ordering import number_rows
@@ -40,15 +42,18 @@ ENDINGS = 2048
 # One task gathers the contexts of about this many tokens.
 TOKENS_PER_BLOCK = 1 << 20
 
+# A task joins through a hash table only while its share of the vocabulary is at most this large.
+MAX_HASHED_BYTES = 32 << 20
+
 # The label of a word that is not in the lexicon and has to be joined to the vocabulary.
 _UNLISTED = -1
 
 # An unlisted word between the labels of its neighbours, and the next word if that is unlisted too.
-_RARE = "struct<word: binary, before: int, after: int, next: binary, times: bigint>"
+_RARE = "word: binary, before: int, after: int, next: binary, times: bigint"
 
 _PARTIAL_SCORE = (
     "struct<n_words: bigint, n_known: bigint, log_counts: double, log_classes: double,"
-    f" rare: array<{_RARE}>>"
+    f" rare: array<struct<{_RARE}>>>"
 )
 
 
@@ -76,6 +81,7 @@ class ClassBigramModel:
     clustering: Clustering
     words_per_class: np.ndarray
     smoothing: float
+    vocabulary_bytes: int
 
     @classmethod
     def fit(
@@ -109,11 +115,12 @@ class ClassBigramModel:
             "counts",
             tokens=F.zeroifnull(F.sum("n")),
             exchanged=F.count_if(F.col("n") >= min_count),
+            bytes=F.zeroifnull(F.sum(2 * F.length("word").cast("bigint") + 96)),
         )
         units = _with_units(counts, min_count, scratch)
         lexicon = _most_frequent(units, lexicon_bytes)
         blocks = 1 + totals["tokens"] // TOKENS_PER_BLOCK
-        contexts = _contexts(texts, units, lexicon, blocks, scratch)
+        contexts = _contexts(texts, units, totals["bytes"], lexicon, blocks, scratch)
         n_units = 1 + ENDINGS + totals["exchanged"]
         clustering = exchange_clustering(contexts, n_units, classes, tolerance)
 
@@ -125,7 +132,7 @@ class ClassBigramModel:
         sizes = dict(vocabulary.groupBy("label").count().collect())
         words_per_class = np.array([sizes.get(number, 0) for number in range(classes + 1)])
         lexicon = replace(lexicon, labels=clustering.classes[lexicon.labels].astype(np.int32))
-        return cls(vocabulary, lexicon, clustering, words_per_class, smoothing)
+        return cls(vocabulary, lexicon, clustering, words_per_class, smoothing, totals["bytes"])
 
     @property
     def train_tokens(self) -> int:
@@ -175,6 +182,7 @@ class ClassBigramModel:
         rare_words = _join_labels(
             begun.select("row", F.inline("rare")),
             self.vocabulary,
+            self.vocabulary_bytes,
             lambda word: F.get(by_ending, _ending_unit(word)).cast("int"),
         )
         entering = F.when(F.col("before") != _UNLISTED, factor("before", "label")).otherwise(0)
@@ -218,9 +226,16 @@ def _with_units(counts: DataFrame, min_count: int, work: Workspace) -> DataFrame
 
 
 def _join_labels(
-    rare: DataFrame, vocabulary: DataFrame, unseen: Callable[[Column], Column]
+    rare: DataFrame, vocabulary: DataFrame, size: int, unseen: Callable[[Column], Column]
 ) -> DataFrame:
-    """Give rows of ``_RARE`` their word's ``n`` and ``label``, and fill in ``after``."""
+    """Give rows of ``_RARE`` their word's ``n`` and ``label``, and fill in ``after``.
+
+    ``size`` is about the bytes of the vocabulary as a hash table. Hashing it spares sorting the
+    far more numerous rows, but cannot spill.
+    """
+    tasks = int(rare.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if size <= tasks * MAX_HASHED_BYTES:
+        vocabulary = vocabulary.hint("shuffle_hash")
     following = vocabulary.select(F.col("word").alias("next"), "label")
     pairs = rare.where(F.col("after") == _UNLISTED).join(following, "next", "left")
     pairs = pairs.withColumn("after", F.coalesce("label", unseen(F.col("next")))).drop("label")
@@ -230,19 +245,21 @@ def _join_labels(
 
 
 def _contexts(
-    texts: DataFrame, units: DataFrame, lexicon: Lexicon, blocks: int, work: Workspace
+    texts: DataFrame, units: DataFrame, size: int, lexicon: Lexicon, blocks: int, work: Workspace
 ) -> DataFrame:
     """Count all bigrams: those of listed words as the texts are read, the others after a join."""
 
-    def packed(rows: DataFrame, bigrams: Callable[[pa.RecordBatch], Bigrams]) -> DataFrame:
+    def packed(rows: DataFrame, bigrams: Callable[[Iterator], Iterator[Bigrams]]) -> DataFrame:
         return map_slices(
-            rows, lambda batches: pack_contexts(map(bigrams, batches), blocks), PACKED_CONTEXTS
+            rows, lambda batches: pack_contexts(bigrams(batches), blocks), PACKED_CONTEXTS
         )
 
     shared, scratch = broadcast_model(work.spark, lexicon), Workspace(work.spark)
-    rare = scratch.store(map_slices(texts, partial(_list_rare, shared), _RARE), "rare")
-    rare = _join_labels(rare, units, _ending_unit).select("before", "label", "after", "times")
-    counted = packed(texts, partial(_listed_bigrams, shared)).union(packed(rare, _rare_bigrams))
+    found = map_slices(texts, partial(_find_bigrams, shared), f"struct<{_RARE}, contexts: binary>")
+    found = scratch.store(found, "bigrams")
+    listed, rare = found.select("contexts").dropna(), found.drop("contexts").dropna(subset="word")
+    rare = _join_labels(rare, units, size, _ending_unit).select("before", "label", "after", "times")
+    counted = packed(listed, unpack_bigrams).union(packed(rare, partial(map, _rare_bigrams)))
     contexts = gather_contexts(counted, blocks, work)
     scratch.clear()
     return contexts
@@ -262,27 +279,30 @@ def _most_frequent(vocabulary: DataFrame, max_bytes: int) -> Lexicon:
     return Lexicon(words, found["n"].to_numpy(), found["label"].to_numpy())
 
 
-def _merged(tables: Iterator[pa.Table], key: str) -> Iterator[dict]:
-    """Sum ``n`` by ``key`` over several slices at a time, so that less has to leave Python."""
-
-    def merge(gathered: list[pa.Table]) -> Iterator[dict]:
-        sums = pa.concat_tables(gathered).group_by(key, use_threads=False).aggregate([("n", "sum")])
-        for batch in sums.to_batches():
-            yield {key: batch[key], "n": batch["n_sum"]}
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Count over several slices at a time, so that less has to leave Python."""
+
+    def merge(gathered: list[pa.StructArray]) -> dict:
+        words = pa.chunked_array([found.field("values") for found in gathered])
+        # The default pool would keep each size of hash table that is outgrown.
+        words = pc.dictionary_encode(words, memory_pool=pa.system_memory_pool())
+        distinct = words.chunk(0).dictionary
+        n = np.zeros(len(distinct), np.int64)
+        for numbered, found in zip(words.chunks, gathered, strict=True):
+            n[numbered.indices.to_numpy()] += found.field("counts").to_numpy()
+        gathered.clear()
+        return {"word": distinct, "n": n}
 
     gathered = []
-    for table in tables:
-        gathered.append(table)
+    for batch in batches:
+        if words := Words(batch["text"].to_pylist()):
+            gathered.append(words.take().value_counts())
         if sum(map(len, gathered)) >= MERGE_AFTER:
-            yield from merge(gathered)
-            gathered = []
+            yield merge(gathered)
     if gathered:
-        yield from merge(gathered)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    counts = (Words(batch["text"].to_pylist()).take().value_counts() for batch in batches)
-    return _merged((pa.table(found.flatten(), ["word", "n"]) for found in counts), "word")
+        yield merge(gathered)
+    # Workers are reused, and later steps cannot use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 class _Tokens:
@@ -320,15 +340,15 @@ class _Tokens:
         return fields.pop("group").to_numpy(), fields
 
 
-def _list_rare(lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _find_bigrams(lexicon: Broadcast[Lexicon], batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows of ``_RARE``, and one row per slice with the bigrams of listed words as ``contexts``."""
     for batch in batches:
         tokens = _Tokens(batch["text"], lexicon.value)
-        yield tokens.rare(np.zeros_like(tokens.labels))[1]
-
-
-def _listed_bigrams(lexicon: Broadcast[Lexicon], batch: pa.RecordBatch) -> Bigrams:
-    _, first, second = _Tokens(batch["text"], lexicon.value).listed_bigrams()
-    return first, second, np.ones_like(first)
+        groups, rare = tokens.rare(np.zeros_like(tokens.labels))
+        yield rare | {"contexts": pa.nulls(len(groups), pa.binary())}
+        _, first, second = tokens.listed_bigrams()
+        yield {name: [None] for name in rare} | {"contexts": [pack_bigrams(first, second)]}
+    pa.default_memory_pool().release_unused()
 
 
 def _rare_bigrams(batch: pa.RecordBatch) -> Bigrams:

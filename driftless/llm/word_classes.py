@@ -23,12 +23,18 @@ from driftless.workspace import Workspace
 # Counts travel as packed arrays, since every pass reads all of them again.
 PACKED_CONTEXTS = "block int, contexts binary"
 
+# The neighbours on each side of a unit are a column, so that a step reads only those it needs.
+SIDES = "before binary, after binary"
+
 # A task merges its counts of words or bigrams whenever this many have gathered.
 MERGE_AFTER = 1 << 20
 
-# The gains of this many units are worked out together.
+# The neighbours of this many units are packed together.
 UNITS_PER_ROW = 8192
 
+# The gains of this many units are worked out together, so that they stay in the CPU's cache.
+UNITS_PER_STEP = 1024
+
 Bigrams = tuple[np.ndarray, np.ndarray, np.ndarray]
 KeyCounts = tuple[np.ndarray, np.ndarray]
 
@@ -45,28 +51,71 @@ class Clustering(NamedTuple):
         return _x_log_x(self.transitions).sum() - 2 * _x_log_x(self.transitions.sum(axis=1)).sum()
 
 
+class _Neighbours(NamedTuple):
+    """One side of some units: each has a run of ``lengths`` entries in ``neighbour`` and ``n``."""
+
+    units: np.ndarray
+    lengths: np.ndarray
+    neighbour: np.ndarray
+    n: np.ndarray
+
+    def in_steps(self, chosen: np.ndarray) -> Iterator[_Neighbours]:
+        """The units that ``chosen`` marks, ``UNITS_PER_STEP`` at a time."""
+        kept = np.repeat(chosen, self.lengths)
+        units, lengths = self.units[chosen], self.lengths[chosen]
+        cuts = np.arange(UNITS_PER_STEP, len(units), UNITS_PER_STEP)
+        ends = np.cumsum(lengths)[cuts - 1]
+        entries = (np.split(values[kept], ends) for values in (self.neighbour, self.n))
+        return map(_Neighbours, np.split(units, cuts), np.split(lengths, cuts), *entries)
+
+    def by_class(self, class_of: np.ndarray, rows: np.ndarray, shape: tuple) -> np.ndarray:
+        """Sum the counts by the row that is given for each unit and the class of the neighbour."""
+        cells = np.repeat(rows.astype(np.int64) * shape[1], self.lengths)
+        cells += class_of.take(self.neighbour)
+        return np.bincount(cells, self.n, shape[0] * shape[1]).reshape(shape)
+
+    def repeats(self) -> np.ndarray:
+        """How often each unit is its own neighbour."""
+        at = np.flatnonzero(self.neighbour == np.repeat(self.units, self.lengths))
+        return np.bincount(self.units.searchsorted(self.neighbour[at]), self.n[at], len(self.units))
+
+
+def pack_bigrams(first: np.ndarray, second: np.ndarray) -> bytes:
+    """The counts of these pairs of units as one value, which ``unpack_bigrams`` reads."""
+    return _pack(*np.unique(_key(first, 1, second), return_counts=True))
+
+
+def unpack_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[Bigrams]:
+    """The arrays (first, second, n) of each value in the column ``contexts``."""
+    return ((first, second, n) for first, _, second, n in _unpack(batches))
+
+
 def pack_contexts(bigrams: Iterable[Bigrams], blocks: int) -> Iterator[dict]:
     """Count arrays (first, second, n) for both of their units, as ``PACKED_CONTEXTS``."""
 
-    def packed(gathered: list[KeyCounts]) -> dict:
-        keys, n = _summed(gathered)
+    def packed(keys: np.ndarray, n: np.ndarray) -> dict:
         block = ((keys >> 32) % blocks).astype(np.min_scalar_type(blocks))
         order = np.argsort(block, kind="stable")
         starts = _run_starts(block[order])
         contexts = [_pack(keys[part], n[part]) for part in np.split(order, starts[1:])]
         return {"block": block[order[starts]], "contexts": contexts}
 
+    def both_ways(gathered: list[KeyCounts]) -> Iterator[dict]:
+        keys, n = _summed(gathered)
+        yield packed(keys, n)
+        first, _, second = _key_parts(keys)
+        order = np.argsort(keys := _key(second, 0, first))
+        keys, n = keys[order], n[order]
+        yield packed(keys, n)
+
     gathered = []
     for first, second, n in bigrams:
         if len(n):
-            keys, n = _summed([(_key(first, 1, second), n)])
-            first, _, second = _key_parts(keys)
-            gathered += (keys, n), (_key(second, 0, first), n)
-        if sum(len(n) for _, n in gathered) >= 2 * MERGE_AFTER:
-            yield packed(gathered)
-            gathered = []
+            gathered.append((_key(first, 1, second), _narrowed(n)))
+        if sum(len(n) for _, n in gathered) >= MERGE_AFTER:
+            yield from both_ways(gathered)
     if gathered:
-        yield packed(gathered)
+        yield from both_ways(gathered)
 
 
 def gather_contexts(packed: DataFrame, blocks: int, work: Workspace) -> DataFrame:
@@ -81,9 +130,9 @@ def gather_contexts(packed: DataFrame, blocks: int, work: Workspace) -> DataFram
         if gathered:
             keys, n = _summed(gathered)
             for start, end in pairwise([*_run_starts(keys >> 32)[::UNITS_PER_ROW], len(keys)]):
-                yield {"contexts": [_pack(keys[start:end], n[start:end])]}
+                yield _pack_sides(keys[start:end], n[start:end])
 
-    gathered = map_slices(packed.repartitionById(blocks, "block"), gather, "contexts binary")
+    gathered = map_slices(packed.repartitionById(blocks, "block"), gather, SIDES)
     return work.store(gathered, "contexts").coalesce(work.spark.sparkContext.defaultParallelism)
 
 
@@ -128,8 +177,8 @@ def _key(unit: np.ndarray, follows: np.ndarray | int, neighbour: np.ndarray) ->
 
 
 def _key_parts(keys: np.ndarray) -> list[np.ndarray]:
-    parts = (keys >> 32, np.int32), (keys >> 31 & 1, bool), (keys & (1 << 31) - 1, np.int32)
-    return [values.astype(dtype) for values, dtype in parts]
+    low = keys.astype(np.int32)
+    return [(keys >> 32).astype(np.int32), low < 0, low & (1 << 31) - 1]
 
 
 def _run_starts(values: np.ndarray) -> np.ndarray:
@@ -137,38 +186,79 @@ def _run_starts(values: np.ndarray) -> np.ndarray:
 
 
 def _summed(gathered: list[KeyCounts]) -> KeyCounts:
-    """The distinct keys in order, each with the sum of its counts."""
-    keys, n = (np.concatenate(arrays, dtype=np.int64) for arrays in zip(*gathered, strict=True))
-    order = np.argsort(keys)
-    starts = _run_starts(keys := keys[order])
-    return keys[starts], np.add.reduceat(n[order], starts)
-
-
-def _pack(keys: np.ndarray, n: np.ndarray) -> bytes:
-    columns = [*_key_parts(keys), n.astype(np.min_scalar_type(n.max()))]
-    batch = pa.record_batch(columns, ["unit", "follows", "neighbour", "n"])
-    sink = pa.BufferOutputStream()
+    """The distinct keys in order with their summed counts. Empties the list, to free memory."""
+    keys, n = map(np.concatenate, zip(*gathered, strict=True))
+    gathered.clear()
+    n = n[np.argsort(keys)]
+    keys.sort()
+    starts = _run_starts(keys)
+    n = _narrowed(np.add.reduceat(n, starts, dtype=np.uint64))
+    return keys[starts], n
+
+
+def _to_bytes(**columns: np.ndarray | pa.Array) -> bytes:
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
+def _from_bytes(packed: pa.BinaryScalar) -> list[pa.Array]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    return pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch().columns
+
+
+def _narrowed(n: np.ndarray) -> np.ndarray:
+    return n.astype(np.min_scalar_type(n.max(initial=0)))
+
+
+def _pack(keys: np.ndarray, n: np.ndarray) -> bytes:
+    unit, follows, neighbour = _key_parts(keys)
+    return _to_bytes(unit=unit, follows=follows, neighbour=neighbour, n=_narrowed(n))
+
+
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The arrays (unit, follows, neighbour, n) of each row, ordered by unit."""
-    options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
         for packed in batch["contexts"]:
-            columns = pa.ipc.open_stream(packed.as_py(), options=options).read_next_batch().columns
-            yield [values.to_numpy(zero_copy_only=False) for values in columns]
+            yield [values.to_numpy(zero_copy_only=False) for values in _from_bytes(packed)]
+
+
+def _pack_sides(keys: np.ndarray, n: np.ndarray) -> dict:
+    """One row of ``SIDES``. Both list the same units, as every token has two neighbours."""
+    unit, follows, neighbour = _key_parts(keys)
+
+    def packed(at: np.ndarray) -> bytes:
+        starts = _run_starts(unit[at])
+        runs = partial(pa.LargeListArray.from_arrays, np.append(starts, len(at)))
+        return _to_bytes(
+            units=unit[at[starts]], neighbour=runs(neighbour[at]), n=runs(_narrowed(n[at]))
+        )
+
+    sides = {"before": ~follows, "after": follows}
+    return {name: [packed(np.flatnonzero(side))] for name, side in sides.items()}
+
+
+def _unpack_sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Neighbours, ...]]:
+    """Those of the ``SIDES`` that were selected, for each row."""
+
+    def unpacked(packed: pa.BinaryScalar) -> _Neighbours:
+        units, neighbour, n = _from_bytes(packed)
+        arrays = units, n.value_lengths(), neighbour.values, n.values
+        return _Neighbours(*(values.to_numpy() for values in arrays))
+
+    for batch in batches:
+        yield from zip(*(map(unpacked, side) for side in batch.columns), strict=True)
 
 
 def _collect(contexts: DataFrame, compute: Callable, state: object, returns: str) -> pa.Table:
     """What ``compute`` makes of ``state`` and the unpacked contexts of each task."""
     shared = broadcast_model(contexts.sparkSession, state)
     try:
-        found = map_slices(contexts, lambda rows: compute(shared.value, _unpack(rows)), returns)
-        return found.toArrow()
+        return map_slices(
+            contexts, lambda rows: compute(shared.value, _unpack_sides(rows)), returns
+        ).toArrow()
     finally:
         shared.destroy()
 
@@ -176,41 +266,36 @@ def _collect(contexts: DataFrame, compute: Callable, state: object, returns: str
 def _counted(contexts: DataFrame, classes: np.ndarray, size: int) -> Clustering:
     """Count class bigrams. The table's size is bounded, and so are its tasks' results."""
 
-    def count(class_of: np.ndarray, rows: Iterator[list[np.ndarray]]) -> Iterator[dict]:
-        transitions = np.zeros(size * size)
-        for unit, follows, neighbour, n in rows:
-            cells = class_of.take(unit[follows]).astype(np.int64) * size
-            cells += class_of.take(neighbour[follows])
-            transitions += np.bincount(cells, n[follows], size * size)
-        yield {"n": transitions}
+    def count(class_of: np.ndarray, rows: Iterator[tuple[_Neighbours]]) -> Iterator[dict]:
+        transitions = np.zeros((size, size))
+        for (after,) in rows:
+            transitions += after.by_class(class_of, class_of[after.units], transitions.shape)
+        yield {"n": transitions.ravel()}
 
-    per_task = _collect(contexts, count, classes, "n double")["n"].to_numpy()
+    per_task = _collect(contexts.select("after"), count, classes, "n double")["n"].to_numpy()
     return Clustering(classes, per_task.reshape(-1, size, size).sum(axis=0))
 
 
 def _best_moves(
-    seed: int, half: int, current: Clustering, rows: Iterator[list[np.ndarray]]
+    seed: int, half: int, current: Clustering, rows: Iterator[tuple[_Neighbours, _Neighbours]]
 ) -> Iterator[dict]:
     """Deal the units into random halves, and list those of one that have a better class."""
-    size = len(current.transitions)
-    for columns in rows:
-        starts = _run_starts(columns[0])
-        units, lengths = columns[0][starts], np.diff(starts, append=len(columns[0]))
-        chosen = (units > 0) & (mix(units.astype(np.uint64) + (seed << 32)) % 2 == half)
-        kept = np.repeat(chosen, lengths)
-        unit, follows, neighbour, n = (values[kept] for values in columns)
-        units, own = units[chosen], np.arange(np.count_nonzero(chosen))
-        row = np.repeat(own, lengths[chosen])
-        cells = (2 * row + follows) * size + current.classes.take(neighbour)
-        counts = np.bincount(cells, n, 2 * len(units) * size).reshape(-1, 2, size)
-        itself = follows & (neighbour == unit)
-        repeats = np.bincount(row[itself], n[itself], len(units))
-        home = current.classes[units]
-        gains = exchange_gains(current.transitions, home, counts[:, 0], counts[:, 1], repeats)
+
+    def moves(before: _Neighbours, after: _Neighbours) -> np.ndarray:
+        own, home = np.arange(len(after.units)), current.classes[after.units]
+        shape = len(own), len(current.transitions)
+        counts = (side.by_class(current.classes, own, shape) for side in (before, after))
+        gains = exchange_gains(current.transitions, home, *counts, after.repeats())
         targets = 1 + gains[:, 1:].argmax(axis=1)
         # A tie, give or take rounding, is no reason to move.
         better = gains[own, targets] > gains[own, home] + 1e-6
-        yield {"unit": units[better], "target": targets[better]}
+        return np.array([after.units[better], targets[better]])
+
+    for before, after in rows:
+        units = after.units
+        chosen = (units > 0) & (mix(units.astype(np.uint64) + (seed << 32)) % 2 == half)
+        unit, target = np.hstack(list(map(moves, before.in_steps(chosen), after.in_steps(chosen))))
+        yield {"unit": unit, "target": target}
 
 
 def exchange_gains(
@@ -225,33 +310,70 @@ def exchange_gains(
     ``before`` and ``after`` count its neighbours by class, ``repeats`` of which are itself. Many
     units can be given at once, one per row; each is judged as if it alone moved.
     """
-    shape, home, repeats = before.shape, np.atleast_1d(home), np.atleast_1d(repeats)[:, None]
-    at_home = np.arange(len(transitions)) == home[:, None]
-    before, after = before - repeats * at_home, after - repeats * at_home
-    gains, staying = np.zeros(at_home.shape), np.zeros(len(home))
+    shape, classes, home = before.shape, len(transitions), np.atleast_1d(home).astype(np.int64)
+    before, after = (np.array(side, float, ndmin=2) for side in (before, after))
+    size, at_home = after.sum(axis=1), (np.arange(len(home)), home)
+    before[at_home] -= repeats
+    after[at_home] -= repeats
+    gains, staying = np.zeros(after.shape), np.zeros(len(home))
     for counts, side, other_side in (transitions, after, before), (transitions.T, before, after):
-        for number, has_neighbours in enumerate(((side > 0) & ~at_home).T):
-            rows = np.flatnonzero(has_neighbours)
-            added = side[rows, number]
-            # Most units share a few small counts, whose logarithms are taken once.
-            distinct, place = np.unique(added, return_inverse=True)
-            rises = _rise(counts[:, number], distinct[:, None])
-            rises[:, number] = 0
-            gains[rows] += rises[place]
-            staying[rows] += _rise(counts[home[rows], number] - added, added)
+        elsewhere = side > 0
+        elsewhere[at_home] = False
+        cells, rows, number = _marked(elsewhere)
+        added = side.take(cells)
+        # Most units share a few small counts, whose logarithms are taken once.
+        distinct, place = _numbered(added.astype(np.int64) * classes + number)
+        times, neighbour = np.divmod(distinct, classes)
+        rises = _x_log_x(counts.T[neighbour] + times[:, None]) - _x_log_x(counts.T)[neighbour]
+        rises[np.arange(len(rises)), neighbour] = 0
+        _add_runs(gains, np.bincount(rows, minlength=len(home)), rises, place)
+        without = counts.take(home.take(rows) * classes + number) - added
+        staying += np.bincount(rows, _rise(without, added), len(home))
         rows = np.flatnonzero(added := side[at_home])
         gains[rows] += _rise(counts.T[home[rows]] - other_side[rows], added[rows, None])
     gains[at_home] = staying
 
-    cells = np.nonzero(within := before + after + repeats)
-    added = within[cells]
-    gains[cells] += _rise(transitions.diagonal()[cells[1]] - added * at_home[cells], added)
+    within = before + after + np.reshape(repeats, (-1, 1))
+    own = within[at_home]
+    within[at_home] = 0
+    cells, _, number = _marked(within > 0)
+    gains.ravel()[cells] += _rise(transitions.diagonal().take(number), within.take(cells))
+    gains[at_home] += _rise(transitions.diagonal()[home] - own, own)
+
+    sizes = transitions.sum(axis=1)
+    distinct, place = _numbered(size.astype(np.int64))
+    growth = (2 * _rise(sizes, distinct[:, None])).take(place, axis=0)
+    growth[at_home] = 2 * _rise(sizes[home] - size, size)
+    gains -= growth
+    return gains.reshape(shape)
+
 
-    sizes, size = transitions.sum(axis=1), after.sum(axis=1) + repeats[:, 0]
-    distinct, place = np.unique(size, return_inverse=True)
-    growth = _rise(sizes, distinct[:, None])[place]
-    growth[at_home] = _rise(sizes[home] - size, size)
-    return (gains - 2 * growth).reshape(shape)
+def _marked(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The flat position, the row and the column of each true cell, row by row."""
+    cells = np.flatnonzero(mask)
+    rows = cells // mask.shape[1]
+    return cells, rows, cells - rows * mask.shape[1]
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values and the place of each value among them; small ones need no sort."""
+    if values.max(initial=0) > 8 * len(values):
+        return np.unique(values, return_inverse=True)
+    present = np.bincount(values) > 0
+    return np.flatnonzero(present), (np.cumsum(present) - 1).take(values)
+
+
+def _add_runs(sums: np.ndarray, lengths: np.ndarray, table: np.ndarray, place: np.ndarray) -> None:
+    """Add to each row of ``sums`` the rows of ``table`` that its run of ``place`` lists.
+
+    With the longest runs first, the rows that still have a term to add are always one slice.
+    """
+    order = np.argsort(-lengths)
+    starts, ordered = (np.cumsum(lengths) - lengths)[order], sums.take(order, axis=0)
+    unfinished = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    for step, rows in enumerate(unfinished.tolist()):
+        ordered[:rows] += table.take(place[step:].take(starts[:rows]), axis=0)
+    sums[order] = ordered
 
 
 def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
@@ -259,4 +381,5 @@ def _rise(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
-    return counts * np.log(np.maximum(counts, 1))
+    values = np.maximum(counts, 1.0)
+    return np.multiply(counts, np.log(values, out=values), out=values)

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from driftless.llm import class_model, word_classes
 from driftless.llm.class_model import ClassBigramModel, _ending_unit
 from driftless.llm.word_classes import Clustering, exchange_gains
 from tests.llm.support import (
@@ -133,6 +134,68 @@ def test_gains_are_the_changes_of_the_likelihood():
     assert gains - gains[1] == pytest.approx(likelihoods - likelihoods[1])
 
 
+@pytest.mark.parametrize("scale", [1, 10**6])
+def test_many_units_get_exact_gains_without_a_step_per_class(monkeypatch, scale):
+    tokens = np.random.default_rng(1).zipf(1.2, size=1500) % 90
+    bigrams = np.zeros((90, 90))
+    np.add.at(bigrams, (np.roll(tokens, 1), tokens), scale)
+    home = np.arange(90) % 33
+
+    def counted(classes):
+        return Clustering(classes, np.eye(33)[classes].T @ bigrams @ np.eye(33)[classes])
+
+    steps, x_log_x = [], word_classes._x_log_x
+    neighbours = bigrams.T @ np.eye(33)[home], bigrams @ np.eye(33)[home]
+    with monkeypatch.context() as patch:
+        patch.setattr(word_classes, "_x_log_x", lambda n: steps.append(n.shape) or x_log_x(n))
+        gains = exchange_gains(counted(home).transitions, home, *neighbours, bigrams.diagonal())
+    for unit, found in enumerate(gains):
+        moved = (np.where(np.arange(90) == unit, target, home) for target in range(33))
+        rises = [counted(new).log_likelihood - counted(home).log_likelihood for new in moved]
+        assert found - found[home[unit]] == pytest.approx(rises, abs=1e-9 * scale)
+    assert len(steps) < 33
+
+
+def test_class_bigrams_are_counted_from_one_side_of_the_contexts(spark, monkeypatch):
+    read, collect = {}, word_classes._collect
+
+    def weighed(contexts, compute, state, returns):
+        size = sum(len(packed) for row in contexts.collect() for packed in row)
+        read["moving" if isinstance(state, Clustering) else "counting"] = size
+        return collect(contexts, compute, state, returns)
+
+    monkeypatch.setattr(word_classes, "_collect", weighed)
+    fitted = ClassBigramModel.fit(documents([sentences(0, 200)]), classes=3, tolerance=10)
+    assert fitted.train_tokens == 601
+    assert read["counting"] < 0.6 * read["moving"]
+
+
+def test_training_reads_each_text_twice(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents([sentences(0, 20), "one rare word"])
+    ClassBigramModel.fit(docs.mapInArrow(counting, docs.schema), classes=3, tolerance=10)
+    assert reads.value == 4
+
+
+def test_rare_words_are_sorted_only_for_a_vocabulary_too_large_to_hash(
+    model, as_if_large, monkeypatch, capsys
+):
+    docs = documents(TRAINING[28:])
+    hashed = model.score(docs)
+    monkeypatch.setattr(class_model, "MAX_HASHED_BYTES", 1)
+    merged = model.score(docs)
+    for scores, hash_joins in (hashed, 2), (merged, 0):
+        scores.explain()
+        assert capsys.readouterr().out.count("ShuffledHashJoin") == hash_joins
+    assert by_id(hashed, "score") == pytest.approx(by_id(merged, "score"), rel=1e-12)
+
+
 def test_empty_tables(spark, model):
     assert model.score(table(DOCS)).collect() == []
     untrained = ClassBigramModel.fit(table(DOCS), classes=9)
