Shuffle the extracts once in preflight_raw_extracts

Symptom: preflight_raw_extracts shuffled 168 MB to compare 10 MB of roster tables.
Evidence: Its million extract rows went through four shuffles (52, 52, 27 and 30 MB), as two groupings and two joins each had a key of their own and none removed many rows.
Fix: Shuffle extracts and replica together by key, once, and count per row and per key in two windows. A pass over the key columns sets hot keys apart, whose rows are still combined before they move.
Effect: at 1 GB of input CPU 332 -> 293 s, shuffle 1.46 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.16 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 371 -> 302 MB; at 6 GB of input CPU 1384 -> 795 s, shuffle 11.13 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.96 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 312 -> 339 s, shuffle 1.35 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.16 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 338 -> 302 MB.

@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftless.frames import local_table
 from driftless.functions.equality import all_of, any_of
 from driftless.functions.names import quoted
 from driftless.operators.columns import match_columns
+from driftless.operators.lookup import split_off_hot_keys
 from driftless.operators.snapshots import SNAPSHOT_DATE
 from driftless.outcome import RETURN_CODES, Status
 from driftless.session import concurrently
@@ -76,31 +77,64 @@ def preflight_raw_extracts(
     deletes follow from how many of its keys each extract has.
     """
     shared = match_columns(snapshots, destination, keys)
-    row = F.struct(*quoted(shared.names)).alias("row")
-    key = F.struct(*[f"row.{name}" for name in quoted(shared.keys)]).alias("key")
-    known = destination.select(row, F.lit(1).alias("known"))
-    versions = shared.aligned(snapshots).groupBy(SNAPSHOT_DATE, row).count()
-    per_key = (
-        versions.join(known, "row", "left")
-        .groupBy(SNAPSHOT_DATE, key)
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count_if(F.isnull("known")).alias("extra_rows"),
-            F.count("known").alias("matching_rows"),
-        )
-        .join(known.select(key, "known"), "key", "left")
-    )
-    has_key, extra = F.isnotnull("known"), F.col("extra_rows")
-    lacking = has_key.cast("int") - F.col("matching_rows")
-    whole_key = all_of(F.col("key")[name].isNotNull() for name in shared.keys)
-    is_insert = whole_key & (extra == 1) & (lacking == 0)
+    names = quoted([*shared.keys, *(field.name for field in shared.payload)])
+    row = [f"value_{i}" for i in range(len(names))]
+    key = row[: len(shared.keys)]
+    extracts = shared.aligned(snapshots).select(F.lit(True), SNAPSHOT_DATE, *names)
+    both = extracts.union(destination.select(F.lit(False), F.lit(None), *names))
+    ordinary, hot = split_off_hot_keys(both.toDF("is_extract", SNAPSHOT_DATE, *row), key)
+    # One shuffle by key serves the counts per row as well as those per key.
+    per_key = _count_per_key(ordinary.repartition(*key), row, key, combine=False)
+    if hot is not None:
+        per_key = per_key.union(_count_per_key(hot, row, key, combine=True))
+    known, extra = F.col("known"), F.col("extra_rows")
+    lacking = (known > 0).cast("int") - F.col("matching_rows")
+    is_insert = all_of(map(F.isnotnull, key)) & (extra == 1) & (lacking == 0)
     counts = {
         "inserts": F.count_if(is_insert),
-        "updates": F.count_if(has_key & (extra + lacking == 2)),
-        "deletes": destination.count() - F.count_if(has_key),
+        "updates": F.zeroifnull(F.sum(F.when(extra + lacking == 2, known))),
+        "deletes": destination.count() - F.zeroifnull(F.sum(known)),
     }
     fails = F.bool_or(is_insert & (F.col("copies") > 1))
-    return per_key.groupBy(SNAPSHOT_DATE).agg(
+    per_extract = per_key.where("is_extract").groupBy(SNAPSHOT_DATE)
+    return per_extract.agg(
         F.when(fails, RETURN_CODES[Status.WRITE_FAILED]).otherwise(0).alias("rc"),
         *[F.when(fails, 0).otherwise(count).alias(name) for name, count in counts.items()],
     )
+
+
+def _count_per_key(rows: DataFrame, row: list[str], key: list[str], combine: bool) -> DataFrame:
+    """Per extract and key, its rows and how many distinct ones the destination lacks and has."""
+    versions = _sum_per_extract(rows, row, {"copies": F.lit(1)}, combine)
+    counts = {
+        "copies": F.col("copies"),
+        "extra_rows": (F.col("known") == 0).cast("int"),
+        "matching_rows": F.col("known"),
+    }
+    return _sum_per_extract(versions, key, counts, combine)
+
+
+def _sum_per_extract(
+    rows: DataFrame, group: list[str], counts: dict[str, Column], combine: bool
+) -> DataFrame:
+    """Each group's ``counts`` in each extract and in the destination, whose copies are ``known``.
+
+    The sums come from one window, which takes less memory than an aggregation and a join. With
+    ``combine``, a group shrinks to one row per extract before it meets in one task.
+    """
+    origin = ["is_extract", SNAPSHOT_DATE]
+    rows = rows.select(*group, *origin, *[count.alias(name) for name, count in counts.items()])
+    if combine:
+        rows = rows.groupBy(*group, *origin).agg(*[F.sum(name).alias(name) for name in counts])
+    # The destination sorts first, so its rows lie before those of every extract.
+    so_far = Window.partitionBy(group).orderBy(origin)
+    same_origin = so_far.rangeBetween(Window.currentRow, Window.currentRow)
+    in_destination = F.when(F.col("is_extract"), 0).otherwise(F.col("copies"))
+    summed = rows.select(
+        *group,
+        *origin,
+        *[F.sum(name).over(same_origin).alias(name) for name in counts],
+        F.sum(in_destination).over(so_far).alias("known"),
+        (F.row_number().over(so_far) == F.rank().over(so_far)).alias("is_first"),
+    )
+    return summed.where("is_first").drop("is_first")

@@ -21,6 +21,12 @@ MAX_BROADCAST_BYTES = 32 << 20
 # A key with fewer rows than this cannot hold up a task.
 MIN_HOT_ROWS = 5_000
 
+# A key that would add this share to a task's rows is kept out of a shuffle by key.
+HOT_TASK_SHARE = 0.1
+
+# With this many hashed buckets per task, one that holds such a key stands out from the others.
+BUCKETS_PER_TASK = 40
+
 
 def lookup(
     rows: DataFrame,
@@ -72,6 +78,26 @@ def split_by_keys(
     return parts("left_anti"), parts("left_semi")
 
 
+def split_off_hot_keys(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows that shuffle evenly by key, and those of the hot keys, if there are any.
+
+    Only the hot keys are broadcast, of which there can be just a few per task. To find them, rows
+    are counted per hashed bucket first, and per key only in the buckets that are full enough.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*quoted(keys)), tasks * BUCKETS_PER_TASK)
+    per_bucket = dict(rows.groupBy(bucket).count().collect())
+    hot_size = max(MIN_HOT_ROWS, HOT_TASK_SHARE * sum(per_bucket.values()) / tasks)
+    full = [number for number, count in per_bucket.items() if count >= hot_size]
+    size = free_name("size", keys)
+    sizes = rows.where(bucket.isin(full)).groupBy(quoted(keys)).agg(F.count("*").alias(size))
+    hot_keys = _hot_keys(sizes.where(F.col(size) >= hot_size), keys, size) if full else None
+    if hot_keys is None:
+        return rows, None
+    other_rows = join_on_values(rows, hot_keys, keys, "left_anti")
+    return other_rows, join_on_values(rows, hot_keys, keys, "left_semi")
+
+
 def broadcast_if_few(side: Counted) -> DataFrame:
     """A side of a join: broadcast while it is small, and shuffled beyond that."""
     return F.broadcast(side.rows) if fits_broadcast(side) else side.rows

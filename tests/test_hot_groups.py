@@ -71,6 +71,14 @@ def test_hot_keys_keep_their_collation(spark, work, monkeypatch):
     assert bag(found) == bag(zip("aAaB"))
 
 
+def test_only_hot_keys_are_split_off(skewed, monkeypatch):
+    monkeypatch.setattr(lookup, "MIN_HOT_ROWS", 1)
+    others, hot = lookup.split_off_hot_keys(skewed, ["g"])
+    assert bag(hot) == bag(skewed.where("g = 0 OR g IS NULL"))
+    assert bag(others) == bag(skewed.where("g > 0"))
+    assert lookup.split_off_hot_keys(others, ["g"])[1] is None
+
+
 def test_long_chains_and_cycles():
     chain = [(i, i - 1) for i in range(1, 201)]
     ring = [(1000, 1001), (1001, 1002), (1002, 1000), (1003, 1002)]
