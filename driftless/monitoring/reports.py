Drop routine successes early in run_outages

Symptom: run_outages wrote 68 MB and read 88 MB of shuffle for a 16 MB run log.
Evidence: Nearly all 448,000 runs went through four shuffles (20, 17, 17 and 13 MB), though only failures and the success after each affect the result.
Fix: Sort each destination's runs once and drop the successes that end no streak, which leaves 49,800 rows for the later steps. Hot destinations skip that sort and are still cut into ranges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 275 s, shuffle 0.71 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 105 MB; at 6 GB of input CPU 917 -> 509 s, shuffle 4.49 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.62 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 671 -> 302 MB; with hot keys, at 1 GB of input CPU 345 -> 285 s, shuffle 0.72 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 201 -> 105 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftless.monitoring.run_log import (
@@ -12,7 +12,7 @@ from driftless.monitoring.run_log import (
     start_and_end,
     succeeded,
 )
-from driftless.operators.lookup import lookup
+from driftless.operators.lookup import lookup, split_off_hot_keys
 from driftless.operators.ordering import running_totals
 from driftless.outcome import RETURN_CODES, Status
 from driftless.workspace import Workspace
@@ -50,10 +50,13 @@ def run_health(log: DataFrame) -> DataFrame:
 
 def run_outages(log: DataFrame) -> DataFrame:
     """Each unbroken streak of failed runs of a destination, and the success that ended it."""
-    runs = distinct_runs(log, *DESTINATION, "started_at", "rc")
-    success = succeeded().cast("int")
     work = Workspace(log.sparkSession)
-    order = ["started_at", "run_id"]
+    # With rc last, both sorts agree even if a run is logged with two different outcomes.
+    order = ["started_at", "run_id", "rc"]
+    # Stored, or the search for range bounds would sort the whole log a second time.
+    relevant = work.store(_drop_routine_successes(log, order), "relevant")
+    runs = distinct_runs(relevant, *DESTINATION, "started_at", "rc")
+    success = succeeded().cast("int")
     counted = running_totals(runs, DESTINATION, order, work, {"successes": success})
     # A streak and the success that ends it have the same number of successes before them.
     streaks = counted.groupBy(*DESTINATION, F.col("successes") - success).agg(
@@ -71,6 +74,19 @@ def run_outages(log: DataFrame) -> DataFrame:
     )
 
 
+def _drop_routine_successes(log: DataFrame, order: list[str]) -> DataFrame:
+    """The log without the successes that end no streak, which are most of a healthy log.
+
+    A hot destination keeps all its runs, since they are too many for one task to sort.
+    """
+    entries = log.select("run_id", *DESTINATION, "started_at", "rc")
+    ordinary, hot = split_off_hot_keys(entries, DESTINATION)
+    in_turn = Window.partitionBy(DESTINATION).orderBy(order)
+    is_routine = succeeded() & F.lag(succeeded(), default=True).over(in_turn)
+    kept = ordinary.withColumn("is_routine", is_routine).where("NOT is_routine").drop("is_routine")
+    return kept if hot is None else kept.union(hot)
+
+
 def run_overlaps(log: DataFrame) -> DataFrame:
     """For each run with a duration, how many others in its database ran at the same time.
 
